@@ -4,7 +4,7 @@ Decoding never fails and never drops a message. A field that cannot be read is n
 siblings survive, and a payload that is not exactly one JSON object is null in every field.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,57 +26,45 @@ _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
 
 
-def parse_object(payload: Column, data_type: str, shape: Callable[[Column], Column] = lambda body: body) -> Column:
-    """`shape` of text or UTF-8 bytes parsed as `data_type`, which is null unless they are one complete JSON object.
+def _parse_enveloped(data_type: str) -> Column:
+    """Parse `payload`, text or UTF-8 bytes, inside an envelope whose last field must be reached.
 
-    On its own `from_json` overlooks trailing junk and cannot tell `{}` from noise. Parsing the
-    payload inside an envelope whose last field must be reached settles both in the same pass.
+    On its own `from_json` overlooks trailing junk and cannot tell `{}` from noise. The envelope settles
+    both in the same pass.
     """
-    envelope = F.concat(F.lit('{"body":'), payload.cast("string"), F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body {data_type}, complete BOOLEAN", _READ_OPTIONS)
-    return F.transform(F.array(parsed), lambda once: shape(F.when(once["complete"], once["body"])))[0]
+    envelope = F.concat(F.lit('{"body":'), F.col("payload").cast("string"), F.lit(',"complete":true}'))
+    return F.from_json(envelope, f"body {data_type}, complete BOOLEAN", _READ_OPTIONS)
 
 
-def _finite_or_nan(value: Column) -> Column:
-    return F.when(F.abs(value) != float("inf"), value)
+def _body(envelope: Column) -> Column:
+    return F.when(envelope["complete"], envelope["body"])
 
 
-def reading_of(payload: Column) -> Column:
-    """A struct of `READING_COLUMNS` and `is_object`, which says whether the payload was a JSON object at all."""
+def parsed_payload(data_type: str) -> Column:
+    """`payload` as `data_type`; null unless it is one complete JSON object."""
+    return F.transform(F.array(_parse_enveloped(data_type)), _body)[0]
 
-    def shape(body: Column) -> Column:
-        measures = [_finite_or_nan(body[name]).alias(name) for name in ("temperature", "humidity")]
-        sender, time = body["sensor_id"].alias("sensor_id"), body["timestamp"].alias("event_time")
-        return F.struct(sender, time, *measures, body.isNotNull().alias("is_object"))
 
-    return parse_object(payload, READING_TYPE, shape)
-
-
-def alert_of(payload: Column) -> Column:
-    """A struct of `ALERT_COLUMNS`."""
-
-    def shape(body: Column) -> Column:
-        window = [body["window"][end].alias(f"window_{end}") for end in ("start", "end")]
-        measures = [_finite_or_nan(body[name]).alias(name) for name in ("t_avg", "h_avg")]
-        return F.struct(*window, *measures, body["code"].alias("code"), body["message"].alias("message"))
-
-    return parse_object(payload, ALERT_TYPE, shape)
-
-
-def _with_fields(messages: DataFrame, decoded: Column) -> DataFrame:
+def _with_fields(messages: DataFrame, data_type: str, fields: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
     # Behind a generator the payload is parsed once. As a plain column the parse would be copied
     # into every filter that is pushed down to it.
-    return messages.select("*", F.inline(F.array(decoded)))
+    parsed = messages.select("*", F.inline(F.array(_parse_enveloped(data_type))))
+    finite_or_nan = {name: f"nullif(nullif(body.{name}, double('inf')), double('-inf'))" for name in measures}
+    columns = [f"if(complete, {source}, NULL) AS {name}" for name, source in {**fields, **finite_or_nan}.items()]
+    return parsed.selectExpr("*", *columns, "complete <=> true AND body IS NOT NULL AS is_object").drop("body", "complete")
 
 
 def with_reading(messages: DataFrame) -> DataFrame:
-    """Add the fields of `reading_of` the `payload`."""
-    return _with_fields(messages, reading_of(F.col("payload")))
+    """Add the `READING_COLUMNS` in `payload`, and `is_object`: whether it is a JSON object at all."""
+    fields = {"sensor_id": "body.sensor_id", "event_time": "body.timestamp"}
+    return _with_fields(messages, READING_TYPE, fields, ["temperature", "humidity"])
 
 
 def with_alert(messages: DataFrame) -> DataFrame:
-    """Add the fields of `alert_of` the `payload`."""
-    return _with_fields(messages, alert_of(F.col("payload")))
+    """Add the `ALERT_COLUMNS` in `payload`."""
+    window = {"window_start": "body.window.start", "window_end": "body.window.end"}
+    fields = {**window, "code": "body.code", "message": "body.message"}
+    return _with_fields(messages, ALERT_TYPE, fields, ["t_avg", "h_avg"]).drop("is_object")
 
 
 def rejection_reason() -> Column:

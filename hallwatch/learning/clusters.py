@@ -21,7 +21,7 @@ Point = tuple[float, float]
 
 _AXES = ("t_mean", "h_mean")
 _MOST_STEPS = 100
-_SETTLED_SHARE = 0.01
+_STRAY_SHARE = 0.02
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
@@ -33,24 +33,28 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 
 
 def with_cluster(points: DataFrame, cluster_count: int = 5) -> DataFrame:
-    """Add `cluster_id`, with both measures scaled to unit variance. Clusters are numbered from coolest."""
+    """Add `cluster_id`, with both measures scaled to unit variance.
+
+    The search ends when no cluster is empty and all but `_STRAY_SHARE` of the points lie nearest to the mean
+    of their own. There are fewer clusters only if there are fewer distinct points.
+    """
     points = materialize(points)
-    weights = _axis_weights(points)
-    centres, earlier = _temperature_bands(points, cluster_count), None
+    weights, centres = _axis_weights(points), _temperature_bands(points, cluster_count)
     if not centres:
         return points.withColumn("cluster_id", F.lit(0))
+    # The assignment whose cluster means are `centres`, if there is one.
+    assignment = None
     for _ in range(_MOST_STEPS):
         nearest = _nearest(centres, weights)
-        has_moved = nearest["id"] != _nearest(earlier, weights)["id"] if earlier else F.lit(True)
-        tallies = [F.count("*").alias("size"), F.count_if(has_moved).alias("moved")]
+        is_stray = F.lit(True) if assignment is None else nearest["id"] != assignment
+        tallies = [F.count("*").alias("size"), F.count_if(is_stray).alias("strays")]
         clusters = sorted(points.groupBy(nearest["id"].alias("id")).agg(*_means(), *tallies).collect())
-        following = [(cluster.t_mean, cluster.h_mean) for cluster in clusters]
+        if sum(cluster.strays for cluster in clusters) <= _STRAY_SHARE * sum(cluster.size for cluster in clusters):
+            return points.withColumn("cluster_id", assignment)
         spare = _worst_served(points, nearest) if len(clusters) < cluster_count else []
-        moved, size = sum(cluster.moved for cluster in clusters), sum(cluster.size for cluster in clusters)
-        if not spare and len(clusters) == len(centres) and moved <= _SETTLED_SHARE * size:
-            break
-        centres, earlier = following + spare, centres
-    return points.withColumn("cluster_id", _nearest(sorted(centres), weights)["id"])
+        assignment = nearest["id"] if len(clusters) == len(centres) and not spare else None
+        centres = [(cluster.t_mean, cluster.h_mean) for cluster in clusters] + spare
+    return points.withColumn("cluster_id", nearest["id"])
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

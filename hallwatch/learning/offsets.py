@@ -1,6 +1,6 @@
 """Splitting temperatures into a level per minute and a steady offset per sensor, by alternating means."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
@@ -13,23 +13,22 @@ from hallwatch.storage import materialize
 def fit_offsets(readings: DataFrame, passes: int = 10) -> DataFrame:
     """Each sensor's offset after `passes` of: levels from the current offsets, then offsets from the levels.
 
-    The minute means are stored once. A pass only looks up levels or offsets and aggregates, and its result
-    is stored too, so plans stay short and a lost executor costs part of one step.
+    The minute means are partitioned by sensor once, at most 1,440 rows per sensor and day. A pass then
+    works out the offsets in place and shuffles only partial sums per minute. The means and each pass's
+    levels are kept in shared storage, so plans stay short and a lost executor costs part of one pass.
     """
-    cells = materialize(minute_means(readings))
-
-    def mean_residual(known: Lookup, subtracted: str, key: str, name: str) -> DataFrame:
-        residual = F.avg(F.col("t_mean") - F.col(subtracted)).alias(name)
-        return known.join(cells).groupBy(key).agg(F.count("*").alias("minute_count"), residual)
-
-    levels = Lookup(materialize(cells.groupBy("minute").agg(F.avg("t_mean").alias("level"))), ["minute"])
-    fitted = materialize(mean_residual(levels, "level", "sensor_id", "temperature_offset"))
-    offsets = Lookup(fitted.drop("minute_count"), ["sensor_id"])
-    for _ in range(passes - 1):
-        levels = levels.refreshed(mean_residual(offsets, "temperature_offset", "minute", "level").drop("minute_count"))
-        fitted = materialize(mean_residual(levels, "level", "sensor_id", "temperature_offset"))
-        offsets = offsets.refreshed(fitted.drop("minute_count"))
-    return fitted
+    cells = materialize(minute_means(readings)).repartition("sensor_id").sortWithinPartitions("sensor_id").persist()
+    try:
+        offset = F.avg(F.col("t_mean") - F.col("level"))
+        levels = Lookup(materialize(cells.groupBy("minute").agg(F.avg("t_mean").alias("level"))), ["minute"])
+        corrected = (F.col("t_mean") - offset.over(Window.partitionBy("sensor_id"))).alias("corrected")
+        for _ in range(passes - 1):
+            per_minute = levels.join(cells).select("minute", corrected).groupBy("minute")
+            levels = levels.refreshed(materialize(per_minute.agg(F.avg("corrected").alias("level"))))
+        per_sensor = levels.join(cells).groupBy("sensor_id")
+        return materialize(per_sensor.agg(F.count("*").alias("minute_count"), offset.alias("temperature_offset")))
+    finally:
+        cells.unpersist()
 
 
 @job

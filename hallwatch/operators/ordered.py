@@ -162,12 +162,12 @@ class Ordered:
 def _with_slices(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Number each row of a hot key by how many sampled cuts lie at or before it."""
     position = F.struct(key_hash(hot.keys).alias("_key"), *order)
-    rows = rows.withColumns({_IS_HOT: hot.holds_row(), SLICE: F.lit(0)})
-    sample = rows.where(F.col(_IS_HOT) & one_in(hot.piece_rows, [*hot.keys, *order]))
-    cuts = materialize(sample.agg(F.sort_array(F.collect_set(position)))).scalar()
-    # A binary search, unrolled so that it stays in generated code, with room for an unlucky sample.
-    for bit in reversed(range((2 * hot.piece_count).bit_length())):
+    rows = rows.withColumns({_IS_HOT: hot.holds_row(), SLICE: F.lit(0), "_position": F.when(hot.holds_row(), position)})
+    sample = rows.where(one_in(hot.piece_rows, [*hot.keys, *order]))
+    cuts = materialize(sample.agg(F.sort_array(F.collect_set("_position")).alias("cuts"))).scalar()
+    # A binary search, unrolled so that it stays in generated code, with room for a sample that came out large.
+    for bit in reversed(range((hot.piece_count * 3 // 2).bit_length())):
         further = F.col(SLICE) + (1 << bit)
-        is_past_cut = F.col(_IS_HOT) & (F.get(cuts, further - 1) <= position)
-        rows = rows.withColumn(SLICE, F.when(is_past_cut, further).otherwise(F.col(SLICE)))
-    return rows
+        is_past_cut = F.get(cuts, further - 1) <= F.col("_position")
+        rows = rows.withColumn(SLICE, F.when(F.col(_IS_HOT) & is_past_cut, further).otherwise(F.col(SLICE)))
+    return rows.drop("_position")

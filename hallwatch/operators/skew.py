@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from copy import copy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -46,6 +46,10 @@ class HotKeys:
         """How many pieces of `piece_rows`, a fraction of a fair share, the hot keys make together."""
         return self.row_count // self.piece_rows + 1
 
+    def scaled(self, factor: int) -> HotKeys:
+        """The same keys after every row has become `factor` rows."""
+        return replace(self, row_count=self.row_count * factor, piece_rows=self.piece_rows * factor)
+
     def holds_row(self) -> Column:
         return key_hash(self.keys).isin(*self.hashes)
 

@@ -4,31 +4,33 @@ Which readings are late depends on where batches are cut, so the cap changes the
 inherits from those before it is the watermark, a running maximum, so they can all be judged in parallel.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
-from hallwatch.functions.codec import reading_of
+from hallwatch.functions.codec import with_reading
 from hallwatch.functions.times import plus_seconds
 from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.ordered import Ordered, Reach, greatest, row_count
 from hallwatch.operators.windows import STANDARD, Windowing, averages, flatten_window
 from hallwatch.plans.site_alerts import site_rules
-from hallwatch.sources.tables import DELIVERY_ORDER, read_table
+from hallwatch.sources.tables import DELIVERY_ORDER, read_messages
 from hallwatch.storage import materialize
 
 BATCH_CAP = 50
 
 
-def _batches(messages: DataFrame, cap: int, delay: int, content: Column) -> Ordered:
-    """One row per batch with its watermark, its event times and a list of at most `cap` values of `content`."""
-    decoded = messages.select(*DELIVERY_ORDER, reading_of(F.col("payload")).alias("reading"))
+def _batches(messages: DataFrame, cap: int, delay: int, measures: Sequence[str] = ()) -> Ordered:
+    """One row per batch with its watermark and, in `content`, its at most `cap` event times and `measures`."""
+    decoded = materialize(with_reading(messages).select(*DELIVERY_ORDER, "event_time", *measures))
     numbered = Ordered.of(decoded, [], DELIVERY_ORDER).scan(position=row_count(Reach.BEFORE)).result()
     batches = numbered.groupBy(F.expr(f"position DIV {cap}").alias("batch_no")).agg(
         F.count("*").alias("message_count"),
-        F.min("reading.event_time").alias("first_event"),
-        F.max("reading.event_time").alias("last_event"),
-        F.collect_list(content).alias("content"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+        F.collect_list(F.struct("event_time", *measures)).alias("content"),
     )
     in_order = Ordered.of(materialize(batches), [], ["batch_no"])
     return in_order.scan(watermark_time=greatest(plus_seconds("last_event", -delay), Reach.BEFORE))
@@ -36,8 +38,8 @@ def _batches(messages: DataFrame, cap: int, delay: int, content: Column) -> Orde
 
 def audit_batches(messages: DataFrame, cap: int = BATCH_CAP, delay: int = STANDARD.delay) -> DataFrame:
     """Each batch's size, span of event times, watermark and number of readings behind the watermark."""
-    batches = _batches(messages, cap, delay, F.col("reading.event_time")).result()
-    late = F.filter("content", lambda time: time < F.col("watermark_time"))
+    batches = _batches(messages, cap, delay).result()
+    late = F.filter("content", lambda reading: reading["event_time"] < F.col("watermark_time"))
     return batches.withColumn("late_count", F.size(late).cast("bigint")).drop("content")
 
 
@@ -47,7 +49,7 @@ def capped_alerts(messages: DataFrame, rules: RuleBook, cap: int = BATCH_CAP, wi
     A batch closes windows only after it has counted its own readings, so a reading is turned away by the
     watermark of the batch before its own.
     """
-    batches = _batches(messages, cap, windowing.delay, F.col("reading").dropFields("sensor_id")).scan(
+    batches = _batches(messages, cap, windowing.delay, ["temperature", "humidity"]).scan(
         closed_until=greatest("watermark_time", Reach.BEFORE),
         final_watermark=greatest(plus_seconds("last_event", -windowing.delay), Reach.ALL),
     )
@@ -61,10 +63,10 @@ def capped_alerts(messages: DataFrame, rules: RuleBook, cap: int = BATCH_CAP, wi
 @job
 def capped_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the sensor topic into batches of 50 and report each one's size, watermark and late readings."""
-    return audit_batches(read_table(spark, data_dir, "sensor_messages"))
+    return audit_batches(read_messages(spark, data_dir, "sensor_messages"))
 
 
 @job
 def capped_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the alerts of a run over the sensor topic at 50 records per batch, late readings dropped."""
-    return capped_alerts(read_table(spark, data_dir, "sensor_messages"), site_rules(spark, data_dir))
+    return capped_alerts(read_messages(spark, data_dir, "sensor_messages"), site_rules(spark, data_dir))

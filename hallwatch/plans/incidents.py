@@ -15,7 +15,7 @@ from hallwatch.operators.spans import with_chains
 from hallwatch.operators.thinning import thin
 from hallwatch.operators.tiles import tiled_join
 from hallwatch.operators.windows import STANDARD
-from hallwatch.sources.tables import read_table
+from hallwatch.sources.tables import read_messages
 from hallwatch.storage import materialize
 
 _WINDOW = ["window_start", "window_end"]
@@ -96,7 +96,7 @@ def cooccurrence(alerts: DataFrame) -> DataFrame:
 
 def published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable alerts on the captured alert topic, republished ones included."""
-    return usable_alerts(read_table(spark, data_dir, "alert_messages")).drop("payload")
+    return usable_alerts(read_messages(spark, data_dir, "alert_messages")).drop("payload")
 
 
 @job

@@ -20,6 +20,7 @@ from hallwatch.operators.medians import group_medians
 from hallwatch.operators.ordered import Ordered, Reach, greatest, nearest, row_count, total
 from hallwatch.operators.series import READING_ORDER, minute_means, temperatures
 from hallwatch.operators.spans import with_chains
+from hallwatch.operators.trailing import with_trailing
 from hallwatch.operators.windows import STANDARD
 from hallwatch.sources.tables import read_table
 
@@ -72,46 +73,36 @@ def stuck_stretches(readings: DataFrame, least_readings: int = 12) -> DataFrame:
         Ordered.of(temperatures(readings), ["sensor_id"], READING_ORDER)
         .scan(previous=nearest("temperature", Reach.BEFORE))
         .scan(first_reading_id=nearest(F.when(changes, F.col("reading_id")), Reach.UP_TO))
-        .result()
     )
+    # Nearly all runs are short. They are dropped where they lie, unless another slice may continue them.
+    pieces = runs.rows.groupBy(*runs.slice_keys, "first_reading_id", runs.is_hot().alias("may_continue")).agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.max("temperature").alias("temperature"),
+        F.count("*").alias("reading_count"),
+    )
+    is_long = F.col("reading_count") >= least_readings
     return (
-        runs.groupBy("first_reading_id", "sensor_id")
+        pieces.where(is_long | F.col("may_continue"))
+        .groupBy("first_reading_id", "sensor_id")
         .agg(
-            F.min("event_time").alias("stuck_from"),
-            F.max("event_time").alias("stuck_to"),
+            F.min("first").alias("stuck_from"),
+            F.max("last").alias("stuck_to"),
             F.max("temperature").alias("temperature"),
-            F.count("*").alias("reading_count"),
+            F.sum("reading_count").alias("reading_count"),
         )
-        .where(F.col("reading_count") >= least_readings)
+        .where(is_long)
     )
 
 
 def spikes(readings: DataFrame, span_seconds: int = 300, least_baseline: int = 6, jump: float = 5) -> DataFrame:
-    """The readings more than `jump` degrees from their sensor's mean over the `span_seconds` before them.
-
-    A sliding frame would add up the whole span again for every reading, which is quadratic for a chatty
-    sensor. Instead each reading joins a running total at its own time and leaves it a span later, and a
-    reading is judged ahead of whatever joins or leaves at its time.
-    """
-    events = (
-        temperatures(readings)
-        .withColumn("expiry", plus_seconds("event_time", span_seconds))
-        .selectExpr(
-            "reading_id",
-            "sensor_id",
-            "temperature",
-            "stack(3, event_time, 0, event_time, 1, expiry, 2) AS (event_time, turn)",
-        )
-    )
-    sign = F.expr("CASE turn WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE -1 END")
+    """The readings more than `jump` degrees from their sensor's mean over the `span_seconds` before them."""
+    series = temperatures(readings)
+    mean = F.try_divide("trailing_sum", "trailing_count")
     return (
-        Ordered.of(events, ["sensor_id"], ["event_time", "turn", "reading_id"])
-        .scan(baseline_count=total(sign, Reach.UP_TO), baseline_sum=total(sign * F.col("temperature"), Reach.UP_TO))
-        .result()
-        .where((F.col("turn") == 0) & (F.col("baseline_count") >= least_baseline))
-        .withColumn("baseline_mean", F.try_divide("baseline_sum", "baseline_count"))
-        .where(F.abs(F.col("temperature") - F.col("baseline_mean")) > jump)
-        .select("reading_id", "sensor_id", "event_time", "temperature", "baseline_count", "baseline_mean")
+        with_trailing(series, ["sensor_id"], READING_ORDER, "temperature", span_seconds)
+        .where((F.col("trailing_count") >= least_baseline) & (F.abs(F.col("temperature") - mean) > jump))
+        .select(*series.columns, F.col("trailing_count").alias("baseline_count"), mean.alias("baseline_mean"))
     )
 
 

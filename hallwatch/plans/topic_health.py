@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
-from hallwatch.functions.codec import READING_FIELDS, parse_object, rejection_reason, with_reading
+from hallwatch.functions.codec import READING_FIELDS, parsed_payload, rejection_reason, with_reading
 from hallwatch.functions.times import HOUR, period_start
 from hallwatch.operators.ordered import Ordered, Reach, nearest
-from hallwatch.sources.tables import read_table
+from hallwatch.sources.tables import read_messages, read_table
 
 # The JSON type behind each variant type that is not a number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
@@ -40,7 +40,7 @@ def missing_offsets(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """How often and when each top-level field was sent with each JSON type, over the payloads that are objects."""
-    fields = F.explode(parse_object(F.col("payload"), "MAP<STRING, VARIANT>")).alias("field_name", "value")
+    fields = F.explode(parsed_payload("MAP<STRING, VARIANT>")).alias("field_name", "value")
     variant_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     json_types = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     return (
@@ -99,16 +99,16 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields and JSON types sensors really send, to find what the fixed schema ignores or nulls."""
-    return field_profile(read_table(spark, data_dir, "sensor_messages"))
+    return field_profile(read_messages(spark, data_dir, "sensor_messages"))
 
 
 @job
 def decode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count good and bad sensor messages per hour and partition, to see when and where payloads break."""
-    return outcome_counts(read_table(spark, data_dir, "sensor_messages"))
+    return outcome_counts(read_messages(spark, data_dir, "sensor_messages"))
 
 
 @job
 def approx_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sensor ids that flood the topic in each hour and so dominate the site-wide average."""
-    return flooding_sensors(read_table(spark, data_dir, "sensor_messages"))
+    return flooding_sensors(read_messages(spark, data_dir, "sensor_messages"))

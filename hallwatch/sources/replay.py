@@ -24,11 +24,13 @@ class Replay:
         periods = messages.withColumn("period", period_number("broker_time", period_seconds))
         periods.write.partitionBy("period").parquet(self._waiting.location)
         self._delivered.make_folder()
-        self.topic = CapturedTopic(self._delivered.location)
+        self._periods = sorted(self._waiting.names(), key=lambda name: int(name.removeprefix("period=")))
+        period_bytes = self._waiting.size() // max(len(self._periods), 1)
+        self.topic = CapturedTopic(self._delivered.location, batch_bytes=period_bytes)
 
     def deliveries(self) -> Iterator[str]:
         """Deliver the periods in order, pausing after each."""
-        for name in sorted(self._waiting.names(), key=lambda name: int(name.removeprefix("period="))):
+        for name in self._periods:
             (self._waiting / name).publish_as(self._delivered / name)
             yield name
 

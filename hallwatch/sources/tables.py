@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hallwatch.storage import SharedPath
+
 MESSAGE_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, broker_time TIMESTAMP, payload STRING"
 # The order in which a topic's messages count as having been delivered.
 DELIVERY_ORDER = ("broker_time", "partition_id", "msg_offset")
@@ -29,6 +31,10 @@ SCHEMAS = {
     ),
 }
 
+# Stored messages are spread over the cores only between these sizes: below, a shuffle costs more than the
+# parsing, and above, the files split into enough tasks by themselves.
+_SPREAD_BYTES = range(256 << 10, 16 << 20)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -39,6 +45,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_for_parsing(messages: DataFrame, stored_bytes: int) -> DataFrame:
+    """Use every core on a few megabytes of messages, which pack small but take seconds to parse."""
+    if stored_bytes not in _SPREAD_BYTES:
+        return messages
+    return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism, "partition_id", "msg_offset")
+
+
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a captured topic whose payloads are about to be decoded."""
+    return spread_for_parsing(read_table(spark, data_dir, name), SharedPath(spark, table_path(data_dir, name)).size())
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

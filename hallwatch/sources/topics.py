@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hallwatch.sinks.folders import Load, append_once, read_appended
-from hallwatch.sources.tables import MESSAGE_SCHEMA, table_path
+from hallwatch.sources.tables import MESSAGE_SCHEMA, spread_for_parsing, table_path
 from hallwatch.storage import SharedPath
 
 # Kafka's login module for each SASL mechanism that takes a user name and a password.
@@ -137,18 +137,23 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class CapturedTopic:
-    """A Parquet file or folder of captured messages. `batch_cap` limits the files per micro-batch."""
+    """A Parquet file or folder of captured messages.
+
+    `batch_cap` limits the files per micro-batch. `batch_bytes` is a batch's usual size, if not the whole.
+    """
 
     path: str
     batch_cap: int | None = None
+    batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        path = self.path
-        if SharedPath(spark, path).is_file():
+        stored, pattern = SharedPath(spark, self.path), self.path
+        if stored.is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        return _file_reader(spark, self.batch_cap).schema(MESSAGE_SCHEMA).parquet(path)
+            folder, slash, name = pattern.rpartition("/")
+            pattern = f"{folder}{slash}{{{name}}}"
+        messages = _file_reader(spark, self.batch_cap).schema(MESSAGE_SCHEMA).parquet(pattern)
+        return spread_for_parsing(messages, self.batch_bytes or stored.size())
 
 
 def sensor_topic(data_dir: str) -> CapturedTopic:

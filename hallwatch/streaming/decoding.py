@@ -6,43 +6,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hallwatch.catalog import job
 from hallwatch.functions.codec import ALERT_COLUMNS, READING_COLUMNS, rejection_reason, with_alert, with_reading
-from hallwatch.sinks.folders import Load, append_once, read_appended
 from hallwatch.sources.topics import Source, alert_topic, sensor_topic
 from hallwatch.storage import scratch_path
-from hallwatch.streaming.runs import Run, cached, drained
+from hallwatch.streaming.runs import Run, drained
 
-QUARANTINE_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, reason STRING, payload STRING"
+_POSITION = ("partition_id", "msg_offset")
+_VALIDATED_SCHEMA = (
+    "partition_id BIGINT, msg_offset BIGINT, broker_time TIMESTAMP, reason STRING, payload STRING,"
+    " sensor_id STRING, event_time TIMESTAMP, temperature DOUBLE, humidity DOUBLE, output STRING"
+)
 
 
-def start_validation(
-    spark: SparkSession, source: Source, readings_path: str, quarantine_path: str, run: Run
-) -> StreamingQuery:
-    """Write every message to exactly one place: as a typed reading, or raw and with its reason."""
+def start_validation(spark: SparkSession, source: Source, path: str, run: Run) -> StreamingQuery:
+    """Write good messages typed to `path/output=readings`, and bad ones raw to `path/output=quarantine`.
 
-    def route(judged: DataFrame, load: Load) -> None:
-        with cached(judged) as batch:
-            append_once(batch.where("reason IS NULL").drop("reason", "payload"), readings_path, load)
-            append_once(batch.where("reason IS NOT NULL").drop(*READING_COLUMNS), quarantine_path, load)
+    One pass and one commit cover both folders, so every message lands in exactly one of them.
+    """
+    is_bad = F.isnotnull("reason")
+    routing = {"payload": F.when(is_bad, F.col("payload")), "output": F.when(is_bad, "quarantine").otherwise("readings")}
+    judged = with_reading(source.stream(spark)).withColumn("reason", rejection_reason())
+    return run.to_parquet(judged.withColumns(routing).drop("is_object"), path, partition_by=["output"])
 
-    judged = with_reading(source.stream(spark)).withColumn("reason", rejection_reason()).drop("is_object")
-    return run.each_batch(judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))), route)
+
+def validated_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The good messages that `start_validation` has passed on."""
+    good = spark.read.schema(_VALIDATED_SCHEMA).parquet(path).where("output = 'readings'")
+    return good.select(*_POSITION, "broker_time", *READING_COLUMNS)
+
+
+def quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """The bad messages that `start_validation` has set aside, each with its reason."""
+    bad = spark.read.schema(_VALIDATED_SCHEMA).parquet(path).where("output = 'quarantine'")
+    return bad.select(*_POSITION, "reason", "payload")
 
 
 @job
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the sensor stream into typed readings, one per message, however bad the message."""
-    return drained(with_reading(sensor_topic(data_dir).stream(spark)).select("partition_id", "msg_offset", *READING_COLUMNS))
+    return drained(with_reading(sensor_topic(data_dir).stream(spark)).select(*_POSITION, *READING_COLUMNS))
 
 
 @job
 def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the alert stream back into typed rows, one per message."""
-    return drained(with_alert(alert_topic(data_dir).stream(spark)).select("partition_id", "msg_offset", *ALERT_COLUMNS))
+    return drained(with_alert(alert_topic(data_dir).stream(spark)).select(*_POSITION, *ALERT_COLUMNS))
 
 
 @job
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the sensor stream and return the quarantine: each bad message with its reason."""
-    readings, quarantine = scratch_path(spark, "good-readings"), scratch_path(spark, "quarantine")
-    start_validation(spark, sensor_topic(data_dir), readings, quarantine, Run.fresh(spark)).awaitTermination()
-    return read_appended(spark, quarantine, QUARANTINE_SCHEMA)
+    path = scratch_path(spark, "validated")
+    start_validation(spark, sensor_topic(data_dir), path, Run.fresh(spark)).awaitTermination()
+    return quarantined(spark, path)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,18 +45,24 @@ class Run:
         partitions = self.state_partitions or shuffle_width(spark) // _TASKS_PER_SITE_PARTITION
         return replace(self, state_partitions=partitions)
 
-    def to_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
+    def to_parquet(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet folder, exactly once."""
         SharedPath(stream.sparkSession, path).make_folder()
-        return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
+        writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+        return self._start(stream.sparkSession, writer)
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, Load], None]) -> StreamingQuery:
         """Hand each micro-batch to `handle`. A batch that is repeated after a failure is the same load."""
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            handle(batch, Load(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
-
-        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(on_batch))
+        origin = self._origin(stream.sparkSession)
+        writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, Load(origin, number)))
+        return self._start(stream.sparkSession, writer)
+
+    def _origin(self, spark: SparkSession) -> str:
+        """A name kept with the checkpoint, so that a new checkpoint's batch 0 is not taken for a repeat."""
+        checkpoint = SharedPath(spark, self.checkpoint)
+        if not (checkpoint / "origin").exists():
+            checkpoint.add_text("origin", uuid4().hex)
+        return (checkpoint / "origin").read_text()
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval_seconds is None:
