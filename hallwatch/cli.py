@@ -1,11 +1,12 @@
-"""Command line: `python -m hallwatch COMMAND`, or `spark-submit hallwatch/__main__.py COMMAND`.
+"""Temperature and humidity alerting for building sensors.
 
-A topic is `kafka://host:port/name`, a Parquet capture whose path ends in `.parquet`, or a folder of JSON lines.
+Run it as `python -m hallwatch COMMAND` or `spark-submit hallwatch/__main__.py COMMAND`. A topic is
+`kafka://host:port/name`, a Parquet capture whose path ends in `.parquet`, or a folder of JSON lines.
 """
 
-import argparse
 import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,17 +15,50 @@ from hallwatch.operators.windows import STANDARD, Windowing
 from hallwatch.plans.site_alerts import backfill
 from hallwatch.session import build_session
 from hallwatch.sources.tables import read_table
-from hallwatch.sources.topics import Credentials, open_sink, open_source
-from hallwatch.streaming.alerting import AlertJob, load_rules, run_alert_job
+from hallwatch.sources.topics import Credentials, Source, open_sink, open_source
+from hallwatch.streaming import stores
+from hallwatch.streaming.alerting import AlertJob, load_rules, start_sensor_alerts
+from hallwatch.streaming.decoding import start_validation
+from hallwatch.streaming.evidence import AlertEvidence
+from hallwatch.streaming.hysteresis import HeatAlarms
 from hallwatch.streaming.idle import IdleFlusher
 from hallwatch.streaming.inspection import ALERT_INSPECTOR, READING_INSPECTOR
-from hallwatch.streaming.runs import Run
+from hallwatch.streaming.runs import Run, await_all
+from hallwatch.streaming.silence import spell_table, start_silence_watch
 
 PASSWORD_VARIABLE = "HALLWATCH_KAFKA_PASSWORD"
 _INSPECTORS = {"readings": READING_INSPECTOR, "alerts": ALERT_INSPECTOR}
 
-
-def _credentials(options: argparse.Namespace) -> Credentials | None:
+_OPTIONS = {
+    "kind": {"choices": _INSPECTORS, "help": "what the topic carries"},
+    "job": {"choices": all_jobs(), "metavar": "JOB", "help": "a name from `hallwatch list`"},
+    "--source": {"required": True, "help": "the topic to read"},
+    "--alerts": {"required": True, "help": "the alert topic to read"},
+    "--sink": {"required": True, "help": "the topic to publish to"},
+    "--batch-cap": {"type": int, "help": "most records (Kafka) or files (folders) per batch"},
+    "--username": {"help": f"SASL user; the password is read from ${PASSWORD_VARIABLE}"},
+    "--mechanism": {"default": Credentials.mechanism, "help": "SASL mechanism (%(default)s)"},
+    "--protocol": {"default": Credentials.protocol, "help": "security protocol (%(default)s)"},
+    "--checkpoint": {"required": True, "help": "shared folder from which the next run resumes"},
+    "--every": {"type": float, "help": "keep running, with a batch every so many seconds"},
+    "--flush-after": {"type": float, "help": "keep running, and close open windows after so many quiet seconds"},
+    "--rules": {"required": True, "help": "CSV rule file with header"},
+    "--window": {"type": int, "default": STANDARD.size, "help": "window length in seconds (%(default)s)"},
+    "--slide": {"type": int, "default": STANDARD.slide, "help": "seconds between windows (%(default)s)"},
+    "--delay": {"type": int, "default": STANDARD.delay, "help": "watermark delay in seconds (%(default)s)"},
+    "--period": {"type": int, "help": "make a batch of every so many seconds of broker time"},
+    "--quiet": {"action": "store_true", "help": "do not list readings, windows and alerts"},
+    "--data": {"required": True, "help": "folder of site tables"},
+    "--table": {"required": True, "help": "the folder of the table to write"},
+    "--output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
+}
+_READING = ("--source", "--batch-cap", "--username", "--mechanism", "--protocol")
+_STREAMING = (*_READING, "--checkpoint", "--every")
+_KEEPING = (*_STREAMING, "--table")
+_WINDOWING = ("--window", "--slide", "--delay")
+
+
+def _credentials(options: Namespace) -> Credentials | None:
     if not options.username:
         return None
     if PASSWORD_VARIABLE not in os.environ:
@@ -32,35 +66,94 @@ def _credentials(options: argparse.Namespace) -> Credentials | None:
     return Credentials(options.username, os.environ[PASSWORD_VARIABLE], options.mechanism, options.protocol)
 
 
-def _windowing(options: argparse.Namespace) -> Windowing:
+def _source(options: Namespace, skip_lost: bool = False) -> Source:
+    return open_source(options.source, _credentials(options), options.batch_cap, skip_lost)
+
+
+def _resumed(options: Namespace) -> Run:
+    return Run(options.checkpoint, options.every)
+
+
+def _windowing(options: Namespace) -> Windowing:
     return Windowing(options.window, options.slide, options.delay)
 
 
-def _alert(spark: SparkSession, options: argparse.Namespace) -> None:
-    run, credentials, windowing = Run(options.checkpoint, options.every), _credentials(options), _windowing(options)
+def _alert(spark: SparkSession, options: Namespace) -> None:
+    """Publish an alert for each site-wide window of the sensor topic and each rule that it fires."""
+    topics = _source(options, skip_lost=True), open_sink(options.sink, _credentials(options))
     report = None if options.quiet else print
+    alert_job = AlertJob(*topics, load_rules(spark, options.rules), _windowing(options), report)
     if options.flush_after is None:
-        run_alert_job(
-            spark, options.source, options.sink, options.rules, run, credentials, options.batch_cap, windowing, report
-        )
-        return
-    source = open_source(options.source, credentials, options.batch_cap, skip_lost=True)
-    alert_job = AlertJob(source, open_sink(options.sink, credentials), load_rules(spark, options.rules), windowing, report)
-    IdleFlusher(spark, alert_job, run).run_forever(options.flush_after)
+        await_all(*alert_job.start(spark, _resumed(options)))
+    else:
+        IdleFlusher(spark, alert_job, _resumed(options)).run_forever(options.flush_after)
 
 
-def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
-    source = open_source(options.source, _credentials(options), options.batch_cap)
-    _INSPECTORS[options.kind].start(spark, source, Run.fresh(spark), print, options.period).awaitTermination()
+def _inspect(spark: SparkSession, options: Namespace) -> None:
+    """Count each batch of a topic and list its earliest messages."""
+    await_all(_INSPECTORS[options.kind].start(spark, _source(options), Run.fresh(spark), print, options.period))
 
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the alert table from the reading archive, replacing what it held."""
     readings = read_table(spark, options.data, "readings")
     alerts = backfill(readings, load_rules(spark, options.rules), options.table, _windowing(options))
     print(f"{alerts.count()} alerts in {options.table}")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _validate(spark: SparkSession, options: Namespace) -> None:
+    """Write good sensor messages as typed readings, and bad ones to a quarantine with their reason."""
+    await_all(start_validation(spark, _source(options), options.table, _resumed(options)))
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Add the sensor topic's readings to the archive table, unless it holds them already."""
+    archive = stores.archive_table(spark, options.table)
+    await_all(stores.start_archiving(spark, _source(options), archive, _resumed(options)))
+
+
+def _latest_state(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table with each sensor's newest reading."""
+    table = stores.latest_state_table(spark, options.table)
+    await_all(stores.start_latest_state(spark, _source(options), table, _resumed(options)))
+
+
+def _alert_store(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table with one current row per alert on the alert topic."""
+    table = stores.alert_store_table(spark, options.table)
+    await_all(stores.start_alert_store(spark, _source(options), table, _resumed(options)))
+
+
+def _room_board(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of sliding averages per room, revised as readings come in."""
+    sensors, table = read_table(spark, options.data, "sensors"), stores.room_board_table(spark, options.table)
+    await_all(stores.start_room_board(spark, _source(options), sensors, table, _resumed(options), _windowing(options)))
+
+
+def _sensor_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Apply the rules to each sensor's own windows and append the alerts to a folder."""
+    source, rules = _source(options, skip_lost=True), load_rules(spark, options.rules)
+    await_all(start_sensor_alerts(spark, source, rules, options.table, _resumed(options), _windowing(options)))
+
+
+def _silences(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table that shows when each sensor stopped reporting and when it came back."""
+    await_all(start_silence_watch(spark, _source(options), spell_table(spark, options.table), _resumed(options)))
+
+
+def _heat_alarms(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of per-sensor heat alarms, raised at 40 degrees and cleared at 38."""
+    await_all(HeatAlarms(spark, options.table).start(_source(options), _resumed(options)))
+
+
+def _evidence(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table with the range of raw readings behind each published alert."""
+    alerts = open_source(options.alerts, _credentials(options), options.batch_cap)
+    await_all(AlertEvidence(spark, options.table).start(alerts, _source(options), _resumed(options)))
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
+    """Run one of the listed jobs on a folder of site tables."""
     result = all_jobs()[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -68,55 +161,43 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    topic = argparse.ArgumentParser(add_help=False)
-    topic.add_argument("--source", required=True, help="the topic to read")
-    topic.add_argument("--batch-cap", type=int, help="most records (Kafka) or files (folders) per batch")
-    topic.add_argument("--username", help=f"SASL user; the password is read from ${PASSWORD_VARIABLE}")
-    topic.add_argument("--mechanism", default=Credentials.mechanism, help="SASL mechanism (%(default)s)")
-    topic.add_argument("--protocol", default=Credentials.protocol, help="security protocol (%(default)s)")
-
-    judging = argparse.ArgumentParser(add_help=False)
-    judging.add_argument("--rules", required=True, help="CSV rule file with header")
-    judging.add_argument("--window", type=int, default=STANDARD.size, help="window length in seconds (%(default)s)")
-    judging.add_argument("--slide", type=int, default=STANDARD.slide, help="seconds between windows (%(default)s)")
-    judging.add_argument("--delay", type=int, default=STANDARD.delay, help="watermark delay in seconds (%(default)s)")
-
-    parser = argparse.ArgumentParser(prog="hallwatch", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    alert = commands.add_parser("alert", parents=[topic, judging], help="run the alert job from topic to topic")
-    alert.add_argument("--sink", required=True, help="the topic to publish to")
-    alert.add_argument("--checkpoint", required=True, help="shared folder from which the next run resumes")
-    alert.add_argument("--every", type=float, help="keep running, with a batch every so many seconds")
-    alert.add_argument("--flush-after", type=float, help="keep running; close open windows after so many quiet seconds")
-    alert.add_argument("--quiet", action="store_true", help="do not list readings, windows and alerts")
-    alert.set_defaults(action=_alert)
-
-    inspect = commands.add_parser("inspect", parents=[topic], help="count and list each batch of a topic")
-    inspect.add_argument("kind", choices=_INSPECTORS)
-    inspect.add_argument("--period", type=int, help="make a batch of every so many seconds of broker time")
-    inspect.set_defaults(action=_inspect)
-
-    rebuild = commands.add_parser("backfill", parents=[judging], help="rebuild the alert table from the archive")
-    rebuild.add_argument("--data", required=True, help="folder of site tables")
-    rebuild.add_argument("--table", required=True, help="the alert table to replace")
-    rebuild.set_defaults(action=_backfill)
-
-    run = commands.add_parser("run", help="run one of the listed jobs on a folder of site tables")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of site tables")
-    run.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
-    run.set_defaults(action=_run)
-
-    commands.add_parser("list", help="list the jobs that `run` offers")
+_COMMANDS = {
+    "alert": (_alert, (*_STREAMING, "--sink", "--rules", *_WINDOWING, "--flush-after", "--quiet")),
+    "inspect": (_inspect, ("kind", *_READING, "--period")),
+    "backfill": (_backfill, ("--data", "--rules", "--table", *_WINDOWING)),
+    "validate": (_validate, _KEEPING),
+    "archive": (_archive, _KEEPING),
+    "latest-state": (_latest_state, _KEEPING),
+    "alert-store": (_alert_store, _KEEPING),
+    "room-board": (_room_board, (*_KEEPING, "--data", *_WINDOWING)),
+    "sensor-alerts": (_sensor_alerts, (*_KEEPING, "--rules", *_WINDOWING)),
+    "silences": (_silences, _KEEPING),
+    "heat-alarms": (_heat_alarms, _KEEPING),
+    "evidence": (_evidence, (*_KEEPING, "--alerts")),
+    "run": (_run, ("job", "--data", "--output")),
+}
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="hallwatch", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (action, flags) in _COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(action), description=_summary(action))
+        command.set_defaults(action=action)
+        for flag in flags:
+            command.add_argument(flag, **_OPTIONS[flag])
+    commands.add_parser("list", help="List the jobs that `run` offers.")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, function in all_jobs().items():
-            print(f"{name:26} {function.__doc__.splitlines()[0]}")
+            print(f"{name:26} {_summary(function)}")
     else:
-        options.action(SparkSession.getActiveSession() or build_session(), options)
+        options.action(spark or build_session(), options)

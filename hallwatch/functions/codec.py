@@ -51,7 +51,8 @@ def _with_fields(messages: DataFrame, data_type: str, fields: Mapping[str, str],
     parsed = messages.select("*", F.inline(F.array(_parse_enveloped(data_type))))
     finite_or_nan = {name: f"nullif(nullif(body.{name}, double('inf')), double('-inf'))" for name in measures}
     columns = [f"if(complete, {source}, NULL) AS {name}" for name, source in {**fields, **finite_or_nan}.items()]
-    return parsed.selectExpr("*", *columns, "complete <=> true AND body IS NOT NULL AS is_object").drop("body", "complete")
+    is_object = "complete <=> true AND body IS NOT NULL AS is_object"
+    return parsed.selectExpr("*", *columns, is_object).drop("body", "complete")
 
 
 def with_reading(messages: DataFrame) -> DataFrame:
@@ -84,6 +85,12 @@ def usable_alerts(messages: DataFrame) -> DataFrame:
     return with_alert(messages).where(F.isnotnull("code") & (F.col("window_start") < F.col("window_end")))
 
 
+def reading_payload() -> Column:
+    """`READING_COLUMNS` as one JSON sensor message, its time to the microsecond. Null fields are left out."""
+    fields = (F.col(column).alias(field) for column, field in zip(READING_COLUMNS, READING_FIELDS, strict=True))
+    return F.to_json(F.struct(*fields), {**_WRITE_OPTIONS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+
+
 def _one_decimal(name: str) -> list[Column]:
     # Doubles switch to exponent notation when large, decimals do not. NaN has no decimal form and
     # stays a double. At most one of the two fields is not null, so at most one is written.

@@ -83,9 +83,10 @@ def _nearest(centres: Sequence[Point], weights: Point) -> Column:
     """The scaled squared `distance` to the nearest centre and that centre's `id`."""
     options = []
     for index, centre in enumerate(centres):
-        terms = (f"{weight!r}D * pow({axis} - ({at!r}D), 2)" for axis, weight, at in zip(_AXES, weights, centre, strict=True))
-        options.append(f"named_struct('distance', {' + '.join(terms)}, 'id', {index})")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+        terms = zip(_AXES, weights, centre, strict=True)
+        distance = sum(weight * (F.col(axis) - middle) ** 2 for axis, weight, middle in terms)
+        options.append(F.struct(distance.alias("distance"), F.lit(index).alias("id")))
+    return F.array_min(F.array(*options))
 
 
 def _worst_served(points: DataFrame, nearest: Column) -> list[Point]:

@@ -9,28 +9,74 @@ from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
 from hallwatch.functions.measures import HUMIDITY_RANGE, TEMPERATURE_RANGE, is_attributed, is_out_of_range
-from hallwatch.functions.times import MINUTE, seconds_between
+from hallwatch.functions.times import MINUTE, period_start, seconds_between
 from hallwatch.learning.linear import fit_classifier, holdout_start
 from hallwatch.operators.intervals import interval_join
+from hallwatch.operators.skew import find_hot_keys
 from hallwatch.sources.tables import read_table
 from hallwatch.storage import materialize
 
+_POSSIBLE = {"temperature": TEMPERATURE_RANGE, "humidity": HUMIDITY_RANGE}
 _PERIOD = ("period_start", "period_end")
 _PERIOD_BUCKET_SECONDS = 5 * MINUTE
 _FEWEST_FOR_FROZEN = 5
 
 
-def _symptoms() -> dict[str, Column]:
-    """Aggregates over a stretch of readings that are near 0 for a healthy sensor."""
-    elapsed = seconds_between("period_start", "event_time")
-    symptoms = {"impossible": F.avg(is_out_of_range().cast("int"))}
-    for measure, possible in (("temperature", TEMPERATURE_RANGE), ("humidity", HUMIDITY_RANGE)):
+def _tallies(readings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Counts, sums and extremes of the measures per reading, or per instant for a chatty sensor.
+
+    Such a sensor also has many overlapping periods, and pairing each with each of its readings would be
+    quadratic. An instant is a whole second unless some period starts or ends inside one.
+    """
+    parts = {"readings": (F.lit(1), F.sum), "impossible": (is_out_of_range().cast("int"), F.sum)}
+    for measure, possible in _POSSIBLE.items():
         value = F.when(F.col(measure).between(*possible), F.col(measure))
-        unexplained = F.var_pop(value) - F.regr_slope(value, elapsed) * F.covar_pop(value, elapsed)
-        missing = F.avg(F.isnull(measure).cast("int"))
+        parts |= {
+            f"{measure}_missing": (F.isnull(measure).cast("int"), F.sum),
+            f"{measure}_count": (value.isNotNull().cast("int"), F.sum),
+            f"{measure}_sum": (value, F.sum),
+            f"{measure}_squares": (value * value, F.sum),
+            f"{measure}_min": (value, F.min),
+            f"{measure}_max": (value, F.max),
+        }
+    readings = readings.where(is_attributed())
+    tallies = readings.select("sensor_id", "event_time", *(value.alias(name) for name, (value, _) in parts.items()))
+    hot = find_hot_keys(readings, ["sensor_id"], ["reading_id"])
+    if not hot:
+        return tallies
+    splits_second = F.greatest(*(F.col(bound) != period_start(bound, 1) for bound in _PERIOD))
+    instant = period_start("event_time", 1) if periods.where(splits_second).isEmpty() else F.col("event_time")
+    per_instant = tallies.where(hot.holds_row()).groupBy("sensor_id", instant.alias("event_time"))
+    folds = [fold(name).alias(name) for name, (_, fold) in parts.items()]
+    return tallies.where(~hot.holds_row()).unionByName(per_instant.agg(*folds))
+
+
+def _share(flaw: str) -> Column:
+    return F.sum(flaw) / F.sum("readings")
+
+
+def _unexplained_variance(measure: str) -> Column:
+    """The variance that is left around the least-squares line through a period's `_tallies`."""
+    count, value, squares = (F.col(f"{measure}_{part}") for part in ("count", "sum", "squares"))
+    elapsed = F.floor(seconds_between("period_start", "event_time")).cast("double")
+
+    def mean(total: Column) -> Column:
+        return F.try_divide(F.sum(total), F.sum(count))
+
+    covariance = mean(value * elapsed) - mean(value) * mean(count * elapsed)
+    time_variance = mean(count * elapsed * elapsed) - mean(count * elapsed) ** 2
+    return F.abs(mean(squares) - mean(value) ** 2 - F.zeroifnull(F.try_divide(covariance**2, time_variance)))
+
+
+def _symptoms() -> dict[str, Column]:
+    """Aggregates over a period's `_tallies` that are near 0 for a healthy sensor."""
+    symptoms = {"impossible_share": _share("impossible")}
+    for measure in _POSSIBLE:
+        missing = _share(f"{measure}_missing")
+        is_constant = F.min(f"{measure}_min") == F.max(f"{measure}_max")
         symptoms |= {
-            f"{measure}_jitter": F.log1p(F.sqrt(F.abs(unexplained))),
-            f"{measure}_frozen": ((F.count(value) >= _FEWEST_FOR_FROZEN) & (F.min(value) == F.max(value))).cast("int"),
+            f"{measure}_jitter": F.log1p(F.sqrt(_unexplained_variance(measure))),
+            f"{measure}_frozen": (is_constant & (F.sum(f"{measure}_count") >= _FEWEST_FOR_FROZEN)).cast("int"),
             # A measure that is always missing is a model without that probe; one that comes and goes is a fault.
             f"{measure}_dropouts": missing * (1 - missing),
         }
@@ -39,20 +85,20 @@ def _symptoms() -> dict[str, Column]:
 
 def fault_scores(reviews: DataFrame, readings: DataFrame) -> DataFrame:
     """For each labelled stretch of the last day, the chance that the sensor misbehaved, learned from earlier days."""
-    symptoms = _symptoms()
-    periods = reviews.select("review_id", "sensor_id", *_PERIOD)
-    covered = interval_join(
-        readings.where(is_attributed()), periods, "event_time", _PERIOD, _PERIOD_BUCKET_SECONDS, ["sensor_id"]
-    )
-    described = covered.groupBy("review_id").agg(
-        F.count("*").alias("reading_count"), *(symptom.alias(name) for name, symptom in symptoms.items())
+    symptoms, stretch = _symptoms(), ["sensor_id", *_PERIOD]
+    periods = materialize(reviews.select(*stretch).distinct())
+    tallies = _tallies(readings, periods)
+    covered = interval_join(tallies, periods, "event_time", _PERIOD, _PERIOD_BUCKET_SECONDS, ["sensor_id"])
+    described = covered.groupBy(*stretch).agg(
+        F.sum("readings").alias("reading_count"), *(symptom.alias(name) for name, symptom in symptoms.items())
     )
-    examples = materialize(reviews.join(described, "review_id", "left").fillna(0, ["reading_count", *symptoms]))
+    examples = materialize(reviews.join(described, stretch, "left").fillna(0, ["reading_count", *symptoms]))
 
     cut = F.timestamp_seconds(F.lit(holdout_start(readings)))
     decided = examples.where(F.isnotnull("faulty") & (F.col("period_end") <= cut))
     score = fit_classifier(decided, list(symptoms), F.col("faulty")).probability().alias("fault_score")
-    return examples.where(F.col("period_start") >= cut).select("review_id", "sensor_id", "reading_count", "faulty", score)
+    held_out = examples.where(F.col("period_start") >= cut)
+    return held_out.select("review_id", "sensor_id", "reading_count", "faulty", score)
 
 
 @job

@@ -69,7 +69,8 @@ def forecast(readings: DataFrame, minutes_ahead: int = 5) -> DataFrame:
     cut = holdout_start(readings) // MINUTE
     change = _clipped(F.col("t_ahead") - F.col("level"), _LARGEST_CHANGE)
     model = fit_regression(minutes.where(F.col("minute") + minutes_ahead < cut), _TREND_FEATURES, change)
-    return _held_out(minutes, cut, F.col("t_ahead").alias("t_actual"), (F.col("level") + model.value()).alias("t_forecast"))
+    predicted = F.col("level") + model.value()
+    return _held_out(minutes, cut, F.col("t_ahead").alias("t_actual"), predicted.alias("t_forecast"))
 
 
 def heat_risk(readings: DataFrame, limit: float = 40, minutes_ahead: int = 10) -> DataFrame:

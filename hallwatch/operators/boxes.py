@@ -32,7 +32,7 @@ def intersecting_boxes(boxes: DataFrame, group: str) -> DataFrame:
         placed.withColumn("x", F.explode(F.sequence("x_min", "x_max")))
         .withColumn("y", F.explode(F.sequence("y_min", "y_max")))
         .withColumn("crossing", F.expr("explode(if(y = y_min AND x > x_min, array(false, true), array(false)))"))
-        .select(group, "x", "y", "crossing", F.expr("x = x_min AND y = y_min AS is_corner"), F.col("box").alias("other"))
+        .selectExpr(group, "x", "y", "crossing", "x = x_min AND y = y_min AS is_corner", "box AS other")
     )
     # Two corners in one cell meet in both orders, so one of the two is dropped.
     intersect = F.expr(

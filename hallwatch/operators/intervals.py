@@ -43,5 +43,5 @@ def interval_join(
     probes = points.withColumn("_width", F.explode(F.lit(widths).cast("ARRAY<BIGINT>")))
     probes = probes.withColumn("_bucket", period_number(time, width))
     holds = F.col(time).between(start, last)
-    matches = Lookup(filed, [*keys, "_width", "_bucket"]).join(probes, holds if condition is None else holds & condition)
-    return matches.drop("_width", "_bucket")
+    lookup = Lookup(filed, [*keys, "_width", "_bucket"])
+    return lookup.join(probes, holds if condition is None else holds & condition).drop("_width", "_bucket")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from hallwatch.storage import materialize
 
 SLICE = "_slice"
 _IS_HOT = "_is_hot"
+# Cutting at only every so many sampled rows evens out the slices.
+_SAMPLES_PER_CUT = 8
 
 
 class Reach(Enum):
@@ -163,8 +166,11 @@ def _with_slices(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFra
     """Number each row of a hot key by how many sampled cuts lie at or before it."""
     position = F.struct(key_hash(hot.keys).alias("_key"), *order)
     rows = rows.withColumns({_IS_HOT: hot.holds_row(), SLICE: F.lit(0), "_position": F.when(hot.holds_row(), position)})
-    sample = rows.where(one_in(hot.piece_rows, [*hot.keys, *order]))
-    cuts = materialize(sample.agg(F.sort_array(F.collect_set("_position")).alias("cuts"))).scalar()
+    # The sample grows with the number of tasks, not with the data.
+    stride = min(_SAMPLES_PER_CUT, hot.piece_rows)
+    sample = rows.where(one_in(ceil(hot.piece_rows / stride), [*hot.keys, *order]))
+    spaced = F.filter(F.sort_array(F.collect_set("_position")), lambda _, index: (index + 1) % stride == 0)
+    cuts = materialize(sample.agg(spaced.alias("cuts"))).scalar()
     # A binary search, unrolled so that it stays in generated code, with room for a sample that came out large.
     for bit in reversed(range((hot.piece_count * 3 // 2).bit_length())):
         further = F.col(SLICE) + (1 << bit)

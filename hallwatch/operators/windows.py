@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.functions.measures import mean_to_tenth, to_tenth
+from hallwatch.functions.times import period_start
 
+WINDOW = ("window_start", "window_end")
 SUMS_SCHEMA = "reading_count BIGINT, t_sum DOUBLE, t_count BIGINT, h_sum DOUBLE, h_count BIGINT"
 
 
@@ -15,18 +18,28 @@ SUMS_SCHEMA = "reading_count BIGINT, t_sum DOUBLE, t_count BIGINT, h_sum DOUBLE,
 class Windowing:
     """Windows last `size` seconds, start every `slide` from the epoch and exclude their end.
 
-    On a stream a window closes once a reading `delay` seconds past its end has been seen.
+    On a stream a window closes once a reading `delay` seconds past its end has been seen. The watermark
+    starts at the epoch, so windows before 1970 are closed from the beginning.
     """
 
     size: int = 60
     slide: int = 30
     delay: int = 10
 
+    def __post_init__(self):
+        if not 0 < self.slide <= self.size or self.delay < 0:
+            raise ValueError(f"expected 0 < slide <= size and delay >= 0, got {self}")
+
+    @property
+    def pane(self) -> int:
+        """The seconds in the longest period that no window starts or ends inside."""
+        return gcd(self.size, self.slide)
+
     def of(self, time: Column | str) -> Column:
         return F.window(time, f"{self.size} seconds", f"{self.slide} seconds")
 
     def watermarked(self, readings: DataFrame) -> DataFrame:
-        return readings.withWatermark("event_time", f"{self.delay} seconds") if readings.isStreaming else readings
+        return readings.withWatermark("event_time", f"{self.delay} seconds")
 
 
 STANDARD = Windowing()
@@ -38,6 +51,11 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     return rows.select(*(column for name in rows.columns for column in (bounds if name == "window" else [name])))
 
 
+def in_windows(readings: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
+    """Each row once per window that holds its `event_time`, with that window's start and end."""
+    return flatten_window(readings.withColumn("window", windowing.of("event_time")))
+
+
 def per_window(
     readings: DataFrame, aggregates: Sequence[Column], keys: Sequence[str] = (), windowing: Windowing = STANDARD
 ) -> DataFrame:
@@ -46,6 +64,9 @@ def per_window(
     Each input partition is reduced to one row per group before the shuffle, so a dense window or a
     chatty sensor costs no more to move than any other.
     """
+    if not readings.isStreaming:
+        return in_windows(readings, windowing).groupBy(*keys, *WINDOW).agg(*aggregates)
+    # Only the struct carries the watermark, although plain columns are quicker to group by.
     return flatten_window(windowing.watermarked(readings).groupBy(*keys, windowing.of("event_time")).agg(*aggregates))
 
 
@@ -55,7 +76,19 @@ def averages() -> list[Column]:
 
 def window_averages(readings: DataFrame, keys: Sequence[str] = (), windowing: Windowing = STANDARD) -> DataFrame:
     """`reading_count`, `t_avg` and `h_avg` per `keys` and window; site-wide when there are no keys."""
-    return per_window(readings, [F.count("*").alias("reading_count"), *averages()], keys, windowing)
+    if keys or readings.isStreaming:
+        return per_window(readings, [F.count("*").alias("reading_count"), *averages()], keys, windowing)
+    windows = per_window(site_panes(readings, windowing.pane), added_sums(), windowing=windowing)
+    return windows.select(*WINDOW, "reading_count", *averages_of_sums())
+
+
+def site_panes(readings: DataFrame, seconds: int) -> DataFrame:
+    """Site-wide `sums` per period of `seconds`, with its start as `event_time`.
+
+    Windows that are built from these count each reading once, however many of them overlap.
+    """
+    timed = readings.where("event_time IS NOT NULL")
+    return timed.groupBy(period_start("event_time", seconds).alias("event_time")).agg(*sums())
 
 
 def sums() -> list[Column]:

@@ -1 +1 @@
-"""Batch jobs. Each module has functions from DataFrames to a DataFrame, followed by jobs that run them on a data folder."""
+"""Batch jobs: functions from DataFrames to a DataFrame, each followed by a job that runs it on a data folder."""

@@ -14,24 +14,22 @@ from hallwatch.operators.intervals import interval_join
 from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.medians import group_medians
 from hallwatch.operators.skew import Lookup
-from hallwatch.operators.windows import STANDARD, window_averages
+from hallwatch.operators.windows import STANDARD, WINDOW, window_averages
 from hallwatch.plans.incidents import published
 from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sources.tables import read_table
 from hallwatch.storage import materialize
 
-_WINDOW = ("window_start", "window_end")
-
 
 def daily_summary(alerts: DataFrame) -> DataFrame:
     """Per day and code: distinct alerts, messages, and the seconds from window end to first publication."""
-    distinct = alerts.groupBy("code", *_WINDOW).agg(
+    distinct = alerts.groupBy("code", *WINDOW).agg(
         F.count("*").alias("messages"), F.min(micros_between("window_end", "broker_time")).alias("delay")
     )
     summary = group_medians(
         materialize(distinct.withColumn("alert_day", utc_day("window_start"))),
         ["alert_day", "code"],
-        _WINDOW,
+        WINDOW,
         {"median": "delay"},
         [F.count("*").alias("alert_count"), F.sum("messages").alias("message_count"), F.max("delay").alias("max")],
     )
@@ -58,9 +56,9 @@ def unbacked_alerts(alerts: DataFrame, rules: RuleBook) -> DataFrame:
 
 def reconcile(alerts: DataFrame, windows: DataFrame, rules: RuleBook) -> DataFrame:
     """Per window and code that is due or published: `confirmed` (both), `missed` or `unfounded`."""
-    windows = materialize(windows.select(*_WINDOW, "t_avg", "h_avg"))
+    windows = materialize(windows.select(*WINDOW, "t_avg", "h_avg"))
     due = rules.with_code(windows).withColumn("is_due", F.lit(True))
-    sent = alerts.groupBy(*_WINDOW, "code").agg(F.count("*").alias("messages")).join(windows, list(_WINDOW))
+    sent = alerts.groupBy(*WINDOW, "code").agg(F.count("*").alias("messages")).join(windows, list(WINDOW))
     outcome = (
         F.when(F.count("is_due") == 0, "unfounded").when(F.count("messages") == 0, "missed").otherwise("confirmed")
     )
@@ -77,21 +75,21 @@ def reconcile(alerts: DataFrame, windows: DataFrame, rules: RuleBook) -> DataFra
 
 def outlying_sensors(alerts: DataFrame, readings: DataFrame, top: int = 3) -> DataFrame:
     """Per alerted window, the `top` sensors whose mean temperature lay furthest from the site's."""
-    windows = materialize(alerts.select(*_WINDOW).distinct())
+    windows = materialize(alerts.select(*WINDOW).distinct())
     sound = readings.where(has_sound_temperature()).select("reading_id", "sensor_id", "event_time", "temperature")
     per_sensor = materialize(
-        interval_join(sound, windows, "event_time", _WINDOW, STANDARD.slide)
-        .groupBy(*_WINDOW, "sensor_id")
+        interval_join(sound, windows, "event_time", WINDOW, STANDARD.slide)
+        .groupBy(*WINDOW, "sensor_id")
         .agg(F.sum("temperature").alias("t_sum"), F.count("*").alias("t_count"))
     )
-    site = per_sensor.groupBy(*_WINDOW).agg(to_tenth(F.sum("t_sum") / F.sum("t_count")).alias("site_t_avg"))
+    site = per_sensor.groupBy(*WINDOW).agg(to_tenth(F.sum("t_sum") / F.sum("t_count")).alias("site_t_avg"))
     tenths_apart = F.rint(10 * F.abs(F.col("sensor_t_avg") - F.col("site_t_avg")))
     # Spark applies the rank limit to each input partition as well, so a dense window is thinned before the shuffle.
-    rank = F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(tenths_apart.desc(), "sensor_id"))
+    rank = F.row_number().over(Window.partitionBy(*WINDOW).orderBy(tenths_apart.desc(), "sensor_id"))
     return (
-        Lookup(materialize(site), _WINDOW)
+        Lookup(materialize(site), WINDOW)
         .join(per_sensor.withColumn("sensor_t_avg", to_tenth(F.col("t_sum") / F.col("t_count"))))
-        .select(*_WINDOW, rank.alias("sensor_rank"), "sensor_id", "sensor_t_avg", "site_t_avg")
+        .select(*WINDOW, rank.alias("sensor_rank"), "sensor_id", "sensor_t_avg", "site_t_avg")
         .where(F.col("sensor_rank") <= top)
     )
 

@@ -1,11 +1,10 @@
-"""Cleaner and smaller forms of the reading archive."""
-
-from functools import reduce
+"""Cleaner and smaller forms of the reading archive, and the way from it back onto a topic."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
+from hallwatch.functions.codec import READING_COLUMNS, reading_payload, with_reading
 from hallwatch.functions.measures import HUMIDITY_RANGE, TEMPERATURE_RANGE, is_attributed
 from hallwatch.functions.times import DAY, HOUR, MICROS, MINUTE, period_number, period_start, plus_seconds
 from hallwatch.operators.latest import last_per_key
@@ -13,12 +12,15 @@ from hallwatch.operators.ordered import Ordered, Reach, nearest
 from hallwatch.operators.recurrence import with_recurrence
 from hallwatch.operators.series import READING_ORDER, temperatures
 from hallwatch.operators.thinning import thin
-from hallwatch.operators.windows import added_sums, mean_of_sums, sums
+from hallwatch.operators.windows import added_sums, mean_of_sums
+from hallwatch.sinks.folders import Load
 from hallwatch.sources.tables import read_table
+from hallwatch.sources.topics import FolderTopic, Sink
 from hallwatch.storage import scratch_path
 
 _MEASURES = {"t": ("temperature", TEMPERATURE_RANGE), "h": ("humidity", HUMIDITY_RANGE)}
-_EXTREMES = {"min": F.min, "max": F.max}
+_EXTREMES = {"t_min": F.min, "t_max": F.max, "h_min": F.min, "h_max": F.max}
+_GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
 def latest_versions(readings: DataFrame) -> DataFrame:
@@ -37,38 +39,29 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     ).drop("arrived_at")
 
 
-def rollups(readings: DataFrame) -> DataFrame:
-    """Count, extremes and means per sensor and minute, hour and day, skipping impossible measures.
+def write_rollups(readings: DataFrame, path: str) -> DataFrame:
+    """Write count, extremes and means per sensor and period to `path/grain=minute`, `hour` and `day`; return all.
 
-    Each grain is added up from the one below, so the readings are scanned and shuffled once.
+    Impossible measures are skipped. The tables keep their sums, and each grain is added up from the written
+    one below it, so the readings are scanned and shuffled once.
     """
-    possible = {name: F.when(F.col(name).between(*bounds), F.col(name)) for name, bounds in _MEASURES.values()}
-    extremes = {f"{prefix}_{end}": (fold, name) for prefix, (name, _) in _MEASURES.items() for end, fold in _EXTREMES.items()}
-    finer = (
-        readings.where(is_attributed())
-        .withColumns(possible)
-        .groupBy("sensor_id", period_start("event_time", MINUTE).alias("period_start"))
-        .agg(*sums(), *(fold(measure).alias(name) for name, (fold, measure) in extremes.items()))
-    )
-    grains = [finer.withColumn("grain", F.lit("minute"))]
-    for grain, seconds in (("hour", HOUR), ("day", DAY)):
-        finer = finer.groupBy("sensor_id", period_start("period_start", seconds).alias("period_start")).agg(
-            *added_sums(), *(fold(name).alias(name) for name, (fold, _) in extremes.items())
-        )
-        grains.append(finer.withColumn("grain", F.lit(grain)))
-    measures = [
-        column
-        for prefix in _MEASURES
-        for column in (f"{prefix}_min", mean_of_sums(prefix).alias(f"{prefix}_mean"), f"{prefix}_max")
-    ]
-    return reduce(DataFrame.union, grains).select("grain", "sensor_id", "period_start", "reading_count", *measures)
-
-
-def write_rollups(readings: DataFrame, path: str) -> DataFrame:
-    """Write `rollups` to one subfolder of `path` per grain and return what was written."""
-    rows = rollups(readings)
-    rows.write.partitionBy("grain").parquet(path)
-    return readings.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    parts = {"period_start": F.col("event_time"), "reading_count": F.lit(1)}
+    for prefix, (measure, possible) in _MEASURES.items():
+        value = F.when(F.col(measure).between(*possible), F.col(measure))
+        parts |= {f"{prefix}_{part}": value for part in ("sum", "min", "max")}
+        parts[f"{prefix}_count"] = value.isNotNull().cast("int")
+    extremes = [fold(name).alias(name) for name, fold in _EXTREMES.items()]
+    means = {f"{prefix}_mean": mean_of_sums(prefix) for prefix in _MEASURES}
+
+    spark, finer = readings.sparkSession, readings.where(is_attributed()).withColumns(parts)
+    for grain, seconds in _GRAINS.items():
+        periods = finer.groupBy("sensor_id", period_start("period_start", seconds).alias("period_start"))
+        rollup = periods.agg(*added_sums(), *extremes).withColumns(means)
+        rollup.write.parquet(f"{path}/grain={grain}")
+        finer = spark.read.schema(rollup.schema).parquet(f"{path}/grain={grain}")
+    stored = spark.read.schema(f"{finer.schema.toDDL()}, grain STRING").parquet(path)
+    measures = [f"{prefix}_{part}" for prefix in _MEASURES for part in ("min", "mean", "max")]
+    return stored.select("grain", "sensor_id", "period_start", "reading_count", *measures)
 
 
 def resample(readings: DataFrame, step_seconds: int = 10, longest_gap_seconds: int = MINUTE) -> DataFrame:
@@ -113,6 +106,19 @@ def smooth(readings: DataFrame, weight: float = 0.25, restart_seconds: int = MIN
     return smoothed.select("reading_id", "sensor_id", "event_time", "smoothed")
 
 
+def publish_readings(readings: DataFrame, sink: Sink, load: Load) -> None:
+    """Send each reading as one sensor message, for instance to feed a trial of the alert job with real data."""
+    sink.publish(readings.select(reading_payload().alias("payload")), load)
+
+
+@job
+def republish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the archive back onto a sensor topic for a trial run, and return the readings as a consumer sees them."""
+    topic = FolderTopic(scratch_path(spark, "sensor-topic"))
+    publish_readings(read_table(spark, data_dir, "readings"), topic, Load("archive"))
+    return with_reading(topic.read(spark)).select(*READING_COLUMNS)
+
+
 @job
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce resent and corrected readings to the latest version per sensor and time."""

@@ -14,7 +14,7 @@ from hallwatch.functions.codec import with_reading
 from hallwatch.functions.times import plus_seconds
 from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.ordered import Ordered, Reach, greatest, row_count
-from hallwatch.operators.windows import STANDARD, Windowing, averages, flatten_window
+from hallwatch.operators.windows import STANDARD, WINDOW, Windowing, averages, in_windows
 from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sources.tables import DELIVERY_ORDER, read_messages
 from hallwatch.storage import materialize
@@ -43,7 +43,9 @@ def audit_batches(messages: DataFrame, cap: int = BATCH_CAP, delay: int = STANDA
     return batches.withColumn("late_count", F.size(late).cast("bigint")).drop("content")
 
 
-def capped_alerts(messages: DataFrame, rules: RuleBook, cap: int = BATCH_CAP, windowing: Windowing = STANDARD) -> DataFrame:
+def capped_alerts(
+    messages: DataFrame, rules: RuleBook, cap: int = BATCH_CAP, windowing: Windowing = STANDARD
+) -> DataFrame:
     """The alerts that the alert job publishes when it drains `messages` at `cap` records per batch.
 
     A batch closes windows only after it has counted its own readings, so a reading is turned away by the
@@ -54,10 +56,10 @@ def capped_alerts(messages: DataFrame, rules: RuleBook, cap: int = BATCH_CAP, wi
         final_watermark=greatest(plus_seconds("last_event", -windowing.delay), Reach.ALL),
     )
     readings = batches.result().select("closed_until", "final_watermark", F.inline("content"))
-    counted = flatten_window(readings.withColumn("window", windowing.of("event_time"))).where(
-        "(closed_until IS NULL OR window_end > closed_until) AND window_end <= final_watermark"
+    counted = in_windows(readings, windowing).where(
+        "window_end > greatest(closed_until, timestamp_seconds(0)) AND window_end <= final_watermark"
     )
-    return rules.alerts(counted.groupBy("window_start", "window_end").agg(*averages()))
+    return rules.alerts(counted.groupBy(*WINDOW).agg(*averages()))
 
 
 @job

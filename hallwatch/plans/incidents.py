@@ -14,21 +14,19 @@ from hallwatch.operators.ordered import Ordered, Reach, nearest, total
 from hallwatch.operators.spans import with_chains
 from hallwatch.operators.thinning import thin
 from hallwatch.operators.tiles import tiled_join
-from hallwatch.operators.windows import STANDARD
+from hallwatch.operators.windows import STANDARD, WINDOW
 from hallwatch.sources.tables import read_messages
 from hallwatch.storage import materialize
 
-_WINDOW = ["window_start", "window_end"]
-
 
 def episodes(alerts: DataFrame) -> DataFrame:
     """Per code, each chain of windows that overlap or touch as one episode."""
     t_avg = without_nan("t_avg")
-    windows = alerts.groupBy("code", *_WINDOW).agg(
+    windows = alerts.groupBy("code", *WINDOW).agg(
         F.count("*").alias("messages"), F.min(t_avg).alias("t_min"), F.max(t_avg).alias("t_max")
     )
     return (
-        with_chains(Ordered.of(materialize(windows), ["code"], _WINDOW), *_WINDOW)
+        with_chains(Ordered.of(materialize(windows), ["code"], WINDOW), *WINDOW)
         .groupBy("code", "chain_no")
         .agg(
             F.min("window_start").alias("episode_start"),
@@ -83,9 +81,9 @@ def flapping(
 
 def cooccurrence(alerts: DataFrame) -> DataFrame:
     """For each two codes that share a window, how many they share and the Jaccard index of their windows."""
-    members = materialize(alerts.select(*_WINDOW, "code").distinct())
+    members = materialize(alerts.select(*WINDOW, "code").distinct())
     sides = [members.withColumnRenamed("code", f"code_{side}") for side in "ab"]
-    pairs = tiled_join(*sides, _WINDOW, F.col("code_a") < F.col("code_b"))
+    pairs = tiled_join(*sides, WINDOW, F.col("code_a") < F.col("code_b"))
     counted = pairs.groupBy("code_a", "code_b").agg(F.count("*").alias("windows_both"))
     totals = members.groupBy("code").count()
     for side in "ab":

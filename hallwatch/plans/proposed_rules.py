@@ -49,8 +49,10 @@ def overlaps(rules: DataFrame) -> DataFrame:
     boxes = rules.where(can_fire()).select("file_id", F.col("line_no").alias("id"), *corners)
 
     def is_inside(inner: str, outer: str) -> Column:
-        tests = (f"{inner}.{axis}_min >= {outer}.{axis}_min AND {inner}.{axis}_max <= {outer}.{axis}_max" for axis in "xy")
-        return F.expr(" AND ".join(tests))
+        return F.expr(
+            f"{inner}.x_min >= {outer}.x_min AND {inner}.x_max <= {outer}.x_max"
+            f" AND {inner}.y_min >= {outer}.y_min AND {inner}.y_max <= {outer}.y_max"
+        )
 
     kind = (
         F.when(is_inside("a", "b") & is_inside("b", "a"), "equal")
@@ -76,13 +78,16 @@ def backtest(rules: DataFrame, windows: DataFrame) -> DataFrame:
     do rules with the same bounds. Only these classes are matched, however many windows and rules there are.
     """
     classes = windows.groupBy(_stand_in("t_avg"), _stand_in("h_avg")).agg(
-        F.count("*").alias("windows"), F.min("window_start").alias("first"), F.max("window_start").alias("last")
+        F.count("*").alias("windows"),
+        F.min("window_start").alias("first_window"),
+        F.max("window_start").alias("last_window"),
     )
+    folds = {"windows": F.sum, "first_window": F.min, "last_window": F.max}
     outcomes = (
         Lookup(materialize(with_cell(classes, "t_avg", "h_avg")), CELL)
         .join(per_cell(rules.select(*BOUNDS).distinct()), fires())
         .groupBy(*BOUNDS)
-        .agg(F.sum("windows").alias("windows"), F.min("first").alias("first_window"), F.max("last").alias("last_window"))
+        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
     )
     judged = Lookup(materialize(outcomes), BOUNDS).join(rules.select("file_id", "line_no", *BOUNDS), how="left")
     fired_windows = F.zeroifnull("windows").alias("fired_windows")

@@ -10,7 +10,7 @@ from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.medians import group_medians
 from hallwatch.operators.ordered import Ordered, Reach, nearest
 from hallwatch.operators.skew import Lookup
-from hallwatch.operators.windows import STANDARD, Windowing, flatten_window, window_averages
+from hallwatch.operators.windows import STANDARD, Windowing, in_windows, window_averages
 from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sources.tables import read_table
 from hallwatch.storage import materialize
@@ -18,9 +18,9 @@ from hallwatch.storage import materialize
 
 def median_alerts(readings: DataFrame, rules: RuleBook, windowing: Windowing = STANDARD) -> DataFrame:
     """The codes that each window fires when it is judged by the median of its sensors' medians."""
-    in_windows = flatten_window(readings.where(has_sound_measures()).withColumn("window", windowing.of("event_time")))
+    windowed = in_windows(readings.where(has_sound_measures()), windowing)
     votes = group_medians(
-        in_windows, ["window_start", "sensor_id"], ["reading_id"], {"t_vote": "temperature", "h_vote": "humidity"}
+        windowed, ["window_start", "sensor_id"], ["reading_id"], {"t_vote": "temperature", "h_vote": "humidity"}
     )
     medians = group_medians(
         materialize(votes),

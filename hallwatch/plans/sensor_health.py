@@ -147,7 +147,8 @@ def watermark_blame(readings: DataFrame, delay_seconds: int = STANDARD.delay) ->
 
 def room_drift(readings: DataFrame, sensors: DataFrame, least_minutes: int = 10) -> DataFrame:
     """Per sensor and hour, the mean and the slope of its minute-by-minute gap to the others in its room."""
-    means = minute_means(readings).join(sensors.where("room_id IS NOT NULL").select("sensor_id", "room_id"), "sensor_id")
+    rooms = sensors.where("room_id IS NOT NULL").select("sensor_id", "room_id")
+    means = minute_means(readings).join(rooms, "sensor_id")
     gaps = (
         Ordered.of(means, ["room_id", "minute"], ["sensor_id"])
         .scan(room_sum=total("t_mean", Reach.ALL), room_size=row_count(Reach.ALL))

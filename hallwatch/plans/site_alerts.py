@@ -7,12 +7,12 @@ from hallwatch.catalog import job
 from hallwatch.functions.bands import BOUNDS, passes
 from hallwatch.functions.codec import alert_payload
 from hallwatch.functions.measures import mean_to_tenth, without_nan
-from hallwatch.functions.times import plus_seconds
+from hallwatch.functions.times import plus_seconds, utc_day
 from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.skew import Lookup
-from hallwatch.operators.windows import STANDARD, Windowing, averages, flatten_window, window_averages
+from hallwatch.operators.windows import STANDARD, Windowing, averages, in_windows, window_averages
 from hallwatch.sinks.folders import Load
-from hallwatch.sinks.table import Table, by_day
+from hallwatch.sinks.table import Table
 from hallwatch.sources.tables import read_table
 from hallwatch.sources.topics import FolderTopic, Sink
 from hallwatch.storage import materialize, scratch_path
@@ -27,7 +27,7 @@ def site_alerts(readings: DataFrame, rules: RuleBook, windowing: Windowing = STA
 
 
 def alert_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, ALERT_SCHEMA, by_day("window_start"))
+    return Table(spark, path, ALERT_SCHEMA, utc_day("window_start"))
 
 
 def backfill(readings: DataFrame, rules: RuleBook, path: str, windowing: Windowing = STANDARD) -> DataFrame:
@@ -71,7 +71,7 @@ def corrections(readings: DataFrame, rules: RuleBook, windowing: Windowing = STA
     """
     is_timely = F.col("arrived_at") <= plus_seconds("window_end", windowing.delay)
     windows = (
-        flatten_window(readings.withColumn("window", windowing.of("event_time")))
+        in_windows(readings, windowing)
         .groupBy("window_start")
         .agg(
             F.bool_or(is_timely).alias("any_timely"),

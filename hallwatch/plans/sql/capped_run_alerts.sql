@@ -10,7 +10,8 @@ windows AS (
     SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end,
         ${mean_temperature} AS t_avg, ${mean_humidity} AS h_avg
     FROM (SELECT *, ${window_starts} AS window_start FROM messages) JOIN batches USING (batch_no)
-    WHERE (earlier IS NULL OR window_end > earlier - INTERVAL 10 SECOND) AND window_end <= latest - INTERVAL 10 SECOND
+    WHERE window_end > greatest(earlier - INTERVAL 10 SECOND, to_timestamp(0))
+        AND window_end <= latest - INTERVAL 10 SECOND
     GROUP BY window_start
 )
 SELECT windows.*, code::VARCHAR AS code, message FROM windows JOIN alert_rules ON ${rule_fires}

@@ -10,7 +10,7 @@ from hallwatch.catalog import job
 from hallwatch.functions.times import MICROS, micros_between, period_number
 from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.ordered import Ordered, Reach, greatest
-from hallwatch.operators.windows import added_sums, averages_of_sums, sums, window_averages
+from hallwatch.operators.windows import added_sums, averages_of_sums, site_panes, window_averages
 from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sources.tables import read_table
 from hallwatch.storage import materialize
@@ -38,12 +38,15 @@ def threshold_counts(sensor_windows: DataFrame, thresholds: Mapping[str, tuple[i
     )
     # A sensor has at most two histogram rows per threshold, so this window is small for any sensor.
     sensor, level = Window.partitionBy("sensor_id", "measure"), F.col("floor") + F.col("ceiling")
+    extremes = {"top": level == F.max(level).over(sensor), "bottom": level == F.min(level).over(sensor)}
     histogram = (
-        per_sensor.withColumns({"top": level == F.max(level).over(sensor), "bottom": level == F.min(level).over(sensor)})
+        per_sensor.withColumns(extremes)
         .groupBy("measure", "floor", "ceiling")
         .agg(F.sum("windows").alias("windows"), F.count_if("top").alias("tops"), F.count_if("bottom").alias("bottoms"))
     )
-    every_measure = sensor_windows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(thresholds))).alias("measure"))
+    # A blank histogram row per measure keeps its thresholds in the report even if it has no averages.
+    one_row = sensor_windows.sparkSession.range(1, numPartitions=1)
+    every_measure = one_row.select(F.explode(F.lit(list(thresholds))).alias("measure"))
     candidates = F.coalesce(
         *(F.when(F.col("measure") == name, F.sequence(*map(F.lit, ends))) for name, ends in thresholds.items())
     )
@@ -67,13 +70,10 @@ def window_length_counts(readings: DataFrame, rules: RuleBook, lengths: Sequence
 
     Readings are summed once into panes that divide every slide, and all lengths are built from those.
     """
-    pane_seconds = gcd(*(length // 2 for length in lengths))
     each_length = F.explode(F.lit(list(lengths))).alias("window_seconds")
-    slide_no = F.floor(F.col("pane") * 2 * pane_seconds / F.col("window_seconds"))
+    slide_no = period_number("event_time", F.col("window_seconds") / 2)
     windows = materialize(
-        readings.where("event_time IS NOT NULL")
-        .groupBy(period_number("event_time", pane_seconds).alias("pane"))
-        .agg(*sums())
+        site_panes(readings, gcd(*(length // 2 for length in lengths)))
         .select("*", each_length)
         .withColumn("window_no", F.explode(F.array(slide_no - 1, slide_no)))
         .groupBy("window_seconds", "window_no")
@@ -92,11 +92,8 @@ def late_counts(readings: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -
     timed = readings.where("event_time IS NOT NULL").select("arrived_at", "reading_id", "sensor_id", "event_time")
     arrivals = Ordered.of(timed, [], ["arrived_at", "reading_id"]).scan(front=greatest("event_time", Reach.BEFORE))
     behind = micros_between("event_time", "front")
-    per_sensor = (
-        arrivals.result()
-        .groupBy("sensor_id")
-        .agg(F.count("*").alias("readings"), *(F.count_if(behind > delay * MICROS).alias(f"late_{delay}") for delay in delays))
-    )
+    late = [F.count_if(behind > delay * MICROS).alias(f"late_{delay}") for delay in delays]
+    per_sensor = arrivals.result().groupBy("sensor_id").agg(F.count("*").alias("readings"), *late)
     outcomes = [
         F.struct(
             F.lit(delay).alias("delay_seconds"),

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
-from hallwatch.functions.times import DAY, utc_day
+from hallwatch.functions.times import DAY, plus_seconds, utc_day
 from hallwatch.operators.windows import (
     STANDARD,
     SUMS_SCHEMA,
+    WINDOW,
     Windowing,
     added_sums,
     averages_of_sums,
-    flatten_window,
+    in_windows,
     per_window,
     sums,
     window_averages,
 )
 from hallwatch.sinks.folders import Load
-from hallwatch.sinks.table import Table, by_day
+from hallwatch.sinks.table import Table
 from hallwatch.sources.tables import read_table
 from hallwatch.storage import scratch_path
 
@@ -28,13 +29,13 @@ _EPOCH = date(1970, 1, 1)
 
 def assign_windows(readings: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
     """One row per reading and window that holds it."""
-    return flatten_window(readings.select("reading_id", windowing.of("event_time"), "sensor_id", "event_time"))
+    return in_windows(readings, windowing).select("reading_id", *WINDOW, "sensor_id", "event_time")
 
 
 def sensor_window_table(spark: SparkSession, path: str) -> Table:
     """Sums per sensor and window, with the first and the last day whose load added to them."""
     schema = f"sensor_id STRING, window_start TIMESTAMP, {SUMS_SCHEMA}, first_load DATE, last_load DATE"
-    return Table(spark, path, schema, by_day("window_start"))
+    return Table(spark, path, schema, utc_day("window_start"))
 
 
 def load_day(table: Table, readings: DataFrame, day: date, windowing: Windowing = STANDARD) -> None:
@@ -44,9 +45,9 @@ def load_day(table: Table, readings: DataFrame, day: date, windowing: Windowing
         loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
         return rows.groupBy("sensor_id", "window_start").agg(*added_sums(), *loads)
 
-    midnight = (day - _EPOCH).days * DAY
-    arrived = F.col("arrived_at")
-    that_day = (arrived >= F.timestamp_seconds(F.lit(midnight))) & (arrived < F.timestamp_seconds(F.lit(midnight + DAY)))
+    # A range on the bare column reaches the scan, which then skips the other days' files.
+    midnight = F.timestamp_seconds(F.lit((day - _EPOCH).days * DAY))
+    that_day = (F.col("arrived_at") >= midnight) & (F.col("arrived_at") < plus_seconds(midnight, DAY))
     changes = per_window(readings.where(that_day & F.isnotnull("sensor_id")), sums(), ["sensor_id"], windowing)
     changes = changes.drop("window_end").withColumns({"first_load": F.lit(day), "last_load": F.lit(day)})
     table.upsert(changes, added, Load(f"arrivals-{day}"))

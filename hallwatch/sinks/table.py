@@ -16,7 +16,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallwatch.functions.times import utc_day
 from hallwatch.sinks.folders import Load
 from hallwatch.sources.tables import no_rows
 from hallwatch.storage import SharedPath, materialize
@@ -24,31 +23,36 @@ from hallwatch.storage import SharedPath, materialize
 _PARTITION = "part"
 
 
-def by_day(time: Column | str) -> Column:
-    """Partition by the UTC day of a time that is never null."""
-    return utc_day(time)
-
-
 def by_hash(key: str, buckets: int) -> Column:
     """Partition into hash buckets. Keep their number for the life of the table."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-@dataclass
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+@dataclass(frozen=True)
 class _Commit:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def read(cls, file: SharedPath) -> _Commit:
+        return cls(**json.loads(file.read_text()))
+
 
 class Table:
-    """The table at `path`. `partition_by` gives each row's partition and must never change for a key."""
+    """The table at `path`. `partition_by` gives a row's partition, which is never null and never changes for a key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column):
         self._spark = spark
         self._data, self._commits = SharedPath(spark, path) / "data", SharedPath(spark, path) / "commits"
         self._empty = no_rows(spark, schema)
         self._partition = partition_by.cast("string").alias(_PARTITION)
+        names = self._commits.names()
+        self._known = _Commit.read(self._commits / names[-1]) if names else _Commit()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of all partitions, or of the named ones."""
@@ -90,10 +94,16 @@ class Table:
         if not self._head().folders:
             self._commit(changes, (), load)
             return
-        changes = materialize(changes)
+        changes = materialize(changes.select(*self._empty.columns))
         touched = self._partitions_of(changes)
         self._commit(merge(self.read(touched).unionByName(changes)), touched, load)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders, whose small files slow reading."""
+        scattered = [partition for partition, folders in self._head().folders.items() if len(folders) > 1]
+        if scattered:
+            self._commit(self.read(scattered), scattered, None)
+
     def stale_folders(self) -> list[str]:
         """Superseded or abandoned folders. While nothing writes, a retention job may remove them."""
         current = {
@@ -112,16 +122,18 @@ class Table:
         return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
 
     def _head(self) -> _Commit:
-        names = self._commits.names()
-        return _Commit(**json.loads((self._commits / names[-1]).read_text())) if names else _Commit()
+        """The newest commit. Only the versions after the last one seen are looked for."""
+        while (later := self._commits / _commit_name(self._known.version + 1)).exists():
+            self._known = _Commit.read(later)
+        return self._known
 
     def _commit(self, rows: DataFrame, emptied: Collection[str], load: Load | None) -> None:
         head, folder = self._head(), uuid4().hex
         output = self._data / folder
         rows.select(*self._empty.columns, self._partition).write.partitionBy(_PARTITION).parquet(output.location)
 
-        folders = {partition: kept for partition, kept in head.folders.items() if partition not in emptied}
+        folders = {partition: list(kept) for partition, kept in head.folders.items() if partition not in emptied}
         for name in output.names():
             folders.setdefault(name.removeprefix(f"{_PARTITION}="), []).append(folder)
         commit = _Commit(head.version + 1, folders, head.loads | ({load.origin: load.number} if load else {}))
-        self._commits.add_text(f"{commit.version:012d}.json", json.dumps(asdict(commit)))
+        self._commits.add_text(_commit_name(commit.version), json.dumps(asdict(commit)))

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hallwatch.catalog import job
-from hallwatch.functions.codec import ALERT_COLUMNS, ALERT_TYPE, READING_COLUMNS, alert_payload, with_alert, with_reading
+from hallwatch.functions.codec import (
+    ALERT_COLUMNS,
+    ALERT_TYPE,
+    READING_COLUMNS,
+    alert_payload,
+    with_alert,
+    with_reading,
+)
 from hallwatch.functions.times import DAY
 from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.windows import STANDARD, Windowing, window_averages

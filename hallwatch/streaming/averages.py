@@ -1,7 +1,5 @@
 """Site-wide sliding averages on a stream. Each window is emitted once, when the watermark has passed it."""
 
-from math import gcd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ def distinct_window_averages(readings: DataFrame, windowing: Windowing = STANDAR
     Copies are removed by an aggregation rather than `dropDuplicates`, which on a stream would shuffle
     every copy of a much-repeated reading to one task. The watermark bounds the state of both steps.
     """
-    pane = F.window("event_time", f"{gcd(windowing.size, windowing.slide)} seconds").alias("pane")
+    pane = F.window("event_time", f"{windowing.pane} seconds").alias("pane")
     distinct = (
         windowing.watermarked(readings)
         .groupBy(pane, "sensor_id", F.unix_micros("event_time").alias("event_micros"), "temperature", "humidity")

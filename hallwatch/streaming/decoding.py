@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hallwatch.catalog import job
 from hallwatch.functions.codec import ALERT_COLUMNS, READING_COLUMNS, rejection_reason, with_alert, with_reading
-from hallwatch.sources.topics import Source, alert_topic, sensor_topic
+from hallwatch.plans.site_alerts import alert_match, publish_alerts
+from hallwatch.sinks.folders import Load
+from hallwatch.sources.topics import FolderTopic, Source, alert_topic, sensor_topic
 from hallwatch.storage import scratch_path
 from hallwatch.streaming.runs import Run, drained
 
@@ -23,7 +25,10 @@ def start_validation(spark: SparkSession, source: Source, path: str, run: Run) -
     One pass and one commit cover both folders, so every message lands in exactly one of them.
     """
     is_bad = F.isnotnull("reason")
-    routing = {"payload": F.when(is_bad, F.col("payload")), "output": F.when(is_bad, "quarantine").otherwise("readings")}
+    routing = {
+        "payload": F.when(is_bad, F.col("payload")),
+        "output": F.when(is_bad, "quarantine").otherwise("readings"),
+    }
     judged = with_reading(source.stream(spark)).withColumn("reason", rejection_reason())
     return run.to_parquet(judged.withColumns(routing).drop("is_object"), path, partition_by=["output"])
 
@@ -52,6 +57,14 @@ def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drained(with_alert(alert_topic(data_dir).stream(spark)).select(*_POSITION, *ALERT_COLUMNS))
 
 
+@job
+def alert_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive's alerts and consume them as a stream, to show what arrives at the other end."""
+    topic = FolderTopic(scratch_path(spark, "alerts"))
+    publish_alerts(alert_match(spark, data_dir), topic, Load("archive"))
+    return drained(with_alert(topic.stream(spark)).select(*ALERT_COLUMNS))
+
+
 @job
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the sensor stream and return the quarantine: each bad message with its reason."""

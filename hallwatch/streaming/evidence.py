@@ -14,42 +14,44 @@ from pyspark.sql.streaming import StreamingQuery
 from hallwatch.catalog import job
 from hallwatch.functions.codec import usable_alerts, with_reading
 from hallwatch.functions.measures import without_nan
-from hallwatch.functions.times import period_number, plus_seconds
+from hallwatch.functions.times import DAY, period_number, period_start, plus_seconds, utc_day
 from hallwatch.operators.skew import Lookup
-from hallwatch.operators.windows import STANDARD
+from hallwatch.operators.windows import STANDARD, WINDOW
 from hallwatch.sinks.folders import Load
-from hallwatch.sinks.table import Table, by_day
+from hallwatch.sinks.table import Table
 from hallwatch.sources.topics import Source, alert_topic, sensor_topic
 from hallwatch.storage import materialize, scratch_path
 from hallwatch.streaming.runs import Run
 
 _RANGE_SCHEMA = "reading_count BIGINT, t_min DOUBLE, t_max DOUBLE, h_min DOUBLE, h_max DOUBLE"
-_ALERT_SCHEMA = "window_start TIMESTAMP, code STRING, window_end TIMESTAMP"
+_INSTANT_SCHEMA = f"event_time TIMESTAMP, {_RANGE_SCHEMA}"
+_ALERT_SCHEMA = f"window_start TIMESTAMP, code STRING, window_end TIMESTAMP, {_RANGE_SCHEMA}"
 _ALERT_KEY = ["window_start", "code", "window_end"]
 
 
-def _combined_range() -> list[Column]:
-    folds = {"reading_count": F.sum, "t_min": F.min, "t_max": F.max, "h_min": F.min, "h_max": F.max}
+def _extremes() -> list[Column]:
+    folds = {"t_min": F.min, "t_max": F.max, "h_min": F.min, "h_max": F.max}
     return [fold(name).alias(name) for name, fold in folds.items()]
 
 
-def _per_instant(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("event_time").agg(*_combined_range())
+def _added_up(ranges: DataFrame, *keys: str) -> DataFrame:
+    return ranges.groupBy(*keys).agg(F.sum("reading_count").alias("reading_count"), *_extremes())
 
 
-def _per_alert(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_ALERT_KEY).agg(*_combined_range())
+def _fullest(versions: DataFrame) -> DataFrame:
+    """An alert's evidence only ever grows, so the version with the most readings is the current one."""
+    return versions.groupBy(*_ALERT_KEY).agg(F.max("reading_count").alias("reading_count"), *_extremes())
 
 
 class AlertEvidence:
     """Joins the alerts whose window lasts `window_seconds` with the readings, whichever comes first."""
 
     def __init__(self, spark: SparkSession, path: str, window_seconds: int = STANDARD.size):
+        if not 0 < window_seconds <= DAY:
+            raise ValueError("a window must last from a second to a day")
         self._spark, self._seconds = spark, window_seconds
-        self._instants = Table(spark, f"{path}/instants", f"event_time TIMESTAMP, {_RANGE_SCHEMA}", by_day("event_time"))
-        self._alerts = Table(
-            spark, f"{path}/alerts", f"{_ALERT_SCHEMA}, {_RANGE_SCHEMA}", F.trunc(by_day("window_start"), "week")
-        )
+        self._instants = Table(spark, f"{path}/instants", _INSTANT_SCHEMA, utc_day("event_time"))
+        self._alerts = Table(spark, f"{path}/alerts", _ALERT_SCHEMA, F.trunc(utc_day("window_start"), "week"))
 
     def read(self) -> DataFrame:
         """The alerts for which readings have been seen."""
@@ -65,36 +67,32 @@ class AlertEvidence:
         return run.each_batch(alerts.unionByName(ranges, allowMissingColumns=True), self._apply)
 
     def _apply(self, batch: DataFrame, load: Load) -> None:
-        # The instants are written last, so a batch that failed in between is not counted twice.
-        if self._instants.has_applied(load):
-            return
-        arrivals = materialize(batch.groupBy(*_ALERT_KEY, "event_time").agg(*_combined_range()))
-        alerts = arrivals.where("code IS NOT NULL").select(*_ALERT_KEY)
-        instants = arrivals.where("code IS NULL").drop(*_ALERT_KEY)
-
-        time = F.coalesce("event_time", "window_start")
-        nearby = F.explode(F.array(plus_seconds(time, -self._seconds), time, plus_seconds(time, self._seconds)))
-        known_alerts = self._alerts.read_for(arrivals.select(nearby.alias("window_start"))).select(*_ALERT_KEY)
-        known_instants = self._instants.read_for(alerts.select(F.explode(F.array("window_start", "window_end")).alias("event_time")))
-        new_alerts = alerts.join(known_alerts, _ALERT_KEY, "left_anti")
-        gains = (
-            self._matches(known_alerts.union(new_alerts), instants)
-            .union(self._matches(new_alerts, known_instants))
-            .unionByName(new_alerts, allowMissingColumns=True)
-        )
-        self._alerts.upsert(_per_alert(gains), _per_alert, load)
-        self._instants.upsert(instants, _per_instant, load)
-
-    def _matches(self, alerts: DataFrame, instants: DataFrame) -> DataFrame:
-        """Per alert, the range of the `instants` in its window. Codes that share a window share the work."""
-        first, last = (period_number(bound, self._seconds) for bound in ("window_start", "window_end"))
-        windows = alerts.select("window_start", "window_end").distinct()
-        lookup = Lookup(windows.withColumn("period", F.explode(F.sequence(first, last))), ["period"])
-        covered = lookup.join(
+        arrivals = materialize(_added_up(batch, *_ALERT_KEY, "event_time"))
+        new_instants = arrivals.where("code IS NULL")
+        self._instants.upsert(new_instants, lambda rows: _added_up(rows, "event_time"), load)
+        new_alerts = arrivals.where("code IS NOT NULL").select(*_ALERT_KEY)
+        alerts = materialize(new_alerts.union(self._stored_alerts_near(new_instants)).distinct())
+        self._alerts.upsert(self._with_evidence(alerts), _fullest, load)
+
+    def _stored_alerts_near(self, instants: DataFrame) -> DataFrame:
+        """A window that holds an instant starts in the instant's period or in the one before."""
+        period = period_start("event_time", self._seconds)
+        periods = instants.select(F.explode(F.array(period, plus_seconds(period, -self._seconds))).alias("period"))
+        ends = F.explode(F.array("period", plus_seconds("period", self._seconds))).alias("window_start")
+        stored = self._alerts.read_for(periods.select(ends)).select(*_ALERT_KEY)
+        starts_near = period_start("window_start", self._seconds) == F.col("period")
+        return stored.join(periods.distinct(), starts_near, "left_semi")
+
+    def _with_evidence(self, alerts: DataFrame) -> DataFrame:
+        """Add the range of all stored instants in each alert's window. Codes that share a window share the work."""
+        windows = alerts.select(*WINDOW).distinct()
+        instants = self._instants.read_for(alerts.select(F.explode(F.array(*WINDOW)).alias("event_time")))
+        periods = F.explode(F.sequence(*(period_number(bound, self._seconds) for bound in WINDOW)))
+        covered = Lookup(windows.withColumn("period", periods), ["period"]).join(
             instants.withColumn("period", period_number("event_time", self._seconds)),
             F.expr("event_time >= window_start AND event_time < window_end"),
         )
-        return alerts.join(covered.groupBy("window_start").agg(*_combined_range()), "window_start")
+        return alerts.join(_added_up(covered, "window_start"), "window_start", "left")
 
 
 @job

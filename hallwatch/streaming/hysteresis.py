@@ -14,35 +14,36 @@ from pyspark.sql.streaming import StreamingQuery
 from hallwatch.catalog import job
 from hallwatch.functions.codec import with_reading
 from hallwatch.functions.measures import has_sound_temperature
+from hallwatch.functions.times import utc_day
 from hallwatch.operators.latest import last_per_key
 from hallwatch.operators.ordered import Ordered, Reach, nearest, total
 from hallwatch.operators.skew import Lookup
 from hallwatch.sinks.folders import Load
-from hallwatch.sinks.table import Table, by_day, by_hash
+from hallwatch.sinks.table import Table, by_hash
 from hallwatch.sources.topics import Source, sensor_topic
 from hallwatch.storage import materialize, scratch_path
-from hallwatch.streaming.runs import Run, cached
+from hallwatch.streaming.runs import Run
 
 _ALARM_SCHEMA = (
     "sensor_id STRING, alarm_no BIGINT, raised_at TIMESTAMP, cleared_at TIMESTAMP,"
     " reading_count BIGINT, peak_temperature DOUBLE"
 )
-_STATE_SCHEMA = "sensor_id STRING, seen_until TIMESTAMP, switch_count BIGINT, on_since TIMESTAMP"
+_STATE_SCHEMA = "sensor_id STRING, alarm_no BIGINT, seen_until TIMESTAMP, on_since TIMESTAMP"
 _ORDER = ("event_time", "partition_id", "msg_offset")
 
 
 class HeatAlarms:
     """Raises an alarm at `raise_at` degrees or more and clears it at `clear_at` or less.
 
-    `path` holds the `alarms` table and each sensor's state: how often it has switched, which is odd while
-    an alarm is on. A reading older than one that an earlier batch has judged for its sensor is too late.
+    `path` holds the `alarms` table and each sensor's state: its latest alarm's number and since when it is
+    on, if it is. A reading older than one that an earlier batch has judged for its sensor is too late.
     """
 
     def __init__(self, spark: SparkSession, path: str, raise_at: float = 40, clear_at: float = 38, buckets: int = 1):
         if clear_at >= raise_at:
             raise ValueError("an alarm must clear below the temperature that raises it")
         self._spark, self._raise_at, self._clear_at = spark, raise_at, clear_at
-        self.alarms = Table(spark, f"{path}/alarms", _ALARM_SCHEMA, by_day("raised_at"))
+        self.alarms = Table(spark, f"{path}/alarms", _ALARM_SCHEMA, utc_day("raised_at"))
         self._state = Table(spark, f"{path}/state", _STATE_SCHEMA, by_hash("sensor_id", buckets))
 
     def start(self, source: Source, run: Run) -> StreamingQuery:
@@ -53,35 +54,39 @@ class HeatAlarms:
         # The state is written last, so a batch that failed in between is judged again from the same state.
         if self._state.has_applied(load):
             return
-        with cached(batch) as readings:
-            cycles = materialize(self._cycles(readings))
-        self.alarms.upsert(cycles.where("raised_at IS NOT NULL").drop("seen_until", "switch_count"), _joined, load)
+        state = self._state.read()
+        numbering = Lookup(state.select("sensor_id", "alarm_no", "on_since"), ["sensor_id"])
+        continued = {
+            "alarm_no": F.zeroifnull("alarm_no") + F.col("new_alarms"),
+            "raised_at": F.coalesce("raised_at", "on_since"),
+        }
+        cycles = materialize(numbering.join(self._cycles(batch, state), how="left").withColumns(continued))
+        self.alarms.upsert(cycles.where("raised_at IS NOT NULL"), _joined, load)
         on_since = F.when(F.isnull("cleared_at"), F.col("raised_at"))
         self._state.upsert(_latest(cycles.withColumn("on_since", on_since)), _latest, load)
 
-    def _cycles(self, readings: DataFrame) -> DataFrame:
-        """The batch's share of each cycle: an alarm and the calm that follows it."""
-        with_state = Lookup(self._state.read(), ["sensor_id"]).join(readings, how="left")
-        timely = with_state.where("seen_until IS NULL OR event_time >= seen_until")
+    def _cycles(self, readings: DataFrame, state: DataFrame) -> DataFrame:
+        """The batch's share of each alarm and the calm after it. `new_alarms` is 0 for one that began earlier."""
+        entry = Lookup(state.selectExpr("sensor_id", "seen_until", "on_since IS NOT NULL AS began_on"), ["sensor_id"])
+        timely = entry.join(readings, how="left").where("seen_until IS NULL OR event_time >= seen_until")
 
         temperature, time = F.col("temperature"), F.col("event_time")
         verdict = F.when(temperature >= self._raise_at, True).when(temperature <= self._clear_at, False)
-        switches = verdict != F.coalesce("last_verdict", F.isnotnull("on_since"))
-        judged = (
-            Ordered.of(timely, ["sensor_id"], _ORDER)
+        was_on = F.coalesce("last_verdict", "began_on", F.lit(False))
+        is_on = F.coalesce(verdict, was_on)
+        return (
+            Ordered.of(materialize(timely.drop("seen_until")), ["sensor_id"], _ORDER)
             .scan(last_verdict=nearest(verdict, Reach.BEFORE))
-            .scan(switches_here=total(switches.cast("int"), Reach.UP_TO))
+            .scan(new_alarms=total((is_on & ~was_on).cast("int"), Reach.UP_TO))
             .result()
-            .withColumn("switch_count", F.zeroifnull("switch_count") + F.col("switches_here"))
-        )
-        is_on = F.col("switch_count") % 2 == 1
-        return judged.groupBy("sensor_id", F.expr("(switch_count + 1) DIV 2").alias("alarm_no")).agg(
-            F.min(F.when(F.col("switches_here") == (~is_on).cast("int"), F.col("on_since")).when(is_on, time)).alias("raised_at"),
-            F.min(F.when(switches & ~is_on, time)).alias("cleared_at"),
-            F.count_if(is_on).alias("reading_count"),
-            F.max(F.when(is_on, temperature)).alias("peak_temperature"),
-            F.max(time).alias("seen_until"),
-            F.max("switch_count").alias("switch_count"),
+            .groupBy("sensor_id", "new_alarms")
+            .agg(
+                F.min(F.when(is_on & ~was_on, time)).alias("raised_at"),
+                F.min(F.when(was_on & ~is_on, time)).alias("cleared_at"),
+                F.count_if(is_on).alias("reading_count"),
+                F.max(F.when(is_on, temperature)).alias("peak_temperature"),
+                F.max(time).alias("seen_until"),
+            )
         )
 
 
@@ -95,7 +100,7 @@ def _joined(parts: DataFrame) -> DataFrame:
 
 
 def _latest(states: DataFrame) -> DataFrame:
-    return last_per_key(states, ["sensor_id"], ["switch_count", "seen_until"], ["on_since"])
+    return last_per_key(states, ["sensor_id"], ["alarm_no", "seen_until"], ["on_since"])
 
 
 @job

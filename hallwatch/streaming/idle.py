@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ class IdleFlusher:
     def __init__(self, spark: SparkSession, alert_job: AlertJob, run: Run):
         self._windowing = alert_job.windowing
         self._ticks = SharedPath(spark, run.checkpoint) / "ticks"
-        self._ticks.make_folder()
+        # An empty tick makes a resumed query run a batch, and so report its watermark, even if no message comes.
+        self._ticks.add_text(f"start-{uuid4().hex}", "")
         tick_time = F.timestamp_seconds(F.col("value").cast("bigint"))
         ticks = spark.readStream.text(self._ticks.location).select(tick_time.alias("event_time"))
         readings = alert_job.readings(spark).observe("readings", F.max(F.unix_seconds("event_time")).alias("latest"))
@@ -42,7 +44,10 @@ class IdleFlusher:
         self.query = endless.part("flushed-alerts").site_wide(spark).each_batch(windows, alert_job.publish)
 
     def flush_when_idle(self, idle_seconds: float) -> None:
-        """Wait until no message has come for `idle_seconds`, then publish the open windows."""
+        """Wait until no message has come for `idle_seconds`, then publish the open windows.
+
+        Readings that still come for those windows are late, so on a live topic wait longer than a window lasts.
+        """
         position, earlier = self._caught_up(), object()
         while position != earlier:
             if self.query.awaitTermination(idle_seconds):

@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hallwatch.catalog import job
 from hallwatch.functions.codec import with_reading
 from hallwatch.functions.measures import is_attributed
-from hallwatch.functions.times import MINUTE, period_number, plus_seconds
+from hallwatch.functions.times import MINUTE, period_number, plus_seconds, utc_day
 from hallwatch.operators.ordered import Ordered, Reach, nearest
 from hallwatch.operators.spans import with_chains
 from hallwatch.operators.windows import STANDARD
 from hallwatch.sinks.folders import Load
-from hallwatch.sinks.table import Table, by_day
+from hallwatch.sinks.table import Table
 from hallwatch.sources.topics import Source, sensor_topic
 from hallwatch.storage import materialize, scratch_path
 from hallwatch.streaming.runs import Run
@@ -28,14 +28,14 @@ _OPEN = "open"
 def spell_table(spark: SparkSession, path: str) -> Table:
     """Spells of reporting, each with the watermark of the batch that last wrote it."""
     schema = "sensor_id STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, resumed_at TIMESTAMP, watermark TIMESTAMP"
-    settled_day = F.when(F.col("resumed_at") <= F.col("watermark"), by_day("resumed_at").cast("string"))
+    settled_day = F.when(F.col("resumed_at") <= F.col("watermark"), utc_day("resumed_at").cast("string"))
     return Table(spark, path, schema, settled_day.otherwise(_OPEN))
 
 
-def silences(spells: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
-    """When each silence began and, unless it still lasts, when the sensor was heard again."""
+def silences(table: Table, gap_seconds: int = MINUTE) -> DataFrame:
+    """When each silence in a `spell_table` began and, unless it still lasts, when the sensor was heard again."""
     is_overdue = F.col("watermark") > plus_seconds("last_seen", gap_seconds)
-    return spells.where(F.isnotnull("resumed_at") | is_overdue).select("sensor_id", "last_seen", "resumed_at")
+    return table.read().where(F.isnotnull("resumed_at") | is_overdue).select("sensor_id", "last_seen", "resumed_at")
 
 
 def _advance(open_spells: DataFrame, readings: DataFrame, gap_seconds: int, delay_seconds: int) -> DataFrame:
@@ -48,7 +48,8 @@ def _advance(open_spells: DataFrame, readings: DataFrame, gap_seconds: int, dela
         .union(open_spells.select("sensor_id", "first_seen", "last_seen"))
     )
     extent = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    pieces = materialize(pieces.groupBy("sensor_id", period_number("first_seen", gap_seconds).alias("period")).agg(*extent))
+    period = period_number("first_seen", gap_seconds).alias("period")
+    pieces = materialize(pieces.groupBy("sensor_id", period).agg(*extent))
     ordered = Ordered.of(pieces, ["sensor_id"], ["period"]).scan(next_seen=nearest("first_seen", Reach.AFTER))
     return (
         with_chains(ordered, "first_seen", "last_seen", gap_seconds)
@@ -82,4 +83,4 @@ def stream_sensor_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each time a sensor went more than a minute without reporting, without waiting for its return."""
     table = spell_table(spark, scratch_path(spark, "spells"))
     start_silence_watch(spark, sensor_topic(data_dir), table, Run.fresh(spark)).awaitTermination()
-    return silences(table.read())
+    return silences(table)

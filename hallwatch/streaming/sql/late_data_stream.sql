@@ -7,6 +7,6 @@ WITH batches AS (
     GROUP BY batch
 )
 SELECT window_start, window_end, count(*) AS reading_count, ${mean_temperature} AS t_avg, ${mean_humidity} AS h_avg
-FROM ${windowed_messages} JOIN batches ON batch = floor(epoch(broker_time) / 3600)
+FROM ${watermarked_messages} JOIN batches ON batch = floor(epoch(broker_time) / 3600)
 WHERE (earlier IS NULL OR window_end > earlier - INTERVAL 10 SECOND) AND window_end <= latest - INTERVAL 10 SECOND
 GROUP BY window_start, window_end

@@ -1,4 +1,4 @@
-WITH windowed AS (SELECT *, floor(epoch(broker_time) / 86400) AS run FROM ${windowed_messages}),
+WITH windowed AS (SELECT *, floor(epoch(broker_time) / 86400) AS run FROM ${watermarked_messages}),
 runs AS (
     SELECT run,
         max(max(event_time)) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,

@@ -1,4 +1,4 @@
-WITH windowed AS (SELECT * FROM ${windowed_messages} WHERE sensor_id IS NOT NULL),
+WITH windowed AS (SELECT * FROM ${watermarked_messages} WHERE sensor_id IS NOT NULL),
 windows AS (
     SELECT sensor_id, window_start, window_end, ${mean_temperature} AS t_avg, ${mean_humidity} AS h_avg
     FROM windowed

@@ -1,5 +1,5 @@
 WITH windowed AS (
-    SELECT DISTINCT window_start, window_end, sensor_id, event_time, temperature, humidity FROM ${windowed_messages}
+    SELECT DISTINCT window_start, window_end, sensor_id, event_time, temperature, humidity FROM ${watermarked_messages}
 )
 SELECT window_start, window_end, count(*) AS reading_count, ${mean_temperature} AS t_avg, ${mean_humidity} AS h_avg
 FROM windowed

@@ -1,0 +1,2 @@
+-- The windowed messages that a new stream accepts: its watermark starts at the epoch.
+SELECT * FROM ${windowed_messages} WHERE window_end > to_timestamp(0)

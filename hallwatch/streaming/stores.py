@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hallwatch.catalog import job
 from hallwatch.functions.codec import READING_COLUMNS, usable_alerts, with_reading
 from hallwatch.functions.measures import is_attributed
+from hallwatch.functions.times import DAY, HOUR, period_number, utc_day
 from hallwatch.operators.latest import first_per_key, last_per_key
 from hallwatch.operators.skew import Lookup
 from hallwatch.operators.windows import STANDARD, SUMS_SCHEMA, Windowing, added_sums, averages_of_sums, per_window, sums
 from hallwatch.sinks.folders import Load
-from hallwatch.sinks.table import Table, by_day, by_hash
+from hallwatch.sinks.table import Table, by_hash
 from hallwatch.sources.tables import DELIVERY_ORDER, SCHEMAS, read_table
 from hallwatch.sources.topics import Source, alert_topic, sensor_topic
 from hallwatch.storage import materialize, scratch_path
@@ -36,6 +37,11 @@ def latest_state_table(spark: SparkSession, path: str, buckets: int = 1) -> Tabl
     return Table(spark, path, schema, by_hash("sensor_id", buckets))
 
 
+def latest_readings(table: Table) -> DataFrame:
+    """What a `latest_state_table` holds at present."""
+    return table.read().drop(*DELIVERY_ORDER)
+
+
 def start_latest_state(spark: SparkSession, source: Source, table: Table, run: Run) -> StreamingQuery:
     """Keep the reading with the greatest event time per sensor; a late, older one is only counted."""
 
@@ -54,7 +60,12 @@ def alert_store_table(spark: SparkSession, path: str) -> Table:
         "window_start TIMESTAMP, window_end TIMESTAMP, code STRING, t_avg DOUBLE, h_avg DOUBLE, message STRING,"
         f" copy_count BIGINT, first_published TIMESTAMP, {_DELIVERY_SCHEMA}"
     )
-    return Table(spark, path, schema, F.trunc(by_day("window_start"), "month"))
+    return Table(spark, path, schema, F.trunc(utc_day("window_start"), "month"))
+
+
+def stored_alerts(table: Table) -> DataFrame:
+    """What an `alert_store_table` holds at present."""
+    return table.read().withColumnRenamed("broker_time", "last_published").drop(*DELIVERY_ORDER)
 
 
 def start_alert_store(spark: SparkSession, source: Source, table: Table, run: Run) -> StreamingQuery:
@@ -69,9 +80,15 @@ def start_alert_store(spark: SparkSession, source: Source, table: Table, run: Ru
     return run.each_batch(counted, lambda batch, load: table.upsert(current(batch), current, load))
 
 
-def room_board_table(spark: SparkSession, path: str) -> Table:
-    """Sums per room and window, from which `averages_of_sums` reads the board."""
-    return Table(spark, path, f"room_id BIGINT, window_start TIMESTAMP, {SUMS_SCHEMA}", by_day("window_start"))
+def room_board_table(spark: SparkSession, path: str, partition_seconds: int = HOUR) -> Table:
+    """Sums per room and window. A batch rewrites the periods of `partition_seconds` that it has readings for."""
+    schema = f"room_id BIGINT, window_start TIMESTAMP, {SUMS_SCHEMA}"
+    return Table(spark, path, schema, period_number("window_start", partition_seconds))
+
+
+def room_board(table: Table) -> DataFrame:
+    """The averages that a `room_board_table` holds at present."""
+    return table.read().select("room_id", "window_start", "reading_count", *averages_of_sums())
 
 
 def start_room_board(
@@ -92,7 +109,7 @@ def start_room_board(
 
 def archive_table(spark: SparkSession, path: str) -> Table:
     """The reading archive by day of event time; readings without one have a partition of their own."""
-    return Table(spark, path, SCHEMAS["readings"], F.coalesce(by_day("event_time").cast("string"), F.lit("undated")))
+    return Table(spark, path, SCHEMAS["readings"], F.coalesce(utc_day("event_time").cast("string"), F.lit("undated")))
 
 
 def start_archiving(spark: SparkSession, source: Source, archive: Table, run: Run) -> StreamingQuery:
@@ -115,7 +132,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table with each sensor's newest reading and its number of messages."""
     table = latest_state_table(spark, scratch_path(spark, "latest-state"))
     start_latest_state(spark, sensor_topic(data_dir), table, Run.fresh(spark)).awaitTermination()
-    return table.read().drop(*DELIVERY_ORDER)
+    return latest_readings(table)
 
 
 @job
@@ -123,15 +140,17 @@ def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the alert topic into a table with one current row per alert."""
     table = alert_store_table(spark, scratch_path(spark, "alert-store"))
     start_alert_store(spark, alert_topic(data_dir), table, Run.fresh(spark)).awaitTermination()
-    return table.read().withColumnRenamed("broker_time", "last_published").drop(*DELIVERY_ORDER)
+    return stored_alerts(table)
 
 
 @job
 def stream_room_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed a dashboard table with sliding averages per room, open windows included."""
-    table, sensors = room_board_table(spark, scratch_path(spark, "room-board")), read_table(spark, data_dir, "sensors")
+    # The capture is one batch, so nothing is rewritten and fewer, larger files are better.
+    table = room_board_table(spark, scratch_path(spark, "room-board"), partition_seconds=DAY)
+    sensors = read_table(spark, data_dir, "sensors")
     start_room_board(spark, sensor_topic(data_dir), sensors, table, Run.fresh(spark)).awaitTermination()
-    return table.read().select("room_id", "window_start", "reading_count", *averages_of_sums())
+    return room_board(table)
 
 
 @job

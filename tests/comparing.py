@@ -1,5 +1,7 @@
-"""Comparing a job's result with the SQL that states it."""
+"""Comparing results with SQL run in DuckDB, or with rows written out by hand."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -7,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hallwatch.catalog import expected_sql
 from hallwatch.sources.tables import SCHEMAS, table_path
 
 
@@ -23,11 +24,11 @@ def site_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def run_sql(data_dir: str, sql: str, **tables: DataFrame) -> pa.Table:
+def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run `sql` over the folder's tables and the given results."""
     database = site_database(data_dir)
     for name, rows in tables.items():
-        database.register(name, rows.toArrow())
+        database.register(name, rows)
     return database.sql(sql).to_arrow_table()
 
 
@@ -55,5 +56,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert got.equals(wanted), f"values differ in {name}"
 
 
-def assert_as_stated(rows: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_rows(rows.toArrow(), run_sql(data_dir, expected_sql(name)))
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """The rows as tuples in ascending order, nulls first, with times in UTC and NaN spelt out."""
+    values = (tuple("NaN" if value != value else value for value in row.values()) for row in rows.toArrow().to_pylist())
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
