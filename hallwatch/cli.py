@@ -133,7 +133,8 @@ def _room_board(spark: SparkSession, options: Namespace) -> None:
 def _sensor_alerts(spark: SparkSession, options: Namespace) -> None:
     """Apply the rules to each sensor's own windows and append the alerts to a folder."""
     source, rules = _source(options, skip_lost=True), load_rules(spark, options.rules)
-    await_all(start_sensor_alerts(spark, source, rules, options.table, _resumed(options), _windowing(options)))
+    run = Run(options.checkpoint, options.every, large_state=True)
+    await_all(start_sensor_alerts(spark, source, rules, options.table, run, _windowing(options)))
 
 
 def _silences(spark: SparkSession, options: Namespace) -> None:

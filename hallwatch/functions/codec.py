@@ -4,7 +4,8 @@ Decoding never fails and never drops a message. A field that cannot be read is n
 siblings survive, and a payload that is not exactly one JSON object is null in every field.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,27 +46,38 @@ def parsed_payload(data_type: str) -> Column:
     return F.transform(F.array(_parse_enveloped(data_type)), _body)[0]
 
 
-def _with_fields(messages: DataFrame, data_type: str, fields: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
+def _measure(value: Column) -> Column:
+    """Spark would also take the word Infinity for a number."""
+    return F.when(F.abs(value) != inf, value)
+
+
+def _reading_fields(body: Column) -> dict[str, Column]:
+    fields = body["sensor_id"], body["timestamp"], _measure(body["temperature"]), _measure(body["humidity"])
+    return dict(zip(READING_COLUMNS, fields, strict=True))
+
+
+def _alert_fields(body: Column) -> dict[str, Column]:
+    window, averages = body["window"], (_measure(body["t_avg"]), _measure(body["h_avg"]))
+    fields = window["start"], window["end"], *averages, body["code"], body["message"]
+    return dict(zip(ALERT_COLUMNS, fields, strict=True))
+
+
+def _with_fields(messages: DataFrame, data_type: str, fields: Callable[[Column], dict[str, Column]]) -> DataFrame:
     # Behind a generator the payload is parsed once. As a plain column the parse would be copied
     # into every filter that is pushed down to it.
-    parsed = messages.select("*", F.inline(F.array(_parse_enveloped(data_type))))
-    finite_or_nan = {name: f"nullif(nullif(body.{name}, double('inf')), double('-inf'))" for name in measures}
-    columns = [f"if(complete, {source}, NULL) AS {name}" for name, source in {**fields, **finite_or_nan}.items()]
-    is_object = "complete <=> true AND body IS NOT NULL AS is_object"
-    return parsed.selectExpr("*", *columns, is_object).drop("body", "complete")
+    parsed = messages.withColumn("_envelope", F.explode(F.array(_parse_enveloped(data_type))))
+    body = _body(F.col("_envelope"))
+    return parsed.withColumns({**fields(body), "is_object": body.isNotNull()}).drop("_envelope")
 
 
 def with_reading(messages: DataFrame) -> DataFrame:
     """Add the `READING_COLUMNS` in `payload`, and `is_object`: whether it is a JSON object at all."""
-    fields = {"sensor_id": "body.sensor_id", "event_time": "body.timestamp"}
-    return _with_fields(messages, READING_TYPE, fields, ["temperature", "humidity"])
+    return _with_fields(messages, READING_TYPE, _reading_fields)
 
 
 def with_alert(messages: DataFrame) -> DataFrame:
     """Add the `ALERT_COLUMNS` in `payload`."""
-    window = {"window_start": "body.window.start", "window_end": "body.window.end"}
-    fields = {**window, "code": "body.code", "message": "body.message"}
-    return _with_fields(messages, ALERT_TYPE, fields, ["t_avg", "h_avg"]).drop("is_object")
+    return _with_fields(messages, ALERT_TYPE, _alert_fields).drop("is_object")
 
 
 def rejection_reason() -> Column:

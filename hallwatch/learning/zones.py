@@ -3,7 +3,7 @@
 Only sensors that are close in temperature in the same minute are ever paired. On a crowded floor that is
 still too many pairs, but most are not needed: a link inside a zone that is already connected changes
 nothing. So each sensor there is first compared with its nearest neighbours, which gathers most of the floor
-into one zone. Only the sensors left outside of it are then compared with all that come close.
+into a few seed zones. After that, only sensors from different seed zones are compared.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,8 @@ from hallwatch.sources.tables import no_rows, read_table
 from hallwatch.storage import materialize
 
 _PAIR = ["floor_id", "node", "peer"]
-_SEED_SCHEMA = "floor_id BIGINT, node STRING, root STRING, in_main BOOLEAN"
+_BAND = ["floor_id", "minute", "band"]
+_SEED_SCHEMA = "floor_id BIGINT, node STRING, root STRING"
 _NEIGHBOUR_PERIOD_MINUTES = 15
 
 
@@ -65,7 +66,7 @@ def _linked(pairs: DataFrame, cells: DataFrame, likeness: Likeness) -> DataFrame
 
 
 def _seed_zones(cells: DataFrame, floors: DataFrame, likeness: Likeness) -> DataFrame:
-    """The zones that links between neighbours form on crowded floors; `in_main` marks each floor's largest."""
+    """The zones that links between neighbours form on crowded floors."""
     spark = cells.sparkSession
     crowded = floors.groupBy("floor_id").count().where(F.col("count") > TILE_ROWS.of(spark)).select("floor_id")
     if crowded.isEmpty():
@@ -79,25 +80,31 @@ def _seed_zones(cells: DataFrame, floors: DataFrame, likeness: Likeness) -> Data
     by_level = Ordered.of(materialize(levels), ["floor_id", "period"], ["level", "node"])
     neighbours = by_level.scan(peer=nearest("node", Reach.BEFORE)).result().select(*_PAIR).distinct()
     roots = connected_components(_linked(neighbours, cells, likeness), "floor_id")
-    seeds = materialize(roots.join(floors.withColumnRenamed("sensor_id", "node"), "node"))
-    sizes = seeds.groupBy("floor_id", "root").count()
-    mains = sizes.groupBy("floor_id").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    return Lookup(mains, ["floor_id"]).join(seeds).selectExpr("floor_id", "node", "root", "root = main AS in_main")
+    return materialize(roots.join(floors.withColumnRenamed("sensor_id", "node"), "node"))
 
 
 def _candidates(cells: DataFrame, seeds: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs from different seed zones that are close in enough minutes to be linked, each pair once."""
-    cells = cells.join(seeds.drop("floor_id"), "node", "left")
-    cells = cells.withColumns({"root": F.coalesce("root", "node"), "in_main": F.col("in_main").eqNullSafe(True)})
-    tenths, width = F.col("tenths"), 2 * likeness.tenths + 1
-    reach = F.sequence(F.floor((tenths - likeness.tenths) / width), F.floor((tenths + likeness.tenths) / width))
-    seekers = cells.where("NOT in_main").drop("in_main").withColumn("band", F.explode(reach))
-    peers = cells.withColumn("band", F.floor(tenths / width))
-    peers = peers.withColumnsRenamed({"node": "peer", "tenths": "peer_tenths", "root": "peer_root"})
+    """The pairs from different seed zones that are close in enough minutes to be linked, each pair once.
+
+    In a minute, two sensors meet in the temperature band of the cooler one. The members of the band's most
+    common zone seek no partners: any that they have is an outsider, and finds them.
+    """
+    tenths, width = F.col("tenths"), likeness.tenths + 1
+    bands = F.sequence(F.floor((tenths - likeness.tenths) / width), F.floor(tenths / width))
+    members = cells.join(seeds.drop("floor_id"), "node", "left").withColumn("band", F.explode(bands))
+    shares = members.where("root IS NOT NULL").groupBy(*_BAND, "root").count()
+    mains = materialize(shares.groupBy(*_BAND).agg(F.max(F.struct("count", "root"))["root"].alias("main")))
+    roles = {"in_main": F.expr("(root = main) IS TRUE"), "root": F.coalesce("root", "node")}
+    members = Lookup(mains, _BAND).join(members, how="left").withColumns(roles).drop("main")
+
+    seekers = members.where("NOT in_main").drop("in_main")
+    peers = members.withColumnsRenamed({"node": "peer", "tenths": "peer_tenths", "root": "peer_root"})
     is_new = F.expr("root != peer_root AND (in_main OR node < peer)")
     is_close = F.abs(tenths - F.col("peer_tenths")) <= likeness.tenths
-    close = tiled_join(seekers, peers, ["floor_id", "minute", "band"], is_new & is_close)
-    return close.groupBy(*_PAIR).count().where(2 * F.col("count") >= likeness.least_minutes).drop("count")
+    meet_here = F.floor(F.least(tenths, "peer_tenths") / width) == F.col("band")
+    close = tiled_join(seekers, peers, _BAND, is_new & is_close & meet_here)
+    pairs = close.groupBy("floor_id", F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer"))
+    return pairs.count().where(2 * F.col("count") >= likeness.least_minutes).drop("count")
 
 
 @job

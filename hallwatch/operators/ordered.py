@@ -106,8 +106,11 @@ class Ordered:
 
     @property
     def slice_keys(self) -> list[str]:
-        """The columns that name a stretch of rows small enough for one task."""
-        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
+        """The columns that name a stretch of rows small enough for one task.
+
+        With the hot flag among them, a filter on it passes through earlier windows and down to the scan.
+        """
+        return [*self.keys, _IS_HOT, SLICE] if self.is_sliced else list(self.keys)
 
     def is_hot(self) -> Column:
         """Whether the row's key is spread over several slices."""
@@ -127,7 +130,7 @@ class Ordered:
         return replace(self, rows=join_on(self.rows, F.broadcast(facts), self.slice_keys, how="left", null_safe=True))
 
     def scan(self, **folds: Fold) -> Ordered:
-        """Add one column per fold. Successive scans share one shuffle."""
+        """Add one column per fold. Successive scans share one shuffle; only hot keys are gone over again."""
         carried = {name: f"_carried_{name}" for name in folds}
         source = self.with_slice_facts(self._carries(folds, carried)) if self.is_sliced else self
         columns = {}

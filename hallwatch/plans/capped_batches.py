@@ -19,6 +19,7 @@ from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sources.tables import DELIVERY_ORDER, read_messages
 from hallwatch.storage import materialize
 
+# The usual cap on the records per micro-batch.
 BATCH_CAP = 50
 
 

@@ -58,15 +58,17 @@ def active_sensors(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
         # The sketch would skip an empty id, but not its hash.
         .agg(F.count("*").alias("readings"), F.hll_sketch_agg(F.xxhash64("sensor_id"), sketch_bits).alias("sketch"))
     )
-    return (
+    totals = [
+        F.zeroifnull(F.sum("readings")).alias("reading_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensor_estimate"),
+    ]
+    periods = (
         hours.withColumn("day", period_start("hour", DAY))
-        .selectExpr("readings", "sketch", "stack(3, 'hour', hour, 'day', day, 'all', NULL) AS (grain, period_start)")
+        .unpivot(["readings", "sketch"], ["hour", "day"], "grain", "period_start")
         .groupBy("grain", "period_start")
-        .agg(
-            F.sum("readings").alias("reading_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensor_estimate"),
-        )
+        .agg(*totals)
     )
+    return periods.unionByName(hours.agg(F.lit("all").alias("grain"), *totals), allowMissingColumns=True)
 
 
 @job

@@ -10,30 +10,56 @@ from hallwatch.catalog import job
 from hallwatch.functions.codec import READING_FIELDS, parsed_payload, rejection_reason, with_reading
 from hallwatch.functions.times import HOUR, period_start
 from hallwatch.operators.ordered import Ordered, Reach, nearest
+from hallwatch.operators.skew import Lookup
 from hallwatch.sources.tables import read_messages, read_table
+from hallwatch.storage import materialize
 
+_PARTITION = ("topic", "partition_id")
+_BLOCK_OFFSETS = 128
 # The JSON type behind each variant type that is not a number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 # A frequent-items sketch is off by at most 3.5 rows per counter, so this keeps it within a tenth of the share sought.
 _COUNTERS_PER_SHARE = 35
 
 
+def _unbroken_runs(messages: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets: one row per block that has no hole, and one per message of the other blocks."""
+    offset, block = F.col("msg_offset"), [*_PARTITION, "block"]
+    messages = messages.withColumn("block", offset - F.pmod(offset, _BLOCK_OFFSETS))
+    blocks = materialize(
+        messages.groupBy(*block).agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.min_by("broker_time", offset).alias("first_time"),
+            F.max_by("broker_time", offset).alias("last_time"),
+            (F.count("*") <= F.max(offset) - F.min(offset)).alias("has_hole"),
+        )
+    )
+    singles = Lookup(blocks.where("has_hole").select(*block), block).join(messages, how="left_semi")
+    whole = blocks.where("NOT has_hole").drop("block", "has_hole")
+    return whole.union(singles.select(*_PARTITION, offset, offset, "broker_time", "broker_time").toDF(*whole.columns))
+
+
 def missing_offsets(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """Each run of absent offsets between two messages of a partition, with the broker times around it."""
+    """Each run of absent offsets between two messages of a partition, with the broker times around it.
+
+    No offset occurs twice in a partition. Losses are rare, so nearly all messages are counted off in blocks
+    where they lie and are never sorted.
+    """
     labelled = [messages.drop("payload").withColumn("topic", F.lit(name)) for name, messages in topics.items()]
+    runs = materialize(_unbroken_runs(reduce(DataFrame.unionByName, labelled)))
     return (
-        Ordered.of(reduce(DataFrame.unionByName, labelled), ["topic", "partition_id"], ["msg_offset"])
-        .scan(offset_before=nearest("msg_offset", Reach.BEFORE), time_before=nearest("broker_time", Reach.BEFORE))
+        Ordered.of(runs, _PARTITION, ["first_offset"])
+        .scan(offset_before=nearest("last_offset", Reach.BEFORE), time_before=nearest("last_time", Reach.BEFORE))
         .result()
-        .where("offset_before + 1 < msg_offset")
+        .where("offset_before + 1 < first_offset")
         .selectExpr(
-            "topic",
-            "partition_id",
+            *_PARTITION,
             "offset_before + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            "msg_offset - offset_before - 1 AS missing_count",
+            "first_offset - 1 AS last_missing",
+            "first_offset - offset_before - 1 AS missing_count",
             "time_before",
-            "broker_time AS time_after",
+            "first_time AS time_after",
         )
     )
 

@@ -28,6 +28,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is an ordinary one of the operating system, on a local or a network disk."""
+        return self._system.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """Bytes in the file, or in everything below the folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -28,6 +28,7 @@ from hallwatch.sources.topics import Credentials, FolderTopic, Sink, Source, ope
 from hallwatch.storage import materialize, scratch_path
 from hallwatch.streaming.runs import Run, await_all, cached
 
+# How many readings, windows and alerts of a batch are listed.
 LISTING_ROWS = 100
 SENSOR_ALERT_SCHEMA = (
     "sensor_id STRING, window_start TIMESTAMP, code STRING, window_end TIMESTAMP, t_avg DOUBLE, h_avg DOUBLE"
@@ -146,5 +147,6 @@ def sensor_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming alert rules per sensor instead of site-wide."""
     rules, output = RuleBook(read_table(spark, data_dir, "alert_rules")), scratch_path(spark, "sensor-alerts")
-    start_sensor_alerts(spark, sensor_topic(data_dir), rules, output, Run.fresh(spark)).awaitTermination()
+    topic = sensor_topic(data_dir)
+    start_sensor_alerts(spark, topic, rules, output, Run.fresh(spark).sized_for(spark, topic.path)).awaitTermination()
     return read_appended(spark, output, SENSOR_ALERT_SCHEMA)

@@ -43,7 +43,8 @@ def window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_deduped_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit site-wide averages in which a resent reading counts only once."""
-    return drained(distinct_window_averages(_readings(spark, sensor_topic(data_dir))))
+    topic = sensor_topic(data_dir)
+    return drained(distinct_window_averages(_readings(spark, topic)), Run.fresh(spark).sized_for(spark, topic.path))
 
 
 @job

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,9 +78,10 @@ class Inspector:
         if period_seconds:
             label = F.timestamp_add("SECOND", label * period_seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
         title = F.format_string("Batch %s: %d messages", label.cast("string"), "batch_rows")
-        lines = sorted(listings.select("batch", "list_position", title, listing_line(self.columns)).collect())
-        for heading, group in groupby(lines, key=lambda line: line[2]):
-            report("\n".join([heading, *(line[3] for line in group)]))
+        # A backlog may span any number of periods, so the listings are fetched a partition at a time.
+        lines = listings.orderBy("batch", "list_position").select(title, listing_line(self.columns))
+        for heading, group in groupby(lines.toLocalIterator(), key=itemgetter(0)):
+            report("\n".join([heading, *(line for _, line in group)]))
 
 
 READING_INSPECTOR = Inspector(with_reading, READING_COLUMNS, ["event_time"], 30)

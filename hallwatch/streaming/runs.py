@@ -15,6 +15,18 @@ from hallwatch.sinks.folders import Load
 from hallwatch.storage import SharedPath, scratch_path
 
 _TASKS_PER_SITE_PARTITION = 4
+# About half a million captured messages, whose state takes a few hundred megabytes of heap.
+_HEAP_CAPTURE_BYTES = 8 << 20
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+# On a mounted disk the default manager starts several shell commands for every file that it renames.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
 
 
 @dataclass(frozen=True)
@@ -22,13 +34,15 @@ class Run:
     """A query's read position, watermark and state live at `checkpoint`, so a later run resumes from there.
 
     Without `interval_seconds` the query drains what is available and stops; with it, it keeps running.
-    `state_partitions` counts only on the first run of a checkpoint. `empty_batches` lets the watermark
-    close windows in a batch of their own instead of with the next input.
+    `empty_batches` lets the watermark close windows in a batch of their own instead of with the next input.
+    `large_state` keeps state in RocksDB rather than on the heap, unless the session names a store itself.
+    Like `state_partitions`, it counts only on the first run of a checkpoint.
     """
 
     checkpoint: str
     interval_seconds: float | None = None
     state_partitions: int | None = None
+    large_state: bool = False
     empty_batches: bool = True
 
     @classmethod
@@ -45,6 +59,11 @@ class Run:
         partitions = self.state_partitions or shuffle_width(spark) // _TASKS_PER_SITE_PARTITION
         return replace(self, state_partitions=partitions)
 
+    def sized_for(self, spark: SparkSession, capture: str) -> Run:
+        """Choose the store for state that grows with a capture. The heap is quicker, if each core's share fits."""
+        share = SharedPath(spark, capture).size() / spark.sparkContext.defaultParallelism
+        return replace(self, large_state=share > _HEAP_CAPTURE_BYTES)
+
     def to_parquet(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet folder, exactly once."""
         SharedPath(stream.sparkSession, path).make_folder()
@@ -69,13 +88,20 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds")
-        settings: dict[str, object] = {"spark.sql.streaming.noDataMicroBatches.enabled": self.empty_batches}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = self.state_partitions
         # A query copies the session's settings as it starts, so they can be put back right away.
-        with overridden(spark, settings):
+        with overridden(spark, self._settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def _settings(self, spark: SparkSession) -> dict[str, object]:
+        defaults = _OFF_HEAP_STATE if self.large_state else {}
+        if SharedPath(spark, self.checkpoint).is_mounted():
+            defaults = defaults | _MOUNTED_CHECKPOINT
+        settings = {key: spark.conf.get(key, None) or default for key, default in defaults.items()}
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = self.empty_batches
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        return settings
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:

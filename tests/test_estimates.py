@@ -37,12 +37,11 @@ def check_percentiles(result, site):
 
 
 def check_active_sensors(result, site):
-    periods = {"hour": "date_trunc('hour', arrived_at)", "day": "date_trunc('day', arrived_at)", "all": "NULL"}
-    sql = " UNION ALL ".join(
-        f"""SELECT '{grain}' AS grain, period_start, count(*) AS readings, count(DISTINCT sensor_id) AS sensors
-        FROM (SELECT *, {start} AS period_start FROM readings WHERE sensor_id IS NOT NULL) GROUP BY period_start"""
-        for grain, start in periods.items()
-    )
+    sql = """SELECT CASE WHEN hour IS NOT NULL THEN 'hour' WHEN day IS NOT NULL THEN 'day' ELSE 'all' END AS grain,
+            coalesce(hour, day) AS period_start, count(*) AS readings, count(DISTINCT sensor_id) AS sensors
+        FROM (SELECT *, date_trunc('hour', arrived_at) AS hour, date_trunc('day', arrived_at) AS day FROM readings)
+        WHERE sensor_id IS NOT NULL
+        GROUP BY ROLLUP (day, hour)"""
     exact = {(row["grain"], row["period_start"]): row for row in run_sql(site, sql).to_pylist()}
     for row in result.to_pylist():
         true = exact.pop((row["grain"], row["period_start"]))

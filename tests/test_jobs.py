@@ -1,9 +1,11 @@
-"""Every job that has SQL returns exactly what its SQL states."""
+"""Every job that has SQL returns exactly what its SQL states, without cross joins or row-wise Python."""
+
+import re
 
 import pytest
 
 from hallwatch.catalog import all_jobs, expected_sql, has_expected_sql
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
 STATED_JOBS = [name for name in all_jobs() if has_expected_sql(name)]
 
@@ -15,13 +17,19 @@ def sites(small_site, awkward_site, empty_site):
 
 @pytest.fixture(scope="module")
 def results(ahead, new_session, sites):
-    return ahead(lambda name, case: all_jobs()[name](new_session(tight=case == "tight"), sites[case]).toArrow())
+    def run(name, case):
+        rows = all_jobs()[name](new_session(tight=case == "tight"), sites[case])
+        return rows, rows.toArrow()
+
+    return ahead(run)
 
 
 @pytest.mark.parametrize("case", ["small", "awkward", "tight", "empty"])
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql(request, results, sites, name, case):
-    assert_same_rows(results[request.node.name].result(), run_sql(sites[case], expected_sql(name)))
+    rows, computed = results[request.node.name].result()
+    assert_same_rows(computed, run_sql(sites[case], expected_sql(name)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
 
 
 def test_the_awkward_site_gives_every_job_something_to_find(awkward_site):
