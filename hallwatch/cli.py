@@ -7,6 +7,7 @@ Run it as `python -m hallwatch COMMAND` or `spark-submit hallwatch/__main__.py C
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from inspect import getdoc
 
 from pyspark.sql import SparkSession
 
@@ -180,7 +181,7 @@ _COMMANDS = {
 
 
 def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
+    return getdoc(function).splitlines()[0]
 
 
 def _parser() -> ArgumentParser:
@@ -192,6 +193,7 @@ def _parser() -> ArgumentParser:
         for flag in flags:
             command.add_argument(flag, **_OPTIONS[flag])
     commands.add_parser("list", help="List the jobs that `run` offers.")
+    commands.add_parser("describe", help="Say what a job is for and returns.").add_argument("job", **_OPTIONS["job"])
     return parser
 
 
@@ -200,5 +202,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         for name, function in all_jobs().items():
             print(f"{name:26} {_summary(function)}")
+    elif options.command == "describe":
+        print(getdoc(all_jobs()[options.job]))
     else:
         options.action(spark or build_session(), options)

@@ -109,5 +109,9 @@ def learn_climate_states(readings: DataFrame, centres_path: str, cluster_count:
 
 @job
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the site's five typical climate states from hourly sensor means, as a basis for new rule bands."""
+    """Sort the site's hours into five kinds of climate, whose centres suggest where rule bands belong.
+
+    One row per sensor and hour, with its mean measures and its cluster. The centres are written to the shared
+    folder.
+    """
     return learn_climate_states(read_table(spark, data_dir, "readings"), scratch_path(spark, "climate-centres"))

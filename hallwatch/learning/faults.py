@@ -103,5 +103,9 @@ def fault_scores(reviews: DataFrame, readings: DataFrame) -> DataFrame:
 
 @job
 def fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from technicians' labels to tell a misbehaving sensor from a real change in climate."""
+    """Score stretches of readings for sensor faults, so that technicians check the likeliest first.
+
+    One row per stretch in `sensor_reviews` on the last day, with a score from 0 to 1 beside its label, which the
+    model has not seen.
+    """
     return fault_scores(read_table(spark, data_dir, "sensor_reviews"), read_table(spark, data_dir, "readings"))

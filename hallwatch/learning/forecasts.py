@@ -85,11 +85,19 @@ def heat_risk(readings: DataFrame, limit: float = 40, minutes_ahead: int = 10) -
 
 @job
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to forecast each sensor's temperature five minutes ahead."""
+    """Predict each sensor's temperature in five minutes from its recent course.
+
+    One row per sensor and minute of the last day, which the model has not seen, with the forecast beside what
+    happened.
+    """
     return forecast(read_table(spark, data_dir, "readings"))
 
 
 @job
 def heat_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to warn up to ten minutes before a sensor reaches 40 degrees."""
+    """Give notice of overheating while there is still time to act.
+
+    One row per sensor and minute below 40 degrees on the last day, which the model has not seen: the `risk` of
+    reaching 40 within ten minutes, and whether it did.
+    """
     return heat_risk(read_table(spark, data_dir, "readings"))

@@ -33,5 +33,8 @@ def fit_offsets(readings: DataFrame, passes: int = 10) -> DataFrame:
 
 @job
 def sensor_offset_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each sensor's steady offset from the site's temperature, which sensors coming and going shift."""
+    """Estimate how much warmer or cooler than the site each sensor reads, even if it is on only at some hours.
+
+    One row per sensor, with its offset in degrees and the number of minutes that it rests on.
+    """
     return fit_offsets(read_table(spark, data_dir, "readings"))

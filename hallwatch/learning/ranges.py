@@ -77,11 +77,17 @@ def room_bounds(readings: DataFrame, sensors: DataFrame, tail_percent: int = 5,
 
 @job
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag readings outside their sensor's usual joint range of temperature and humidity."""
+    """Find combinations of temperature and humidity that are odd for their sensor, though no rule minds them.
+
+    One row per such reading, with its squared Mahalanobis distance as `score`.
+    """
     return anomalies(read_table(spark, data_dir, "readings"))
 
 
 @job
 def learned_room_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each room's normal band from its history and propose it as whole-number rule bounds."""
+    """Draft a rule for each room from the middle 90 percent of its past window averages.
+
+    One row per room with at least 30 windows, with the four bounds rounded outwards to whole numbers.
+    """
     return room_bounds(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))

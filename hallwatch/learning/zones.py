@@ -109,5 +109,8 @@ def _candidates(cells: DataFrame, seeds: DataFrame, likeness: Likeness) -> DataF
 
 @job
 def thermal_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each floor's sensors into zones that read alike, and so can share rules or stand in for each other."""
+    """Discover which sensors of a floor share a climate, so that one can cover for another.
+
+    One row per registered sensor, with its zone's least sensor id and size. A loner is a zone of one.
+    """
     return zones(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))

@@ -96,24 +96,39 @@ def outlying_sensors(alerts: DataFrame, readings: DataFrame, top: int = 3) -> Da
 
 @job
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily report per alert code: how many alerts, how much republishing, and how soon they went out."""
+    """Track the volume and the promptness of alerting, day by day.
+
+    One row per day of window start and code: distinct alerts, messages, and the median and longest delay in
+    seconds.
+    """
     return daily_summary(published(spark, data_dir))
 
 
 @job
 def alert_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find published alerts that the current rule file no longer backs."""
+    """Hold every published alert against today's rules, to see what changes to them have orphaned.
+
+    One row per message that they would not produce: `unknown_code`, `outside_band` or, if only the wording differs,
+    `other_message`.
+    """
     return unbacked_alerts(published(spark, data_dir), site_rules(spark, data_dir))
 
 
 @job
 def alert_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the published alerts with those the archive calls for, to find missed and unfounded ones."""
+    """Check the alert topic against the archive: did the right alerts go out, and only those?
+
+    One row per window with readings and code that was due or published, with its outcome and the true averages.
+    """
     windows = window_averages(read_table(spark, data_dir, "readings"))
     return reconcile(published(spark, data_dir), windows, site_rules(spark, data_dir))
 
 
 @job
 def alert_top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each window with a published alert, name the three sensors furthest from the site's temperature."""
+    """Tell a technician where to look first after an alert.
+
+    Up to three rows per alerted window: the sensors whose mean temperature differs most from the site's, in whole
+    tenths, with ties going to the lesser id.
+    """
     return outlying_sensors(published(spark, data_dir), read_table(spark, data_dir, "readings"))

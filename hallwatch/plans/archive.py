@@ -113,7 +113,10 @@ def publish_readings(readings: DataFrame, sink: Sink, load: Load) -> None:
 
 @job
 def republish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the archive back onto a sensor topic for a trial run, and return the readings as a consumer sees them."""
+    """Put the archive back onto a sensor topic for a trial run, and return the readings as a consumer sees them.
+
+    One row per archived reading. Nulls and NaN survive the trip; an infinite measure comes back as null.
+    """
     topic = FolderTopic(scratch_path(spark, "sensor-topic"))
     publish_readings(read_table(spark, data_dir, "readings"), topic, Load("archive"))
     return with_reading(topic.read(spark)).select(*READING_COLUMNS)
@@ -121,29 +124,45 @@ def republish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce resent and corrected readings to the latest version per sensor and time."""
+    """Settle which version of a reading counts when a device has sent it more than once.
+
+    One row per sensor and event time, from the last arrival. It is `conflicting` if the versions' measures differ.
+    """
     return latest_versions(read_table(spark, data_dir, "readings"))
 
 
 @job
 def reading_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downsample the archive into minute, hour and day tables per sensor for long-term keeping."""
+    """Summarize the archive at three grains, so that history can be kept after the raw readings are gone.
+
+    One row per grain, sensor and period, with its number of readings and each measure's least, mean and greatest.
+    """
     return write_rollups(read_table(spark, data_dir, "readings"), scratch_path(spark, "rollups"))
 
 
 @job
 def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each sensor's temperature on a regular 10-second grid, bridging short gaps."""
+    """Line the sensors up on common 10-second ticks, so that their temperatures can be compared point by point.
+
+    One row per sensor and tick that has a reading or lies in a gap of up to a minute, where it is `interpolated`.
+    """
     return resample(read_table(spark, data_dir, "readings"))
 
 
 @job
 def deadband_compression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin the archive to the readings needed to reproduce every temperature within half a degree."""
+    """Shrink the archive by dropping readings that are within half a degree of the last one kept.
+
+    One row per kept reading; `covered_count` is how many readings it stands for. Each hour of a sensor starts
+    afresh and so can be read alone.
+    """
     return deadband(read_table(spark, data_dir, "readings"))
 
 
 @job
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially smoothed temperature per sensor, an alert signal that needs no window to close."""
+    """Damp each sensor's noise reading by reading, for decisions that cannot wait for a window.
+
+    One row per possible temperature. The newest weighs a quarter, and a pause of over a minute starts anew.
+    """
     return smooth(read_table(spark, data_dir, "readings"))

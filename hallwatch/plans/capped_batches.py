@@ -65,11 +65,17 @@ def capped_alerts(
 
 @job
 def capped_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the sensor topic into batches of 50 and report each one's size, watermark and late readings."""
+    """Trace the watermark through the sensor topic as if it were read 50 records at a time.
+
+    One row per batch: its size, its span of event times, the watermark that it meets and its readings behind that.
+    """
     return audit_batches(read_messages(spark, data_dir, "sensor_messages"))
 
 
 @job
 def capped_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the alerts of a run over the sensor topic at 50 records per batch, late readings dropped."""
+    """Predict the alerts of a run over the sensor topic at 50 records per batch, late readings dropped.
+
+    The columns are those of `sensor_alert_job`, so the two show what such a cap costs.
+    """
     return capped_alerts(read_messages(spark, data_dir, "sensor_messages"), site_rules(spark, data_dir))

@@ -73,17 +73,28 @@ def active_sensors(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
 @job
 def floor_room_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly climate report for each room, each floor and the whole site."""
+    """Report the climate hour by hour at three levels of the building.
+
+    One row per hour and `room`, `floor` or `site`, with its sensors, readings and mean measures. Sensors of unknown
+    place share the null floor and room.
+    """
     return hourly_climate(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))
 
 
 @job
 def approx_hourly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate hourly temperature percentiles per floor, showing the spread that averages hide."""
+    """Show how unevenly each floor is heated.
+
+    One row per floor and hour, with its exact number of readings and its 5th, 50th and 95th temperature percentiles
+    from a sketch.
+    """
     return floor_percentiles(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))
 
 
 @job
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct sensors reported in each hour, each day and overall."""
+    """Follow the size of the reporting fleet without counting distinct ids exactly.
+
+    One row per `hour` and `day` of arrival and one for `all` time, with exact readings and estimated sensors.
+    """
     return active_sensors(read_table(spark, data_dir, "readings"))

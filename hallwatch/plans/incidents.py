@@ -80,7 +80,10 @@ def flapping(
 
 
 def cooccurrence(alerts: DataFrame) -> DataFrame:
-    """For each two codes that share a window, how many they share and the Jaccard index of their windows."""
+    """For each two codes that share a window, how many they share and the Jaccard index of their windows.
+
+    Repeats are removed first, so no window yields more pairs than the result has rows.
+    """
     members = materialize(alerts.select(*WINDOW, "code").distinct())
     sides = [members.withColumnRenamed("code", f"code_{side}") for side in "ab"]
     pairs = tiled_join(*sides, WINDOW, F.col("code_a") < F.col("code_b"))
@@ -99,23 +102,37 @@ def published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the run of overlapping window alerts that one incident causes into a single episode."""
+    """Count incidents rather than alerts: a lasting condition fires every 30 seconds but is one episode.
+
+    One row per code and unbroken chain of windows, with its span, its windows and messages and its range of
+    `t_avg`.
+    """
     return episodes(published(spark, data_dir))
 
 
 @job
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which alerts notify a person when each code may notify at most once in 15 minutes."""
+    """Pick the alerts worth paging someone for, muting a code for 15 minutes after each page.
+
+    One row per page, with the number of the code's alerts that were muted before the next.
+    """
     return notifications(published(spark, data_dir))
 
 
 @job
 def alert_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find moments when an alert code keeps switching on and off around its bound."""
+    """Spot rules whose bound sits so close to the usual climate that they come and go.
+
+    One row each time a code comes on for at least the third time in ten minutes, with that count and the first of
+    those times.
+    """
     return flapping(published(spark, data_dir))
 
 
 @job
 def alert_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which codes are published for the same windows, to spot redundant rules and compound conditions."""
+    """Measure how often alert codes appear together; two that nearly always do could be one rule.
+
+    One row per two codes that share a window, with each one's windows, the shared ones and their Jaccard index.
+    """
     return cooccurrence(published(spark, data_dir))

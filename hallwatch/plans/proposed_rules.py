@@ -100,24 +100,37 @@ def _proposed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def load_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV rule files into a typed rule table, setting aside the lines that do not fit the schema."""
+    """Parse proposed rule files, storing their good lines as typed rules and the others as they were written.
+
+    One row per line apart from headers and blank ones, with `accepted` and, if it was, its seven cells.
+    """
     stored = store_rule_lines(read_table(spark, data_dir, "rule_file_lines"), scratch_path(spark, "proposed-rules"))
     return stored.select("file_id", "line_no", "accepted", *RULE_COLUMNS)
 
 
 @job
 def rule_lint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check proposed rules for ones that never fire, always fire or repeat another."""
+    """Catch slips in proposed rules before anyone relies on them.
+
+    One row per accepted line. Its verdict is the first that applies of `null_bound`, `inverted`, `always`,
+    `no_code` and `repeat`, or else `ok`.
+    """
     return lint(_proposed(spark, data_dir))
 
 
 @job
 def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of rules in a proposed file that can fire on the same window."""
+    """Warn of proposed rules that would alert together, or that make one another redundant.
+
+    One row per two lines of a file whose bands share a point: `equal`, `a_inside_b`, `b_inside_a` or `partial`.
+    """
     return overlaps(_proposed(spark, data_dir))
 
 
 @job
 def rule_file_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try every proposed rule against the archive to see how often it would have fired."""
+    """Estimate how noisy each proposed rule would be by running it over the site's past windows.
+
+    One row per accepted line, with the number of windows that it fires and the start of the first and the last.
+    """
     return backtest(_proposed(spark, data_dir), window_averages(read_table(spark, data_dir, "readings")))

@@ -66,7 +66,10 @@ def room_alerts(windows: DataFrame, versions: DataFrame) -> DataFrame:
 
 @job
 def room_rules_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the rule change log into the current table of room rules, with inserts, updates and deletes."""
+    """Apply the change log to the table of room rules and return the rules now in force.
+
+    One row per rule, as its latest change left it. A rule whose latest change removed it has none.
+    """
     table = room_rule_table(spark, scratch_path(spark, "room-rules"))
     merge_changes(table, read_table(spark, data_dir, "room_rule_changes"))
     return current_rules(table)
@@ -74,12 +77,19 @@ def room_rules_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def room_rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the rule change log into versions with validity periods."""
+    """Answer "what did this room rule say at the time?" from the change log.
+
+    One row per version, valid until the rule's next change or removal. Of changes at the same moment, the one
+    logged last counts.
+    """
     return rule_versions(read_table(spark, data_dir, "room_rule_changes"))
 
 
 @job
 def room_alerts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise alerts per room, judging each window by the room's own rules as they stood at the time."""
+    """Replay each room's climate against the rules that the room had at each moment.
+
+    One row per room, window and rule that fires, naming the change that made that version of the rule.
+    """
     windows = room_averages(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))
     return room_alerts(windows, room_rule_history(spark, data_dir))

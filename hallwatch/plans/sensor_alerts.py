@@ -70,17 +70,28 @@ def exposure(readings: DataFrame, rules: RuleBook, longest_hold_seconds: int = 3
 
 @job
 def median_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site-wide alerts that one chatty or broken sensor cannot sway: each sensor has one vote per window."""
+    """Judge each window by the median sensor, which neither a flood of messages nor a wild value can move.
+
+    One row per window and code that fires, with the number of sensors and both medians. Only readings whose two
+    measures are possible take part.
+    """
     return median_alerts(read_table(spark, data_dir, "readings"), site_rules(spark, data_dir))
 
 
 @job
 def masked_sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find local conditions that the site-wide average hides."""
+    """Show what averaging over the whole site costs: codes that single sensors fire unnoticed.
+
+    One row per sensor and code with such windows: how many windows it fired, in how many of them the site did not,
+    and when that first happened.
+    """
     return masked_alerts(read_table(spark, data_dir, "readings"), site_rules(spark, data_dir))
 
 
 @job
 def time_in_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total how long each sensor lay in each alert band per day, for exposure reports."""
+    """Measure exposure: the seconds per day that each sensor spent in the bands of each alert code.
+
+    One row per sensor, day and code. Single readings are judged here, not averages.
+    """
     return exposure(read_table(spark, data_dir, "readings"), site_rules(spark, data_dir))

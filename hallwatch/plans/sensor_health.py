@@ -189,47 +189,74 @@ def registry_findings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 @job
 def sensor_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily data quality sheet per sensor: missing, impossible, repeated and late readings."""
+    """Score each sensor's data day by day, to find devices and models that need attention.
+
+    One row per sensor and day of arrival, with its model and a count for each kind of flaw; a reading may have
+    several. Readings without a sender share a row.
+    """
     return quality_sheet(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))
 
 
 @job
 def sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each sensor's history into spells of steady reporting, with the outages between them."""
+    """Chart each sensor's uptime.
+
+    One row per spell in which it never paused for more than a minute, with the seconds of outage that came before.
+    """
     return sessions(read_table(spark, data_dir, "readings"))
 
 
 @job
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches in which a sensor keeps sending the very same temperature."""
+    """Detect frozen probes, which look healthy to every rule.
+
+    One row per run of 12 or more possible temperatures in a row that are exactly equal, with its span and length.
+    """
     return stuck_stretches(read_table(spark, data_dir, "readings"))
 
 
 @job
 def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag single readings that jump away from the sensor's recent level and would distort window averages."""
+    """Pick out glitches: readings more than 5 degrees off their sensor's last five minutes.
+
+    One row per such reading, with the size and the mean of that baseline, which needs at least six readings.
+    """
     return spikes(read_table(spark, data_dir, "readings"))
 
 
 @job
 def clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sensors whose clocks push the watermark ahead or whose readings keep falling behind it."""
+    """Check each device's clock against the times at which its readings arrive.
+
+    One row per sensor and hour, with the least, median and greatest lag. It is `ahead` or `behind` if the median is
+    further from 0 than the watermark delay.
+    """
     return clock_lags(read_table(spark, data_dir, "readings"))
 
 
 @job
 def watermark_pushers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per sensor, the readings of other sensors that its clock made late, to know which to reset first."""
+    """Count, per sensor, the readings of other sensors that its clock made late, to know which to reset first.
+
+    One row per sensor that has done so; `watermark_blame` explains the counts.
+    """
     return watermark_blame(read_table(spark, data_dir, "readings"))
 
 
 @job
 def peer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each sensor reads from the others in its room, and whether that gap is growing."""
+    """Use room mates as a yardstick to find sensors that need calibrating.
+
+    One row per sensor and hour with at least ten minutes to compare: its mean gap in degrees and that gap's slope.
+    """
     return room_drift(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))
 
 
 @job
 def registry_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List senders that the device registry does not know, and registered sensors that never reported."""
+    """Reconcile the device registry with who really sends.
+
+    One row per id that only one side knows, with its number of readings and their first and last arrival. Ids
+    compare exactly, so misspelt ones show up.
+    """
     return registry_findings(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))

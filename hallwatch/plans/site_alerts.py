@@ -101,37 +101,56 @@ def site_rules(spark: SparkSession, data_dir: str) -> RuleBook:
 
 @job
 def alert_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which site-wide windows of the archive raise which alerts; nothing is written."""
+    """Work out which site-wide windows of the archive raise which alerts, without writing anything.
+
+    One row per window and rule that fires, so a rule that is listed twice alerts twice.
+    """
     return site_alerts(read_table(spark, data_dir, "readings"), site_rules(spark, data_dir))
 
 
 @job
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all site-wide alerts from the archive into a table, replacing what it held."""
+    """Write the alerts that the archive calls for to a table, as after an outage or a change of rules.
+
+    The result is that of `alert_match`, read back from the table.
+    """
     readings = read_table(spark, data_dir, "readings")
     return backfill(readings, site_rules(spark, data_dir), scratch_path(spark, "backfill"))
 
 
 @job
 def encode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive's alerts in the JSON wire format that alert consumers read."""
+    """Publish the archive's alerts as JSON, byte for byte as the alert job would.
+
+    One row per message, with its window start and code beside the `payload`.
+    """
     return publish_alerts(alert_match(spark, data_dir), FolderTopic(scratch_path(spark, "alerts")), Load("archive"))
 
 
 @job
 def window_rule_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every window and rule which band passed, to explain why an alert did or did not fire."""
+    """Answer "why did this rule fire, or not?" for any window of the archive.
+
+    One row per window and rule, saying whether the humidity band passed, the temperature band, and both.
+    """
     windows = window_averages(read_table(spark, data_dir, "readings"))
     return explain_windows(windows, read_table(spark, data_dir, "alert_rules"))
 
 
 @job
 def silent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the windows that fired no rule, telling a calm site from one whose averages were unusable."""
+    """List the windows without any alert, and say whether that silence can be trusted.
+
+    A window is `blind` if one of its averages was null or NaN, so that rules on that measure had nothing to judge.
+    """
     return quiet_windows(window_averages(read_table(spark, data_dir, "readings")), site_rules(spark, data_dir))
 
 
 @job
 def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find alerts to raise or retract after the fact, once late readings are counted."""
+    """Show where readings that came too late would have changed the alerts.
+
+    One row per window and code that needs a `raise` or a `retract`, with the averages without and with those
+    readings.
+    """
     return corrections(read_table(spark, data_dir, "readings"), site_rules(spark, data_dir))

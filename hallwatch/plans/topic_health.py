@@ -117,24 +117,38 @@ def flooding_sensors(messages: DataFrame, share: float = 0.02) -> DataFrame:
 
 @job
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the messages lost from either topic, which the alert job passes over in silence."""
+    """Account for the messages that have vanished from the two topics, since the alert job just skips them.
+
+    One row per run of missing offsets in a partition, with the broker times on either side.
+    """
     tables = {"sensors": "sensor_messages", "alerts": "alert_messages"}
     return missing_offsets({topic: read_table(spark, data_dir, table) for topic, table in tables.items()})
 
 
 @job
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields and JSON types sensors really send, to find what the fixed schema ignores or nulls."""
+    """Take stock of what devices put in their messages, as new firmware may rename fields or change their types.
+
+    One row per top-level field and JSON type, with its number of messages, when it was first and last seen, and
+    whether the decoder knows the name.
+    """
     return field_profile(read_messages(spark, data_dir, "sensor_messages"))
 
 
 @job
 def decode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count good and bad sensor messages per hour and partition, to see when and where payloads break."""
+    """Count good and bad sensor messages per hour and partition, to see when and where payloads break.
+
+    One row per hour, partition and outcome, which is `good` or the reason for which validation would reject it.
+    """
     return outcome_counts(read_messages(spark, data_dir, "sensor_messages"))
 
 
 @job
 def approx_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sensor ids that flood the topic in each hour and so dominate the site-wide average."""
+    """Name the senders that are loud enough to steer the site-wide average.
+
+    One row per hour of broker time and sensor with about 2 percent of its messages or more, with an estimated
+    count.
+    """
     return flooding_sensors(read_messages(spark, data_dir, "sensor_messages"))

@@ -108,18 +108,28 @@ def late_counts(readings: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -
 
 @job
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many per-sensor windows each candidate threshold would catch, to choose rule bounds."""
+    """Tabulate what each whole degree and percent would catch if it became a rule's bound.
+
+    One row per measure and threshold in `THRESHOLDS`, counting the per-sensor windows and the sensors on each side.
+    An average right on the threshold counts on both.
+    """
     readings = read_table(spark, data_dir, "readings").where("sensor_id IS NOT NULL")
     return threshold_counts(window_averages(readings, ["sensor_id"]))
 
 
 @job
 def window_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how often each alert code fires with windows from one minute to one hour."""
+    """Show how longer windows calm the alerts down.
+
+    One row per length in `WINDOW_LENGTHS` and code, with the number of windows and of those that fire the code.
+    """
     return window_length_counts(read_table(spark, data_dir, "readings"), site_rules(spark, data_dir))
 
 
 @job
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many readings fall behind the watermark for several delays."""
+    """Show what waiting longer for readings would gain.
+
+    One row per delay in `WATERMARK_DELAYS`, with the number of readings that would be late and of their sensors.
+    """
     return late_counts(read_table(spark, data_dir, "readings"))

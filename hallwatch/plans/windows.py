@@ -55,19 +55,29 @@ def load_day(table: Table, readings: DataFrame, day: date, windowing: Windowing
 
 @job
 def window_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the two sliding windows that each reading falls in, to trace an average back to its readings."""
+    """Show which readings went into which average.
+
+    Two rows per archived reading that has an event time, one for each window that holds it.
+    """
     return assign_windows(read_table(spark, data_dir, "readings"))
 
 
 @job
 def sliding_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site-wide sliding averages of temperature and humidity over the whole archive."""
+    """Average the whole archive over the alert job's windows, however late a reading arrived.
+
+    One row per window with readings: their number, and the means of both measures to one decimal. Impossible values
+    count like any other, as they do in the alert job.
+    """
     return window_averages(read_table(spark, data_dir, "readings"))
 
 
 @job
 def window_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of per-sensor window averages current as daily loads bring new and late readings."""
+    """Build per-sensor window averages one day of arrivals at a time, so that late readings revise them.
+
+    One row per sensor and window, with the first and the last day whose load added to it.
+    """
     readings = read_table(spark, data_dir, "readings")
     table = sensor_window_table(spark, scratch_path(spark, "sensor-windows"))
     for (day,) in sorted(readings.select(utc_day("arrived_at")).distinct().collect()):

@@ -87,7 +87,7 @@ class Table:
         """Apply `changes`, which have one row per key, unless they are a `load` that has been applied.
 
         `merge` gets the changes together with the stored rows of their partitions, and reduces these to
-        one row per key.
+        one row per key. Changes that open a new partition are written as they are.
         """
         if load and self.has_applied(load):
             return
@@ -95,8 +95,10 @@ class Table:
             self._commit(changes, (), load)
             return
         changes = materialize(changes.select(*self._empty.columns))
-        touched = self._partitions_of(changes)
-        self._commit(merge(self.read(touched).unionByName(changes)), touched, load)
+        touched = self._partitions_of(changes) & self._head().folders.keys()
+        meets_stored = self._partition.isin(*touched)
+        merged = merge(self.read(touched).union(changes.where(meets_stored)))
+        self._commit(changes.where(~meets_stored).unionByName(merged), touched, load)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have spread over several folders, whose small files slow reading."""

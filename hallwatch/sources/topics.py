@@ -25,6 +25,7 @@ _LOGIN_MODULES = {
     "SCRAM-SHA-256": "org.apache.kafka.common.security.scram.ScramLoginModule",
     "SCRAM-SHA-512": "org.apache.kafka.common.security.scram.ScramLoginModule",
 }
+KAFKA_FORMAT = "kafka"
 _KAFKA_PREFIX = "kafka://"
 _CAPTURE_SUFFIX = ".parquet"
 
@@ -86,10 +87,11 @@ class KafkaTopic:
         return {"topic": self.name, **self._connection()}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return messages_of_records(spark.readStream.format("kafka").options(**self.read_options()).load())
+        return messages_of_records(spark.readStream.format(KAFKA_FORMAT).options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame, load: Load) -> None:
-        messages.select(F.col("payload").alias("value")).write.format("kafka").options(**self.write_options()).save()
+        records = messages.select(F.col("payload").alias("value"))
+        records.write.format(KAFKA_FORMAT).options(**self.write_options()).mode("append").save()
 
 
 def messages_of_records(records: DataFrame) -> DataFrame:

@@ -122,7 +122,11 @@ def start_sensor_alerts(
 
 @job
 def sensor_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole alert job on the captured sensor topic and read the published alerts back."""
+    """Run the whole alert job on the captured sensor topic and read the published alerts back.
+
+    `alert_rules` is exported to a CSV file and loaded as in production. There is one row per closed window and rule
+    that fires, with the window's bounds and averages and the rule's code and message.
+    """
     rule_file = write_rule_file(read_table(spark, data_dir, "alert_rules"), scratch_path(spark, "rules"))
     output = scratch_path(spark, "alerts")
     run_alert_job(spark, table_path(data_dir, "sensor_messages"), output, rule_file, Run.fresh(spark))
@@ -133,7 +137,8 @@ def sensor_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the alert job once per day of the capture, each run resuming from the checkpoint of the last.
 
-    Windows that are open at midnight carry over to the next run, and no alert is published twice.
+    This is how a scheduler would run it. Windows that are open at midnight carry over to the next run, and no alert
+    is published twice. The result is the alerts of all runs.
     """
     replay = Replay(read_table(spark, data_dir, "sensor_messages"), DAY)
     output, run = FolderTopic(scratch_path(spark, "alerts")), Run.fresh(spark)
@@ -145,7 +150,10 @@ def sensor_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def sensor_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming alert rules per sensor instead of site-wide."""
+    """Judge each sensor's own streaming averages, to catch trouble that stays in one corner of the site.
+
+    One row per sensor, closed window and code that fires. Readings without a sender are left out.
+    """
     rules, output = RuleBook(read_table(spark, data_dir, "alert_rules")), scratch_path(spark, "sensor-alerts")
     topic = sensor_topic(data_dir)
     start_sensor_alerts(spark, topic, rules, output, Run.fresh(spark).sized_for(spark, topic.path)).awaitTermination()

@@ -35,21 +35,30 @@ def distinct_window_averages(readings: DataFrame, windowing: Windowing = STANDAR
 
 @job
 def window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit the sensor stream's site-wide averages. The windows that are open at its end have no row."""
+    """Emit the sensor stream's site-wide averages, the figures that the alert job judges.
+
+    One row per window with readings. The windows that are still open at the end of the stream have none.
+    """
     windows = window_averages(_readings(spark, sensor_topic(data_dir))).drop("reading_count")
     return drained(windows, Run.fresh(spark).site_wide(spark))
 
 
 @job
 def stream_deduped_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit site-wide averages in which a resent reading counts only once."""
+    """Emit site-wide averages that a device cannot tilt by sending the same reading again.
+
+    One row per closed window, with the number and the averages of its distinct readings.
+    """
     topic = sensor_topic(data_dir)
     return drained(distinct_window_averages(_readings(spark, topic)), Run.fresh(spark).sized_for(spark, topic.path))
 
 
 @job
 def late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor topic hour by hour through one query, whose watermark drops late readings."""
+    """Replay the sensor topic hour by hour through one query, whose watermark drops late readings.
+
+    One row per closed window, with the number and the averages of the readings that reached it in time.
+    """
     replay, output = Replay(read_table(spark, data_dir, "sensor_messages"), HOUR), scratch_path(spark, "windows")
     windows = window_averages(_readings(spark, replay.topic))
     replay.feed(Run.fresh(spark, interval_seconds=0, empty_batches=False).site_wide(spark).to_parquet(windows, output))

@@ -45,19 +45,28 @@ def quarantined(spark: SparkSession, path: str) -> DataFrame:
 
 @job
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the sensor stream into typed readings, one per message, however bad the message."""
+    """Turn the sensor stream into typed readings, one per message, however bad the message.
+
+    Each row keeps its partition and offset, so that a null can be traced back to its payload.
+    """
     return drained(with_reading(sensor_topic(data_dir).stream(spark)).select(*_POSITION, *READING_COLUMNS))
 
 
 @job
 def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the alert stream back into typed rows, one per message."""
+    """Give consumers of the alert topic typed rows instead of JSON.
+
+    One row per message, republished and unreadable ones included, with its partition and offset.
+    """
     return drained(with_alert(alert_topic(data_dir).stream(spark)).select(*_POSITION, *ALERT_COLUMNS))
 
 
 @job
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the sensor stream and return the quarantine: each bad message with its reason."""
+    """Split the sensor stream into usable readings and a quarantine, and return the quarantine.
+
+    One row per bad message, with its payload untouched and the first reason that `rejection_reason` finds.
+    """
     path = scratch_path(spark, "validated")
     start_validation(spark, sensor_topic(data_dir), path, Run.fresh(spark)).awaitTermination()
     return quarantined(spark, path)

@@ -97,7 +97,10 @@ class AlertEvidence:
 
 @job
 def stream_alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the alert stream with the sensor stream: per alert, how many readings and which extremes."""
+    """Show, for each alert on the alert stream, the raw readings of the sensor stream that lie behind it.
+
+    One row per one-minute window and code that has readings: their number and the extremes of both measures.
+    """
     evidence = AlertEvidence(spark, scratch_path(spark, "evidence"))
     evidence.start(alert_topic(data_dir), sensor_topic(data_dir), Run.fresh(spark)).awaitTermination()
     return evidence.read()

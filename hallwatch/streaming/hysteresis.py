@@ -105,7 +105,11 @@ def _latest(states: DataFrame) -> DataFrame:
 
 @job
 def stream_heat_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise a heat alarm per sensor at 40 degrees and clear it only at 38."""
+    """Raise a heat alarm per sensor at 40 degrees and clear it only at 38.
+
+    One row per alarm, numbered within its sensor, with the count and the peak of the readings while it was on.
+    `cleared_at` is null if it still is.
+    """
     heat = HeatAlarms(spark, scratch_path(spark, "heat"))
     heat.start(sensor_topic(data_dir), Run.fresh(spark)).awaitTermination()
     return heat.alarms.read()

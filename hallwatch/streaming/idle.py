@@ -87,7 +87,10 @@ class IdleFlusher:
 
 @job
 def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the alert job running until the captured topic falls quiet and its last windows have gone out."""
+    """Keep the alert job running until the captured topic falls quiet and its last windows have gone out.
+
+    The result is that of `sensor_alert_job` plus the alerts of the windows that it leaves open.
+    """
     output = FolderTopic(scratch_path(spark, "alerts"))
     alert_job = AlertJob(sensor_topic(data_dir), output, RuleBook(read_table(spark, data_dir, "alert_rules")))
     flusher = IdleFlusher(spark, alert_job, Run.fresh(spark))

@@ -97,13 +97,19 @@ def _inspect_periods(spark: SparkSession, inspector: Inspector, source: Source,
 
 @job
 def inspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each hour's messages on the sensor topic and list its 30 earliest readings."""
+    """Count each hour's messages on the sensor topic and list its 30 earliest readings.
+
+    Hours go by broker time. Readings without an event time come first, so that broken payloads catch the eye.
+    """
     listings = _inspect_periods(spark, READING_INSPECTOR, sensor_topic(data_dir), HOUR)
     return listings.withColumnRenamed("batch", "batch_hour")
 
 
 @job
 def inspect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's messages on the alert topic and list the 20 with the earliest windows."""
+    """Count each day's messages on the alert topic and list the 20 whose windows come first.
+
+    Days go by broker time. Alerts without a window come first, so that broken payloads catch the eye.
+    """
     listings = _inspect_periods(spark, ALERT_INSPECTOR, alert_topic(data_dir), DAY)
     return listings.withColumn("batch", utc_day("batch")).withColumnRenamed("batch", "batch_day")

@@ -80,7 +80,10 @@ def start_silence_watch(
 
 @job
 def stream_sensor_silence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each time a sensor went more than a minute without reporting, without waiting for its return."""
+    """Report each time a sensor went more than a minute without reporting, without waiting for its return.
+
+    One row per silence, from `last_seen` until `resumed_at`, which is null while it lasts.
+    """
     table = spell_table(spark, scratch_path(spark, "spells"))
     start_silence_watch(spark, sensor_topic(data_dir), table, Run.fresh(spark)).awaitTermination()
     return silences(table)

@@ -129,7 +129,10 @@ def start_archiving(spark: SparkSession, source: Source, archive: Table, run: Ru
 
 @job
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live table with each sensor's newest reading and its number of messages."""
+    """Answer "what does this sensor read now?" from a table that follows the sensor stream.
+
+    One row per sensor: the reading with its greatest event time, and how many messages it has sent.
+    """
     table = latest_state_table(spark, scratch_path(spark, "latest-state"))
     start_latest_state(spark, sensor_topic(data_dir), table, Run.fresh(spark)).awaitTermination()
     return latest_readings(table)
@@ -137,7 +140,11 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the alert topic into a table with one current row per alert."""
+    """Boil the alert topic, in which reruns repeat themselves, down to a table of distinct alerts.
+
+    One row per window and code: the values of its last message, the number of copies, and when it was first and
+    last published.
+    """
     table = alert_store_table(spark, scratch_path(spark, "alert-store"))
     start_alert_store(spark, alert_topic(data_dir), table, Run.fresh(spark)).awaitTermination()
     return stored_alerts(table)
@@ -145,7 +152,10 @@ def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stream_room_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed a dashboard table with sliding averages per room, open windows included."""
+    """Maintain the table behind a dashboard of room climates, without waiting for windows to close.
+
+    One row per room and window, with its number of readings and its averages so far.
+    """
     # The capture is one batch, so nothing is rewritten and fewer, larger files are better.
     table = room_board_table(spark, scratch_path(spark, "room-board"), partition_seconds=DAY)
     sensors = read_table(spark, data_dir, "sensors")
@@ -155,7 +165,11 @@ def stream_room_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sensor topic into a copy of the reading archive, inserting only what it does not hold yet."""
+    """Add what is new on the sensor topic to a copy of the reading archive, and return that archive.
+
+    A reading is new if no row has its sensor and event time. Added rows have no `reading_id` and count as having
+    arrived at their broker time.
+    """
     archive = archive_table(spark, scratch_path(spark, "archive"))
     archive.append(read_table(spark, data_dir, "readings"), Load("initial"))
     start_archiving(spark, sensor_topic(data_dir), archive, Run.fresh(spark)).awaitTermination()

@@ -1,6 +1,7 @@
 """The alert job from topic to topic: late readings, restarts, failures and quiet spells."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from hallwatch.cli import main
 from hallwatch.plans.capped_batches import capped_alerts
 from hallwatch.sources.tables import MESSAGE_SCHEMA
-from hallwatch.sources.topics import CapturedTopic, FolderTopic
+from hallwatch.sources.topics import CapturedTopic, Credentials, FolderTopic, open_sink, open_source
 from hallwatch.streaming.alerting import AlertJob, load_rules, published_alerts
 from hallwatch.streaming.idle import IdleFlusher
 from hallwatch.streaming.runs import Run, await_all
 from tests.comparing import rows_of
+from tests.connector import stand_in_connector
 from tests.sites import Feed, at, frame, reading
 
 # Sensor, seconds, temperature and humidity, in batches of three. The lines of junk are made up.
@@ -22,6 +24,7 @@ BATCHES = [
     [reading(3, 10, 99, 99), reading(1, 89, 20, 20), "junk"],
     [reading(1, 200, 35, 50)],
 ]
+PAYLOADS = [payload for batch in BATCHES for payload in batch]
 # The reading at 10 s is too late for the window from -30 s, but still counts in the one from 0 s.
 ALERTS = [
     (at(-30), 30.0, 40.0, "101"),
@@ -68,9 +71,26 @@ def test_a_capped_run_drops_late_readings_and_lists_each_batch(spark, tmp_path,
     assert 'Readings of batch 0:\n{"sensor_id":"1","event_time":"2024-01-01T00:00:05.000Z"' in listing
 
 
+def test_a_run_between_broker_topics_logs_in_and_caps_its_batches(spark, tmp_path, run, rule_file, monkeypatch):
+    # The host and the login are made up.
+    login, connector = Credentials("someone", "made-up"), stand_in_connector(tmp_path, "made-up")
+    spark.dataSource.register(connector)
+    monkeypatch.setattr("hallwatch.sources.topics.KAFKA_FORMAT", connector.name())
+    (tmp_path / "sensors").mkdir()
+    (tmp_path / "sensors" / "log").write_text("\n".join(PAYLOADS))
+
+    source = open_source("kafka://a.invalid:1/sensors", login, batch_cap=3)
+    sink = open_sink("kafka://a.invalid:1/alerts", login)
+    [query] = AlertJob(source, sink, load_rules(spark, rule_file)).start(spark, replace(run, interval_seconds=0))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert outline(published_alerts(spark, FolderTopic(f"{tmp_path}/alerts"))) == ALERTS
+
+
 def test_the_prediction_of_a_capped_run_agrees_with_the_run(spark, rule_file):
-    payloads = [payload for batch in BATCHES for payload in batch]
-    messages = frame(spark, [(0, offset, at(0), text) for offset, text in enumerate(payloads)], MESSAGE_SCHEMA)
+    messages = frame(spark, [(0, offset, at(0), text) for offset, text in enumerate(PAYLOADS)], MESSAGE_SCHEMA)
     assert outline(capped_alerts(messages, load_rules(spark, rule_file), cap=3)) == ALERTS
 
 

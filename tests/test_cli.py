@@ -17,6 +17,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_says_what_it_returns(capsys):
+    for name in all_jobs():
+        main(["describe", name])
+        assert "\n\n" in capsys.readouterr().out, name
+
+
 def test_a_job_writes_its_result(spark, small_site, tmp_path):
     main(["run", "sliding_window_avg", "--data", small_site, "--output", f"{tmp_path}/result"], spark)
     written = spark.read.parquet(f"{tmp_path}/result")

@@ -12,6 +12,7 @@ from hallwatch.sources.topics import (
     open_source,
 )
 from tests.comparing import rows_of
+from tests.connector import RECORD_SCHEMA
 from tests.sites import at, frame
 
 LOGIN = Credentials("someone", 'made"up\\', protocol="SASL_PLAINTEXT")
@@ -55,6 +56,5 @@ def test_a_password_stays_out_of_logs():
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    records = frame(spark, [(None, "é".encode(), "sensors", 3, 41, at(0))], schema)
+    records = frame(spark, [(None, "é".encode(), "sensors", 3, 41, at(0))], RECORD_SCHEMA)
     assert rows_of(messages_of_records(records)) == [(3, 41, at(0), "é")]
