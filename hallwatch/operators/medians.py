@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.operators.ordered import Ordered, Reach, row_count
-from hallwatch.operators.skew import find_hot_keys
+from hallwatch.operators.ordered import Ordered, Reach, total
+from hallwatch.operators.skew import find_hot_keys, join_on
+from hallwatch.storage import materialize
 
 
 def group_medians(
@@ -22,10 +23,34 @@ def group_medians(
     count is the mean of the middle two.
     """
     hot = find_hot_keys(rows, keys, identity)
-    is_middle = (2 * F.col("_rank") - F.col("_size")).between(0, 2)
+    if not hot:
+        return _by_sorting(rows, keys, medians, aggregates)
+    crowded = rows.where(hot.holds_row())
+    summaries = _by_histogram(crowded, keys, medians)
+    if aggregates:
+        summaries = join_on(summaries, crowded.groupBy(*keys).agg(*aggregates), keys, null_safe=True)
+    return _by_sorting(rows.where(~hot.holds_row()), keys, medians, aggregates).unionByName(summaries)
+
+
+def _by_sorting(
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """One shuffle, after which each group is sorted once per column."""
+    middles = {}
     for name, value in medians.items():
-        ranked = Ordered.of(rows, keys, [value, *identity], hot).scan(
-            _rank=row_count(Reach.UP_TO), _size=row_count(Reach.ALL)
-        )
-        rows = ranked.result().withColumn(f"_middle_{name}", F.when(is_middle, F.col(value))).drop("_rank", "_size")
-    return rows.groupBy(*keys).agg(*aggregates, *(F.avg(f"_middle_{name}").alias(name) for name in medians))
+        rank, size = (F.count("*").over(reach.frame(keys, [value])) for reach in (Reach.UP_TO, Reach.ALL))
+        middles[f"_middle_{name}"] = F.when((2 * rank - size).between(0, 2), F.col(value))
+    means = [F.avg(f"_middle_{name}").alias(name) for name in medians]
+    return rows.withColumns(middles).groupBy(*keys).agg(*aggregates, *means)
+
+
+def _by_histogram(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
+    """Equal values are counted before the shuffle, and the running count is sliced if there are many distinct ones."""
+    values = rows.unpivot(list(keys), list(medians.values()), "_column", "_value")
+    histogram = materialize(values.groupBy(*keys, "_column", "_value").count())
+    ranked = Ordered.of(histogram, [*keys, "_column"], ["_value"]).scan(
+        _rank=total("count", Reach.UP_TO), _size=total("count", Reach.ALL)
+    )
+    middle = ranked.result().where("_size BETWEEN 2 * (_rank - count) AND 2 * _rank")
+    means = [F.avg(F.when(F.col("_column") == value, F.col("_value"))).alias(name) for name, value in medians.items()]
+    return middle.groupBy(*keys).agg(*means)

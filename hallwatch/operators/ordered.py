@@ -179,4 +179,6 @@ def _with_slices(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFra
         further = F.col(SLICE) + (1 << bit)
         is_past_cut = F.get(cuts, further - 1) <= F.col("_position")
         rows = rows.withColumn(SLICE, F.when(F.col(_IS_HOT) & is_past_cut, further).otherwise(F.col(SLICE)))
-    return rows.drop("_position")
+    # The generator hides these steps from the optimizer. It traces a join key back by substituting each step
+    # into the next, which would triple the expression every time.
+    return rows.drop("_position").withColumn(SLICE, F.explode(F.array(SLICE)))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from copy import copy
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
@@ -31,27 +31,36 @@ def one_in(rate: int, identity: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more rows than one task's fair share; there are fewer of them than tasks."""
+    """The keys that hold more rows than one task's fair share; there are fewer of them than tasks.
+
+    `sizes` has their estimated rows by `key_hash`. They are split into pieces of `piece_rows`, a fraction of
+    a fair share.
+    """
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
-    row_count: int = 0
+    sizes: Mapping[int, int] = field(default_factory=dict)
     piece_rows: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
     @property
     def piece_count(self) -> int:
-        """How many pieces of `piece_rows`, a fraction of a fair share, the hot keys make together."""
-        return self.row_count // self.piece_rows + 1
+        """How many pieces the hot keys make together."""
+        return sum(self.sizes.values()) // self.piece_rows + 1
 
     def scaled(self, factor: int) -> HotKeys:
         """The same keys after every row has become `factor` rows."""
-        return replace(self, row_count=self.row_count * factor, piece_rows=self.piece_rows * factor)
+        return HotKeys(self.keys, {key: size * factor for key, size in self.sizes.items()}, self.piece_rows * factor)
 
     def holds_row(self) -> Column:
-        return key_hash(self.keys).isin(*self.hashes)
+        return key_hash(self.keys).isin(*self.sizes)
+
+    def pieces_of_row(self) -> Column:
+        """How many pieces the row's own key makes; 1 unless it is hot."""
+        counts = [size // self.piece_rows + 1 for size in self.sizes.values()]
+        pieces = F.map_from_arrays(F.lit(list(self.sizes)).cast("ARRAY<BIGINT>"), F.lit(counts))
+        return F.when(self.holds_row(), pieces[key_hash(self.keys)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> HotKeys:
@@ -68,15 +77,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str])
     if not hot:
         return HotKeys(keys)
     piece_rows = max(hot[0]["share"] // _PIECES_PER_TASK, 1)
-    return HotKeys(keys, [key["hash"] for key in hot], sum(key["size"] for key in hot), piece_rows)
+    return HotKeys(keys, {key["hash"]: key["size"] for key in hot}, piece_rows)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, text and nested values included, against `spark.hallwatch.broadcastBytes`."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
-            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    for column in table.schema:
+        if isinstance(column.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
     (weight,) = table.agg(F.zeroifnull(F.sum(row_bytes))).collect()[0]
     return weight <= BROADCAST_BYTES.of(table.sparkSession)
 
@@ -122,7 +131,7 @@ class Lookup:
         table, keys = self._table, self._keys
         hot = HotKeys(keys) if rows.isStreaming else find_hot_keys(rows, keys, rows.columns)
         if hot:
-            salts = F.when(hot.holds_row(), hot.piece_count).otherwise(1)
+            salts = hot.pieces_of_row()
             rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys = [*keys, "_salt"]

@@ -116,7 +116,7 @@ def alert_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def alert_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the alert topic against the archive: did the right alerts go out, and only those?
+    """Check against the archive that the right alerts went out, and only those.
 
     One row per window with readings and code that was due or published, with its outcome and the true averages.
     """

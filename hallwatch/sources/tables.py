@@ -34,6 +34,7 @@ SCHEMAS = {
 # Stored messages are spread over the cores only between these sizes: below, a shuffle costs more than the
 # parsing, and above, the files split into enough tasks by themselves.
 _SPREAD_BYTES = range(256 << 10, 16 << 20)
+_LEAST_BYTES_PER_TASK = 96 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,10 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_for_parsing(messages: DataFrame, stored_bytes: int) -> DataFrame:
-    """Use every core on a few megabytes of messages, which pack small but take seconds to parse."""
+    """Use several cores on a few megabytes of messages, which pack small but take seconds to parse."""
     if stored_bytes not in _SPREAD_BYTES:
         return messages
-    return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism, "partition_id", "msg_offset")
+    tasks = min(messages.sparkSession.sparkContext.defaultParallelism, stored_bytes // _LEAST_BYTES_PER_TASK)
+    return messages.repartition(tasks, "partition_id", "msg_offset")
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

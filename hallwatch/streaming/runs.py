@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from math import isqrt
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from hallwatch.session import overridden, shuffle_width
 from hallwatch.sinks.folders import Load
 from hallwatch.storage import SharedPath, scratch_path
 
-_TASKS_PER_SITE_PARTITION = 4
 # About half a million captured messages, whose state takes a few hundred megabytes of heap.
 _HEAP_CAPTURE_BYTES = 8 << 20
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -56,8 +56,7 @@ class Run:
 
     def site_wide(self, spark: SparkSession) -> Run:
         """Size the state for site-wide windows: they are few, and each partition costs a commit per batch."""
-        partitions = self.state_partitions or shuffle_width(spark) // _TASKS_PER_SITE_PARTITION
-        return replace(self, state_partitions=partitions)
+        return replace(self, state_partitions=self.state_partitions or isqrt(shuffle_width(spark)))
 
     def sized_for(self, spark: SparkSession, capture: str) -> Run:
         """Choose the store for state that grows with a capture. The heap is quicker, if each core's share fits."""

@@ -1,5 +1,6 @@
 """Scans, medians, recurrences and thinning give what a plain loop gives, also when a key is cut into slices."""
 
+from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 from random import Random
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from hallwatch.operators.medians import group_medians
 from hallwatch.operators.ordered import Ordered, Reach, greatest, nearest, row_count, total
 from hallwatch.operators.recurrence import with_recurrence
+from hallwatch.operators.skew import find_hot_keys
 from hallwatch.operators.thinning import thin
 from hallwatch.operators.trailing import with_trailing
 from hallwatch.session import overridden
@@ -107,3 +109,11 @@ def test_a_third_of_all_rows_at_one_instant_is_cut_into_small_slices(spark):
     ordered = Ordered.of(flood, ["key"], ORDER)
     [(largest,)] = rows_of(ordered.rows.groupBy(*ordered.slice_keys).count().agg(F.max("count")))
     assert largest < 15_000
+
+
+def test_the_plan_holds_for_as_many_slices_as_a_large_cluster_gets(tight):
+    rows = tight.range(3_000)
+    hot = replace(find_hot_keys(rows, [], ["id"]).scaled(70), piece_rows=1)
+    assert hot.piece_count > 200_000
+    numbered = Ordered.of(rows, [], ["id"], hot).scan(position=row_count(Reach.BEFORE)).result()
+    assert rows_of(numbered) == [(number, number) for number in range(3_000)]
