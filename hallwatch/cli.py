@@ -4,6 +4,7 @@ Run it as `python -m hallwatch COMMAND` or `spark-submit hallwatch/__main__.py C
 `kafka://host:port/name`, a Parquet capture whose path ends in `.parquet`, or a folder of JSON lines.
 """
 
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from hallwatch.catalog import all_jobs
 from hallwatch.operators.windows import STANDARD, Windowing
 from hallwatch.plans.site_alerts import backfill
 from hallwatch.session import build_session
+from hallwatch.sinks.listing import LOGGER
 from hallwatch.sources.tables import read_table
 from hallwatch.sources.topics import Credentials, Source, open_sink, open_source
 from hallwatch.streaming import stores
@@ -156,6 +158,8 @@ def _evidence(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run one of the listed jobs on a folder of site tables."""
+    logging.basicConfig(format="%(message)s")
+    LOGGER.setLevel(logging.INFO)
     result = all_jobs()[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)

@@ -1,7 +1,7 @@
 """Telling a misbehaving sensor from a real change in climate, learned from technicians' labels.
 
-Real air moves smoothly, so the features look at what a straight line through a stretch of readings leaves
-unexplained, at frozen values, and at measures that are missing or impossible.
+Real air moves slowly and smoothly, so the features look at how far a stretch of readings swings, at what a
+straight line through it leaves unexplained, at frozen values, and at measures that are missing or impossible.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,10 +73,11 @@ def _symptoms() -> dict[str, Column]:
     symptoms = {"impossible_share": _share("impossible")}
     for measure in _POSSIBLE:
         missing = _share(f"{measure}_missing")
-        is_constant = F.min(f"{measure}_min") == F.max(f"{measure}_max")
+        span = F.max(f"{measure}_max") - F.min(f"{measure}_min")
         symptoms |= {
             f"{measure}_jitter": F.log1p(F.sqrt(_unexplained_variance(measure))),
-            f"{measure}_frozen": (is_constant & (F.sum(f"{measure}_count") >= _FEWEST_FOR_FROZEN)).cast("int"),
+            f"{measure}_swing": F.log1p(span),
+            f"{measure}_frozen": ((span == 0) & (F.sum(f"{measure}_count") >= _FEWEST_FOR_FROZEN)).cast("int"),
             # A measure that is always missing is a model without that probe; one that comes and goes is a fault.
             f"{measure}_dropouts": missing * (1 - missing),
         }

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 Report = Callable[[str], None]
 
-log_report: Report = logging.getLogger("hallwatch").info
+LOGGER = logging.getLogger("hallwatch")
+log_report: Report = LOGGER.info
 
 
 def listing_line(columns: Sequence[str]) -> Column:

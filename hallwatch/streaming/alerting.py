@@ -8,17 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hallwatch.catalog import job
-from hallwatch.functions.codec import (
-    ALERT_COLUMNS,
-    ALERT_TYPE,
-    READING_COLUMNS,
-    alert_payload,
-    with_alert,
-    with_reading,
-)
+from hallwatch.functions.codec import ALERT_COLUMNS, ALERT_TYPE, alert_payload, with_alert
 from hallwatch.functions.times import DAY
 from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.windows import STANDARD, Windowing, window_averages
+from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sinks.folders import Load, append_once, read_appended
 from hallwatch.sinks.listing import Report, log_report, report_first
 from hallwatch.sources.replay import Replay
@@ -26,7 +20,8 @@ from hallwatch.sources.rule_files import read_rule_file, write_rule_file
 from hallwatch.sources.tables import read_table, table_path
 from hallwatch.sources.topics import Credentials, FolderTopic, Sink, Source, open_sink, open_source, sensor_topic
 from hallwatch.storage import materialize, scratch_path
-from hallwatch.streaming.runs import Run, await_all, cached
+from hallwatch.streaming.decoding import reading_stream
+from hallwatch.streaming.runs import Run, await_all, cached, drained
 
 # How many readings, windows and alerts of a batch are listed.
 LISTING_ROWS = 100
@@ -48,16 +43,14 @@ class AlertJob:
     windowing: Windowing = STANDARD
     report: Report | None = None
 
-    def readings(self, spark: SparkSession) -> DataFrame:
-        return with_reading(self.source.stream(spark)).select(*READING_COLUMNS)
-
     def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
         """Start the job. Windows are aggregated once; only the listing of raw readings needs a second query."""
-        windows = window_averages(self.readings(spark), windowing=self.windowing)
+        readings = reading_stream(spark, self.source)
+        windows = window_averages(readings, windowing=self.windowing)
         queries = [run.part("alerts").site_wide(spark).each_batch(windows, self.publish)]
         if self.report:
             self.report(f"Alert schema: {ALERT_TYPE}")
-            queries.append(run.part("readings").each_batch(self.readings(spark), self._list_readings))
+            queries.append(run.part("readings").each_batch(readings, self._list_readings))
         return queries
 
     def publish(self, closed_windows: DataFrame, load: Load) -> None:
@@ -116,7 +109,7 @@ def start_sensor_alerts(
             if windows.count():
                 append_once(rules.with_code(windows), path, load)
 
-    readings = with_reading(source.stream(spark)).where("sensor_id IS NOT NULL").select(*READING_COLUMNS)
+    readings = reading_stream(spark, source).where("sensor_id IS NOT NULL")
     return run.each_batch(window_averages(readings, ["sensor_id"], windowing).drop("reading_count"), append)
 
 
@@ -142,19 +135,30 @@ def sensor_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(read_table(spark, data_dir, "sensor_messages"), DAY)
     output, run = FolderTopic(scratch_path(spark, "alerts")), Run.fresh(spark)
-    alert_job = AlertJob(replay.topic, output, RuleBook(read_table(spark, data_dir, "alert_rules")))
+    alert_job = AlertJob(replay.topic, output, site_rules(spark, data_dir))
     for _ in replay.deliveries():
         await_all(*alert_job.start(spark, run))
     return published_alerts(spark, output)
 
 
+@job
+def alert_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the site-wide alerts straight into a Parquet table, for a site that has no alert consumers.
+
+    The rows are those of `sensor_alert_job`, from a single pass without listings or JSON.
+    """
+    rules = site_rules(spark, data_dir)
+    windows = window_averages(reading_stream(spark, sensor_topic(data_dir)))
+    return drained(rules.alerts(windows), Run.fresh(spark).site_wide(spark))
+
+
 @job
 def sensor_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each sensor's own streaming averages, to catch trouble that stays in one corner of the site.
 
     One row per sensor, closed window and code that fires. Readings without a sender are left out.
     """
-    rules, output = RuleBook(read_table(spark, data_dir, "alert_rules")), scratch_path(spark, "sensor-alerts")
+    rules, output = site_rules(spark, data_dir), scratch_path(spark, "sensor-alerts")
     topic = sensor_topic(data_dir)
     start_sensor_alerts(spark, topic, rules, output, Run.fresh(spark).sized_for(spark, topic.path)).awaitTermination()
     return read_appended(spark, output, SENSOR_ALERT_SCHEMA)

@@ -4,20 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
-from hallwatch.functions.codec import READING_COLUMNS, with_reading
 from hallwatch.functions.times import HOUR
 from hallwatch.operators.windows import STANDARD, Windowing, averages, flatten_window, window_averages
 from hallwatch.sources.replay import Replay
 from hallwatch.sources.tables import read_table
-from hallwatch.sources.topics import Source, sensor_topic
+from hallwatch.sources.topics import sensor_topic
 from hallwatch.storage import scratch_path
+from hallwatch.streaming.decoding import reading_stream
 from hallwatch.streaming.runs import Run, drained
 
 
-def _readings(spark: SparkSession, source: Source) -> DataFrame:
-    return with_reading(source.stream(spark)).select(*READING_COLUMNS)
-
-
 def distinct_window_averages(readings: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
     """Window averages in which readings that are equal in all four fields count once.
 
@@ -39,7 +35,7 @@ def window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per window with readings. The windows that are still open at the end of the stream have none.
     """
-    windows = window_averages(_readings(spark, sensor_topic(data_dir))).drop("reading_count")
+    windows = window_averages(reading_stream(spark, sensor_topic(data_dir))).drop("reading_count")
     return drained(windows, Run.fresh(spark).site_wide(spark))
 
 
@@ -50,7 +46,8 @@ def stream_deduped_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per closed window, with the number and the averages of its distinct readings.
     """
     topic = sensor_topic(data_dir)
-    return drained(distinct_window_averages(_readings(spark, topic)), Run.fresh(spark).sized_for(spark, topic.path))
+    windows = distinct_window_averages(reading_stream(spark, topic))
+    return drained(windows, Run.fresh(spark).sized_for(spark, topic.path))
 
 
 @job
@@ -60,6 +57,6 @@ def late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per closed window, with the number and the averages of the readings that reached it in time.
     """
     replay, output = Replay(read_table(spark, data_dir, "sensor_messages"), HOUR), scratch_path(spark, "windows")
-    windows = window_averages(_readings(spark, replay.topic))
+    windows = window_averages(reading_stream(spark, replay.topic))
     replay.feed(Run.fresh(spark, interval_seconds=0, empty_batches=False).site_wide(spark).to_parquet(windows, output))
     return spark.read.schema(windows.schema).parquet(output)

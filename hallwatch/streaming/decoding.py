@@ -17,6 +17,11 @@ _VALIDATED_SCHEMA = (
 )
 
 
+def reading_stream(spark: SparkSession, source: Source) -> DataFrame:
+    """The `READING_COLUMNS` of every message on a sensor topic."""
+    return with_reading(source.stream(spark)).select(*READING_COLUMNS)
+
+
 def start_validation(spark: SparkSession, source: Source, path: str, run: Run) -> StreamingQuery:
     """Write good messages typed to `path/output=readings`, and bad ones raw to `path/output=quarantine`.
 

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
-from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.windows import averages, per_window
-from hallwatch.sources.tables import read_table
+from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sources.topics import FolderTopic, sensor_topic
 from hallwatch.storage import SharedPath, scratch_path
 from hallwatch.streaming.alerting import AlertJob, published_alerts
+from hallwatch.streaming.decoding import reading_stream
 from hallwatch.streaming.runs import Run
 
 _CAPTURE_IDLE_SECONDS = 0.2
@@ -36,7 +36,8 @@ class IdleFlusher:
         self._ticks.add_text(f"start-{uuid4().hex}", "")
         tick_time = F.timestamp_seconds(F.col("value").cast("bigint"))
         ticks = spark.readStream.text(self._ticks.location).select(tick_time.alias("event_time"))
-        readings = alert_job.readings(spark).observe("readings", F.max(F.unix_seconds("event_time")).alias("latest"))
+        latest = F.max(F.unix_seconds("event_time")).alias("latest")
+        readings = reading_stream(spark, alert_job.source).observe("readings", latest)
         events = readings.withColumn("is_reading", F.lit(True)).unionByName(ticks, allowMissingColumns=True)
         aggregates = [F.count("is_reading").alias("reading_count"), *averages()]
         windows = per_window(events, aggregates, windowing=self._windowing).where("reading_count > 0")
@@ -92,7 +93,7 @@ def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     The result is that of `sensor_alert_job` plus the alerts of the windows that it leaves open.
     """
     output = FolderTopic(scratch_path(spark, "alerts"))
-    alert_job = AlertJob(sensor_topic(data_dir), output, RuleBook(read_table(spark, data_dir, "alert_rules")))
+    alert_job = AlertJob(sensor_topic(data_dir), output, site_rules(spark, data_dir))
     flusher = IdleFlusher(spark, alert_job, Run.fresh(spark))
     try:
         flusher.flush_when_idle(_CAPTURE_IDLE_SECONDS)
