@@ -10,30 +10,45 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from inspect import getdoc
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hallwatch.catalog import all_jobs
 from hallwatch.operators.windows import STANDARD, Windowing
-from hallwatch.plans.site_alerts import backfill
+from hallwatch.plans.site_alerts import alert_table, backfill
 from hallwatch.session import build_session
+from hallwatch.sinks.folders import read_appended
 from hallwatch.sinks.listing import LOGGER
 from hallwatch.sources.tables import read_table
 from hallwatch.sources.topics import Credentials, Source, open_sink, open_source
 from hallwatch.streaming import stores
-from hallwatch.streaming.alerting import AlertJob, load_rules, start_sensor_alerts
-from hallwatch.streaming.decoding import start_validation
+from hallwatch.streaming.alerting import SENSOR_ALERT_SCHEMA, AlertJob, load_rules, start_sensor_alerts
+from hallwatch.streaming.decoding import quarantined, start_validation
 from hallwatch.streaming.evidence import AlertEvidence
 from hallwatch.streaming.hysteresis import HeatAlarms
 from hallwatch.streaming.idle import IdleFlusher
 from hallwatch.streaming.inspection import ALERT_INSPECTOR, READING_INSPECTOR
 from hallwatch.streaming.runs import Run, await_all
-from hallwatch.streaming.silence import spell_table, start_silence_watch
+from hallwatch.streaming.silence import silences, spell_table, start_silence_watch
 
 PASSWORD_VARIABLE = "HALLWATCH_KAFKA_PASSWORD"
 _INSPECTORS = {"readings": READING_INSPECTOR, "alerts": ALERT_INSPECTOR}
+# How to read the table that each command writes.
+_TABLE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "backfill": lambda spark, path: alert_table(spark, path).read(),
+    "validate": quarantined,
+    "archive": lambda spark, path: stores.archive_table(spark, path).read(),
+    "latest-state": lambda spark, path: stores.latest_readings(stores.latest_state_table(spark, path)),
+    "alert-store": lambda spark, path: stores.stored_alerts(stores.alert_store_table(spark, path)),
+    "room-board": lambda spark, path: stores.room_board(stores.room_board_table(spark, path)),
+    "sensor-alerts": lambda spark, path: read_appended(spark, path, SENSOR_ALERT_SCHEMA),
+    "silences": lambda spark, path: silences(spell_table(spark, path)),
+    "heat-alarms": lambda spark, path: HeatAlarms(spark, path).alarms.read(),
+    "evidence": lambda spark, path: AlertEvidence(spark, path).read(),
+}
 
 _OPTIONS = {
     "kind": {"choices": _INSPECTORS, "help": "what the topic carries"},
+    "writer": {"choices": _TABLE_READERS, "help": "the command that wrote the table"},
     "job": {"choices": all_jobs(), "metavar": "JOB", "help": "a name from `hallwatch list`"},
     "--source": {"required": True, "help": "the topic to read"},
     "--alerts": {"required": True, "help": "the alert topic to read"},
@@ -52,7 +67,7 @@ _OPTIONS = {
     "--period": {"type": int, "help": "make a batch of every so many seconds of broker time"},
     "--quiet": {"action": "store_true", "help": "do not list readings, windows and alerts"},
     "--data": {"required": True, "help": "folder of site tables"},
-    "--table": {"required": True, "help": "the folder of the table to write"},
+    "--table": {"required": True, "help": "the table's folder"},
     "--output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
 }
 _READING = ("--source", "--batch-cap", "--username", "--mechanism", "--protocol")
@@ -160,7 +175,15 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     """Run one of the listed jobs on a folder of site tables."""
     logging.basicConfig(format="%(message)s")
     LOGGER.setLevel(logging.INFO)
-    result = all_jobs()[options.job](spark, options.data)
+    _present(all_jobs()[options.job](spark, options.data), options)
+
+
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Read the current rows of a table that another command keeps; for `validate`, the quarantine."""
+    _present(_TABLE_READERS[options.writer](spark, options.table), options)
+
+
+def _present(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -180,6 +203,7 @@ _COMMANDS = {
     "silences": (_silences, _KEEPING),
     "heat-alarms": (_heat_alarms, _KEEPING),
     "evidence": (_evidence, (*_KEEPING, "--alerts")),
+    "show": (_show, ("writer", "--table", "--output")),
     "run": (_run, ("job", "--data", "--output")),
 }
 

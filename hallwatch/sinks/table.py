@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,7 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of all partitions, or of the named ones."""
         paths = [
-            f"{self._data.location}/{folder}/{_PARTITION}={partition}"
+            f"{self._data.location}/{folder}"
             for partition, folders in self._head().folders.items()
             if partitions is None or partition in partitions
             for folder in folders
@@ -108,17 +109,9 @@ class Table:
 
     def stale_folders(self) -> list[str]:
         """Superseded or abandoned folders. While nothing writes, a retention job may remove them."""
-        current = {
-            (folder, f"{_PARTITION}={partition}")
-            for partition, folders in self._head().folders.items()
-            for folder in folders
-        }
-        return [
-            f"{self._data.location}/{folder}/{name}"
-            for folder in self._data.names()
-            for name in (self._data / folder).names()
-            if (folder, name) not in current
-        ]
+        current = {folder for folders in self._head().folders.values() for folder in folders}
+        present = (f"{write}/{name}" for write in self._data.names() for name in (self._data / write).names())
+        return [f"{self._data.location}/{folder}" for folder in present if folder not in current]
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
@@ -130,12 +123,12 @@ class Table:
         return self._known
 
     def _commit(self, rows: DataFrame, emptied: Collection[str], load: Load | None) -> None:
-        head, folder = self._head(), uuid4().hex
-        output = self._data / folder
+        head, write = self._head(), uuid4().hex
+        output = self._data / write
         rows.select(*self._empty.columns, self._partition).write.partitionBy(_PARTITION).parquet(output.location)
 
         folders = {partition: list(kept) for partition, kept in head.folders.items() if partition not in emptied}
         for name in output.names():
-            folders.setdefault(name.removeprefix(f"{_PARTITION}="), []).append(folder)
+            folders.setdefault(unquote(name.removeprefix(f"{_PARTITION}=")), []).append(f"{write}/{name}")
         commit = _Commit(head.version + 1, folders, head.loads | ({load.origin: load.number} if load else {}))
         self._commits.add_text(_commit_name(commit.version), json.dumps(asdict(commit)))

@@ -1,13 +1,15 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from hallwatch.session import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS, build_session
 from hallwatch.storage import CHECKPOINT_SETTING
-from tests.sites import BASIC_RULES, RULE_HEADER, awkward_tables, write_site
+from hallwatch.streaming.runs import Run
+from tests.sites import BASIC_RULES, RULE_HEADER, Feed, awkward_tables, write_site
 
 # Limits so low that a few hundred rows take the paths meant for huge and skewed data.
 TIGHT_LIMITS = {BROADCAST_BYTES.key: -1, HOT_KEY_ROWS.key: 6, TILE_ROWS.key: 3}
@@ -86,6 +88,16 @@ def rule_file(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(file)
 
 
+@pytest.fixture
+def feed(tmp_path: Path) -> Feed:
+    return Feed(tmp_path / "topic.parquet")
+
+
+@pytest.fixture
+def run(tmp_path: Path) -> Run:
+    return Run(f"{tmp_path}/checkpoint")
+
+
 @pytest.fixture(scope="module")
 def ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
     """Starts `work(**parameters)` for each selected test of the module, and returns the futures by test name.

@@ -12,10 +12,10 @@ from hallwatch.sources.tables import MESSAGE_SCHEMA
 from hallwatch.sources.topics import CapturedTopic, Credentials, FolderTopic, open_sink, open_source
 from hallwatch.streaming.alerting import AlertJob, load_rules, published_alerts
 from hallwatch.streaming.idle import IdleFlusher
-from hallwatch.streaming.runs import Run, await_all
+from hallwatch.streaming.runs import await_all
 from tests.comparing import rows_of
 from tests.connector import stand_in_connector
-from tests.sites import Feed, at, frame, reading
+from tests.sites import at, frame, reading
 
 # Sensor, seconds, temperature and humidity, in batches of three. The lines of junk are made up.
 BATCHES = [
@@ -39,21 +39,11 @@ def outline(alerts):
     return rows_of(alerts.select("window_start", "t_avg", "h_avg", "code"))
 
 
-@pytest.fixture
-def feed(tmp_path):
-    return Feed(tmp_path / "sensors.parquet")
-
-
 @pytest.fixture
 def output(tmp_path):
     return FolderTopic(f"{tmp_path}/alerts")
 
 
-@pytest.fixture
-def run(tmp_path):
-    return Run(f"{tmp_path}/checkpoint")
-
-
 def test_a_capped_run_drops_late_readings_and_lists_each_batch(spark, tmp_path, rule_file, output, capsys):
     source = tmp_path / "sensors"
     source.mkdir()

@@ -7,7 +7,7 @@ from hallwatch.cli import PASSWORD_VARIABLE, main
 from hallwatch.plans.site_alerts import alert_table
 from hallwatch.streaming.decoding import quarantined, validated_readings
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.sites import Feed, alert, at, reading
+from tests.sites import alert, at, reading
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -38,8 +38,7 @@ def test_a_backfill_replaces_the_one_before(spark, awkward_site, rule_file, tmp_
 
 
 @pytest.mark.parametrize(("kind", "payload", "limit"), [("readings", reading, 30), ("alerts", alert, 20)])
-def test_an_inspector_counts_each_batch_and_lists_its_earliest(spark, tmp_path, capsys, kind, payload, limit):
-    feed = Feed(tmp_path / "topic.parquet")
+def test_an_inspector_counts_each_batch_and_lists_its_earliest(spark, feed, capsys, kind, payload, limit):
     feed.send(*(payload(seconds, seconds) for seconds in range(40, 0, -1)), None)
     feed.send(*[payload(1, 0)] * 5)
     main(["inspect", kind, "--source", feed.path, "--batch-cap", "1"], spark)
@@ -52,8 +51,8 @@ def test_an_inspector_counts_each_batch_and_lists_its_earliest(spark, tmp_path,
     assert all(f':"{number}"' in line for number, line in enumerate(readable, 1))
 
 
-def test_validation_puts_each_message_in_exactly_one_output(spark, tmp_path):
-    feed, table = Feed(tmp_path / "topic.parquet"), f"{tmp_path}/validated"
+def test_validation_puts_each_message_in_exactly_one_output(spark, feed, tmp_path):
+    table = f"{tmp_path}/validated"
     feed.send(reading(7, 5, 20, None), reading(7, 6, 850), None)
     main(["validate", "--source", feed.path, "--table", table, "--checkpoint", f"{tmp_path}/checkpoint"], spark)
     assert rows_of(validated_readings(spark, table)) == [(0, 0, at(0), "7", at(5), 20, None)]

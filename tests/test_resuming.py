@@ -7,29 +7,24 @@ import pytest
 
 from hallwatch.catalog import expected_sql
 from hallwatch.cli import main
-from hallwatch.sinks.folders import Load, read_appended
+from hallwatch.sinks.folders import Load
 from hallwatch.sources.rule_files import write_rule_file
 from hallwatch.sources.tables import read_table
-from hallwatch.streaming import stores
-from hallwatch.streaming.alerting import SENSOR_ALERT_SCHEMA
-from hallwatch.streaming.decoding import quarantined
-from hallwatch.streaming.evidence import AlertEvidence
-from hallwatch.streaming.hysteresis import HeatAlarms
-from hallwatch.streaming.silence import silences, spell_table
+from hallwatch.streaming.stores import archive_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.sites import MIDNIGHT, Feed
 
-# Each command with the job whose SQL states its result, and the way to read its table.
+# Each command with the job whose SQL states its result.
 COMMANDS = {
-    "validate": ("quarantine_messages", quarantined),
-    "archive": ("archive_merge", lambda *place: stores.archive_table(*place).read()),
-    "latest-state": ("stream_latest_state", lambda *place: stores.latest_readings(stores.latest_state_table(*place))),
-    "alert-store": ("alert_store_upsert", lambda *place: stores.stored_alerts(stores.alert_store_table(*place))),
-    "room-board": ("stream_room_board", lambda *place: stores.room_board(stores.room_board_table(*place))),
-    "sensor-alerts": ("sensor_window_alerts", lambda *place: read_appended(*place, SENSOR_ALERT_SCHEMA)),
-    "silences": ("stream_sensor_silence", lambda *place: silences(spell_table(*place))),
-    "heat-alarms": ("stream_heat_hysteresis", lambda *place: HeatAlarms(*place).alarms.read()),
-    "evidence": ("stream_alert_evidence", lambda *place: AlertEvidence(*place).read()),
+    "validate": "quarantine_messages",
+    "archive": "archive_merge",
+    "latest-state": "stream_latest_state",
+    "alert-store": "alert_store_upsert",
+    "room-board": "stream_room_board",
+    "sensor-alerts": "sensor_window_alerts",
+    "silences": "stream_sensor_silence",
+    "heat-alarms": "stream_heat_hysteresis",
+    "evidence": "stream_alert_evidence",
 }
 # These drop what comes after a newer reading, so their deliveries are cut by event time.
 DROP_LATE_READINGS = {"sensor-alerts", "silences", "heat-alarms"}
@@ -60,7 +55,7 @@ def results(ahead, new_session, awkward_site, tmp_path_factory):
         source = alerts if command == "alert-store" else sensors
         arguments = [command, "--source", source.path, "--table", table, "--checkpoint", f"{folder}/checkpoint"]
         if command == "archive":
-            stores.archive_table(spark, table).append(read_table(spark, awkward_site, "readings"), Load("initial"))
+            archive_table(spark, table).append(read_table(spark, awkward_site, "readings"), Load("initial"))
         elif command == "room-board":
             arguments += ["--data", awkward_site]
         elif command == "sensor-alerts":
@@ -76,11 +71,12 @@ def results(ahead, new_session, awkward_site, tmp_path_factory):
         sensors.deliver(messages_between(awkward_site, "sensor_messages", clock, 125, inf))
         alerts.deliver(messages_between(awkward_site, "alert_messages", "decoded.broker_time", 600, inf))
         main(arguments, spark)
-        return COMMANDS[command][1](spark, table).toArrow()
+        main(["show", command, "--table", table, "--output", f"{folder}/result"], spark)
+        return spark.read.parquet(f"{folder}/result").toArrow()
 
     return ahead(run_in_two_parts)
 
 
 @pytest.mark.parametrize("command", COMMANDS)
 def test_a_resumed_stream_ends_like_an_uninterrupted_one(request, results, awkward_site, command):
-    assert_same_rows(results[request.node.name].result(), run_sql(awkward_site, expected_sql(COMMANDS[command][0])))
+    assert_same_rows(results[request.node.name].result(), run_sql(awkward_site, expected_sql(COMMANDS[command])))

@@ -47,6 +47,13 @@ def test_an_upsert_counts_once_and_leaves_other_partitions_alone(spark, open_tab
     assert [Path(folder).name for folder in table.stale_folders()] == ["part=1"]
 
 
+def test_an_upsert_finds_partitions_whose_folder_names_are_escaped(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, F.format_string("floor/%d: 50%%", "key"))
+    for keys in ([1], [2], [2, 3]):
+        table.upsert(ones(spark, *keys), added)
+    assert rows_of(table.read()) == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_a_failed_upsert_changes_nothing_and_can_be_retried(spark, open_table):
     table, load = open_table(), Load("stream", 1)
     table.overwrite(ones(spark, 1))
