@@ -15,19 +15,17 @@ from hallwatch.operators.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def with_recurrence(ordered: Ordered, name: str, decay: Column, inflow: Column) -> DataFrame:
-    """Add `name` = `decay` x the previous row's `name` + `inflow`, starting from 0 in each key.
+def with_recurrence(ordered: Ordered, name: str, decay: Column, inflow: Column, columns: Sequence[str]) -> DataFrame:
+    """`columns` and `name` = `decay` x the previous row's `name` + `inflow`, starting from 0 in each key.
 
     Any stretch of such steps is itself one such step. So each slice of a hot key is reduced to one, the
     same recurrence over those gives the value that enters each slice, and the slices run in parallel.
     """
     ordered = ordered.with_columns(_decay=decay, _inflow=inflow)
+    entering = F.lit(0.0)
     if ordered.is_sliced:
-        opens = F.row_number().over(ordered.slice_window()) == 1
-        inherited = F.zeroifnull(F.when(opens, F.col("_decay") * F.col("_entering")))
-        ordered = ordered.with_slice_facts(_entering_values(ordered)).with_columns(_inflow=F.col("_inflow") + inherited)
-    solved = _solve(ordered.rows, ordered.slice_keys, ordered.order, name)
-    return solved.select(*ordered.result().columns, name).drop("_decay", "_inflow", "_entering")
+        ordered, entering = ordered.with_slice_facts(_entering_values(ordered)), F.zeroifnull("_entering")
+    return _solve(ordered, entering, name, columns)
 
 
 def _entering_values(ordered: Ordered) -> DataFrame:
@@ -39,15 +37,24 @@ def _entering_values(ordered: Ordered) -> DataFrame:
         .agg(F.product("_decay").alias("_decay"), F.sum("_inflow").alias("_inflow"))
     )
     entering = F.lag("_leaving").over(Window.partitionBy(*ordered.keys).orderBy(SLICE))
-    return _solve(steps, ordered.keys, [SLICE], "_leaving").select(*ordered.slice_keys, entering.alias("_entering"))
+    leaving = _solve(Ordered(steps, ordered.keys, [SLICE]), F.lit(0.0), "_leaving", ordered.slice_keys)
+    return leaving.select(*ordered.slice_keys, entering.alias("_entering"))
 
 
-def _solve(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Run the recurrence within `keys`, each starting from 0."""
-    schema = StructType([*rows.schema, StructField(name, DoubleType())])
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
-    rows = rows.withColumn("_decay", F.when(is_first, 0.0).otherwise(F.col("_decay")))
-    return rows.sortWithinPartitions(*keys, *order).mapInArrow(partial(_solve_batches, name=name), schema)
+def _solve(steps: Ordered, entering: Column, name: str, columns: Sequence[str]) -> DataFrame:
+    """Run the recurrence within each slice, whose first step takes `entering` for the previous row's value."""
+    opens, decay, inflow = map(F.col, ("_opens", "_decay", "_inflow"))
+    rows = (
+        steps.rows.withColumn("_opens", F.row_number().over(steps.slice_window()) == 1)
+        .sortWithinPartitions(*steps.slice_keys, *steps.order)
+        .select(
+            *columns,
+            F.when(opens, 0.0).otherwise(decay).alias("_decay"),
+            F.when(opens, inflow + decay * entering).otherwise(inflow).alias("_inflow"),
+        )
+    )
+    schema = StructType([*rows.select(*columns).schema, StructField(name, DoubleType())])
+    return rows.mapInArrow(partial(_solve_batches, name=name), schema)
 
 
 def _solve_batches(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
@@ -62,4 +69,4 @@ def _solve_batches(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.
             distance *= 2
         value += decay * entering
         entering = value[-1]
-        yield batch.append_column(name, pa.array(value))
+        yield batch.drop_columns(["_decay", "_inflow"]).append_column(name, pa.array(value))

@@ -102,8 +102,8 @@ def smooth(readings: DataFrame, weight: float = 0.25, restart_seconds: int = MIN
     in_order = Ordered.of(temperatures(readings), ["sensor_id"], READING_ORDER)
     in_order = in_order.scan(previous_time=nearest("event_time", Reach.BEFORE))
     share = F.when(F.col("event_time") <= plus_seconds("previous_time", restart_seconds), weight).otherwise(1.0)
-    smoothed = with_recurrence(in_order, "smoothed", 1 - share, share * F.col("temperature"))
-    return smoothed.select("reading_id", "sensor_id", "event_time", "smoothed")
+    columns = ["reading_id", "sensor_id", "event_time"]
+    return with_recurrence(in_order, "smoothed", 1 - share, share * F.col("temperature"), columns)
 
 
 def publish_readings(readings: DataFrame, sink: Sink, load: Load) -> None:

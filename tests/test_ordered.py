@@ -77,8 +77,8 @@ def test_a_recurrence(rows):
         level = 0
         for number, _, _, value in group:
             expected[number] = level = 0.99 * level + value
-    solved = with_recurrence(Ordered.of(rows, ["key"], ORDER), "level", F.lit(0.99), F.col("value"))
-    assert dict(rows_of(solved.select("id", "level"))) == pytest.approx(expected, abs=1e-9)
+    solved = with_recurrence(Ordered.of(rows, ["key"], ORDER), "level", F.lit(0.99), F.col("value"), ["id"])
+    assert dict(rows_of(solved)) == pytest.approx(expected, abs=1e-9)
 
 
 @pytest.mark.parametrize("tolerance", [0.25, 2])
