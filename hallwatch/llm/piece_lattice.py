@@ -1,46 +1,60 @@
 """Cutting words into SentencePiece pieces: every occurrence of a piece is an edge, and edges are relaxed in order."""
 
-import math
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from hallwatch.llm.batches import flat_bytes, offsets_of, ranges, spans
+from hallwatch.llm.piece_merges import Merges
 from hallwatch.llm.piece_model import BPE, UNKNOWN, PieceModel
 from hallwatch.llm.suffix_array import SYMBOL, occurrences
 
-# An edge is the start, the end and the id of a piece.
-Edges = Iterable[tuple[int, int, int]]
+_CHARACTERS_PER_INDEX = 1 << 18
+# All words go through this many of their places in step. The rare longer ones then go on edge by edge.
+_PLACES_IN_STEP = 32
 
-_CHARACTERS_PER_INDEX = 1 << 17
-_REMEMBERED_PAIRS = 1 << 18
+
+class Edges(NamedTuple):
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+
+    def take(self, numbers: np.ndarray | slice) -> "Edges":
+        return Edges(*(column[numbers] for column in self))
+
+    def by_position(self) -> Iterator[tuple[int, int, int]]:
+        return zip(*map(memoryview, self.take(np.argsort(self.starts))), strict=True)
 
 
 class Segmenter:
     """Finds the same pieces as the SentencePiece library, for many normalised words at a time."""
 
     def __init__(self, model: PieceModel):
-        ids = model.normal_ids()
-        alphabet = sorted(ord(piece) for piece in ids if len(piece) == 1)
+        self._merges = Merges(model) if model.algorithm == BPE else None
+        usable = sorted(item for item in model.normal_ids().items() if self._can_occur(item[1]))
+        spellings, self._ids = map(np.array, zip(*usable, strict=True))
+        self._lengths = np.ones(len(model.pieces), np.int64)
+        self._lengths[self._ids] = [len(piece) for piece, _ in usable]
+
+        alphabet = [ord(piece) for piece, _ in usable if len(piece) == 1]
         if len(alphabet) >= np.iinfo(SYMBOL).max:
             raise ValueError("the model has too many characters")
-        self._symbols = np.zeros(0x110000, np.uint16)
+        self._symbols = np.zeros(max(alphabet) + 2, np.uint16)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-        pieces = sorted(ids)
-        self._patterns = self._symbols[np.array(pieces).view(np.uint32).reshape(len(pieces), -1)]
-        self._lengths = np.array(list(map(len, pieces)))
-        self._patterns[np.arange(self._patterns.shape[1]) >= self._lengths[:, None]] = 0
-        self._ids = np.array([ids[piece] for piece in pieces])
-
-        self._model = model
-        self._unknown = model.kinds.index(UNKNOWN)
+        self._patterns = self._symbols[spellings.view(np.uint32).reshape(len(usable), -1)]
+        self._patterns[np.arange(self._patterns.shape[1]) >= self._lengths[self._ids, None]] = 0
+
+        self._scores, self._unknown = model.scores, model.kinds.index(UNKNOWN)
         self._byte_ids = np.array([number for _, number in sorted(model.byte_ids().items())])
-        self._score_of = {piece: model.scores[number] for piece, number in ids.items()}
-        self._follows = lru_cache(_REMEMBERED_PAIRS)(self._can_follow)
+        self._byte_fallback = model.byte_fallback
+
+    def _can_occur(self, piece: int) -> bool:
+        return self._merges is None or self._merges.is_reachable[piece]
 
     def encode(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """The ids of each word."""
@@ -48,21 +62,20 @@ class Segmenter:
         return pa.concat_arrays([self._encode_batch(words[batch]) for batch in batches])
 
     def _encode_batch(self, words: pa.LargeBinaryArray) -> pa.ListArray:
-        """The words are laid end to end, each followed by a gap that no piece matches."""
+        """The words are laid end to end. Each is followed by a gap, which like an unknown character is symbol 0."""
         points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         ends = np.cumsum(pc.utf8_length(words.view(pa.large_string())).to_numpy())
-        symbols, points = np.insert(self._symbols[points], ends, 0), np.insert(points, ends, 0)
-        gaps = ends + np.arange(len(ends))
+        symbols = np.insert(self._symbols.take(points, mode="clip"), ends, 0)
+        gaps = np.insert(np.zeros(len(points), bool), ends, True)
 
-        relax = self._relax_merges if self._model.algorithm == BPE else self._relax_scores
-        last = relax(chain.from_iterable(self._edges(symbols)), len(symbols))
-        path = np.array(self._walk_back(last), np.int64)
-        ids, is_gap = np.array(last, np.int32)[path], np.isin(path - 1, gaps)
+        last = self._relax_merges(symbols) if self._merges else self._relax_scores(symbols)
+        path = self._walk_back(last, np.flatnonzero(symbols == 0) + 1)
+        ids, is_gap = last[path].astype(np.int32), gaps[path - 1]
         unknown = np.flatnonzero((ids == self._unknown) & ~is_gap)
 
         counts = (~is_gap).astype(np.int64)
-        if self._model.byte_fallback:
-            missing = points[path[unknown] - 1]
+        if self._byte_fallback:
+            missing = np.insert(points, ends, 0)[path[unknown] - 1]
             counts[unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], missing, "right")
             ids = np.repeat(ids, counts)
             spelt = np.frombuffer(missing.tobytes().decode("utf-32-le").encode(), np.uint8)
@@ -73,54 +86,50 @@ class Segmenter:
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)[is_gap]).astype(np.int32), ids)
 
     def _edges(self, symbols: np.ndarray) -> Iterator[Edges]:
-        """All edges by start, longest first. A very long word is indexed in overlapping stretches to bound memory."""
+        """All edges. A very long word is indexed in overlapping stretches, which bounds the memory that takes."""
         depth = self._patterns.shape[1]
         for offset in range(0, len(symbols), _CHARACTERS_PER_INDEX):
             starts, found = occurrences(symbols[offset : offset + _CHARACTERS_PER_INDEX + depth], self._patterns)
-            order = np.argsort(starts * (depth + 1) - self._lengths[found])
-            order = order[: np.count_nonzero(starts < _CHARACTERS_PER_INDEX)]
-            starts, found = offset + starts[order], found[order]
-            columns = (starts, starts + self._lengths[found], self._ids[found])
-            yield zip(*map(memoryview, columns), strict=True)
+            within = starts < _CHARACTERS_PER_INDEX
+            starts, pieces = offset + starts[within], self._ids[found[within]]
+            yield Edges(starts, starts + self._lengths[pieces], pieces)
 
-    def _relax_merges(self, edges: Edges, size: int) -> list[int]:
-        """For each place, the last piece that BPE makes of the text up to there.
+    def _relax_merges(self, symbols: np.ndarray) -> np.ndarray:
+        """For each place, the last piece that BPE makes of its word up to there.
 
-        A path is the one that BPE's merges lead to exactly if they would lead to each two neighbours on their own
-        (Berglund and van der Merwe, 2023). So of the edges into a place, just one can follow the piece before it.
+        Of the edges into a place, just one can follow the piece that ends where it starts.
         """
-        unknown, follows = self._unknown, self._follows
-        last = [unknown] * (size + 1)
-        for start, end, piece in edges:
-            if last[end] == unknown and follows(last[start], piece):
-                last[end] = piece
+        last, places = np.full(len(symbols) + 1, self._unknown), np.arange(len(symbols))
+        place_in_word = places - np.maximum.accumulate(np.where(np.roll(symbols, 1) == 0, places, 0))
+        turn_at = np.minimum(place_in_word, _PLACES_IN_STEP).astype(np.uint8)
+        for edges in self._edges(symbols):
+            turns = turn_at[edges.starts]
+            edges = edges.take(np.argsort(turns, kind="stable"))
+            *in_step, beyond = pairwise(offsets_of(np.bincount(turns, minlength=_PLACES_IN_STEP + 1)))
+            for starts, ends, pieces in (edges.take(slice(*turn)) for turn in in_step):
+                chosen = self._merges.can_follow_each(last[starts], pieces)
+                last[ends[chosen]] = pieces[chosen]
+            can_follow, cells = cache(self._merges.can_follow), memoryview(last)
+            for start, end, piece in edges.take(slice(*beyond)).by_position():
+                if cells[end] == self._unknown and can_follow(cells[start], piece):
+                    cells[end] = piece
         return last
 
-    def _can_follow(self, before: int, piece: int) -> bool:
-        """Merge the characters of the two pieces, best score first and then leftmost, and see if they come out."""
-        wanted = [self._model.pieces[number] for number in (before, piece) if number != self._unknown]
-        parts = list("".join(wanted))
-        while len(parts) > 1:
-            scores = [self._score_of.get(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (best := max(scores)) == -math.inf:
-                break
-            place = scores.index(best)
-            parts[place] += parts.pop(place + 1)
-        return parts == wanted
-
-    def _relax_scores(self, edges: Edges, size: int) -> list[int]:
+    def _relax_scores(self, symbols: np.ndarray) -> np.ndarray:
         """For each place, the last piece of the likeliest path to it. A path starts anew after an unknown character."""
-        last, best, scores = [self._unknown] * (size + 1), [0.0] * (size + 1), self._model.scores
-        for start, end, piece in edges:
-            score = best[start] + scores[piece]
-            if last[end] == self._unknown or score > best[end]:
-                last[end], best[end] = piece, score
-        return last
-
-    def _walk_back(self, last: list[int]) -> list[int]:
-        """The ends of the chosen edges, in order."""
-        ends, end, pieces, unknown = [], len(last) - 1, self._model.pieces, self._unknown
-        while end:
-            ends.append(end)
-            end -= 1 if last[end] == unknown else len(pieces[last[end]])
-        return ends[::-1]
+        last, best = [self._unknown] * (len(symbols) + 1), [0.0] * (len(symbols) + 1)
+        for edges in self._edges(symbols):
+            for start, end, piece in edges.by_position():
+                score = best[start] + self._scores[piece]
+                if last[end] == self._unknown or score > best[end]:
+                    last[end], best[end] = piece, score
+        return np.array(last)
+
+    def _walk_back(self, last: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The places, in order, that the chosen edges lead back to from these `ends`."""
+        on_path = np.zeros(len(last), bool)
+        while len(ends):
+            on_path[ends] = True
+            ends = ends - self._lengths[last[ends]]
+            ends = ends[last[ends] != self._unknown]
+        return np.flatnonzero(on_path)

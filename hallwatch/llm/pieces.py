@@ -21,6 +21,7 @@ from hallwatch.llm.batches import SPACE, WordMemo, cut_bytes, flat_bytes, spans,
 from hallwatch.llm.frames import text_or_empty
 from hallwatch.llm.piece_lattice import Segmenter
 from hallwatch.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from hallwatch.llm.sharing import share
 
 _IDS_AT_ONCE = 1 << 20
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -29,13 +30,10 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 class PieceCodec:
     """Encodes and decodes Arrow arrays within a task."""
 
-    def __init__(self, model: PieceModel, model_file: bytes):
-        self._model, self._model_file = model, model_file
-        self._spans_words = any(" " in piece.lstrip(" ") for piece in model.normal_ids())
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(Segmenter(self._model).encode)
+    def __init__(self, model_file: bytes):
+        self._model, self._model_file = PieceModel.parse(model_file), model_file
+        self._spans_words = any(" " in piece.lstrip(" ") for piece in self._model.normal_ids())
+        self._memo = WordMemo(Segmenter(self._model).encode)
 
     @cached_property
     def _normalizer(self) -> SentencePieceProcessor:
@@ -93,9 +91,7 @@ class SentencePiece:
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
-        model_file = Path(model_path).read_bytes()
-        shared = spark.sparkContext.broadcast((vars(PieceModel.parse(model_file)), model_file))
-        self._new_codec = lambda: PieceCodec(PieceModel(**shared.value[0]), shared.value[1])
+        self._new_codec = share(spark, PieceCodec(Path(model_path).read_bytes()))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, without start or end ids. Null and empty texts have none.

@@ -6,7 +6,7 @@ them exactly, and scored by the labels of the most similar ones.
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hallwatch.llm.batches import flat_bytes, split_words, text_chunks
 from hallwatch.llm.frames import stash, text_or_empty
+from hallwatch.llm.sharing import share
 
 _PAIR_BITS = 9
 # Terms come in four families: pairs of bytes, pairs of byte shapes, word lengths, and how often words recur.
@@ -95,11 +96,11 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column | str,
     A text that resembles no example, as a null or empty one does, scores the examples' mean label. A model
     without examples gives 0.5. Equal texts get equal scores.
     """
-    shared = spark.sparkContext.broadcast(asdict(model))
+    shared_model = share(spark, model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        voters = QualityModel(**shared.value)
+        voters = shared_model()
         for texts in text_chunks(batches):
             yield pa.array(voters.vote(voters.embed(texts), neighbours))
 
