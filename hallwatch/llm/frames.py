@@ -52,6 +52,12 @@ def with_documents(refs: DataFrame, docs: DataFrame) -> DataFrame:
     return packed.groupBy("ref").agg(F.first("document").alias("document")).join(refs, "ref")
 
 
+def bounded_sample(rows: DataFrame, identity: str, total: int, size: int) -> DataFrame:
+    """At most `size` of the `total` rows, by a hash of `identity`. Only a few times as many leave their tasks."""
+    ticket = F.xxhash64(identity)
+    return rows.where(F.pmod(ticket, F.lit(max(total // (2 * size + 64), 1))) == 0).orderBy(ticket).limit(size)
+
+
 def lane_count(spark: SparkSession) -> int:
     """Into how many lanes the rows of one key are dealt, so that even a hot key loads all tasks evenly."""
     return _LANES_PER_TASK * shuffle_width(spark)

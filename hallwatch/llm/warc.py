@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hallwatch.llm.files import create_file, full_uri, open_file
-from hallwatch.llm.frames import stash, text_or_empty, with_least
+from hallwatch.llm.frames import bounded_sample, stash, text_or_empty, with_least
 from hallwatch.llm.warc_records import dictionary_frame, format_record, parse_record, payload_digest, read_records
 from hallwatch.storage import SharedPath
 
@@ -122,10 +122,8 @@ def _plan_records(captures: DataFrame, listed: DataFrame, min_revisit_bytes: int
 
 
 def _build_dictionary(captures: DataFrame, total: int, date: str, size: int, record_count: int, level: int) -> bytes:
-    ticket = F.xxhash64("page")
-    sample = captures.where(F.pmod(ticket, F.lit(max(total // record_count, 1))) == 0)
-    sample = sample.select("page", "sha1", "payload_bytes", F.substring("payload", 1, _SAMPLE_BYTES).alias("payload"))
-    records = [_record(row.asDict(), date) for row in sample.orderBy(ticket, "sha1").limit(record_count).collect()]
+    openings = captures.drop("sha256").withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
+    records = [_record(row.asDict(), date) for row in bounded_sample(openings, "page", total, record_count).collect()]
     records = records or [format_record({"WARC-Date": date}, b"", 0)]
     records *= -(-_FEWEST_SAMPLES // len(records))
     return zstandard.train_dictionary(size, records, k=256, d=8, level=level).as_bytes()
