@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from hallwatch.llm.exact_dedup import find_exact_copies
 from hallwatch.llm.frames import read_corpus
+from hallwatch.llm.licenses import scan_licenses
+from hallwatch.llm.lm_scoring import score_documents, train_language_model
 from hallwatch.llm.mixing import Mix, cycling_weights, mix_sources
+from hallwatch.llm.neighbours import nearest_neighbours
 from hallwatch.llm.pieces import SentencePiece
 from hallwatch.llm.quality import QualityModel, fit_quality, quality_score
 from hallwatch.llm.simhash import find_near_copies
@@ -26,6 +29,12 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents, and give each its pseudo-log-likelihood and perplexity."""
+    docs = read_corpus(spark, data_dir)
+    return score_documents(docs, train_language_model(docs))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash `fingerprint` in hex, and `component_id`, the least id among its near copies."""
     found = find_near_copies(read_corpus(spark, data_dir), SHINGLE_WORDS, SIMHASH_RADIUS)
@@ -91,3 +100,14 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece and decode it again."""
     return encode_documents(read_corpus(spark, data_dir), tokenizer_dir)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best matching `license`, how close the match is, and all `licenses` that it holds."""
+    return scan_licenses(read_corpus(spark, data_dir))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for each one whose id is divisible by 50."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5).neighbours
