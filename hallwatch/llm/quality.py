@@ -18,10 +18,12 @@ from hallwatch.llm.frames import stash, text_or_empty
 from hallwatch.llm.sharing import share
 
 _PAIR_BITS = 9
-# Terms come in four families: pairs of bytes, pairs of byte shapes, word lengths, and how often words recur.
+# Terms come in four families: pairs of bytes, pairs of byte shapes, word lengths, and how soon words recur.
 _FAMILY_SIZES = (1 << _PAIR_BITS, 1 << _PAIR_BITS, 24, 12)
 _TERM_COUNT = sum(_FAMILY_SIZES)
 _UNDECIDED = 0.5
+# Any two texts have much in common, so cosines are all high, and only a power of them tells near from far.
+_SHARPNESS = 48
 _PRODUCTS_PER_BLOCK = 1 << 20
 _ROWS_PER_BLOCK = 1024
 
@@ -38,7 +40,7 @@ class QualityModel:
         return _unit_rows(term_weights(texts) @ self.projection)
 
     def vote(self, vectors: np.ndarray, neighbours: int) -> np.ndarray:
-        """The mean label of each vector's nearest examples, weighted by cosine. All that tie for last place vote."""
+        """The mean label of each vector's nearest examples, weighted by similarity. All that tie for last vote."""
         scores = np.full(len(vectors), self.labels.mean() if len(self.labels) else _UNDECIDED)
         if not len(self.labels):
             return scores
@@ -48,7 +50,7 @@ class QualityModel:
             cosines = vectors[start : start + step] @ self.examples.T
             least = np.partition(cosines, last_place, axis=1)[:, [last_place]]
             rows, voters = np.nonzero(cosines > np.maximum(least - 1e-12, 0))
-            weights = cosines[rows, voters]
+            weights = cosines[rows, voters] ** _SHARPNESS
             cast = np.bincount(rows, weights, len(cosines))
             in_favour = np.bincount(rows, weights * self.labels[voters], len(cosines))
             np.divide(in_favour, cast, out=scores[start : start + step], where=cast > 0)
@@ -117,29 +119,32 @@ def term_weights(texts: pa.LargeBinaryArray) -> np.ndarray:
     split = split_words(texts)
     data, offsets = flat_bytes(split.words)
 
-    def tally(owners: np.ndarray, terms: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
-        counts = np.bincount(owners * size + np.minimum(terms, size - 1), weights, len(texts) * size)
-        counts = counts.reshape(-1, size)
+    def tally(owners: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
+        counts = np.bincount(owners * size + np.minimum(terms, size - 1), minlength=len(texts) * size).reshape(-1, size)
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
     # Every text ends in a space, so a first byte follows one whichever text comes before it.
     pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
     byte_owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets[split.bounds]))
     word_owners = split.owners()
-    kinds, uses = np.unique(word_owners << 32 | split.words.dictionary_encode().indices.to_numpy(), return_counts=True)
     by_bytes, by_shapes = _pair_terms()
     families = (
-        (byte_owners, by_bytes[pairs], _FAMILY_SIZES[0]),
-        (byte_owners, by_shapes[pairs], _FAMILY_SIZES[1]),
-        (word_owners, np.diff(offsets), _FAMILY_SIZES[2]),
-        (kinds >> 32, _recurrence(uses, np.diff(split.bounds)[kinds >> 32]), _FAMILY_SIZES[3], uses),
+        (byte_owners, by_bytes[pairs]),
+        (byte_owners, by_shapes[pairs]),
+        (word_owners, np.diff(offsets)),
+        (word_owners, _recurrence(split.words, word_owners)),
     )
-    return np.hstack([tally(*family) for family in families])
+    return np.hstack([tally(*family, size) for family, size in zip(families, _FAMILY_SIZES, strict=True)])
 
 
-def _recurrence(uses: np.ndarray, text_words: np.ndarray) -> np.ndarray:
-    """0 for a word that is used once; else 1 if it is most of its text, and one more for each halving of its share."""
-    return np.where(uses > 1, 1 + np.log2(text_words / uses).astype(np.int64), 0)
+def _recurrence(words: pa.LargeBinaryArray, owners: np.ndarray) -> np.ndarray:
+    """For each word, the number of binary digits in the distance to its last use in the same text; 0 without one."""
+    kinds = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    kinds, places = np.divmod(np.sort(kinds << 32 | np.arange(len(kinds))), 1 << 32)
+    recurs = (np.diff(kinds) == 0) & (np.diff(owners[places]) == 0)
+    digits = np.zeros(len(kinds), np.int64)
+    digits[places[1:]] = np.frexp(np.diff(places) * recurs)[1]
+    return digits
 
 
 def _pair_terms() -> tuple[np.ndarray, np.ndarray]:
