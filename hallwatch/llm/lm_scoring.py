@@ -27,6 +27,8 @@ _TOKENS_PER_BLOCK = 2048
 _COUNTS_IN_MEMORY = 1 << 20
 _WEIGHTS_PER_ROW = 1024
 _SLICE_GROWTH = 4
+# Perplexities stop short of overflowing, which a text of one endless word would make them do.
+_GREATEST_LOSS = 700.0
 
 
 @dataclass(frozen=True)
@@ -207,5 +209,6 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     nothing but the text counts, so null and repeated ids are passed on and further columns are ignored.
     """
     scored = docs.select("doc_id", pseudo_likelihood(docs.sparkSession, model, "text").alias("score"))
-    perplexity = F.exp(-F.try_divide("score.pseudo_log_likelihood", "score.n_tokens"))
+    loss = -F.try_divide("score.pseudo_log_likelihood", "score.n_tokens")
+    perplexity = F.exp(F.when(loss > _GREATEST_LOSS, _GREATEST_LOSS).otherwise(loss))
     return scored.select("doc_id", "score.*", perplexity.alias("pseudo_perplexity"))
