@@ -53,7 +53,7 @@ class Merges:
         return parts == wanted
 
     def can_follow_each(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """`can_follow` for many reachable pieces. A hash table holds recent pairs, each with its verdict as last bit."""
+        """`can_follow` for many reachable pieces. A hash table holds recent pairs, with the verdict as last bit."""
         if self._verdicts is None:
             self._verdicts = np.full(1 << _CACHE_BITS, -1)
         pairs = before << 31 | pieces

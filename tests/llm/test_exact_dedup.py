@@ -48,8 +48,10 @@ def test_dropping_keeps_one_untouched_row_of_each_text(spark):
 
 
 def test_texts_that_share_only_their_sha256_stay_apart(spark, monkeypatch):
-    digest = exact_dedup._digest
-    monkeypatch.setattr(exact_dedup, "_digest", lambda text: digest(text).withField("sha256", F.lit(b"0")).alias("digest"))
+    def colliding(text, digest=exact_dedup._digest):
+        return digest(text).withField("sha256", F.lit(b"0")).alias("digest")
+
+    monkeypatch.setattr(exact_dedup, "_digest", colliding)
     found = find_exact_copies(documents(spark, [(1, "ab"), (2, "cd"), (3, "ab")]))
     assert bag(found, "doc_id", "keep_id") == Counter([(1, 1), (2, 2), (3, 1)])
 

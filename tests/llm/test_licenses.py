@@ -36,7 +36,8 @@ def test_pruning_loses_nothing_that_comparing_with_every_template_finds(spark, t
 
     def best(text):
         ours, every = set(pairwise(text.split())), ((name, set(pairwise(words.split()))) for name, words in templates)
-        dice, _, name = max((2 * len(ours & its) / (len(ours) + len(its)), len(its), name) for name, its in every if its)
+        matches = ((2 * len(ours & its) / (len(ours) + len(its)), len(its), name) for name, its in every if its)
+        dice, _, name = max(matches)
         return (name, dice, [name]) if dice >= threshold else (None, None, [])
 
     templates, texts = [(f"T{number}", phrase()) for number in range(25)], [phrase() for _ in range(400)]

@@ -28,8 +28,8 @@ def model(spark):
 
 def probabilities(model, text):
     tokens = model.tokens(pa.array([text.encode()], pa.large_binary()))
-    contexts = tokens.contexts(slice(None), model.shape.reach)
-    return np.exp(WindowNetwork(model.shape, model.weights).log_probabilities(contexts, tokens.classes) + tokens.log_shares)
+    contexts, network = tokens.contexts(slice(None), model.shape.reach), WindowNetwork(model.shape, model.weights)
+    return np.exp(network.log_probabilities(contexts, tokens.classes) + tokens.log_shares)
 
 
 def test_the_gradient_is_the_slope_of_the_loss():

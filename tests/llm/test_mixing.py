@@ -85,7 +85,8 @@ def test_the_documents_are_those_of_the_plan_shuffled_within_shards(mix, report)
 def test_a_rerun_on_other_partitions_agrees(new_session, mix):
     spark = new_session()
     spark.conf.set("spark.sql.shuffle.partitions", "19")
-    again = mix_sources(documents(spark, ROWS[::-1]).repartition(3), cycling_weights(1, 2, 3), block_words=50, shards=13)
+    reordered = documents(spark, ROWS[::-1]).repartition(3)
+    again = mix_sources(reordered, cycling_weights(1, 2, 3), block_words=50, shards=13)
     assert bag(again.placements, "ref", "shard", "shuffle_key") == bag(mix.placements, "ref", "shard", "shuffle_key")
 
 

@@ -1,5 +1,6 @@
 import struct
 from collections import Counter
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -17,7 +18,8 @@ from hallwatch.llm.pieces import PieceCodec, SentencePiece
 from hallwatch.llm.suffix_array import occurrences
 from tests.llm.corpora import ODD_TEXTS, corpus_dir, documents, prose, stored
 
-FRAGMENTS = ["a", "aa", "the", " ", "      ", "\n", "=", "-", "0", "é", "梦", "😀", "\U0010ffff", "\x00", "▁", "<s>", "<0x41>"]
+FRAGMENTS = [*"a \n=-0é梦😀\U0010ffff\x00▁", "aa", "the", "      ", "<s>", "<0x41>"]
+PATTERNS = st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=4), min_size=1)
 
 
 @pytest.fixture(scope="module")
@@ -53,11 +55,12 @@ def small_model(algorithm, scores, kind=NORMAL):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 3), min_size=1), st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=4), min_size=1))
+@given(st.lists(st.integers(0, 3), min_size=1), PATTERNS)
 def test_the_suffix_array_finds_what_a_scan_finds(text, patterns):
     text, patterns = text * 30, [*patterns, *([(text * 40)[:40]] if 0 not in text else [])]
     rows = np.array([pattern + [0] * (40 - len(pattern)) for pattern in patterns])
-    expected = [(at, n) for at in range(len(text)) for n, some in enumerate(patterns) if text[at : at + len(some)] == some]
+    places = product(range(len(text)), enumerate(patterns))
+    expected = [(start, number) for start, (number, pattern) in places if text[start : start + len(pattern)] == pattern]
     assert sorted(zip(*occurrences(np.array(text), rows), strict=True)) == expected
 
 

@@ -21,7 +21,8 @@ def labels(spark, rows):
 
 
 def scores(spark, model, texts):
-    return [score for (score,) in documents(spark, enumerate(texts)).select(quality_score(spark, model, "text")).collect()]
+    scored = documents(spark, enumerate(texts)).select(quality_score(spark, model, "text"))
+    return [score for (score,) in scored.collect()]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,8 @@ def model(examples):
 
 def test_blocked_votes_equal_a_plain_search():
     random = np.random.default_rng(0)
-    examples, vectors = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in random.normal(size=(2, 1500, 6)))
+    directions = random.normal(size=(2, 1500, 6))
+    examples, vectors = directions / np.linalg.norm(directions, axis=2, keepdims=True)
     marks = random.integers(0, 2, len(examples)).astype(float)
     nearest = np.argsort(vectors @ examples.T, axis=1)[:, -7:]
     expected = [np.average(marks[some], weights=(examples[some] @ row) ** 48) for row, some in zip(vectors, nearest)]

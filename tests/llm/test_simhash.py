@@ -32,7 +32,8 @@ def plain_components(fingerprints, radius):
 
 
 def cloud(random, centre, size, most_flips):
-    return [centre ^ sum(1 << bit for bit in random.sample(range(64), random.randint(0, most_flips))) for _ in range(size)]
+    flips = (random.sample(range(64), random.randint(0, most_flips)) for _ in range(size))
+    return [centre ^ sum(1 << bit for bit in bits) for bits in flips]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8])
