@@ -6,44 +6,71 @@ siblings survive, and a payload that is not exactly one JSON object is null in e
 
 from collections.abc import Callable
 from math import inf
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.functions.measures import is_out_of_range
+from hallwatch.functions.times import EPOCH_SECONDS_RANGE
 
 # The fields of a sensor message and of an alert message, as they are named on the wire.
-READING_TYPE = "STRUCT<sensor_id: STRING, timestamp: TIMESTAMP, temperature: DOUBLE, humidity: DOUBLE>"
 ALERT_TYPE = (
     "STRUCT<window: STRUCT<start: TIMESTAMP, end: TIMESTAMP>,"
     " t_avg: DOUBLE, h_avg: DOUBLE, code: STRING, message: STRING>"
 )
 READING_FIELDS = ("sensor_id", "timestamp", "temperature", "humidity")
+# Names and times are read as they were sent, as Spark would turn any value into text and many into some time.
+_RAW_READING = "sensor_id: VARIANT, timestamp: VARIANT, temperature: DOUBLE, humidity: DOUBLE"
+_RAW_ALERT = (
+    "window: STRUCT<start: VARIANT, end: VARIANT>, t_avg: DOUBLE, h_avg: DOUBLE, code: VARIANT, message: VARIANT"
+)
 
 READING_COLUMNS = ("sensor_id", "event_time", "temperature", "humidity")
 ALERT_COLUMNS = ("window_start", "window_end", "t_avg", "h_avg", "code", "message")
 
 _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
+_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# A field name that no sender can know. It is never part of a result.
+_SEAL = f"seal_{uuid4().hex}"
 
 
-def _parse_enveloped(data_type: str) -> Column:
-    """Parse `payload`, text or UTF-8 bytes, inside an envelope whose last field must be reached.
+def _parse_sealed(data_type: str) -> Column:
+    """Parse `payload`, text or UTF-8 bytes, as the start of an array whose last element holds the seal.
 
-    On its own `from_json` overlooks trailing junk and cannot tell `{}` from noise. The envelope settles
-    both in the same pass.
+    On its own `from_json` overlooks trailing junk and cannot tell `{}` from noise. Here the seal comes out as
+    the second element only if the payload is exactly one value, and no payload can forge it.
     """
-    envelope = F.concat(F.lit('{"body":'), F.col("payload").cast("string"), F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"body {data_type}, complete BOOLEAN", _READ_OPTIONS)
+    sealed = F.concat(F.lit("["), F.col("payload").cast("string"), F.lit(f',{{"{_SEAL}":true}}]'))
+    return F.from_json(sealed, f"ARRAY<{data_type}>", _READ_OPTIONS)
+
+
+def _body(parsed: Column) -> Column:
+    return F.when(F.get(parsed, 1)[_SEAL].isNotNull(), F.get(parsed, 0))
+
 
+def payload_fields() -> Column:
+    """The top-level fields of `payload` as a map to variants; null unless it is one complete JSON object."""
+    return F.transform(F.array(_parse_sealed("MAP<STRING, VARIANT>")), _body)[0]
 
-def _body(envelope: Column) -> Column:
-    return F.when(envelope["complete"], envelope["body"])
 
+def _name(value: Column) -> Column:
+    """A string unchanged, or an integer's digits."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin("STRING", "BIGINT") | kind.endswith(",0)"), value.cast("string"))
 
-def parsed_payload(data_type: str) -> Column:
-    """`payload` as `data_type`; null unless it is one complete JSON object."""
-    return F.transform(F.array(_parse_enveloped(data_type)), _body)[0]
+
+def _time(value: Column) -> Column:
+    """A date with its time of day, in UTC unless it names an offset, or whole epoch seconds of a four-digit year."""
+    text, seconds = value.try_cast("string"), value.try_cast("bigint")
+    is_epoch = (F.schema_of_variant(value) == "BIGINT") & seconds.between(*EPOCH_SECONDS_RANGE)
+    return (
+        F.when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        .when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text.try_cast("timestamp"))
+        .when(is_epoch, F.timestamp_seconds(seconds))
+    )
 
 
 def _measure(value: Column) -> Column:
@@ -52,32 +79,34 @@ def _measure(value: Column) -> Column:
 
 
 def _reading_fields(body: Column) -> dict[str, Column]:
-    fields = body["sensor_id"], body["timestamp"], _measure(body["temperature"]), _measure(body["humidity"])
-    return dict(zip(READING_COLUMNS, fields, strict=True))
+    measures = _measure(body["temperature"]), _measure(body["humidity"])
+    return dict(zip(READING_COLUMNS, (_name(body["sensor_id"]), _time(body["timestamp"]), *measures), strict=True))
 
 
 def _alert_fields(body: Column) -> dict[str, Column]:
     window, averages = body["window"], (_measure(body["t_avg"]), _measure(body["h_avg"]))
-    fields = window["start"], window["end"], *averages, body["code"], body["message"]
+    fields = _time(window["start"]), _time(window["end"]), *averages, _name(body["code"]), _name(body["message"])
     return dict(zip(ALERT_COLUMNS, fields, strict=True))
 
 
-def _with_fields(messages: DataFrame, data_type: str, fields: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    # Behind a generator the payload is parsed once. As a plain column the parse would be copied
-    # into every filter that is pushed down to it.
-    parsed = messages.withColumn("_envelope", F.explode(F.array(_parse_enveloped(data_type))))
-    body = _body(F.col("_envelope"))
-    return parsed.withColumns({**fields(body), "is_object": body.isNotNull()}).drop("_envelope")
+def _with_fields(messages: DataFrame, raw_fields: str, fields: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    # Behind generators the payload is parsed once and each field is read once. As plain columns they would be
+    # copied into every filter that is pushed down to them.
+    sealed = _parse_sealed(f"STRUCT<{raw_fields}, {_SEAL}: BOOLEAN>")
+    body = _body(F.col("_parsed"))
+    named = (value.alias(name) for name, value in {**fields(body), "is_object": body.isNotNull()}.items())
+    parsed = messages.withColumn("_parsed", F.explode(F.array(sealed)))
+    return parsed.select("*", F.inline(F.array(F.struct(*named)))).drop("_parsed")
 
 
 def with_reading(messages: DataFrame) -> DataFrame:
     """Add the `READING_COLUMNS` in `payload`, and `is_object`: whether it is a JSON object at all."""
-    return _with_fields(messages, READING_TYPE, _reading_fields)
+    return _with_fields(messages, _RAW_READING, _reading_fields)
 
 
 def with_alert(messages: DataFrame) -> DataFrame:
     """Add the `ALERT_COLUMNS` in `payload`."""
-    return _with_fields(messages, ALERT_TYPE, _alert_fields).drop("is_object")
+    return _with_fields(messages, _RAW_ALERT, _alert_fields).drop("is_object")
 
 
 def rejection_reason() -> Column:

@@ -7,6 +7,8 @@ MICROS = 1_000_000
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+# From the first second of the year 0 to the last of the year 9999.
+EPOCH_SECONDS_RANGE = (-62_167_219_200, 253_402_300_799)
 
 
 def period_number(time: Column | str, seconds: Column | int) -> Column:

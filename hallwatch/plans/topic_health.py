@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
-from hallwatch.functions.codec import READING_FIELDS, parsed_payload, rejection_reason, with_reading
+from hallwatch.functions.codec import READING_FIELDS, payload_fields, rejection_reason, with_reading
 from hallwatch.functions.times import HOUR, period_start
 from hallwatch.operators.ordered import Ordered, Reach, nearest
 from hallwatch.operators.skew import Lookup
@@ -66,7 +66,7 @@ def missing_offsets(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """How often and when each top-level field was sent with each JSON type, over the payloads that are objects."""
-    fields = F.explode(parsed_payload("MAP<STRING, VARIANT>")).alias("field_name", "value")
+    fields = F.explode(payload_fields()).alias("field_name", "value")
     variant_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     json_types = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     return (

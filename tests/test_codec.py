@@ -6,6 +6,7 @@ from hallwatch.functions.codec import (
     ALERT_COLUMNS,
     READING_COLUMNS,
     alert_payload,
+    payload_fields,
     reading_payload,
     rejection_reason,
     with_alert,
@@ -31,6 +32,25 @@ READINGS = {
     '{"sensor_id": 1}{"sensor_id": 2}': NOTHING,
     "{'sensor_id': 1}": NOTHING,
     '[{"sensor_id": 1}]': NOTHING,
+    '{"sensor_id": 1, "timestamp": "2025-03-12 18:00:05", "temperature": 45}, "humidity": 50': NOTHING,
+    '[1], "body": {"sensor_id": 9}': NOTHING,
+    '{"sensor_id": 1}, {"sensor_id": 2}': NOTHING,
+    '{"sensor_id": 1}, {"seal": true}]': NOTHING,
+    '{"sensor_id": 1}]': NOTHING,
+    '{"sensor_id": 1},': NOTHING,
+    '{"sensor_id": 1, "temperature": }': NOTHING,
+    '{"sensor_id": 1, "temperature": hot}': NOTHING,
+    '{"sensor_id": 1, "temperature": 4 "humidity": 5}': NOTHING,
+    '{"sensor_id": 1, "timestamp": "2024-01-01 00:0': NOTHING,
+    '{"sensor_id": 1, "timestamp": 1741802405000000}': ("1", None, None, None),
+    '{"sensor_id": -1, "timestamp": 99999999999999999999}': ("-1", None, None, None),
+    '{"sensor_id": 99999999999999999999, "timestamp": "18:00:05"}': ("99999999999999999999", None, None, None),
+    '{"sensor_id": "true", "timestamp": "2024"}': ("true", None, None, None),
+    '{"sensor_id": true, "timestamp": true, "humidity": 1}': (None, None, None, 1),
+    '{"sensor_id": [1], "timestamp": 1704067205.5, "humidity": 2}': (None, None, None, 2),
+    '{"sensor_id": {"a":1}, "timestamp": {"a":1}, "humidity": 3}': (None, None, None, 3),
+    '{"sensor_id": null, "timestamp": null, "humidity": 4}': (None, None, None, 4),
+    '{"sensor_id": 1.5, "timestamp": NaN, "humidity": 5}': (None, None, None, 5),
     "not json": NOTHING,
     "": NOTHING,
     None: NOTHING,
@@ -41,7 +61,12 @@ REASONS = {
     " ": "not_object",
     "null": "not_object",
     "[]": "not_object",
+    '{"sensor_id": 1, "timestamp": "2025-03-12 18:00:05", "temperature": 45}, "humidity": 50': "not_object",
+    '[1], "body": {"sensor_id": 9}': "not_object",
     "{}": "no_sensor_id",
+    '{"sensor_id": true}': "no_sensor_id",
+    '{"sensor_id": 1, "timestamp": 1741802405000000}': "no_event_time",
+    '{"sensor_id": 1, "timestamp": "18:00:05"}': "no_event_time",
     '{"sensor_id": 1, "timestamp": "unset"}': "no_event_time",
     reading(1, 0, None, None): "no_measure",
     reading(1, 0, NAN, None): "out_of_range",
@@ -94,6 +119,16 @@ def test_a_bad_window_bound_leaves_the_rest_of_an_alert(spark):
     ]
 
 
+def test_an_alert_takes_only_strings_and_integers_for_text_and_only_from_one_object(spark):
+    payloads = ['{"code":"1"}, "message": "x"', '{"code": true, "message": {"a":1}}', '{"code": 7, "message": 8}']
+    assert rows_of(with_alert(messages(spark, payloads)).select("code", "message")) == [(None, None)] * 2 + [("7", "8")]
+
+
+def test_only_an_object_has_fields_to_profile(spark):
+    payloads = ['{"a": 1}, "b": 2', '[1], "body": {"c": 9}', '{"d": 1}, {"e": 2}', '{"f": null}']
+    assert rows_of(messages(spark, payloads).select(F.explode(F.map_keys(payload_fields())))) == [("f",)]
+
+
 def test_readings_survive_the_wire_to_the_microsecond(spark):
     rows = [("007", at(0.000001), 0.1 + 0.2, NAN), NOTHING]
     readings = frame(spark, rows, "a STRING, b TIMESTAMP, c DOUBLE, d DOUBLE").toDF(*READING_COLUMNS)
