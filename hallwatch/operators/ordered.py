@@ -4,6 +4,8 @@ A window partitioned by sensor hands each sensor's whole history to a single tas
 first cut into consecutive slices at sampled rows. Each slice is windowed on its own, and what it needs
 to know about the others comes from a table with one row per slice. Cuts compare the whole sort order,
 so even a flood of rows with one timestamp is split. Without hot keys this is one plain window.
+
+The input is read twice: its keys and order for a sample, and then in full into one shuffle that feeds every step.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hallwatch.operators.skew import HotKeys, find_hot_keys, join_on, key_hash, one_in
+from hallwatch.operators.skew import HotKeys, hot_keys_in, join_on, key_hash, one_in, sample_of, sampling_rate
 from hallwatch.storage import materialize
 
 SLICE = "_slice"
@@ -96,19 +98,29 @@ class Ordered:
     is_sliced: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Ordered:
-        """Prepare `rows`, which are read more than once: materialize them first if they are costly.
-
-        Without `keys` all rows form one sequence. Pass `hot` if the hot keys are already known.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys | None = None,
+        sample: DataFrame | None = None,
+    ) -> Ordered:
+        """Prepare `rows`, which are read twice: materialize them first if they are costly.
+
+        Without `keys` all rows form one sequence. Pass the `hot` keys and the `sample` if they are already known.
         """
-        hot = find_hot_keys(rows, keys, order) if hot is None else hot
-        return cls(_with_slices(rows, order, hot), keys, order, True) if hot else cls(rows, keys, order)
+        sample = materialize(sample_of(rows, keys, order)) if sample is None else sample
+        hot = hot_keys_in(sample, keys) if hot is None else hot
+        if not hot:
+            return cls(rows, keys, order)
+        return cls(_shuffled_once(_with_slices(rows, sample, order, hot), keys), keys, order, True)
 
     @property
     def slice_keys(self) -> list[str]:
         """The columns that name a stretch of rows small enough for one task.
 
-        With the hot flag among them, a filter on it passes through earlier windows and down to the scan.
+        With the hot flag among them, a filter on it passes through earlier windows and down to the shuffle.
         """
         return [*self.keys, _IS_HOT, SLICE] if self.is_sliced else list(self.keys)
 
@@ -165,15 +177,30 @@ class Ordered:
         return summaries.select(*self.slice_keys, *carries)
 
 
-def _with_slices(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
+def _cuts(sample: DataFrame, position: Column, hot: HotKeys) -> Column:
+    """A sorted array of positions about a piece apart. Its length grows with the number of tasks, not with the data."""
+    samples_per_piece = ceil(hot.piece_rows / sampling_rate(sample.sparkSession))
+    stride = min(_SAMPLES_PER_CUT, samples_per_piece)
+    thinned = sample.where(hot.holds_row() & one_in(ceil(samples_per_piece / stride), [F.lit("cut"), position]))
+    spaced = F.filter(F.sort_array(F.collect_set(position)), lambda _, index: (index + 1) % stride == 0)
+    return materialize(thinned.agg(spaced.alias("cuts"))).scalar()
+
+
+def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each slice together in a shuffle that all later steps share.
+
+    Spark reuses a shuffle only where it is planned alike. The generator keeps each step's filters and choice of
+    columns from being pushed below it, which would give that step a scan of its own.
+    """
+    others = F.struct(*(name for name in rows.columns if name not in (*keys, SLICE)))
+    return rows.repartition(*keys, SLICE).select(*keys, SLICE, F.inline(F.array(others))).select(*rows.columns)
+
+
+def _with_slices(rows: DataFrame, sample: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Number each row of a hot key by how many sampled cuts lie at or before it."""
     position = F.struct(key_hash(hot.keys).alias("_key"), *order)
     rows = rows.withColumns({_IS_HOT: hot.holds_row(), SLICE: F.lit(0), "_position": F.when(hot.holds_row(), position)})
-    # The sample grows with the number of tasks, not with the data.
-    stride = min(_SAMPLES_PER_CUT, hot.piece_rows)
-    sample = rows.where(one_in(ceil(hot.piece_rows / stride), [*hot.keys, *order]))
-    spaced = F.filter(F.sort_array(F.collect_set("_position")), lambda _, index: (index + 1) % stride == 0)
-    cuts = materialize(sample.agg(spaced.alias("cuts"))).scalar()
+    cuts = _cuts(sample, position, hot)
     # A binary search, unrolled so that it stays in generated code, with room for a sample that came out large.
     for bit in reversed(range((hot.piece_count * 3 // 2).bit_length())):
         further = F.col(SLICE) + (1 << bit)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -24,7 +24,7 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def one_in(rate: int, identity: Sequence[str]) -> Column:
+def one_in(rate: int, identity: Sequence[Column | str]) -> Column:
     """True for about one row in `rate`. It goes by content, so a retried task picks the same rows."""
     return F.pmod(F.xxhash64(*identity), F.lit(max(rate, 1))) == 0
 
@@ -63,14 +63,25 @@ class HotKeys:
         return F.when(self.holds_row(), pieces[key_hash(self.keys)]).otherwise(1)
 
 
+def sampling_rate(spark: SparkSession) -> int:
+    """For how many rows one row of a `sample_of` stands."""
+    return max(HOT_KEY_ROWS.of(spark) // _SAMPLES_PER_HOT_KEY, 1)
+
+
+def sample_of(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Just these columns of a small share of the rows. `identity` tells the rows of one key apart."""
+    columns = list(dict.fromkeys([*keys, *identity]))
+    return rows.select(*columns).where(one_in(sampling_rate(rows.sparkSession), columns))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> HotKeys:
-    """Estimate key sizes from a sample. `identity` tells the rows of one key apart.
+    return hot_keys_in(sample_of(rows, keys, identity), keys)
 
-    The estimate only decides how work is spread; no result depends on it.
-    """
-    smallest, tasks = HOT_KEY_ROWS.of(rows.sparkSession), shuffle_width(rows.sparkSession)
-    rate = max(smallest // _SAMPLES_PER_HOT_KEY, 1)
-    sample = rows.where(one_in(rate, [*keys, *identity]))
+
+def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Estimate key sizes from a `sample_of`. The estimate only decides how work is spread; no result depends on it."""
+    spark = sample.sparkSession
+    smallest, tasks, rate = HOT_KEY_ROWS.of(spark), shuffle_width(spark), sampling_rate(spark)
     sizes = sample.groupBy(key_hash(keys).alias("hash")).agg((F.count("*") * rate).alias("size"))
     fair_share = sizes.agg(F.greatest(F.ceil(F.sum("size") / tasks), F.lit(smallest))).scalar()
     hot = sizes.withColumn("share", fair_share).where("size > share").collect()

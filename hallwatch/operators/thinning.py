@@ -1,7 +1,8 @@
 """Greedy thinning: keep a row only when its value has moved far enough from the last row kept.
 
-Each decision depends on the one before, so no window function expresses this. A hot key still runs in
-parallel, because all that a slice inherits is the last kept value, its anchor:
+Each decision depends on the one before, so no window function expresses this. An ordinary key is folded as an
+array, within the JVM. A longer one is streamed through Python instead, and a hot one still runs in parallel,
+because all that a slice inherits is the last kept value, its anchor:
 
 1. Every slice lists the rows that could be the first one it keeps, and the anchor each would leave
    behind. Only a new extreme can be first, and only until the extremes are two tolerances apart.
@@ -11,16 +12,18 @@ parallel, because all that a slice inherits is the last kept value, its anchor:
 
 from bisect import insort
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from hallwatch.operators.ordered import SLICE, Ordered
 from hallwatch.operators.workers import ship_with_tasks
+from hallwatch.session import TILE_ROWS
 
 ship_with_tasks(__name__)
 
@@ -30,6 +33,34 @@ def thin(ordered: Ordered, value: str, tolerance: float) -> DataFrame:
 
     `covered_count` counts a kept row and the dropped rows that follow it.
     """
+    size = F.count("*").over(Window.partitionBy(*ordered.slice_keys))
+    rows = ordered.rows.withColumn("_is_long", ordered.is_hot() | (size > 2 * TILE_ROWS.of(ordered.rows.sparkSession)))
+    short, long = (replace(ordered, rows=rows.where(test).drop("_is_long")) for test in ("NOT _is_long", "_is_long"))
+    return _thin_arrays(short, value, tolerance).unionByName(_thin_streams(long, value, tolerance))
+
+
+def _thin_arrays(ordered: Ordered, value: str, tolerance: float) -> DataFrame:
+    """The fold's state is the places of the rows kept so far."""
+    columns, members = ordered.result().columns, F.col("_members")
+    fields = [*ordered.order, *(name for name in columns if name not in (*ordered.keys, *ordered.order))]
+    groups = ordered.rows.groupBy(*ordered.slice_keys)
+
+    def visit(kept: Column, place: Column) -> Column:
+        has_moved = F.abs(members[place][value] - members[F.element_at(kept, -1)][value]) > tolerance
+        return F.when(has_moved, F.concat(kept, F.array(place))).otherwise(kept)
+
+    following = F.coalesce(F.get("_kept", F.col("_number") + 1), F.size(members))
+    return (
+        groups.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_members"))
+        .withColumn("_kept", F.aggregate(F.sequence(F.lit(0), F.size(members) - 1), F.array(F.lit(0)), visit))
+        .select("*", F.posexplode_outer("_kept").alias("_number", "_place"))
+        .withColumns({"_row": members[F.col("_place")], "covered_count": (following - F.col("_place")).cast("bigint")})
+        .select(*ordered.keys, "_row.*", "covered_count")
+        .select(*columns, "covered_count")
+    )
+
+
+def _thin_streams(ordered: Ordered, value: str, tolerance: float) -> DataFrame:
     schema = ordered.result().schema
     window = ordered.slice_window()
     ordered = ordered.with_columns(_opens=F.row_number().over(window) == 1)

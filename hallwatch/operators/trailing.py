@@ -1,50 +1,60 @@
 """Counts and sums over a trailing span of time, in linear time.
 
 A sliding window frame adds up its whole span again for every row, which is quadratic for a chatty sensor.
-Both ways used here are running totals instead.
+Both ways used here are running totals instead. These are decimal, so they are exact and the two ways agree.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallwatch.functions.times import MICROS
 from hallwatch.operators.ordered import Ordered, Reach, total
-from hallwatch.operators.skew import HotKeys, find_hot_keys
+from hallwatch.operators.skew import hot_keys_in, sample_of
+from hallwatch.storage import materialize
+
+EXACT_TYPE = "DECIMAL(18, 12)"
+# A row of a hot key takes three turns: it reads the total, joins it, and leaves it a span later.
+_READS, _JOINS, _LEAVES = range(3)
 
 
 def with_trailing(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, seconds: int) -> DataFrame:
     """Add `trailing_count` and `trailing_sum` of `value` from `seconds` before a row's time to just before it.
 
-    `order` starts with the time and tells the rows of a key apart. Neither it nor `value` holds nulls.
+    `order` starts with the time and tells the rows of a key apart. Neither it nor `value` holds nulls, and the
+    values are summed as `EXACT_TYPE`.
     """
-    hot = find_hot_keys(rows, keys, order)
-    rows, span = rows.withColumn("_micros", F.unix_micros(order[0])), seconds * MICROS
-    if not hot:
-        return _by_difference(rows, keys, value, span).drop("_micros")
-    ordinary = _by_difference(rows.where(~hot.holds_row()), keys, value, span)
-    return ordinary.unionByName(_by_events(rows.where(hot.holds_row()), hot, order, value, span)).drop("_micros")
+    sample, span = materialize(sample_of(rows, keys, order)), seconds * MICROS
+    hot = hot_keys_in(sample, keys)
+
+    def turns(of: DataFrame) -> DataFrame:
+        each = F.explode(F.sequence(F.lit(_READS), F.when(hot.holds_row(), _LEAVES).otherwise(_READS)))
+        micros = F.unix_micros(order[0]) + F.when(F.col("_turn") == _LEAVES, span).otherwise(0)
+        return of.withColumn("_turn", each).withColumn("_micros", micros)
+
+    events = turns(rows.withColumn("_exact", F.col(value).cast(EXACT_TYPE)))
+    ordered = Ordered.of(events, keys, ["_micros", "_turn", *order[1:]], hot.scaled(3), turns(sample))
+    totals = _by_difference(ordered, span).unionByName(_by_turns(ordered))
+    return totals.where(F.col("_turn") == _READS).drop("_exact", "_turn", "_micros")
 
 
-def _by_difference(rows: DataFrame, keys: Sequence[str], value: str, span: int) -> DataFrame:
-    """Everything before the row's time, less everything before the span. One task sees each key."""
-    timeline = Window.partitionBy(*keys).orderBy("_micros")
+def _by_difference(ordered: Ordered, span: int) -> DataFrame:
+    """For ordinary keys: everything before the row's time, less everything before the span."""
+    timeline = Window.partitionBy(*ordered.slice_keys).orderBy("_micros")
     before, expired = (timeline.rangeBetween(Window.unboundedPreceding, -offset - 1) for offset in (0, span))
 
     def in_span(aggregate: Column) -> Column:
         return F.zeroifnull(aggregate.over(before)) - F.zeroifnull(aggregate.over(expired))
 
-    return rows.withColumns({"trailing_count": in_span(F.count("*")), "trailing_sum": in_span(F.sum(value))})
+    ordinary = replace(ordered, rows=ordered.rows.where(~ordered.is_hot()))
+    return ordinary.with_columns(trailing_count=in_span(F.count("*")), trailing_sum=in_span(F.sum("_exact"))).result()
 
 
-def _by_events(rows: DataFrame, hot: HotKeys, order: Sequence[str], value: str, span: int) -> DataFrame:
-    """Each row reads the total, then joins it, and leaves it a span later. Such a scan can be sliced."""
-    turn = F.col("_turn")
-    events = rows.withColumn("_turn", F.explode(F.lit([0, 1, 2])))
-    events = events.withColumn("_micros", F.col("_micros") + F.when(turn == 2, span).otherwise(0))
-    sign = F.when(turn == 2, -1).otherwise(turn)
-    scanned = Ordered.of(events, hot.keys, ["_micros", "_turn", *order[1:]], hot.scaled(3)).scan(
-        trailing_count=total(sign, Reach.UP_TO), trailing_sum=total(sign * F.col(value), Reach.UP_TO)
-    )
-    return scanned.result().where(turn == 0).drop("_turn")
+def _by_turns(ordered: Ordered) -> DataFrame:
+    """For hot keys: one running total of all turns, which can be sliced."""
+    sign = F.when(F.col("_turn") == _JOINS, 1).when(F.col("_turn") == _LEAVES, -1)
+    change = F.when(sign > 0, F.col("_exact")).when(sign < 0, -F.col("_exact"))
+    crowded = replace(ordered, rows=ordered.rows.where(ordered.is_hot()))
+    return crowded.scan(trailing_count=total(sign, Reach.UP_TO), trailing_sum=total(change, Reach.UP_TO)).result()

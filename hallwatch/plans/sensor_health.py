@@ -20,7 +20,7 @@ from hallwatch.operators.medians import group_medians
 from hallwatch.operators.ordered import Ordered, Reach, greatest, nearest, row_count, total
 from hallwatch.operators.series import READING_ORDER, minute_means, temperatures
 from hallwatch.operators.spans import with_chains
-from hallwatch.operators.trailing import with_trailing
+from hallwatch.operators.trailing import EXACT_TYPE, with_trailing
 from hallwatch.operators.windows import STANDARD
 from hallwatch.sources.tables import read_table
 
@@ -98,10 +98,12 @@ def stuck_stretches(readings: DataFrame, least_readings: int = 12) -> DataFrame:
 def spikes(readings: DataFrame, span_seconds: int = 300, least_baseline: int = 6, jump: float = 5) -> DataFrame:
     """The readings more than `jump` degrees from their sensor's mean over the `span_seconds` before them."""
     series = temperatures(readings)
-    mean = F.try_divide("trailing_sum", "trailing_count")
+    count, mean = F.col("trailing_count"), F.try_divide(F.col("trailing_sum").cast("double"), "trailing_count")
+    # Without a division the comparison is exact, so a reading just `jump` away is never taken for a spike.
+    distance = F.abs(F.col("temperature").cast(EXACT_TYPE) * count.cast("int") - F.col("trailing_sum"))
     return (
         with_trailing(series, ["sensor_id"], READING_ORDER, "temperature", span_seconds)
-        .where((F.col("trailing_count") >= least_baseline) & (F.abs(F.col("temperature") - mean) > jump))
+        .where((count >= least_baseline) & (distance > F.lit(jump).cast(EXACT_TYPE) * count.cast("int")))
         .select(*series.columns, F.col("trailing_count").alias("baseline_count"), mean.alias("baseline_mean"))
     )
 
