@@ -20,7 +20,6 @@ from hallwatch.storage import materialize, scratch_path
 Point = tuple[float, float]
 
 _AXES = ("t_mean", "h_mean")
-_MOST_STEPS = 100
 _STRAY_SHARE = 0.02
 
 
@@ -32,11 +31,12 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_cluster(points: DataFrame, cluster_count: int = 5) -> DataFrame:
+def with_cluster(points: DataFrame, cluster_count: int = 5, most_steps: int = 1000) -> DataFrame:
     """Add `cluster_id`, with both measures scaled to unit variance.
 
     The search ends when no cluster is empty and all but `_STRAY_SHARE` of the points lie nearest to the mean
-    of their own. There are fewer clusters only if there are fewer distinct points.
+    of their own. There are fewer clusters only if there are fewer distinct points. If `most_steps` are not
+    enough for that, it raises rather than return clusters that have not settled.
     """
     points = materialize(points)
     weights, centres = _axis_weights(points), _temperature_bands(points, cluster_count)
@@ -44,7 +44,7 @@ def with_cluster(points: DataFrame, cluster_count: int = 5) -> DataFrame:
         return points.withColumn("cluster_id", F.lit(0))
     # The assignment whose cluster means are `centres`, if there is one.
     assignment = None
-    for _ in range(_MOST_STEPS):
+    for _ in range(most_steps):
         nearest = _nearest(centres, weights)
         is_stray = F.lit(True) if assignment is None else nearest["id"] != assignment
         tallies = [F.count("*").alias("size"), F.count_if(is_stray).alias("strays")]
@@ -54,7 +54,7 @@ def with_cluster(points: DataFrame, cluster_count: int = 5) -> DataFrame:
         spare = _worst_served(points, nearest) if len(clusters) < cluster_count else []
         assignment = nearest["id"] if len(clusters) == len(centres) and not spare else None
         centres = [(cluster.t_mean, cluster.h_mean) for cluster in clusters] + spare
-    return points.withColumn("cluster_id", nearest["id"])
+    raise RuntimeError(f"the clusters have not settled after {most_steps} steps")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

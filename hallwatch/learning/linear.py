@@ -47,13 +47,18 @@ def fit_regression(rows: DataFrame, features: Sequence[str], target: Column) ->
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
 
-def fit_classifier(rows: DataFrame, features: Sequence[str], outcome: Column) -> LinearModel:
-    """Logistic regression. Unless both outcomes occur, the model is their smoothed base rate."""
+def fit_classifier(rows: DataFrame, features: Sequence[str], outcome: Column, most_steps: int = 500) -> LinearModel:
+    """Logistic regression, which raises unless it converges within `most_steps`.
+
+    Unless both outcomes occur, the model is their smoothed base rate.
+    """
     examples = _examples(rows, features, outcome)
     count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()[0]
     if positives in (0, count):
         return LinearModel(log((positives + 1) / (count - positives + 1)))
-    fitted = LogisticRegression(regParam=_penalty(count), maxIter=30, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=_penalty(count), maxIter=most_steps, tol=1e-4).fit(examples)
+    if fitted.summary.totalIterations >= most_steps:
+        raise RuntimeError(f"the classifier has not converged after {most_steps} steps")
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
 

@@ -8,7 +8,7 @@ into a few seed zones. After that, only sensors from different seed zones are co
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
@@ -35,6 +35,10 @@ class Likeness:
     least_minutes: int = 5
     tenths: int = 5
 
+    def holds(self) -> Column:
+        """For a pair with its numbers of `shared` and of `close` minutes."""
+        return (F.col("shared") >= self.least_minutes) & (2 * F.col("close") >= F.col("shared"))
+
 
 def zones(readings: DataFrame, sensors: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For every registered sensor, the least id in its zone and the zone's size."""
@@ -44,7 +48,7 @@ def zones(readings: DataFrame, sensors: DataFrame, likeness: Likeness = Likeness
     cells = materialize(cells.select("floor_id", F.col("sensor_id").alias("node"), "minute", tenths))
 
     seeds = _seed_zones(cells, floors, likeness)
-    links = _linked(_candidates(cells, seeds, likeness), cells, likeness)
+    links = _with_shared_minutes(_candidates(cells, seeds, likeness), cells).where(likeness.holds()).select(*_PAIR)
     roots = connected_components(links.union(seeds.select("floor_id", "node", "root")), "floor_id")
     members = sensors.join(roots.withColumnRenamed("node", "sensor_id"), "sensor_id", "left")
     members = materialize(members.select("sensor_id", F.coalesce("root", "sensor_id").alias("zone_id")))
@@ -60,11 +64,20 @@ def _linked(pairs: DataFrame, cells: DataFrame, likeness: Likeness) -> DataFrame
         .join(own.toDF("peer", "minute", "peer_tenths"), ["peer", "minute"])
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"), F.count_if(is_close).alias("close"))
-        .where((F.col("shared") >= likeness.least_minutes) & (2 * F.col("close") >= F.col("shared")))
+        .where(likeness.holds())
         .select(*_PAIR)
     )
 
 
+def _with_shared_minutes(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add how many minutes both sensors have `shared`, from bit masks of when each was present."""
+    masks = cells.groupBy("node", F.shiftright("minute", 6).alias("block"))
+    masks = materialize(masks.agg(F.expr("bit_or(shiftleft(1L, int(minute & 63)))").alias("mask")))
+    own = Lookup(masks, ["node"]).join(materialize(pairs))
+    both = Lookup(masks.toDF("peer", "block", "peer_mask"), ["peer", "block"]).join(own)
+    return both.groupBy(*pairs.columns).agg(F.expr("sum(bit_count(mask & peer_mask))").alias("shared"))
+
+
 def _seed_zones(cells: DataFrame, floors: DataFrame, likeness: Likeness) -> DataFrame:
     """The zones that links between neighbours form on crowded floors."""
     spark = cells.sparkSession
@@ -84,7 +97,7 @@ def _seed_zones(cells: DataFrame, floors: DataFrame, likeness: Likeness) -> Data
 
 
 def _candidates(cells: DataFrame, seeds: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs from different seed zones that are close in enough minutes to be linked, each pair once.
+    """The pairs from different seed zones that are `close` in enough minutes to be linked, each pair once.
 
     In a minute, two sensors meet in the temperature band of the cooler one. The members of the band's most
     common zone seek no partners: any that they have is an outsider, and finds them.
@@ -104,7 +117,7 @@ def _candidates(cells: DataFrame, seeds: DataFrame, likeness: Likeness) -> DataF
     meet_here = F.floor(F.least(tenths, "peer_tenths") / width) == F.col("band")
     close = tiled_join(seekers, peers, _BAND, is_new & is_close & meet_here)
     pairs = close.groupBy("floor_id", F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer"))
-    return pairs.count().where(2 * F.col("count") >= likeness.least_minutes).drop("count")
+    return pairs.agg(F.count("*").alias("close")).where(2 * F.col("close") >= likeness.least_minutes)
 
 
 @job

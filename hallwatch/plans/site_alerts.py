@@ -9,7 +9,7 @@ from hallwatch.functions.codec import alert_payload
 from hallwatch.functions.measures import mean_to_tenth, without_nan
 from hallwatch.functions.times import plus_seconds, utc_day
 from hallwatch.operators.matching import RuleBook
-from hallwatch.operators.skew import Lookup
+from hallwatch.operators.skew import fits_broadcast
 from hallwatch.operators.windows import STANDARD, Windowing, averages, in_windows, window_averages
 from hallwatch.sinks.folders import Load
 from hallwatch.sinks.table import Table
@@ -18,7 +18,6 @@ from hallwatch.sources.topics import FolderTopic, Sink
 from hallwatch.storage import materialize, scratch_path
 
 ALERT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, t_avg DOUBLE, h_avg DOUBLE, code STRING, message STRING"
-_EXPLANATION_LANES = 32
 
 
 def site_alerts(readings: DataFrame, rules: RuleBook, windowing: Windowing = STANDARD) -> DataFrame:
@@ -47,12 +46,10 @@ def publish_alerts(alerts: DataFrame, sink: Sink, load: Load) -> DataFrame:
 def explain_windows(windows: DataFrame, rules: DataFrame) -> DataFrame:
     """For every window and rule, which of the two bands passed.
 
-    The result is the full grid by definition. Windows are dealt into lanes that each get a copy of the
-    rules, so that the work stays spread out even when the rules are too many to broadcast.
+    The result is the full grid by definition. The rules are broadcast if they measure small enough.
     """
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(_EXPLANATION_LANES - 1)))
-    lookup = Lookup(rules.select("rule_id", "code", *BOUNDS, lanes.alias("lane")), ["lane"])
-    pairs = lookup.join(windows.withColumn("lane", F.pmod(F.hash("window_start"), F.lit(_EXPLANATION_LANES))))
+    rules = rules.select("rule_id", "code", *BOUNDS)
+    pairs = windows.crossJoin(rules.hint("broadcast" if fits_broadcast(rules) else "shuffle_replicate_nl"))
     bands = [passes("humidity", "h_avg").alias("humidity_ok"), passes("temperature", "t_avg").alias("temperature_ok")]
     judged = pairs.select("window_start", "t_avg", "h_avg", "rule_id", "code", *bands)
     return judged.withColumn("fired", F.col("humidity_ok") & F.col("temperature_ok"))

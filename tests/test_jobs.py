@@ -29,7 +29,11 @@ def results(ahead, new_session, sites):
 def test_job_matches_its_sql(request, results, sites, name, case):
     rows, computed = results[request.node.name].result()
     assert_same_rows(computed, run_sql(sites[case], expected_sql(name)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    plan = plan_of(rows)
+    assert "BatchEvalPython" not in plan
+    # This job's result is every window with every rule.
+    grid = {"CartesianProduct" if case == "tight" else "NestedLoopJoin"} if name == "window_rule_pairs" else set()
+    assert set(re.findall("CartesianProduct|NestedLoopJoin", plan)) == grid
 
 
 def test_the_awkward_site_gives_every_job_something_to_find(awkward_site):

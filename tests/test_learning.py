@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hallwatch.learning.clusters import learn_climate_states, with_cluster
 from hallwatch.learning.faults import fault_scores
 from hallwatch.learning.forecasts import forecast, heat_risk
+from hallwatch.learning.linear import fit_classifier
 from hallwatch.sources.tables import SCHEMAS, read_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.sites import MIDNIGHT, at, frame
@@ -44,6 +45,15 @@ def test_no_cluster_is_left_empty_while_points_can_be_told_apart(spark, distinct
     assert clusters == [(number,) for number in range(min(distinct_points, 5))]
 
 
+def test_a_search_that_runs_out_of_steps_says_so(spark):
+    circle = "sin(id) AS t_mean", "cos(id) AS h_mean"
+    points = spark.range(60).selectExpr("string(id) AS sensor_id", "0 AS hour_start", *circle)
+    with pytest.raises(RuntimeError, match="settled"):
+        with_cluster(points, most_steps=1)
+    with pytest.raises(RuntimeError, match="converged"):
+        fit_classifier(points, ["t_mean", "h_mean"], F.col("t_mean") > 0.3, most_steps=1)
+
+
 def test_cluster_centres_are_written_in_degrees_and_percent(spark, tmp_path):
     measures = [(20.0, 30.0), (21.0, 32.0), (40.0, 70.0)]
     rows = [(number, str(number), at(0), *pair, at(0)) for number, pair in enumerate(measures)]
