@@ -13,21 +13,26 @@ from inspect import getdoc
 from pyspark.sql import DataFrame, SparkSession
 
 from hallwatch.catalog import all_jobs
-from hallwatch.operators.windows import STANDARD, Windowing
+from hallwatch.functions.codec import usable_alerts
+from hallwatch.functions.times import DAY
+from hallwatch.operators.windows import STANDARD, WINDOW, Windowing
+from hallwatch.plans.retention import expire_readings
 from hallwatch.plans.site_alerts import alert_table, backfill
-from hallwatch.session import build_session
+from hallwatch.session import KEPT_COMMITS, PARSE_TASKS, build_session
 from hallwatch.sinks.folders import read_appended
 from hallwatch.sinks.listing import LOGGER
 from hallwatch.sources.tables import read_table
 from hallwatch.sources.topics import Credentials, Source, open_sink, open_source
 from hallwatch.streaming import stores
 from hallwatch.streaming.alerting import SENSOR_ALERT_SCHEMA, AlertJob, load_rules, start_sensor_alerts
+from hallwatch.streaming.batches import MESSAGE_CAP, drain_in_batches
 from hallwatch.streaming.decoding import quarantined, start_validation
 from hallwatch.streaming.evidence import AlertEvidence
 from hallwatch.streaming.hysteresis import HeatAlarms
 from hallwatch.streaming.idle import IdleFlusher
 from hallwatch.streaming.inspection import ALERT_INSPECTOR, READING_INSPECTOR
-from hallwatch.streaming.runs import Run, await_all
+from hallwatch.streaming.room_incidents import RoomIncidents
+from hallwatch.streaming.runs import Run, await_all, drained
 from hallwatch.streaming.silence import silences, spell_table, start_silence_watch
 
 PASSWORD_VARIABLE = "HALLWATCH_KAFKA_PASSWORD"
@@ -42,7 +47,8 @@ _TABLE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "room-board": lambda spark, path: stores.room_board(stores.room_board_table(spark, path)),
     "sensor-alerts": lambda spark, path: read_appended(spark, path, SENSOR_ALERT_SCHEMA),
     "silences": lambda spark, path: silences(spell_table(spark, path)),
-    "heat-alarms": lambda spark, path: HeatAlarms(spark, path).alarms.read(),
+    "heat-alarms": lambda spark, path: HeatAlarms(spark, path).read(),
+    "room-incidents": lambda spark, path: RoomIncidents(spark, path).read(),
     "evidence": lambda spark, path: AlertEvidence(spark, path).read(),
 }
 
@@ -54,6 +60,9 @@ _OPTIONS = {
     "--alerts": {"required": True, "help": "the alert topic to read"},
     "--sink": {"required": True, "help": "the topic to publish to"},
     "--batch-cap": {"type": int, "help": "most records (Kafka) or files (folders) per batch"},
+    "--message-cap": {"type": int, "default": MESSAGE_CAP, "help": "most messages per batch (%(default)s)"},
+    "--parse-tasks": {"type": int, "help": "parse on so many tasks, if the topic has too few partitions or files"},
+    "--kafka-option": {"action": "append", "metavar": "KEY=VALUE", "help": "for the connector; may be repeated"},
     "--username": {"help": f"SASL user; the password is read from ${PASSWORD_VARIABLE}"},
     "--mechanism": {"default": Credentials.mechanism, "help": "SASL mechanism (%(default)s)"},
     "--protocol": {"default": Credentials.protocol, "help": "security protocol (%(default)s)"},
@@ -68,12 +77,16 @@ _OPTIONS = {
     "--quiet": {"action": "store_true", "help": "do not list readings, windows and alerts"},
     "--data": {"required": True, "help": "folder of site tables"},
     "--table": {"required": True, "help": "the table's folder"},
+    "--keep-commits": {"type": int, "help": "remove this run's own folders so many commits after they are superseded"},
+    "--keep": {"type": int, "default": DAY, "help": "seconds for which all readings are kept (%(default)s)"},
     "--output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
 }
-_READING = ("--source", "--batch-cap", "--username", "--mechanism", "--protocol")
+_CONNECTING = ("--username", "--mechanism", "--protocol", "--kafka-option", "--parse-tasks")
+_READING = ("--source", "--batch-cap", *_CONNECTING)
 _STREAMING = (*_READING, "--checkpoint", "--every")
-_KEEPING = (*_STREAMING, "--table")
+_KEEPING = (*_STREAMING, "--table", "--keep-commits")
 _WINDOWING = ("--window", "--slide", "--delay")
+_SESSION_OPTIONS = {"parse_tasks": PARSE_TASKS, "keep_commits": KEPT_COMMITS}
 
 
 def _credentials(options: Namespace) -> Credentials | None:
@@ -84,8 +97,15 @@ def _credentials(options: Namespace) -> Credentials | None:
     return Credentials(options.username, os.environ[PASSWORD_VARIABLE], options.mechanism, options.protocol)
 
 
-def _source(options: Namespace, skip_lost: bool = False) -> Source:
-    return open_source(options.source, _credentials(options), options.batch_cap, skip_lost)
+def _kafka_options(options: Namespace) -> dict[str, str]:
+    if not all("=" in option for option in options.kafka_option or ()):
+        raise SystemExit("--kafka-option takes KEY=VALUE")
+    return dict(option.split("=", 1) for option in options.kafka_option or ())
+
+
+def _source(options: Namespace, address: str | None = None, skip_lost: bool = False) -> Source:
+    batch_cap = getattr(options, "batch_cap", None)
+    return open_source(address or options.source, _credentials(options), batch_cap, skip_lost, _kafka_options(options))
 
 
 def _resumed(options: Namespace) -> Run:
@@ -98,11 +118,11 @@ def _windowing(options: Namespace) -> Windowing:
 
 def _alert(spark: SparkSession, options: Namespace) -> None:
     """Publish an alert for each site-wide window of the sensor topic and each rule that it fires."""
-    topics = _source(options, skip_lost=True), open_sink(options.sink, _credentials(options))
+    topics = _source(options, skip_lost=True), open_sink(options.sink, _credentials(options), _kafka_options(options))
     report = None if options.quiet else print
     alert_job = AlertJob(*topics, load_rules(spark, options.rules), _windowing(options), report)
     if options.flush_after is None:
-        await_all(*alert_job.start(spark, _resumed(options)))
+        await_all(alert_job.start(spark, _resumed(options)))
     else:
         IdleFlusher(spark, alert_job, _resumed(options)).run_forever(options.flush_after)
 
@@ -112,6 +132,11 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
     await_all(_INSPECTORS[options.kind].start(spark, _source(options), Run.fresh(spark), print, options.period))
 
 
+def _batches(spark: SparkSession, options: Namespace) -> None:
+    """Drain the sensor topic under a cap on the messages per batch, and report the batches that ran."""
+    _present(drain_in_batches(spark, _source(options), options.message_cap).orderBy("batch_no"), options)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the alert table from the reading archive, replacing what it held."""
     readings = read_table(spark, options.data, "readings")
@@ -130,6 +155,12 @@ def _archive(spark: SparkSession, options: Namespace) -> None:
     await_all(stores.start_archiving(spark, _source(options), archive, _resumed(options)))
 
 
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Delete old readings from the archive table, except those in the window of a published alert."""
+    windows = drained(usable_alerts(_source(options, options.alerts).stream(spark)).select(*WINDOW))
+    expire_readings(stores.archive_table(spark, options.table), windows, options.keep)
+
+
 def _latest_state(spark: SparkSession, options: Namespace) -> None:
     """Keep a table with each sensor's newest reading."""
     table = stores.latest_state_table(spark, options.table)
@@ -165,9 +196,16 @@ def _heat_alarms(spark: SparkSession, options: Namespace) -> None:
     await_all(HeatAlarms(spark, options.table).start(_source(options), _resumed(options)))
 
 
+def _room_incidents(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table with one row per incident in a room, and a quarantine of unusable messages."""
+    inputs = _source(options), read_table(spark, options.data, "sensors"), load_rules(spark, options.rules)
+    run = Run(options.checkpoint, options.every, large_state=True)
+    RoomIncidents(spark, options.table).follow(*inputs, run, _windowing(options))
+
+
 def _evidence(spark: SparkSession, options: Namespace) -> None:
     """Keep a table with the range of raw readings behind each published alert."""
-    alerts = open_source(options.alerts, _credentials(options), options.batch_cap)
+    alerts = _source(options, options.alerts)
     await_all(AlertEvidence(spark, options.table).start(alerts, _source(options), _resumed(options)))
 
 
@@ -193,15 +231,18 @@ def _present(result: DataFrame, options: Namespace) -> None:
 _COMMANDS = {
     "alert": (_alert, (*_STREAMING, "--sink", "--rules", *_WINDOWING, "--flush-after", "--quiet")),
     "inspect": (_inspect, ("kind", *_READING, "--period")),
+    "batches": (_batches, ("--source", "--message-cap", *_CONNECTING, "--output")),
     "backfill": (_backfill, ("--data", "--rules", "--table", *_WINDOWING)),
     "validate": (_validate, _KEEPING),
     "archive": (_archive, _KEEPING),
+    "expire": (_expire, ("--table", "--alerts", "--keep", *_CONNECTING)),
     "latest-state": (_latest_state, _KEEPING),
     "alert-store": (_alert_store, _KEEPING),
     "room-board": (_room_board, (*_KEEPING, "--data", *_WINDOWING)),
     "sensor-alerts": (_sensor_alerts, (*_KEEPING, "--rules", *_WINDOWING)),
     "silences": (_silences, _KEEPING),
     "heat-alarms": (_heat_alarms, _KEEPING),
+    "room-incidents": (_room_incidents, (*_KEEPING, "--data", "--rules", *_WINDOWING)),
     "evidence": (_evidence, (*_KEEPING, "--alerts")),
     "show": (_show, ("writer", "--table", "--output")),
     "run": (_run, ("job", "--data", "--output")),
@@ -233,4 +274,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     elif options.command == "describe":
         print(getdoc(all_jobs()[options.job]))
     else:
-        options.action(spark or build_session(), options)
+        spark = spark or build_session()
+        for name, setting in _SESSION_OPTIONS.items():
+            if getattr(options, name, None) is not None:
+                spark.conf.set(setting.key, getattr(options, name))
+        options.action(spark, options)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The physically possible values, ends included: degrees Celsius and percent relative humidity.
 TEMPERATURE_RANGE = (-300, 300)
 HUMIDITY_RANGE = (0, 100)
+_UNITS_PER_ONE = 10_000
+_GREATEST_IN_UNITS = 1e6
 
 
 def to_tenth(value: Column | str) -> Column:
@@ -13,9 +15,30 @@ def to_tenth(value: Column | str) -> Column:
     return F.round(value, 1)
 
 
+def exact_parts(value: Column | str) -> tuple[Column, Column]:
+    """A measure as a whole number of ten-thousandths and a rest, to be summed separately.
+
+    Sums of tenths depend on their order, which would decide how an exact half is rounded. Sums of whole numbers
+    do not. The rest is 0 for anything that a device sends; it carries further decimals, huge values and NaN.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    units = F.when(F.abs(value) < _GREATEST_IN_UNITS, F.rint(value * _UNITS_PER_ONE)).otherwise(0.0)
+    return units, value - units / _UNITS_PER_ONE
+
+
+def mean_of_parts(units: Column, rest: Column, count: Column) -> Column:
+    """The mean behind sums of `exact_parts`. One division gives the double that prints as the true mean."""
+    return F.try_divide(units, count * _UNITS_PER_ONE) + F.try_divide(rest, count)
+
+
+def exact_mean(value: Column | str) -> Column:
+    """An average that is the same however the rows are partitioned: nulls are skipped and a NaN spreads."""
+    return mean_of_parts(*map(F.sum, exact_parts(value)), F.count(value))
+
+
 def mean_to_tenth(value: Column | str) -> Column:
-    """The reported average: nulls are skipped and a NaN spreads."""
-    return to_tenth(F.avg(value))
+    """The reported average."""
+    return to_tenth(exact_mean(value))
 
 
 def without_nan(value: Column | str) -> Column:

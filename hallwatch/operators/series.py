@@ -1,9 +1,8 @@
 """Each sensor's temperature as a time series, without the readings that cannot be true."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from hallwatch.functions.measures import has_sound_temperature
+from hallwatch.functions.measures import exact_mean, has_sound_temperature
 from hallwatch.functions.times import MINUTE, period_number
 
 # The order of a sensor's readings; the id settles those with the same event time.
@@ -20,4 +19,4 @@ def minute_means(readings: DataFrame, *aggregates: Column) -> DataFrame:
     A sensor has at most 1,440 of these rows per day however much it sends, so none is hot any more.
     """
     per_minute = temperatures(readings).groupBy("sensor_id", period_number("event_time", MINUTE).alias("minute"))
-    return per_minute.agg(F.avg("temperature").alias("t_mean"), *aggregates)
+    return per_minute.agg(exact_mean("temperature").alias("t_mean"), *aggregates)

@@ -7,19 +7,21 @@ from math import gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.functions.measures import mean_to_tenth, to_tenth
-from hallwatch.functions.times import period_start
+from hallwatch.functions.measures import exact_parts, mean_of_parts, mean_to_tenth, to_tenth
+from hallwatch.functions.times import DAY, period_start, plus_seconds
 
 WINDOW = ("window_start", "window_end")
-SUMS_SCHEMA = "reading_count BIGINT, t_sum DOUBLE, t_count BIGINT, h_sum DOUBLE, h_count BIGINT"
+SUMS_SCHEMA = (
+    "reading_count BIGINT, t_units DOUBLE, t_rest DOUBLE, t_count BIGINT, h_units DOUBLE, h_rest DOUBLE, h_count BIGINT"
+)
+_FOUR_THOUSAND_YEARS = 1_460_970 * DAY
 
 
 @dataclass(frozen=True)
 class Windowing:
     """Windows last `size` seconds, start every `slide` from the epoch and exclude their end.
 
-    On a stream a window closes once a reading `delay` seconds past its end has been seen. The watermark
-    starts at the epoch, so windows before 1970 are closed from the beginning.
+    On a stream a window closes once a reading `delay` seconds past its end has been seen.
     """
 
     size: int = 60
@@ -38,8 +40,27 @@ class Windowing:
     def of(self, time: Column | str) -> Column:
         return F.window(time, f"{self.size} seconds", f"{self.slide} seconds")
 
+    @property
+    def lead(self) -> int:
+        """The seconds by which a stream's clock runs ahead of event time: 4,000 years, in whole slides.
+
+        Spark's watermark starts at the epoch, so on the true clock any reading before 1970 would be late from the
+        start. Progress reports show the watermark on the stream's clock, with the same date in a later year.
+        """
+        return _FOUR_THOUSAND_YEARS - _FOUR_THOUSAND_YEARS % self.slide
+
     def watermarked(self, readings: DataFrame) -> DataFrame:
-        return readings.withWatermark("event_time", f"{self.delay} seconds")
+        """Put `event_time` on the stream's clock and let it move the watermark."""
+        ahead = readings.withColumn("event_time", plus_seconds("event_time", self.lead))
+        return ahead.withWatermark("event_time", f"{self.delay} seconds")
+
+    def closed(self, windows: DataFrame) -> DataFrame:
+        """Flatten the `window` of an aggregation of `watermarked` readings, and put it back on the true clock."""
+        return flatten_window(windows).withColumns({bound: plus_seconds(bound, -self.lead) for bound in WINDOW})
+
+    def pane_of(self, time: str) -> Column:
+        """A window of one `pane`, for a step that comes before the sliding windows on a stream."""
+        return F.window(time, f"{self.pane} seconds").alias("pane")
 
 
 STANDARD = Windowing()
@@ -67,7 +88,7 @@ def per_window(
     if not readings.isStreaming:
         return in_windows(readings, windowing).groupBy(*keys, *WINDOW).agg(*aggregates)
     # Only the struct carries the watermark, although plain columns are quicker to group by.
-    return flatten_window(windowing.watermarked(readings).groupBy(*keys, windowing.of("event_time")).agg(*aggregates))
+    return windowing.closed(windowing.watermarked(readings).groupBy(*keys, windowing.of("event_time")).agg(*aggregates))
 
 
 def averages() -> list[Column]:
@@ -91,25 +112,33 @@ def site_panes(readings: DataFrame, seconds: int) -> DataFrame:
     return timed.groupBy(period_start("event_time", seconds).alias("event_time")).agg(*sums())
 
 
+def summands(prefix: str, value: Column | str) -> dict[str, Column]:
+    """What one temperature (`t`) or humidity (`h`) adds to each of its `sums`."""
+    units, rest = exact_parts(value)
+    return {f"{prefix}_units": units, f"{prefix}_rest": rest, f"{prefix}_count": F.isnotnull(value).cast("int")}
+
+
+def measure_sums(prefix: str, value: Column | str) -> list[Column]:
+    return [F.sum(summand).alias(name) for name, summand in summands(prefix, value).items()]
+
+
 def sums() -> list[Column]:
     """Aggregates of readings (`SUMS_SCHEMA`) that, unlike averages, can be added up later."""
-    return [
-        F.count("*").alias("reading_count"),
-        F.sum("temperature").alias("t_sum"),
-        F.count("temperature").alias("t_count"),
-        F.sum("humidity").alias("h_sum"),
-        F.count("humidity").alias("h_count"),
-    ]
+    return [F.count("*").alias("reading_count"), *measure_sums("t", "temperature"), *measure_sums("h", "humidity")]
+
+
+def added_measure_sums(prefix: str) -> list[Column]:
+    return [F.sum(f"{prefix}_{part}").alias(f"{prefix}_{part}") for part in ("units", "rest", "count")]
 
 
 def added_sums() -> list[Column]:
     """Aggregates that add up rows of `sums`."""
-    return [F.sum(name).alias(name) for name in ("reading_count", "t_sum", "t_count", "h_sum", "h_count")]
+    return [F.sum("reading_count").alias("reading_count"), *added_measure_sums("t"), *added_measure_sums("h")]
 
 
 def mean_of_sums(prefix: str) -> Column:
     """The unrounded mean temperature (`t`) or humidity (`h`) behind a row of `sums`."""
-    return F.try_divide(f"{prefix}_sum", f"{prefix}_count")
+    return mean_of_parts(F.col(f"{prefix}_units"), F.col(f"{prefix}_rest"), F.col(f"{prefix}_count"))
 
 
 def averages_of_sums() -> list[Column]:

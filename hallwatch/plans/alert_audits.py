@@ -14,7 +14,14 @@ from hallwatch.operators.intervals import interval_join
 from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.medians import group_medians
 from hallwatch.operators.skew import Lookup
-from hallwatch.operators.windows import STANDARD, WINDOW, window_averages
+from hallwatch.operators.windows import (
+    STANDARD,
+    WINDOW,
+    added_measure_sums,
+    mean_of_sums,
+    measure_sums,
+    window_averages,
+)
 from hallwatch.plans.incidents import published
 from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sources.tables import read_table
@@ -80,15 +87,16 @@ def outlying_sensors(alerts: DataFrame, readings: DataFrame, top: int = 3) -> Da
     per_sensor = materialize(
         interval_join(sound, windows, "event_time", WINDOW, STANDARD.slide)
         .groupBy(*WINDOW, "sensor_id")
-        .agg(F.sum("temperature").alias("t_sum"), F.count("*").alias("t_count"))
+        .agg(*measure_sums("t", "temperature"))
     )
-    site = per_sensor.groupBy(*WINDOW).agg(to_tenth(F.sum("t_sum") / F.sum("t_count")).alias("site_t_avg"))
+    average = to_tenth(mean_of_sums("t"))
+    site = per_sensor.groupBy(*WINDOW).agg(*added_measure_sums("t")).select(*WINDOW, average.alias("site_t_avg"))
     tenths_apart = F.rint(10 * F.abs(F.col("sensor_t_avg") - F.col("site_t_avg")))
     # Spark applies the rank limit to each input partition as well, so a dense window is thinned before the shuffle.
     rank = F.row_number().over(Window.partitionBy(*WINDOW).orderBy(tenths_apart.desc(), "sensor_id"))
     return (
         Lookup(materialize(site), WINDOW)
-        .join(per_sensor.withColumn("sensor_t_avg", to_tenth(F.col("t_sum") / F.col("t_count"))))
+        .join(per_sensor.withColumn("sensor_t_avg", average))
         .select(*WINDOW, rank.alias("sensor_rank"), "sensor_id", "sensor_t_avg", "site_t_avg")
         .where(F.col("sensor_rank") <= top)
     )

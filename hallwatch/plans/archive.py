@@ -12,7 +12,7 @@ from hallwatch.operators.ordered import Ordered, Reach, nearest
 from hallwatch.operators.recurrence import with_recurrence
 from hallwatch.operators.series import READING_ORDER, temperatures
 from hallwatch.operators.thinning import thin
-from hallwatch.operators.windows import added_sums, mean_of_sums
+from hallwatch.operators.windows import added_sums, mean_of_sums, summands
 from hallwatch.sinks.folders import Load
 from hallwatch.sources.tables import read_table
 from hallwatch.sources.topics import FolderTopic, Sink
@@ -48,8 +48,7 @@ def write_rollups(readings: DataFrame, path: str) -> DataFrame:
     parts = {"period_start": F.col("event_time"), "reading_count": F.lit(1)}
     for prefix, (measure, possible) in _MEASURES.items():
         value = F.when(F.col(measure).between(*possible), F.col(measure))
-        parts |= {f"{prefix}_{part}": value for part in ("sum", "min", "max")}
-        parts[f"{prefix}_count"] = value.isNotNull().cast("int")
+        parts |= {**summands(prefix, value), f"{prefix}_min": value, f"{prefix}_max": value}
     extremes = [fold(name).alias(name) for name, fold in _EXTREMES.items()]
     means = {f"{prefix}_mean": mean_of_sums(prefix) for prefix in _MEASURES}
 

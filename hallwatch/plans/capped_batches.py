@@ -1,21 +1,17 @@
-"""What a cap on the records per micro-batch does to the alert job, worked out without running the batches.
+"""What a cap on the records per micro-batch does to the watermark.
 
-Which readings are late depends on where batches are cut, so the cap changes the alerts. All that a batch
-inherits from those before it is the watermark, a running maximum, so they can all be judged in parallel.
+Which readings are late depends on where batches are cut. All that a batch inherits from those before it is the
+watermark, a running maximum, so they can all be audited in parallel.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
 from hallwatch.functions.codec import with_reading
 from hallwatch.functions.times import plus_seconds
-from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.ordered import Ordered, Reach, greatest, row_count
-from hallwatch.operators.windows import STANDARD, WINDOW, Windowing, averages, in_windows
-from hallwatch.plans.site_alerts import site_rules
+from hallwatch.operators.windows import STANDARD
 from hallwatch.sources.tables import DELIVERY_ORDER, read_messages
 from hallwatch.storage import materialize
 
@@ -23,44 +19,20 @@ from hallwatch.storage import materialize
 BATCH_CAP = 50
 
 
-def _batches(messages: DataFrame, cap: int, delay: int, measures: Sequence[str] = ()) -> Ordered:
-    """One row per batch with its watermark and, in `content`, its at most `cap` event times and `measures`."""
-    decoded = materialize(with_reading(messages).select(*DELIVERY_ORDER, "event_time", *measures))
+def audit_batches(messages: DataFrame, cap: int = BATCH_CAP, delay: int = STANDARD.delay) -> DataFrame:
+    """Each batch's size, span of event times, watermark and number of readings behind the watermark."""
+    decoded = materialize(with_reading(messages).select(*DELIVERY_ORDER, "event_time"))
     numbered = Ordered.of(decoded, [], DELIVERY_ORDER).scan(position=row_count(Reach.BEFORE)).result()
     batches = numbered.groupBy(F.expr(f"position DIV {cap}").alias("batch_no")).agg(
         F.count("*").alias("message_count"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
-        F.collect_list(F.struct("event_time", *measures)).alias("content"),
+        F.collect_list("event_time").alias("times"),
     )
     in_order = Ordered.of(materialize(batches), [], ["batch_no"])
-    return in_order.scan(watermark_time=greatest(plus_seconds("last_event", -delay), Reach.BEFORE))
-
-
-def audit_batches(messages: DataFrame, cap: int = BATCH_CAP, delay: int = STANDARD.delay) -> DataFrame:
-    """Each batch's size, span of event times, watermark and number of readings behind the watermark."""
-    batches = _batches(messages, cap, delay).result()
-    late = F.filter("content", lambda reading: reading["event_time"] < F.col("watermark_time"))
-    return batches.withColumn("late_count", F.size(late).cast("bigint")).drop("content")
-
-
-def capped_alerts(
-    messages: DataFrame, rules: RuleBook, cap: int = BATCH_CAP, windowing: Windowing = STANDARD
-) -> DataFrame:
-    """The alerts that the alert job publishes when it drains `messages` at `cap` records per batch.
-
-    A batch closes windows only after it has counted its own readings, so a reading is turned away by the
-    watermark of the batch before its own.
-    """
-    batches = _batches(messages, cap, windowing.delay, ["temperature", "humidity"]).scan(
-        closed_until=greatest("watermark_time", Reach.BEFORE),
-        final_watermark=greatest(plus_seconds("last_event", -windowing.delay), Reach.ALL),
-    )
-    readings = batches.result().select("closed_until", "final_watermark", F.inline("content"))
-    counted = in_windows(readings, windowing).where(
-        "window_end > greatest(closed_until, timestamp_seconds(0)) AND window_end <= final_watermark"
-    )
-    return rules.alerts(counted.groupBy(*WINDOW).agg(*averages()))
+    audited = in_order.scan(watermark_time=greatest(plus_seconds("last_event", -delay), Reach.BEFORE)).result()
+    late = F.filter("times", lambda time: time < F.col("watermark_time"))
+    return audited.withColumn("late_count", F.size(late).cast("bigint")).drop("times")
 
 
 @job
@@ -70,12 +42,3 @@ def capped_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per batch: its size, its span of event times, the watermark that it meets and its readings behind that.
     """
     return audit_batches(read_messages(spark, data_dir, "sensor_messages"))
-
-
-@job
-def capped_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the alerts of a run over the sensor topic at 50 records per batch, late readings dropped.
-
-    The columns are those of `sensor_alert_job`, so the two show what such a cap costs.
-    """
-    return capped_alerts(read_messages(spark, data_dir, "sensor_messages"), site_rules(spark, data_dir))

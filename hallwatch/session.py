@@ -31,7 +31,7 @@ def build_session(
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number session setting. These choose between plans and never change a result."""
+    """A whole-number session setting. These steer how a job works and never change its result."""
 
     key: str
     default: int
@@ -46,6 +46,10 @@ BROADCAST_BYTES = Setting("spark.hallwatch.broadcastBytes", 64 << 20)
 HOT_KEY_ROWS = Setting("spark.hallwatch.hotKeyRows", 16_384)
 # The rows per side in one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.hallwatch.tileRows", 512)
+# Over how many tasks to shuffle messages before parsing them, for a topic with fewer partitions or files than cores.
+PARSE_TASKS = Setting("spark.hallwatch.parseTasks", 0)
+# For how many commits a table's writer keeps folders of its own that it has superseded; 0 is for good.
+KEPT_COMMITS = Setting("spark.hallwatch.keptCommits", 0)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -1 +1 @@
-"""Where results go: append-only folders, tables with upserts and listings for people. No sink deletes anything."""
+"""Where results go: append-only folders, tables with upserts and listings for people."""

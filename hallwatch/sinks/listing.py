@@ -2,23 +2,81 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from threading import Condition
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 Report = Callable[[str], None]
 
 LOGGER = logging.getLogger("hallwatch")
 log_report: Report = LOGGER.info
 
+_LINE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "false"}
+_LAST_LISTING_SECONDS = 30
+
 
 def listing_line(columns: Sequence[str]) -> Column:
     """The columns as one line of JSON, with nulls shown and text uncut."""
-    return F.to_json(F.struct(*columns), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    return F.to_json(F.struct(*columns), _LINE_OPTIONS)
 
 
-def report_first(rows: DataFrame, order: Sequence[str], limit: int, title: str, report: Report) -> None:
-    """Report the first `limit` rows in `order` under `title`, or nothing if there are none."""
-    lines = [line for (line,) in rows.orderBy(*order).limit(limit).select(listing_line(rows.columns)).collect()]
+def report_first(rows: DataFrame, order: Sequence[str], limit: int, line: Column, title: str, report: Report) -> bool:
+    """Report the `line` of the first `limit` rows in `order` under `title`. Returns whether there were any."""
+    lines = [text for (text,) in rows.orderBy(*order).limit(limit).select(line).collect()]
     if lines:
         report("\n".join([title, *lines]))
+    return bool(lines)
+
+
+class StreamListing(StreamingQueryListener):
+    """Lists the first rows of each batch at some point within a stream, without a query of its own.
+
+    Build the rest of the stream on `rows`. Each task keeps its `limit` first rows in a heap as they pass, and Spark
+    hands the first of those over with the batch's progress.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], limit: int, what: str, report: Report):
+        self._name, self._what, self._report = f"listing_{uuid4().hex}", what, report
+        self._streams, self._ended_runs, self._news = rows.sparkSession.streams, set(), Condition()
+        entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))
+        first = F.sort_array(InternalFunction.collect_top_k(entry, limit, True))
+        lines = F.transform(first, lambda listed: F.to_json(listed["row"], _LINE_OPTIONS))
+        self.rows = rows.observe(self._name, F.array_join(lines, "\n").alias("lines"))
+
+    def start(self, start_query: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:
+        """Start a query on `rows`. Stopping it waits until its last batch has been listed."""
+        self._streams.addListener(self)
+        return _ListedQuery(start_query(self.rows), self)
+
+    def finish(self, query: StreamingQuery) -> None:
+        with self._news:
+            self._news.wait_for(lambda: query.runId in self._ended_runs, _LAST_LISTING_SECONDS)
+        self._streams.removeListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        observed = event.progress.observedMetrics.get(self._name)
+        if observed and observed["lines"]:
+            self._report(f"{self._what} of batch {event.progress.batchId}:\n{observed['lines']}")
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._news:
+            self._ended_runs.add(str(event.runId))
+            self._news.notify_all()
+
+
+class _ListedQuery(StreamingQuery):
+    def __init__(self, query: StreamingQuery, listing: StreamListing):
+        super().__init__(query._jsq)
+        self._listing = listing
+
+    def stop(self) -> None:
+        super().stop()
+        self._listing.finish(self)

@@ -1,26 +1,37 @@
-"""Upserts into partitioned Parquet that are atomic and safe to repeat.
+"""Changes to partitioned Parquet that are atomic and safe to repeat.
 
-Overwriting a folder that the same job reads loses data if the job dies halfway. So a write puts the
-partitions that it changes into a new folder, and then adds a small commit file that lists the current
-folders and the loads applied so far. Other partitions are neither read nor rewritten. A table takes one
-writer at a time.
+Overwriting a folder that the same job reads loses data if the job dies halfway. So a write puts its rows into new
+folders, and then adds a small commit file that lists the current folders and the loads applied so far. A table
+takes one writer at a time.
+
+A daily load can afford to `upsert`, which rewrites the partitions that it touches. A stream instead appends just
+the rows that its batch changed, and leaves it to the table's `merge` to reduce them to one per key when they are read.
 """
 
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallwatch.session import KEPT_COMMITS
 from hallwatch.sinks.folders import Load
 from hallwatch.sources.tables import no_rows
 from hallwatch.storage import SharedPath, materialize
 
+Merge = Callable[[DataFrame], DataFrame]
+
+# An append that leaves a partition with more folders than this compacts the smaller ones.
+MOST_FOLDERS = 8
+_MOST_TIME_RANGES = 32
 _PARTITION = "part"
 
 
@@ -43,48 +54,74 @@ class _Commit:
     def read(cls, file: SharedPath) -> _Commit:
         return cls(**json.loads(file.read_text()))
 
+    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        named = (folders for name, folders in self.folders.items() if partitions is None or name in partitions)
+        return [folder for folders in named for folder in folders]
 
-class Table:
-    """The table at `path`. `partition_by` gives a row's partition, which is never null and never changes for a key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column):
-        self._spark = spark
+class Table:
+    """The table at `path`. `partition_by` gives a row's partition, which is never null and never changes for a key.
+
+    `merge` must give the same rows in whatever grouping and order it meets the appended ones.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Column | None = None,
+        merge: Merge | None = None,
+    ):
+        self._spark, self._merge = spark, merge
         self._data, self._commits = SharedPath(spark, path) / "data", SharedPath(spark, path) / "commits"
         self._empty = no_rows(spark, schema)
-        self._partition = partition_by.cast("string").alias(_PARTITION)
+        self._partition = (F.lit(0) if partition_by is None else partition_by).cast("string").alias(_PARTITION)
         names = self._commits.names()
         self._known = _Commit.read(self._commits / names[-1]) if names else _Commit()
+        self._retention = _Retention(self._data, KEPT_COMMITS.of(spark))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of all partitions, or of the named ones."""
-        paths = [
-            f"{self._data.location}/{folder}"
-            for partition, folders in self._head().folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
-
-    def read_for(self, rows: DataFrame) -> DataFrame:
-        """The committed rows of the partitions that `rows` would belong to."""
-        return self.read(self._partitions_of(rows)) if self._head().folders else self._empty
+        head = self._head()
+        names = head.folders.keys() if partitions is None else head.folders.keys() & partitions
+        scattered = {name for name in names if self._merge and len(head.folders[name]) > 1}
+        rows = self._scan(head.folders_of(names - scattered))
+        return rows.unionByName(self._merged(head.folders_of(scattered))) if scattered else rows
+
+    def read_unmerged(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they were appended. Unlike after a merge, a filter on any column reaches the files."""
+        return self._scan(self._head().folders_of(partitions))
+
+    def read_near(self, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
+        """In the partitions that `rows` would belong to, at least what lies within the margin of their `time`."""
+        if not self._head().folders:
+            return self._empty
+        seconds = F.unix_seconds(time)
+        extent = (F.min(seconds) - margin_seconds).alias("first"), (F.max(seconds) + margin_seconds + 1).alias("last")
+        extents = sorted(rows.groupBy(self._partition).agg(*extent).collect(), key=lambda row: row["first"])
+        # Neighbouring partitions share a range if there are many, which keeps the filter small.
+        step = len(extents) // _MOST_TIME_RANGES + 1
+        groups = (extents[start : start + step] for start in range(0, len(extents), step))
+        ranges = ((F.lit(group[0]["first"]), F.lit(max(row["last"] for row in group))) for group in groups)
+        tests = (F.col(time).between(*map(F.timestamp_seconds, ends)) for ends in ranges)
+        return self.read({row[_PARTITION] for row in extents}).where(reduce(or_, tests, F.lit(False)))
 
     def has_applied(self, load: Load) -> bool:
         return self._head().loads.get(load.origin, -1) >= load.number
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._commit(rows, self._head().folders, None)
+    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Put `rows` in the place of the named partitions, or of the whole table."""
+        self._commit(rows, self._head().folders_of(partitions), None)
 
     def append(self, rows: DataFrame, load: Load) -> None:
-        self.replace(rows, (), load)
-
-    def replace(self, rows: DataFrame, partitions: Collection[str], load: Load) -> None:
-        """Empty the named partitions and add `rows`, unless the load has been applied."""
+        """Add `rows`, unless the load has been applied. For a table with a `merge` they have one row per key."""
         if not self.has_applied(load):
-            self._commit(rows, partitions, load)
+            self._commit(rows, (), load)
+            crowded = (folders for folders in self._head().folders.values() if len(folders) > MOST_FOLDERS)
+            self._rewrite([folder for folders in crowded for folder in self._worth_compacting(folders)])
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
+    def upsert(self, changes: DataFrame, merge: Merge, load: Load | None = None) -> None:
         """Apply `changes`, which have one row per key, unless they are a `load` that has been applied.
 
         `merge` gets the changes together with the stored rows of their partitions, and reduces these to
@@ -96,39 +133,79 @@ class Table:
             self._commit(changes, (), load)
             return
         changes = materialize(changes.select(*self._empty.columns))
-        touched = self._partitions_of(changes) & self._head().folders.keys()
+        touched = self.partitions_of(changes) & self._head().folders.keys()
         meets_stored = self._partition.isin(*touched)
         merged = merge(self.read(touched).union(changes.where(meets_stored)))
-        self._commit(changes.where(~meets_stored).unionByName(merged), touched, load)
+        self._commit(changes.where(~meets_stored).unionByName(merged), self._head().folders_of(touched), load)
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders, whose small files slow reading."""
-        scattered = [partition for partition, folders in self._head().folders.items() if len(folders) > 1]
-        if scattered:
-            self._commit(self.read(scattered), scattered, None)
+        """Bring each partition that appends have spread over several folders into one."""
+        self._rewrite([folder for folders in self._head().folders.values() if len(folders) > 1 for folder in folders])
 
     def stale_folders(self) -> list[str]:
         """Superseded or abandoned folders. While nothing writes, a retention job may remove them."""
-        current = {folder for folders in self._head().folders.values() for folder in folders}
+        current = set(self._head().folders_of(None))
         present = (f"{write}/{name}" for write in self._data.names() for name in (self._data / write).names())
         return [f"{self._data.location}/{folder}" for folder in present if folder not in current]
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self._data.location}/{folder}" for folder in folders]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        return self._merge(self._scan(folders)) if self._merge else self._scan(folders)
+
+    def _rewrite(self, folders: list[str]) -> None:
+        if folders:
+            self._commit(self._merged(folders), folders, None)
+
+    def _worth_compacting(self, folders: list[str]) -> list[str]:
+        """The newest folders. An old one joins them only once they outweigh it, so a row is seldom rewritten."""
+        sizes = [(self._data / folder).size() for folder in folders]
+        outweighed = (place for place, size in enumerate(sizes) if size < sum(sizes[place + 1 :]))
+        return folders[next(outweighed, -2) :]
+
     def _head(self) -> _Commit:
         """The newest commit. Only the versions after the last one seen are looked for."""
         while (later := self._commits / _commit_name(self._known.version + 1)).exists():
             self._known = _Commit.read(later)
         return self._known
 
-    def _commit(self, rows: DataFrame, emptied: Collection[str], load: Load | None) -> None:
-        head, write = self._head(), uuid4().hex
+    def _commit(self, rows: DataFrame, superseded: Collection[str], load: Load | None) -> None:
+        head, write, superseded = self._head(), uuid4().hex, set(superseded)
         output = self._data / write
         rows.select(*self._empty.columns, self._partition).write.partitionBy(_PARTITION).parquet(output.location)
 
-        folders = {partition: list(kept) for partition, kept in head.folders.items() if partition not in emptied}
+        kept = {name: [folder for folder in some if folder not in superseded] for name, some in head.folders.items()}
+        folders = {name: some for name, some in kept.items() if some}
         for name in output.names():
             folders.setdefault(unquote(name.removeprefix(f"{_PARTITION}=")), []).append(f"{write}/{name}")
         commit = _Commit(head.version + 1, folders, head.loads | ({load.origin: load.number} if load else {}))
         self._commits.add_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+        self._retention.after_commit(write, superseded)
+
+
+class _Retention:
+    """Removes folders `kept_commits` after they were superseded, but only those that this very writer made."""
+
+    def __init__(self, data: SharedPath, kept_commits: int):
+        self._data, self._kept_commits = data, kept_commits
+        self._own: dict[str, set[str]] = {}
+        self._recent: deque[set[str]] = deque()
+
+    def after_commit(self, write: str, superseded: set[str]) -> None:
+        if not self._kept_commits:
+            return
+        self._own[write] = {f"{write}/{name}" for name in (self._data / write).names()}
+        self._recent.append(superseded)
+        expired = self._recent.popleft() if len(self._recent) > self._kept_commits else set()
+        for own_write, folders in list(self._own.items()):
+            for folder in folders & expired:
+                (self._data / folder).remove()
+                folders.remove(folder)
+            if not folders:
+                (self._data / own_write).remove()
+                del self._own[own_write]

@@ -1,14 +1,44 @@
-"""Playing a captured topic back period by period, as the broker once delivered it."""
+"""Playing a stored topic back as the broker once delivered it: period by period, or so many messages at a time."""
 
 from collections.abc import Iterator
+from dataclasses import replace
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hallwatch.functions.times import period_number
-from hallwatch.sources.topics import CapturedTopic
+from hallwatch.operators.ordered import Ordered, Reach, row_count
+from hallwatch.sources.tables import DELIVERY_ORDER
+from hallwatch.sources.topics import CapturedTopic, FolderTopic, KafkaTopic
 from hallwatch.storage import SharedPath, scratch_path
 
+_MESSAGES_PER_FILE = 1_000_000
+
+
+def capped(
+    spark: SparkSession, topic: KafkaTopic | CapturedTopic | FolderTopic, message_cap: int
+) -> KafkaTopic | CapturedTopic:
+    """The topic such that every batch but the last takes `message_cap` messages.
+
+    Spark caps the batches of a stored topic by files. So its messages are copied, in `DELIVERY_ORDER`, into files
+    of which a fixed number hold just that many.
+    """
+    if message_cap < 1:
+        raise ValueError("a batch must hold at least one message")
+    if isinstance(topic, KafkaTopic):
+        return replace(topic, batch_cap=message_cap)
+    files_per_batch, copy = ceil(message_cap / _MESSAGES_PER_FILE), SharedPath(spark, scratch_path(spark, "capped"))
+    numbered = Ordered.of(topic.snapshot(spark), [], DELIVERY_ORDER).scan(file=row_count(Reach.BEFORE)).result()
+    filed = numbered.withColumn("file", F.expr(f"file * {files_per_batch} DIV {message_cap:d}"))
+    filed.repartition("file").write.option("maxRecordsPerFile", 0).partitionBy("file").parquet(copy.location)
+    # A file stream goes by modification time.
+    for folder in copy.names():
+        (name,) = (copy / folder).names()
+        (copy / folder / name).set_modified(int(folder.removeprefix("file=")) + 1)
+    return CapturedTopic(copy.location, files_per_batch)
+
 
 class Replay:
     """Delivers captured messages to `topic`, all those of one period of broker time at once.
@@ -25,8 +55,7 @@ class Replay:
         periods.write.partitionBy("period").parquet(self._waiting.location)
         self._delivered.make_folder()
         self._periods = sorted(self._waiting.names(), key=lambda name: int(name.removeprefix("period=")))
-        period_bytes = self._waiting.size() // max(len(self._periods), 1)
-        self.topic = CapturedTopic(self._delivered.location, batch_bytes=period_bytes)
+        self.topic = CapturedTopic(self._delivered.location)
 
     def deliveries(self) -> Iterator[str]:
         """Deliver the periods in order, pausing after each."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hallwatch.storage import SharedPath
+from hallwatch.session import PARSE_TASKS
 
 MESSAGE_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, broker_time TIMESTAMP, payload STRING"
 # The order in which a topic's messages count as having been delivered.
@@ -31,11 +31,6 @@ SCHEMAS = {
     ),
 }
 
-# Stored messages are spread over the cores only between these sizes: below, a shuffle costs more than the
-# parsing, and above, the files split into enough tasks by themselves.
-_SPREAD_BYTES = range(256 << 10, 16 << 20)
-_LEAST_BYTES_PER_TASK = 96 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -46,17 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread_for_parsing(messages: DataFrame, stored_bytes: int) -> DataFrame:
-    """Use several cores on a few megabytes of messages, which pack small but take seconds to parse."""
-    if stored_bytes not in _SPREAD_BYTES:
-        return messages
-    tasks = min(messages.sparkSession.sparkContext.defaultParallelism, stored_bytes // _LEAST_BYTES_PER_TASK)
-    return messages.repartition(tasks, "partition_id", "msg_offset")
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Deal the messages out over `spark.hallwatch.parseTasks` tasks, if the session asks for that."""
+    tasks = PARSE_TASKS.of(messages.sparkSession)
+    return messages.repartition(tasks, "partition_id", "msg_offset") if tasks else messages
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a captured topic whose payloads are about to be decoded."""
-    return spread_for_parsing(read_table(spark, data_dir, name), SharedPath(spark, table_path(data_dir, name)).size())
+    return spread_for_parsing(read_table(spark, data_dir, name))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

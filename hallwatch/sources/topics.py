@@ -87,7 +87,8 @@ class KafkaTopic:
         return {"topic": self.name, **self._connection()}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return messages_of_records(spark.readStream.format(KAFKA_FORMAT).options(**self.read_options()).load())
+        records = spark.readStream.format(KAFKA_FORMAT).options(**self.read_options()).load()
+        return spread_for_parsing(messages_of_records(records))
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         records = messages.select(F.col("payload").alias("value"))
@@ -104,6 +105,15 @@ def messages_of_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _messages_of_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.xxhash64("_metadata.file_path").alias("partition_id"),
+        F.xxhash64("value").alias("msg_offset"),
+        F.col("_metadata.file_modification_time").alias("broker_time"),
+        F.col("value").alias("payload"),
+    )
+
+
 def _file_reader(spark: SparkSession, batch_cap: int | None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", batch_cap) if batch_cap else reader
@@ -121,13 +131,11 @@ class FolderTopic:
     batch_cap: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        lines = _file_reader(spark, self.batch_cap).text(self.path)
-        return lines.select(
-            F.xxhash64("_metadata.file_path").alias("partition_id"),
-            F.xxhash64("value").alias("msg_offset"),
-            F.col("_metadata.file_modification_time").alias("broker_time"),
-            F.col("value").alias("payload"),
-        )
+        return spread_for_parsing(_messages_of_lines(_file_reader(spark, self.batch_cap).text(self.path)))
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The messages that are there now, as a table."""
+        return _messages_of_lines(spark.read.option("recursiveFileLookup", True).text(self.path))
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         append_once(messages.select("payload"), self.path, load, "text")
@@ -139,23 +147,22 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class CapturedTopic:
-    """A Parquet file or folder of captured messages.
-
-    `batch_cap` limits the files per micro-batch. `batch_bytes` is a batch's usual size, if not the whole.
-    """
+    """A Parquet file or folder of captured messages. `batch_cap` limits the files per micro-batch."""
 
     path: str
     batch_cap: int | None = None
-    batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        stored, pattern = SharedPath(spark, self.path), self.path
-        if stored.is_file():
+        pattern = self.path
+        if SharedPath(spark, self.path).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = pattern.rpartition("/")
             pattern = f"{folder}{slash}{{{name}}}"
-        messages = _file_reader(spark, self.batch_cap).schema(MESSAGE_SCHEMA).parquet(pattern)
-        return spread_for_parsing(messages, self.batch_bytes or stored.size())
+        return spread_for_parsing(_file_reader(spark, self.batch_cap).schema(MESSAGE_SCHEMA).parquet(pattern))
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The messages that are there now, as a table."""
+        return spark.read.option("recursiveFileLookup", True).schema(MESSAGE_SCHEMA).parquet(self.path)
 
 
 def sensor_topic(data_dir: str) -> CapturedTopic:
@@ -166,24 +173,33 @@ def alert_topic(data_dir: str) -> CapturedTopic:
     return CapturedTopic(table_path(data_dir, "alert_messages"))
 
 
-def _kafka_topic(address: str, **settings) -> KafkaTopic:
+def _servers_and_name(address: str) -> tuple[str, str]:
     servers, _, name = address.removeprefix(_KAFKA_PREFIX).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_PREFIX}host:port[,host:port]/topic, got {address!r}")
-    return KafkaTopic(servers, name, **settings)
+    return servers, name
 
 
 def open_source(
-    address: str, credentials: Credentials | None = None, batch_cap: int | None = None, skip_lost: bool = False
+    address: str,
+    credentials: Credentials | None = None,
+    batch_cap: int | None = None,
+    skip_lost: bool = False,
+    options: Mapping[str, str] | None = None,
 ) -> Source:
-    """The topic at `kafka://servers/name`, the capture at a path ending in `.parquet`, or a folder of lines."""
+    """The topic at `kafka://servers/name`, the capture at a path ending in `.parquet`, or a folder of lines.
+
+    `options` are for the Kafka connector, such as `kafka.ssl.truststore.location`.
+    """
     if address.startswith(_KAFKA_PREFIX):
-        return _kafka_topic(address, credentials=credentials, batch_cap=batch_cap, skip_lost=skip_lost)
+        return KafkaTopic(*_servers_and_name(address), credentials, batch_cap, skip_lost, options or {})
     if address.rstrip("/").endswith(_CAPTURE_SUFFIX):
         return CapturedTopic(address, batch_cap)
     return FolderTopic(address, batch_cap)
 
 
-def open_sink(address: str, credentials: Credentials | None = None) -> Sink:
+def open_sink(address: str, credentials: Credentials | None = None, options: Mapping[str, str] | None = None) -> Sink:
     """The topic at `kafka://servers/name`, or a folder of lines."""
-    return _kafka_topic(address, credentials=credentials) if address.startswith(_KAFKA_PREFIX) else FolderTopic(address)
+    if address.startswith(_KAFKA_PREFIX):
+        return KafkaTopic(*_servers_and_name(address), credentials, options=options or {})
+    return FolderTopic(address)

@@ -50,6 +50,13 @@ class SharedPath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {self.location} as {target.location}")
 
+    def set_modified(self, millis: int) -> None:
+        self._system.setTimes(self._path, millis, -1)
+
+    def remove(self) -> None:
+        """Delete a file or folder that the running job has made itself."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from hallwatch.operators.matching import RuleBook
 from hallwatch.operators.windows import STANDARD, Windowing, window_averages
 from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sinks.folders import Load, append_once, read_appended
-from hallwatch.sinks.listing import Report, log_report, report_first
+from hallwatch.sinks.listing import Report, StreamListing, listing_line, log_report, report_first
 from hallwatch.sources.replay import Replay
 from hallwatch.sources.rule_files import read_rule_file, write_rule_file
 from hallwatch.sources.tables import read_table, table_path
@@ -34,7 +35,8 @@ SENSOR_ALERT_SCHEMA = (
 class AlertJob:
     """Publishes one JSON alert per closed site-wide window and rule that it fires.
 
-    With a `report`, the job also lists the first readings, windows and alerts of each batch that has any.
+    With a `report`, the job also lists the first readings, windows and alerts of each batch that has any,
+    the alerts as the very JSON that is about to be published.
     """
 
     source: Source
@@ -43,34 +45,34 @@ class AlertJob:
     windowing: Windowing = STANDARD
     report: Report | None = None
 
-    def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
-        """Start the job. Windows are aggregated once; only the listing of raw readings needs a second query."""
+    def start(
+        self, spark: SparkSession, run: Run, to_windows: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StreamingQuery:
+        """Start the job's one query, which parses each message once. `to_windows` replaces the plain averages."""
+
+        def start_on(readings: DataFrame) -> StreamingQuery:
+            windows = to_windows(readings) if to_windows else window_averages(readings, windowing=self.windowing)
+            return run.part("alerts").site_wide(spark).each_batch(windows, self.publish)
+
         readings = reading_stream(spark, self.source)
-        windows = window_averages(readings, windowing=self.windowing)
-        queries = [run.part("alerts").site_wide(spark).each_batch(windows, self.publish)]
-        if self.report:
-            self.report(f"Alert schema: {ALERT_TYPE}")
-            queries.append(run.part("readings").each_batch(readings, self._list_readings))
-        return queries
+        if not self.report:
+            return start_on(readings)
+        self.report(f"Alert schema: {ALERT_TYPE}")
+        return StreamListing(readings, ["event_time"], LISTING_ROWS, "Readings", self.report).start(start_on)
 
     def publish(self, closed_windows: DataFrame, load: Load) -> None:
         """Judge one batch of closed windows. A batch without alerts publishes nothing."""
         with cached(closed_windows) as windows:
-            # Counting runs every partition, which the state store needs in order to commit the batch.
-            if not windows.count():
+            # Counting or listing runs every partition, which the state store needs in order to commit the batch.
+            line = listing_line(windows.columns)
+            if not (self._list(windows, ["window_start"], line, "Windows", load) if self.report else windows.count()):
                 return
-            self._list(windows, ["window_start"], "Windows", load)
-            alerts = self.rules.alerts(windows)
-            if not alerts.isEmpty():
-                self._list(alerts, ["window_start", "code"], "Alerts", load)
-                self.sink.publish(alerts.select(alert_payload().alias("payload")), load)
-
-    def _list_readings(self, readings: DataFrame, load: Load) -> None:
-        self._list(readings, ["event_time", "sensor_id"], "Readings", load)
+            alerts, payload, order = self.rules.alerts(windows), alert_payload(), ["window_start", "code"]
+            if self._list(alerts, order, payload, "Alerts", load) if self.report else not alerts.isEmpty():
+                self.sink.publish(alerts.select(payload.alias("payload")), load)
 
-    def _list(self, rows: DataFrame, order: list[str], what: str, load: Load) -> None:
-        if self.report:
-            report_first(rows, order, LISTING_ROWS, f"{what} of batch {load.number}:", self.report)
+    def _list(self, rows: DataFrame, order: list[str], line: Column, what: str, load: Load) -> bool:
+        return report_first(rows, order, LISTING_ROWS, line, f"{what} of batch {load.number}:", self.report)
 
 
 def load_rules(spark: SparkSession, rule_file: str) -> RuleBook:
@@ -91,7 +93,7 @@ def run_alert_job(
 ) -> None:
     """Run the alert job between two topic addresses (see `open_source`), going on past lost messages."""
     topics = open_source(source, credentials, batch_cap, skip_lost=True), open_sink(sink, credentials)
-    await_all(*AlertJob(*topics, load_rules(spark, rule_file), windowing, report).start(spark, run))
+    await_all(AlertJob(*topics, load_rules(spark, rule_file), windowing, report).start(spark, run))
 
 
 def published_alerts(spark: SparkSession, topic: FolderTopic) -> DataFrame:
@@ -137,7 +139,7 @@ def sensor_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     output, run = FolderTopic(scratch_path(spark, "alerts")), Run.fresh(spark)
     alert_job = AlertJob(replay.topic, output, site_rules(spark, data_dir))
     for _ in replay.deliveries():
-        await_all(*alert_job.start(spark, run))
+        await_all(alert_job.start(spark, run))
     return published_alerts(spark, output)
 
 
@@ -159,6 +161,5 @@ def sensor_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per sensor, closed window and code that fires. Readings without a sender are left out.
     """
     rules, output = site_rules(spark, data_dir), scratch_path(spark, "sensor-alerts")
-    topic = sensor_topic(data_dir)
-    start_sensor_alerts(spark, topic, rules, output, Run.fresh(spark).sized_for(spark, topic.path)).awaitTermination()
+    await_all(start_sensor_alerts(spark, sensor_topic(data_dir), rules, output, Run.fresh(spark, large_state=True)))
     return read_appended(spark, output, SENSOR_ALERT_SCHEMA)

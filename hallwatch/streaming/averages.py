@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hallwatch.catalog import job
 from hallwatch.functions.times import HOUR
-from hallwatch.operators.windows import STANDARD, Windowing, averages, flatten_window, window_averages
+from hallwatch.operators.windows import STANDARD, Windowing, averages, window_averages
 from hallwatch.sources.replay import Replay
 from hallwatch.sources.tables import read_table
 from hallwatch.sources.topics import sensor_topic
@@ -20,13 +20,10 @@ def distinct_window_averages(readings: DataFrame, windowing: Windowing = STANDAR
     Copies are removed by an aggregation rather than `dropDuplicates`, which on a stream would shuffle
     every copy of a much-repeated reading to one task. The watermark bounds the state of both steps.
     """
-    pane = F.window("event_time", f"{windowing.pane} seconds").alias("pane")
-    distinct = (
-        windowing.watermarked(readings)
-        .groupBy(pane, "sensor_id", F.unix_micros("event_time").alias("event_micros"), "temperature", "humidity")
-        .count()
-    )
-    return flatten_window(distinct.groupBy(windowing.of("pane")).agg(F.count("*").alias("reading_count"), *averages()))
+    instant = windowing.pane_of("event_time"), F.unix_micros("event_time").alias("event_micros")
+    distinct = windowing.watermarked(readings).groupBy(*instant, "sensor_id", "temperature", "humidity").count()
+    windows = distinct.groupBy(windowing.of("pane")).agg(F.count("*").alias("reading_count"), *averages())
+    return windowing.closed(windows)
 
 
 @job
@@ -45,9 +42,8 @@ def stream_deduped_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per closed window, with the number and the averages of its distinct readings.
     """
-    topic = sensor_topic(data_dir)
-    windows = distinct_window_averages(reading_stream(spark, topic))
-    return drained(windows, Run.fresh(spark).sized_for(spark, topic.path))
+    windows = distinct_window_averages(reading_stream(spark, sensor_topic(data_dir)))
+    return drained(windows, Run.fresh(spark, large_state=True))
 
 
 @job

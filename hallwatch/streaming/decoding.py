@@ -1,6 +1,6 @@
 """Turning raw topics into typed rows, and setting bad messages aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from hallwatch.storage import scratch_path
 from hallwatch.streaming.runs import Run, drained
 
 _POSITION = ("partition_id", "msg_offset")
-_VALIDATED_SCHEMA = (
+VALIDATED_SCHEMA = (
     "partition_id BIGINT, msg_offset BIGINT, broker_time TIMESTAMP, reason STRING, payload STRING,"
     " sensor_id STRING, event_time TIMESTAMP, temperature DOUBLE, humidity DOUBLE, output STRING"
 )
@@ -23,7 +23,12 @@ def reading_stream(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def start_validation(spark: SparkSession, source: Source, path: str, run: Run) -> StreamingQuery:
-    """Write good messages typed to `path/output=readings`, and bad ones raw to `path/output=quarantine`.
+    """Write good messages typed to `path/output=readings`, and bad ones raw to `path/output=quarantine`."""
+    return file_by_reason(with_reading(source.stream(spark)), rejection_reason(), path, run)
+
+
+def file_by_reason(decoded: DataFrame, reason: Column, path: str, run: Run) -> StreamingQuery:
+    """Send decoded messages to the quarantine if there is a `reason`, and else to the readings.
 
     One pass and one commit cover both folders, so every message lands in exactly one of them.
     """
@@ -32,19 +37,19 @@ def start_validation(spark: SparkSession, source: Source, path: str, run: Run) -
         "payload": F.when(is_bad, F.col("payload")),
         "output": F.when(is_bad, "quarantine").otherwise("readings"),
     }
-    judged = with_reading(source.stream(spark)).withColumn("reason", rejection_reason())
+    judged = decoded.withColumn("reason", reason)
     return run.to_parquet(judged.withColumns(routing).drop("is_object"), path, partition_by=["output"])
 
 
 def validated_readings(spark: SparkSession, path: str) -> DataFrame:
     """The good messages that `start_validation` has passed on."""
-    good = spark.read.schema(_VALIDATED_SCHEMA).parquet(path).where("output = 'readings'")
+    good = spark.read.schema(VALIDATED_SCHEMA).parquet(path).where("output = 'readings'")
     return good.select(*_POSITION, "broker_time", *READING_COLUMNS)
 
 
 def quarantined(spark: SparkSession, path: str) -> DataFrame:
     """The bad messages that `start_validation` has set aside, each with its reason."""
-    bad = spark.read.schema(_VALIDATED_SCHEMA).parquet(path).where("output = 'quarantine'")
+    bad = spark.read.schema(VALIDATED_SCHEMA).parquet(path).where("output = 'quarantine'")
     return bad.select(*_POSITION, "reason", "payload")
 
 

@@ -38,6 +38,10 @@ def _added_up(ranges: DataFrame, *keys: str) -> DataFrame:
     return ranges.groupBy(*keys).agg(F.sum("reading_count").alias("reading_count"), *_extremes())
 
 
+def _per_instant(ranges: DataFrame) -> DataFrame:
+    return _added_up(ranges, "event_time")
+
+
 def _fullest(versions: DataFrame) -> DataFrame:
     """An alert's evidence only ever grows, so the version with the most readings is the current one."""
     return versions.groupBy(*_ALERT_KEY).agg(F.max("reading_count").alias("reading_count"), *_extremes())
@@ -50,8 +54,8 @@ class AlertEvidence:
         if not 0 < window_seconds <= DAY:
             raise ValueError("a window must last from a second to a day")
         self._spark, self._seconds = spark, window_seconds
-        self._instants = Table(spark, f"{path}/instants", _INSTANT_SCHEMA, utc_day("event_time"))
-        self._alerts = Table(spark, f"{path}/alerts", _ALERT_SCHEMA, F.trunc(utc_day("window_start"), "week"))
+        self._instants = Table(spark, f"{path}/instants", _INSTANT_SCHEMA, utc_day("event_time"), _per_instant)
+        self._alerts = Table(spark, f"{path}/alerts", _ALERT_SCHEMA, F.trunc(utc_day("window_start"), "week"), _fullest)
 
     def read(self) -> DataFrame:
         """The alerts for which readings have been seen."""
@@ -69,24 +73,25 @@ class AlertEvidence:
     def _apply(self, batch: DataFrame, load: Load) -> None:
         arrivals = materialize(_added_up(batch, *_ALERT_KEY, "event_time"))
         new_instants = arrivals.where("code IS NULL")
-        self._instants.upsert(new_instants, lambda rows: _added_up(rows, "event_time"), load)
+        self._instants.append(new_instants, load)
         new_alerts = arrivals.where("code IS NOT NULL").select(*_ALERT_KEY)
         alerts = materialize(new_alerts.union(self._stored_alerts_near(new_instants)).distinct())
-        self._alerts.upsert(self._with_evidence(alerts), _fullest, load)
+        self._alerts.append(self._with_evidence(alerts), load)
 
     def _stored_alerts_near(self, instants: DataFrame) -> DataFrame:
         """A window that holds an instant starts in the instant's period or in the one before."""
         period = period_start("event_time", self._seconds)
         periods = instants.select(F.explode(F.array(period, plus_seconds(period, -self._seconds))).alias("period"))
         ends = F.explode(F.array("period", plus_seconds("period", self._seconds))).alias("window_start")
-        stored = self._alerts.read_for(periods.select(ends)).select(*_ALERT_KEY)
+        stored = self._alerts.read_near(periods.select(ends), "window_start", self._seconds).select(*_ALERT_KEY)
         starts_near = period_start("window_start", self._seconds) == F.col("period")
         return stored.join(periods.distinct(), starts_near, "left_semi")
 
     def _with_evidence(self, alerts: DataFrame) -> DataFrame:
         """Add the range of all stored instants in each alert's window. Codes that share a window share the work."""
         windows = alerts.select(*WINDOW).distinct()
-        instants = self._instants.read_for(alerts.select(F.explode(F.array(*WINDOW)).alias("event_time")))
+        bounds = windows.select(F.explode(F.array(*WINDOW)).alias("event_time"))
+        instants = self._instants.read_near(bounds, "event_time", self._seconds)
         periods = F.explode(F.sequence(*(period_number(bound, self._seconds) for bound in WINDOW)))
         covered = Lookup(windows.withColumn("period", periods), ["period"]).join(
             instants.withColumn("period", period_number("event_time", self._seconds)),

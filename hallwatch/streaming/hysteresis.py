@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hallwatch.catalog import job
 from hallwatch.functions.codec import with_reading
 from hallwatch.functions.measures import has_sound_temperature
-from hallwatch.functions.times import utc_day
+from hallwatch.functions.times import plus_seconds, utc_day
 from hallwatch.operators.latest import last_per_key
 from hallwatch.operators.ordered import Ordered, Reach, nearest, total
 from hallwatch.operators.skew import Lookup
+from hallwatch.operators.windows import STANDARD
 from hallwatch.sinks.folders import Load
-from hallwatch.sinks.table import Table, by_hash
+from hallwatch.sinks.table import Table
 from hallwatch.sources.topics import Source, sensor_topic
 from hallwatch.storage import materialize, scratch_path
 from hallwatch.streaming.runs import Run
@@ -28,58 +29,87 @@ _ALARM_SCHEMA = (
     "sensor_id STRING, alarm_no BIGINT, raised_at TIMESTAMP, cleared_at TIMESTAMP,"
     " reading_count BIGINT, peak_temperature DOUBLE"
 )
-_STATE_SCHEMA = "sensor_id STRING, alarm_no BIGINT, seen_until TIMESTAMP, on_since TIMESTAMP"
+_STATE_SCHEMA = "sensor_id STRING, alarm_no BIGINT, seen_until TIMESTAMP, on_since TIMESTAMP, late_count BIGINT"
+_RECENT_SCHEMA = "sensor_id STRING, temperature DOUBLE, event_time TIMESTAMP, partition_id BIGINT, msg_offset BIGINT"
 _ORDER = ("event_time", "partition_id", "msg_offset")
 
 
 class HeatAlarms:
     """Raises an alarm at `raise_at` degrees or more and clears it at `clear_at` or less.
 
-    `path` holds the `alarms` table and each sensor's state: its latest alarm's number and since when it is
-    on, if it is. A reading older than one that an earlier batch has judged for its sensor is too late.
+    A reading may come up to `delay` seconds behind its sensor's newest of earlier batches, and still takes its place
+    in the order. So each sensor's last seconds are kept as raw readings and judged anew whenever the alarms are read.
+    All before them is settled: `path` holds its alarms, and per sensor the latest alarm's number and since when that
+    is on. Readings that come later still are counted in `late_counts`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, raise_at: float = 40, clear_at: float = 38, buckets: int = 1):
+    def __init__(
+        self, spark: SparkSession, path: str, raise_at: float = 40, clear_at: float = 38, delay: int = STANDARD.delay
+    ):
         if clear_at >= raise_at:
             raise ValueError("an alarm must clear below the temperature that raises it")
-        self._spark, self._raise_at, self._clear_at = spark, raise_at, clear_at
-        self.alarms = Table(spark, f"{path}/alarms", _ALARM_SCHEMA, utc_day("raised_at"))
-        self._state = Table(spark, f"{path}/state", _STATE_SCHEMA, by_hash("sensor_id", buckets))
+        self._spark, self._raise_at, self._clear_at, self._delay = spark, raise_at, clear_at, delay
+        self._alarms = Table(spark, f"{path}/alarms", _ALARM_SCHEMA, utc_day("raised_at"), _joined)
+        self._state = Table(spark, f"{path}/state", _STATE_SCHEMA, merge=_latest)
+        self._recent = Table(spark, f"{path}/recent", _RECENT_SCHEMA, merge=self._unsettled)
+
+    def read(self) -> DataFrame:
+        """The alarms of all readings so far."""
+        provisional = self._numbered_cycles(materialize(self._recent.read())).where("raised_at IS NOT NULL")
+        return _joined(self._alarms.read().unionByName(provisional, allowMissingColumns=True))
+
+    def late_counts(self) -> DataFrame:
+        """Per sensor that has any, how many readings came too late to be judged."""
+        return self._state.read().where("late_count > 0").select("sensor_id", "late_count")
 
     def start(self, source: Source, run: Run) -> StreamingQuery:
         readings = with_reading(source.stream(self._spark)).where(has_sound_temperature())
         return run.each_batch(readings.select("sensor_id", "temperature", *_ORDER), self._apply)
 
     def _apply(self, batch: DataFrame, load: Load) -> None:
-        # The state is written last, so a batch that failed in between is judged again from the same state.
-        if self._state.has_applied(load):
+        # Each table is written before those that its rows depend on, so a batch that failed can be done again.
+        if self._recent.has_applied(load):
             return
-        state = self._state.read()
-        numbering = Lookup(state.select("sensor_id", "alarm_no", "on_since"), ["sensor_id"])
+        recent = self._recent.read()
+        batch = materialize(self._with_is_behind(batch, recent))
+        candidates = batch.where("NOT is_behind").drop("is_behind").unionByName(recent)
+        cycles = materialize(self._numbered_cycles(self._with_is_behind(candidates, candidates).where("is_behind")))
+        self._alarms.append(cycles.where("raised_at IS NOT NULL"), load)
+        states = cycles.withColumn("on_since", F.when(F.isnull("cleared_at"), F.col("raised_at")))
+        late = batch.where("is_behind").select("sensor_id", F.lit(1).alias("late_count"))
+        self._state.append(_latest(states.unionByName(late, allowMissingColumns=True)), load)
+        self._recent.append(self._unsettled(batch.where("NOT is_behind").drop("is_behind")), load)
+
+    def _with_is_behind(self, readings: DataFrame, seen: DataFrame) -> DataFrame:
+        """Mark the readings that are more than the delay older than their sensor's newest among `seen`."""
+        limits = seen.groupBy("sensor_id").agg(plus_seconds(F.max("event_time"), -self._delay).alias("limit"))
+        marked = Lookup(limits, ["sensor_id"]).join(readings, how="left")
+        return marked.withColumn("is_behind", (F.col("event_time") < F.col("limit")).eqNullSafe(True)).drop("limit")
+
+    def _unsettled(self, readings: DataFrame) -> DataFrame:
+        return self._with_is_behind(readings, readings).where("NOT is_behind").drop("is_behind")
+
+    def _numbered_cycles(self, readings: DataFrame) -> DataFrame:
+        """The `_cycles` of readings that follow on the settled state, with the number and start of their alarms."""
+        state = Lookup(self._state.read().select("sensor_id", "alarm_no", "on_since"), ["sensor_id"])
         continued = {
             "alarm_no": F.zeroifnull("alarm_no") + F.col("new_alarms"),
             "raised_at": F.coalesce("raised_at", "on_since"),
         }
-        cycles = materialize(numbering.join(self._cycles(batch, state), how="left").withColumns(continued))
-        self.alarms.upsert(cycles.where("raised_at IS NOT NULL"), _joined, load)
-        on_since = F.when(F.isnull("cleared_at"), F.col("raised_at"))
-        self._state.upsert(_latest(cycles.withColumn("on_since", on_since)), _latest, load)
-
-    def _cycles(self, readings: DataFrame, state: DataFrame) -> DataFrame:
-        """The batch's share of each alarm and the calm after it. `new_alarms` is 0 for one that began earlier."""
-        entry = Lookup(state.selectExpr("sensor_id", "seen_until", "on_since IS NOT NULL AS began_on"), ["sensor_id"])
-        timely = entry.join(readings, how="left").where("seen_until IS NULL OR event_time >= seen_until")
+        return self._cycles(materialize(state.join(readings, how="left"))).withColumns(continued)
 
+    def _cycles(self, readings: DataFrame) -> DataFrame:
+        """The readings' share of each alarm and the calm after it. `new_alarms` is 0 for one that began earlier."""
         temperature, time = F.col("temperature"), F.col("event_time")
         verdict = F.when(temperature >= self._raise_at, True).when(temperature <= self._clear_at, False)
-        was_on = F.coalesce("last_verdict", "began_on", F.lit(False))
+        was_on = F.coalesce("last_verdict", F.isnotnull("on_since"))
         is_on = F.coalesce(verdict, was_on)
         return (
-            Ordered.of(materialize(timely.drop("seen_until")), ["sensor_id"], _ORDER)
+            Ordered.of(readings, ["sensor_id"], _ORDER)
             .scan(last_verdict=nearest(verdict, Reach.BEFORE))
             .scan(new_alarms=total((is_on & ~was_on).cast("int"), Reach.UP_TO))
             .result()
-            .groupBy("sensor_id", "new_alarms")
+            .groupBy("sensor_id", "new_alarms", "alarm_no", "on_since")
             .agg(
                 F.min(F.when(is_on & ~was_on, time)).alias("raised_at"),
                 F.min(F.when(was_on & ~is_on, time)).alias("cleared_at"),
@@ -100,7 +130,8 @@ def _joined(parts: DataFrame) -> DataFrame:
 
 
 def _latest(states: DataFrame) -> DataFrame:
-    return last_per_key(states, ["sensor_id"], ["alarm_no", "seen_until"], ["on_since"])
+    late_count = F.sum("late_count").alias("late_count")
+    return last_per_key(states, ["sensor_id"], ["alarm_no", "seen_until"], ["on_since"], late_count)
 
 
 @job
@@ -112,4 +143,4 @@ def stream_heat_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     heat = HeatAlarms(spark, scratch_path(spark, "heat"))
     heat.start(sensor_topic(data_dir), Run.fresh(spark)).awaitTermination()
-    return heat.alarms.read()
+    return heat.read()

@@ -8,9 +8,9 @@ event time closes just those windows. Ticks move the watermark and count in no a
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
 from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,6 @@ from hallwatch.plans.site_alerts import site_rules
 from hallwatch.sources.topics import FolderTopic, sensor_topic
 from hallwatch.storage import SharedPath, scratch_path
 from hallwatch.streaming.alerting import AlertJob, published_alerts
-from hallwatch.streaming.decoding import reading_stream
 from hallwatch.streaming.runs import Run
 
 _CAPTURE_IDLE_SECONDS = 0.2
@@ -34,15 +33,16 @@ class IdleFlusher:
         self._ticks = SharedPath(spark, run.checkpoint) / "ticks"
         # An empty tick makes a resumed query run a batch, and so report its watermark, even if no message comes.
         self._ticks.add_text(f"start-{uuid4().hex}", "")
+        endless = replace(run, interval_seconds=run.interval_seconds or 0, empty_batches=True)
+        self.query = alert_job.start(spark, endless.part("flushing"), self._windows_with_ticks)
+
+    def _windows_with_ticks(self, readings: DataFrame) -> DataFrame:
         tick_time = F.timestamp_seconds(F.col("value").cast("bigint"))
-        ticks = spark.readStream.text(self._ticks.location).select(tick_time.alias("event_time"))
-        latest = F.max(F.unix_seconds("event_time")).alias("latest")
-        readings = reading_stream(spark, alert_job.source).observe("readings", latest)
-        events = readings.withColumn("is_reading", F.lit(True)).unionByName(ticks, allowMissingColumns=True)
+        ticks = readings.sparkSession.readStream.text(self._ticks.location).select(tick_time.alias("event_time"))
+        watched = readings.observe("readings", F.max(F.unix_seconds("event_time")).alias("latest"))
+        events = watched.withColumn("is_reading", F.lit(True)).unionByName(ticks, allowMissingColumns=True)
         aggregates = [F.count("is_reading").alias("reading_count"), *averages()]
-        windows = per_window(events, aggregates, windowing=self._windowing).where("reading_count > 0")
-        endless = replace(run, interval_seconds=run.interval_seconds or 0, empty_batches=True)
-        self.query = endless.part("flushed-alerts").site_wide(spark).each_batch(windows, alert_job.publish)
+        return per_window(events, aggregates, windowing=self._windowing).where("reading_count > 0")
 
     def flush_when_idle(self, idle_seconds: float) -> None:
         """Wait until no message has come for `idle_seconds`, then publish the open windows.
@@ -80,9 +80,10 @@ class IdleFlusher:
         times = [step.observedMetrics["readings"].latest for step in recent if "readings" in step.observedMetrics]
         # The watermark also remembers readings from before a restart, unless it was a tick that set it.
         if recent and "watermark" in recent[-1].eventTime:
-            watermark = int(datetime.fromisoformat(recent[-1].eventTime["watermark"]).timestamp())
-            if watermark and not (self._ticks / str(watermark + self._windowing.delay)).exists():
-                times.append(watermark + self._windowing.delay)
+            watermark = int(np.datetime64(recent[-1].eventTime["watermark"].strip("+Z"), "s").astype(np.int64))
+            newest = watermark - self._windowing.lead + self._windowing.delay
+            if watermark and not (self._ticks / str(newest)).exists():
+                times.append(newest)
         return max((time for time in times if time is not None), default=None)
 
 

@@ -15,8 +15,6 @@ from hallwatch.session import overridden, shuffle_width
 from hallwatch.sinks.folders import Load
 from hallwatch.storage import SharedPath, scratch_path
 
-# About half a million captured messages, whose state takes a few hundred megabytes of heap.
-_HEAP_CAPTURE_BYTES = 8 << 20
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -58,11 +56,6 @@ class Run:
         """Size the state for site-wide windows: they are few, and each partition costs a commit per batch."""
         return replace(self, state_partitions=self.state_partitions or isqrt(shuffle_width(spark)))
 
-    def sized_for(self, spark: SparkSession, capture: str) -> Run:
-        """Choose the store for state that grows with a capture. The heap is quicker, if each core's share fits."""
-        share = SharedPath(spark, capture).size() / spark.sparkContext.defaultParallelism
-        return replace(self, large_state=share > _HEAP_CAPTURE_BYTES)
-
     def to_parquet(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet folder, exactly once."""
         SharedPath(stream.sparkSession, path).make_folder()

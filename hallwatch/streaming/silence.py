@@ -1,11 +1,11 @@
 """Noticing that a sensor has stopped reporting, which no threshold rule can.
 
 The job keeps each sensor's spells of steady reporting. A spell is followed by a silence once a later
-spell exists or the watermark, which all sensors move together, has left it behind. Only spells that can
-still change are carried from batch to batch; the others are filed under the day on which they settled.
+spell exists or the watermark, which all sensors move together, has left it behind. A batch revises the
+open spells of the sensors that it has heard from; those that can no longer change are filed under their last day.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,38 +25,60 @@ from hallwatch.streaming.runs import Run
 _OPEN = "open"
 
 
+def _is_settled() -> Column:
+    return (F.col("resumed_at") <= F.col("watermark")).eqNullSafe(True)
+
+
+def _without_revised(spells: DataFrame) -> DataFrame:
+    """All settled spells, and of each sensor's open ones those that were written last."""
+    is_current = F.col("revision") == F.max("revision").over(Window.partitionBy("sensor_id"))
+    current = spells.where(~_is_settled()).withColumn("is_current", is_current).where("is_current")
+    return spells.where(_is_settled()).union(current.drop("is_current"))
+
+
 def spell_table(spark: SparkSession, path: str) -> Table:
-    """Spells of reporting, each with the watermark of the batch that last wrote it."""
-    schema = "sensor_id STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, resumed_at TIMESTAMP, watermark TIMESTAMP"
-    settled_day = F.when(F.col("resumed_at") <= F.col("watermark"), utc_day("resumed_at").cast("string"))
-    return Table(spark, path, schema, settled_day.otherwise(_OPEN))
+    """Spells of reporting, each with the watermark and the `revision` number of the batch that wrote it."""
+    schema = (
+        "sensor_id STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, resumed_at TIMESTAMP,"
+        " watermark TIMESTAMP, revision BIGINT"
+    )
+    settled_day = F.when(_is_settled(), utc_day("resumed_at").cast("string"))
+    return Table(spark, path, schema, settled_day.otherwise(_OPEN), _without_revised)
+
+
+def _greatest_so_far(table: Table, column: str) -> Column:
+    """Every batch with a timely reading leaves an open spell, so the settled ones need not be read."""
+    return table.read_unmerged([_OPEN]).agg(F.max(column)).scalar()
 
 
 def silences(table: Table, gap_seconds: int = MINUTE) -> DataFrame:
     """When each silence in a `spell_table` began and, unless it still lasts, when the sensor was heard again."""
-    is_overdue = F.col("watermark") > plus_seconds("last_seen", gap_seconds)
+    is_overdue = _greatest_so_far(table, "watermark") > plus_seconds("last_seen", gap_seconds)
     return table.read().where(F.isnotnull("resumed_at") | is_overdue).select("sensor_id", "last_seen", "resumed_at")
 
 
-def _advance(open_spells: DataFrame, readings: DataFrame, gap_seconds: int, delay_seconds: int) -> DataFrame:
-    """Extend the open spells by a batch of readings. Readings behind the watermark are too late."""
-    is_late = F.col("event_time") < open_spells.agg(F.max("watermark")).scalar()
-    # No silence fits inside a period as short as the gap, so its first and last reading stand for it.
-    pieces = (
-        readings.where(~is_late.eqNullSafe(True))
-        .select("sensor_id", F.col("event_time").alias("first_seen"), F.col("event_time").alias("last_seen"))
-        .union(open_spells.select("sensor_id", "first_seen", "last_seen"))
-    )
+def _advance(table: Table, readings: DataFrame, gap_seconds: int, delay_seconds: int) -> DataFrame:
+    """The open spells of the batch's sensors, extended by its readings. Those behind the watermark are too late."""
+    watermark = _greatest_so_far(table, "watermark")
     extent = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    period = period_number("first_seen", gap_seconds).alias("period")
-    pieces = materialize(pieces.groupBy("sensor_id", period).agg(*extent))
+
+    def by_period(rows: DataFrame) -> DataFrame:
+        # No silence fits inside a period as short as the gap, so its first and last reading stand for it.
+        period = period_number("first_seen", gap_seconds).alias("period")
+        return materialize(rows.groupBy("sensor_id", period).agg(*extent))
+
+    timely = readings.where(~(F.col("event_time") < watermark).eqNullSafe(True))
+    heard = by_period(timely.withColumns({"first_seen": F.col("event_time"), "last_seen": F.col("event_time")}))
+    open_spells = table.read([_OPEN]).join(heard.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    pieces = by_period(heard.unionByName(open_spells, allowMissingColumns=True))
     ordered = Ordered.of(pieces, ["sensor_id"], ["period"]).scan(next_seen=nearest("first_seen", Reach.AFTER))
+    reached = heard.agg(plus_seconds(F.max("last_seen"), -delay_seconds)).scalar()
     return (
         with_chains(ordered, "first_seen", "last_seen", gap_seconds)
         .groupBy("sensor_id", "chain_no")
         .agg(*extent, F.max_by("next_seen", "period").alias("resumed_at"))
-        .withColumn("watermark", pieces.agg(plus_seconds(F.max("last_seen"), -delay_seconds)).scalar())
-        .drop("chain_no")
+        .withColumn("watermark", F.greatest(watermark, reached))
+        .withColumn("revision", F.zeroifnull(_greatest_so_far(table, "revision")) + 1)
     )
 
 
@@ -72,7 +94,7 @@ def start_silence_watch(
 
     def update(readings: DataFrame, load: Load) -> None:
         if not table.has_applied(load):
-            table.replace(_advance(table.read([_OPEN]), readings, gap_seconds, delay_seconds), [_OPEN], load)
+            table.append(_advance(table, readings, gap_seconds, delay_seconds), load)
 
     readings = with_reading(source.stream(spark)).where(is_attributed())
     return run.each_batch(readings.select("sensor_id", "event_time"), update)

@@ -1,8 +1,8 @@
 """Tables that are kept current from a topic.
 
-Each batch is reduced to one row per key and merged into the table, which is the job's whole state. The
-merges give the same result however the topic is cut into batches, so no message is ever too late, and a
-batch that is repeated after a failure is applied once.
+Each batch is reduced to one row per key and appended to the table, which is the job's whole state, so a batch
+writes what it changed and no more. The merges give the same result however the topic is cut into batches, so no
+message is ever too late, and a batch that is repeated after a failure is applied once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hallwatch.catalog import job
 from hallwatch.functions.codec import READING_COLUMNS, usable_alerts, with_reading
 from hallwatch.functions.measures import is_attributed
-from hallwatch.functions.times import DAY, HOUR, period_number, utc_day
+from hallwatch.functions.times import MINUTE, period_number, utc_day
 from hallwatch.operators.latest import first_per_key, last_per_key
 from hallwatch.operators.skew import Lookup
 from hallwatch.operators.windows import STANDARD, SUMS_SCHEMA, Windowing, added_sums, averages_of_sums, per_window, sums
 from hallwatch.sinks.folders import Load
-from hallwatch.sinks.table import Table, by_hash
+from hallwatch.sinks.table import Table
 from hallwatch.sources.tables import DELIVERY_ORDER, SCHEMAS, read_table
 from hallwatch.sources.topics import Source, alert_topic, sensor_topic
 from hallwatch.storage import materialize, scratch_path
@@ -28,13 +28,18 @@ _ALERT_KEY = ("window_start", "window_end", "code")
 _READING_KEY = ("sensor_id", "event_time")
 
 
-def latest_state_table(spark: SparkSession, path: str, buckets: int = 1) -> Table:
-    """Each sensor's newest reading. Buckets pay off only where a batch holds few of the sensors."""
+def _newest_readings(rows: DataFrame) -> DataFrame:
+    messages = F.sum("message_count").alias("message_count")
+    return last_per_key(rows, ["sensor_id"], ["event_time", *DELIVERY_ORDER], ["temperature", "humidity"], messages)
+
+
+def latest_state_table(spark: SparkSession, path: str) -> Table:
+    """Each sensor's newest reading."""
     schema = (
         "sensor_id STRING, event_time TIMESTAMP, temperature DOUBLE, humidity DOUBLE,"
         f" message_count BIGINT, {_DELIVERY_SCHEMA}"
     )
-    return Table(spark, path, schema, by_hash("sensor_id", buckets))
+    return Table(spark, path, schema, merge=_newest_readings)
 
 
 def latest_readings(table: Table) -> DataFrame:
@@ -44,14 +49,14 @@ def latest_readings(table: Table) -> DataFrame:
 
 def start_latest_state(spark: SparkSession, source: Source, table: Table, run: Run) -> StreamingQuery:
     """Keep the reading with the greatest event time per sensor; a late, older one is only counted."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        messages = F.sum("message_count").alias("message_count")
-        return last_per_key(rows, ["sensor_id"], ["event_time", *DELIVERY_ORDER], ["temperature", "humidity"], messages)
-
     readings = with_reading(source.stream(spark)).where(is_attributed())
     counted = readings.select(*READING_COLUMNS, *DELIVERY_ORDER, F.lit(1).alias("message_count"))
-    return run.each_batch(counted, lambda batch, load: table.upsert(newest(batch), newest, load))
+    return run.each_batch(counted, lambda batch, load: table.append(_newest_readings(batch), load))
+
+
+def _last_publications(rows: DataFrame) -> DataFrame:
+    history = [F.sum("copy_count").alias("copy_count"), F.min("first_published").alias("first_published")]
+    return last_per_key(rows, _ALERT_KEY, DELIVERY_ORDER, ["t_avg", "h_avg", "message"], *history)
 
 
 def alert_store_table(spark: SparkSession, path: str) -> Table:
@@ -60,7 +65,7 @@ def alert_store_table(spark: SparkSession, path: str) -> Table:
         "window_start TIMESTAMP, window_end TIMESTAMP, code STRING, t_avg DOUBLE, h_avg DOUBLE, message STRING,"
         f" copy_count BIGINT, first_published TIMESTAMP, {_DELIVERY_SCHEMA}"
     )
-    return Table(spark, path, schema, F.trunc(utc_day("window_start"), "month"))
+    return Table(spark, path, schema, F.trunc(utc_day("window_start"), "month"), _last_publications)
 
 
 def stored_alerts(table: Table) -> DataFrame:
@@ -70,20 +75,19 @@ def stored_alerts(table: Table) -> DataFrame:
 
 def start_alert_store(spark: SparkSession, source: Source, table: Table, run: Run) -> StreamingQuery:
     """Keep one current row per window and code, although reruns publish the same alerts again."""
-
-    def current(rows: DataFrame) -> DataFrame:
-        history = [F.sum("copy_count").alias("copy_count"), F.min("first_published").alias("first_published")]
-        return last_per_key(rows, _ALERT_KEY, DELIVERY_ORDER, ["t_avg", "h_avg", "message"], *history)
-
     alerts = usable_alerts(source.stream(spark)).drop("payload")
     counted = alerts.withColumns({"copy_count": F.lit(1), "first_published": F.col("broker_time")})
-    return run.each_batch(counted, lambda batch, load: table.upsert(current(batch), current, load))
+    return run.each_batch(counted, lambda batch, load: table.append(_last_publications(batch), load))
+
 
+def _added_room_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("room_id", "window_start").agg(*added_sums())
 
-def room_board_table(spark: SparkSession, path: str, partition_seconds: int = HOUR) -> Table:
-    """Sums per room and window. A batch rewrites the periods of `partition_seconds` that it has readings for."""
+
+def room_board_table(spark: SparkSession, path: str) -> Table:
+    """Sums per room and window."""
     schema = f"room_id BIGINT, window_start TIMESTAMP, {SUMS_SCHEMA}"
-    return Table(spark, path, schema, period_number("window_start", partition_seconds))
+    return Table(spark, path, schema, utc_day("window_start"), _added_room_sums)
 
 
 def room_board(table: Table) -> DataFrame:
@@ -97,12 +101,8 @@ def start_room_board(
     """Revise each room's windows as readings come in. Readings of no known room share the null room."""
     rooms = Lookup(sensors.select("sensor_id", "room_id"), ["sensor_id"])
 
-    def added(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("room_id", "window_start").agg(*added_sums())
-
     def revise(readings: DataFrame, load: Load) -> None:
-        changes = per_window(rooms.join(readings, how="left"), sums(), ["room_id"], windowing)
-        table.upsert(changes.drop("window_end"), added, load)
+        table.append(per_window(rooms.join(readings, how="left"), sums(), ["room_id"], windowing), load)
 
     return run.each_batch(with_reading(source.stream(spark)).select(*READING_COLUMNS, *DELIVERY_ORDER), revise)
 
@@ -112,13 +112,23 @@ def archive_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, SCHEMAS["readings"], F.coalesce(utc_day("event_time").cast("string"), F.lit("undated")))
 
 
+def copy_of_archive(spark: SparkSession, data_dir: str) -> Table:
+    """The site's `readings` as a new `archive_table` in the shared folder, for jobs that change the archive."""
+    archive = archive_table(spark, scratch_path(spark, "archive"))
+    archive.append(read_table(spark, data_dir, "readings"), Load("initial"))
+    return archive
+
+
 def start_archiving(spark: SparkSession, source: Source, archive: Table, run: Run) -> StreamingQuery:
-    """Add the first message for each sensor and event time that the archive lacks. Nothing is rewritten."""
+    """Add the first message for each sensor and event time that the archive lacks in the batch's minutes."""
 
     def insert(batch: DataFrame, load: Load) -> None:
         first = materialize(first_per_key(batch, _READING_KEY, DELIVERY_ORDER, ["temperature", "humidity"]))
+        minute = period_number("event_time", MINUTE).alias("minute")
+        near = archive.read_near(first, "event_time").select("reading_id", *_READING_KEY, minute)
+        touched = Lookup(first.select(minute).distinct(), ["minute"]).join(near, how="left_semi")
         # The archive may hold a key any number of times, so its keys are reduced before they are shuffled.
-        held = archive.read_for(first).select(*_READING_KEY).distinct()
+        held = touched.select(*_READING_KEY).distinct()
         new = first.join(held, list(_READING_KEY), "left_anti")
         bookkeeping = {"reading_id": F.lit(None).cast("bigint"), "arrived_at": F.col("broker_time")}
         archive.append(new.withColumns(bookkeeping), load)
@@ -156,8 +166,7 @@ def stream_room_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per room and window, with its number of readings and its averages so far.
     """
-    # The capture is one batch, so nothing is rewritten and fewer, larger files are better.
-    table = room_board_table(spark, scratch_path(spark, "room-board"), partition_seconds=DAY)
+    table = room_board_table(spark, scratch_path(spark, "room-board"))
     sensors = read_table(spark, data_dir, "sensors")
     start_room_board(spark, sensor_topic(data_dir), sensors, table, Run.fresh(spark)).awaitTermination()
     return room_board(table)
@@ -170,7 +179,6 @@ def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     A reading is new if no row has its sensor and event time. Added rows have no `reading_id` and count as having
     arrived at their broker time.
     """
-    archive = archive_table(spark, scratch_path(spark, "archive"))
-    archive.append(read_table(spark, data_dir, "readings"), Load("initial"))
+    archive = copy_of_archive(spark, data_dir)
     start_archiving(spark, sensor_topic(data_dir), archive, Run.fresh(spark)).awaitTermination()
     return archive.read()

@@ -62,13 +62,20 @@ def session(request: pytest.FixtureRequest, spark: SparkSession, tight: SparkSes
 
 
 @pytest.fixture(scope="session")
-def small_site() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_site() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def small_site(data_root: str) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def large_site(data_root: str) -> str:
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

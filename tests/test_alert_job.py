@@ -1,5 +1,6 @@
 """The alert job from topic to topic: late readings, restarts, failures and quiet spells."""
 
+import json
 import os
 from dataclasses import replace
 
@@ -7,15 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hallwatch.cli import main
-from hallwatch.plans.capped_batches import capped_alerts
-from hallwatch.sources.tables import MESSAGE_SCHEMA
 from hallwatch.sources.topics import CapturedTopic, Credentials, FolderTopic, open_sink, open_source
 from hallwatch.streaming.alerting import AlertJob, load_rules, published_alerts
 from hallwatch.streaming.idle import IdleFlusher
 from hallwatch.streaming.runs import await_all
 from tests.comparing import rows_of
 from tests.connector import stand_in_connector
-from tests.sites import at, frame, reading
+from tests.sites import at, reading
 
 # Sensor, seconds, temperature and humidity, in batches of three. The lines of junk are made up.
 BATCHES = [
@@ -71,7 +70,7 @@ def test_a_run_between_broker_topics_logs_in_and_caps_its_batches(spark, tmp_pat
 
     source = open_source("kafka://a.invalid:1/sensors", login, batch_cap=3)
     sink = open_sink("kafka://a.invalid:1/alerts", login)
-    [query] = AlertJob(source, sink, load_rules(spark, rule_file)).start(spark, replace(run, interval_seconds=0))
+    query = AlertJob(source, sink, load_rules(spark, rule_file)).start(spark, replace(run, interval_seconds=0))
     try:
         query.processAllAvailable()
     finally:
@@ -79,9 +78,23 @@ def test_a_run_between_broker_topics_logs_in_and_caps_its_batches(spark, tmp_pat
     assert outline(published_alerts(spark, FolderTopic(f"{tmp_path}/alerts"))) == ALERTS
 
 
-def test_the_prediction_of_a_capped_run_agrees_with_the_run(spark, rule_file):
-    messages = frame(spark, [(0, offset, at(0), text) for offset, text in enumerate(PAYLOADS)], MESSAGE_SCHEMA)
-    assert outline(capped_alerts(messages, load_rules(spark, rule_file), cap=3)) == ALERTS
+def test_the_listings_are_the_same_with_and_without_flushing(spark, feed, output, run, rule_file):
+    def listings(start):
+        lines = []
+        query = start(AlertJob(CapturedTopic(feed.path), output, load_rules(spark, rule_file), report=lines.append))
+        query.processAllAvailable()
+        query.stop()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 151
+        return {title: rows for title, *rows in map(str.splitlines, lines)}
+
+    feed.send(*(reading(1, tenths / 10, 44) for tenths in range(450, 0, -3)), None)
+    plain = listings(lambda alert_job: alert_job.start(spark, replace(run, interval_seconds=0)))
+    assert plain == listings(lambda alert_job: IdleFlusher(spark, alert_job, run).query)
+    sizes = {"Alert schema": 0, "Readings of batch 0": 100, "Windows of batch 1": 1, "Alerts of batch 1": 1}
+    assert {title.partition(":")[0]: len(rows) for title, rows in plain.items()} == sizes
+    times = [json.loads(row)["event_time"] for row in plain["Readings of batch 0:"]]
+    assert times == [None, *(f"2024-01-01T00:00:{tenths / 10:06.3f}Z" for tenths in range(3, 300, 3))]
+    assert set(rows_of(output.read(spark))) == {tuple(plain["Alerts of batch 1:"])}
 
 
 def test_open_windows_outlive_a_crash_and_nothing_is_published_twice(spark, feed, output, run, rule_file):
@@ -91,7 +104,7 @@ def test_open_windows_outlive_a_crash_and_nothing_is_published_twice(spark, feed
             raise RuntimeError("power cut")
 
     def drain(sink):
-        await_all(*AlertJob(CapturedTopic(feed.path), sink, rules).start(spark, run))
+        await_all(AlertJob(CapturedTopic(feed.path), sink, rules).start(spark, run))
 
     rules = load_rules(spark, rule_file)
     feed.send(reading(1, 5, 44))

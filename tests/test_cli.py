@@ -5,9 +5,11 @@ import pytest
 from hallwatch.catalog import all_jobs, expected_sql
 from hallwatch.cli import PASSWORD_VARIABLE, main
 from hallwatch.plans.site_alerts import alert_table
+from hallwatch.sources.tables import SCHEMAS
 from hallwatch.streaming.decoding import quarantined, validated_readings
+from hallwatch.streaming.stores import archive_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.sites import alert, at, reading
+from tests.sites import alert, at, frame, reading
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -59,6 +61,20 @@ def test_validation_puts_each_message_in_exactly_one_output(spark, feed, tmp_pat
     assert rows_of(quarantined(spark, table)) == [(0, 1, "out_of_range", reading(7, 6, 850)), (0, 2, "empty", None)]
 
 
+def test_expiring_rewrites_only_days_that_lose_readings_and_a_second_run_nothing(spark, feed, tmp_path):
+    rows = [(number, "1", at(time), None, None, at(time)) for number, time in enumerate([-500, -100, 0, 300])]
+    archive = archive_table(spark, f"{tmp_path}/archive")
+    archive.overwrite(frame(spark, rows, SCHEMAS["readings"]))
+    today = archive.read(["2024-01-01"]).inputFiles()
+    feed.send(alert("a", -510))
+    files = []
+    for _ in range(2):
+        main(["expire", "--table", f"{tmp_path}/archive", "--alerts", feed.path, "--keep", "300"], spark)
+        files.append(set(archive.read().inputFiles()))
+    assert rows_of(archive.read().select("reading_id")) == [(0,), (2,), (3,)]
+    assert files[0] == files[1] > set(today)
+
+
 def test_a_login_needs_its_password_in_the_environment(spark, monkeypatch):
     # The host and the user are made up.
     monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)

@@ -25,9 +25,11 @@ COMMANDS = {
     "silences": "stream_sensor_silence",
     "heat-alarms": "stream_heat_hysteresis",
     "evidence": "stream_alert_evidence",
+    "room-incidents": "room_incident_job",
 }
-# These drop what comes after a newer reading, so their deliveries are cut by event time.
-DROP_LATE_READINGS = {"sensor-alerts", "silences", "heat-alarms"}
+# These drop what comes over ten seconds after a newer reading, so their deliveries are disordered by just that much.
+DROP_LATE_READINGS = {"sensor-alerts", "silences", "heat-alarms", "room-incidents"}
+JITTERED_TIME = "event_time + to_seconds(msg_offset % 11)"
 
 
 def messages_between(site, topic, clock, first, end):
@@ -40,9 +42,10 @@ def messages_between(site, topic, clock, first, end):
 
 def lose_last_commit(checkpoint: Path):
     """Leave the checkpoint as a crash would just after the batch's output had been written."""
-    last = max(int(file.name) for file in (checkpoint / "commits").glob("[0-9]*"))
-    for name in (str(last), f".{last}.crc"):
-        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    for commits in checkpoint.rglob("commits"):
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 @pytest.fixture(scope="module")
@@ -56,14 +59,14 @@ def results(ahead, new_session, awkward_site, tmp_path_factory):
         arguments = [command, "--source", source.path, "--table", table, "--checkpoint", f"{folder}/checkpoint"]
         if command == "archive":
             archive_table(spark, table).append(read_table(spark, awkward_site, "readings"), Load("initial"))
-        elif command == "room-board":
+        if command in ("room-board", "room-incidents"):
             arguments += ["--data", awkward_site]
-        elif command == "sensor-alerts":
+        if command in ("sensor-alerts", "room-incidents"):
             arguments += ["--rules", write_rule_file(read_table(spark, awkward_site, "alert_rules"), f"{folder}/rules")]
-        elif command == "evidence":
+        if command == "evidence":
             arguments += ["--alerts", alerts.path]
 
-        clock = "event_time" if command in DROP_LATE_READINGS else "decoded.broker_time"
+        clock = JITTERED_TIME if command in DROP_LATE_READINGS else "decoded.broker_time"
         sensors.deliver(messages_between(awkward_site, "sensor_messages", clock, -inf, 125))
         alerts.deliver(messages_between(awkward_site, "alert_messages", "decoded.broker_time", -inf, 600))
         main(arguments, spark)

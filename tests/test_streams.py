@@ -1,15 +1,20 @@
 """What the stateful streams show between batches."""
 
+from dataclasses import replace
+
 import pytest
 
-from hallwatch.sources.topics import CapturedTopic
+from hallwatch.sources.topics import CapturedTopic, FolderTopic
+from hallwatch.streaming.alerting import load_rules
 from hallwatch.streaming.averages import distinct_window_averages
+from hallwatch.streaming.batches import drain_in_batches
 from hallwatch.streaming.decoding import reading_stream
 from hallwatch.streaming.hysteresis import HeatAlarms
+from hallwatch.streaming.room_incidents import RoomIncidents
 from hallwatch.streaming.runs import Run, await_all
 from hallwatch.streaming.silence import silences, spell_table, start_silence_watch
 from tests.comparing import rows_of
-from tests.sites import at, reading
+from tests.sites import at, frame, reading
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_the_sensor_returns(spark, feed, run, tmp_path):
@@ -31,13 +36,43 @@ def test_a_heat_alarm_stays_on_between_batches_and_a_stale_reading_cannot_clear_
     def after(*payloads):
         feed.send(*payloads)
         await_all(heat.start(CapturedTopic(feed.path), run))
-        return rows_of(heat.alarms.read().drop("sensor_id"))
+        return rows_of(heat.read().drop("sensor_id"))
 
     assert after(reading(1, 0, 39), reading(1, 10, 40)) == [(1, at(10), None, 1, 40)]
     assert after(reading(1, 5, 20), reading(1, 20, 38.5), reading(1, 30, 42)) == [(1, at(10), None, 3, 42)]
     assert after(reading(1, 40, 38), reading(1, 50, 41)) == [(1, at(10), at(40), 3, 42), (2, at(50), None, 1, 41)]
 
 
+def test_a_heat_reading_may_be_late_by_the_delay_and_later_ones_are_counted(spark, feed, run, tmp_path):
+    heat = HeatAlarms(spark, f"{tmp_path}/heat")
+    for payloads in ([reading(1, 20, 30)], [reading(1, 10, 45), reading(1, 9.5, 50), reading(2, 0, 41)]):
+        feed.send(*payloads)
+        await_all(heat.start(CapturedTopic(feed.path), run))
+    assert rows_of(heat.read()) == [("1", 1, at(10), at(20), 1, 45), ("2", 1, at(0), None, 1, 41)]
+    assert rows_of(heat.late_counts()) == [("1", 1)]
+
+
+def test_an_incident_shows_from_its_first_closed_window_and_grows_in_place(spark, feed, run, rule_file, tmp_path):
+    incidents, rules = RoomIncidents(spark, f"{tmp_path}/rooms"), load_rules(spark, rule_file)
+    sensors = frame(spark, [("1", 7)], "sensor_id STRING, room_id BIGINT")
+
+    def after(*payloads):
+        feed.send(*payloads)
+        incidents.follow(CapturedTopic(feed.path), sensors, rules, replace(run, state_partitions=2))
+        return rows_of(incidents.read())
+
+    assert after(reading(1, 5, 44), reading(1, 40, 42), reading(2, 5), "") == [(7, "104", at(-30), at(30), 1, 44, 50)]
+    assert after(reading(1, 40, 48), reading(1, 100)) == [(7, "104", at(-30), at(90), 3, 48, 50)]
+    assert rows_of(incidents.quarantine()) == [(0, 2, "no_room", reading(2, 5)), (0, 3, "empty", "")]
+
+
+def test_a_capped_batch_may_span_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hallwatch.sources.replay._MESSAGES_PER_FILE", 3)
+    (tmp_path / "lines").write_text("\n".join(reading(1, seconds // 2) for seconds in range(17)))
+    batches = drain_in_batches(spark, FolderTopic(str(tmp_path)), message_cap=7)
+    assert rows_of(batches.drop("first_event", "last_event")) == [(0, 7, 10), (1, 7, 3), (2, 3, 0)]
+
+
 @pytest.mark.parametrize("large_state", [False, True])
 def test_deduplication_forgets_what_the_watermark_has_passed(spark, feed, tmp_path, large_state):
     settings = spark.conf.getAll

@@ -51,6 +51,12 @@ def test_kafka_is_written_without_reader_options():
     assert options == {"topic": "alerts", "kafka.bootstrap.servers": "a.invalid:1"}
 
 
+def test_further_options_reach_the_connector():
+    address, extra = "kafka://a.invalid:1/alerts", {"kafka.ssl.truststore.location": "/made/up.jks"}
+    assert open_source(address, options=extra).read_options().items() > extra.items()
+    assert open_sink(address, options=extra).write_options().items() > extra.items()
+
+
 def test_a_password_stays_out_of_logs():
     assert "made" not in repr(open_source("kafka://a.invalid:1/sensors", LOGIN))
 
