@@ -57,6 +57,10 @@ class SharedPath:
         """Delete a file or folder that the running job has made itself."""
         self._system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that the running job has made itself deleted when the application ends."""
+        self._system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
