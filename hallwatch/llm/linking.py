@@ -42,14 +42,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Links must point down, from `node` to a smaller `peer`. The steps are those of Kiveris et al., 2014, so their
     number grows with the logarithm of a component's size. Links are only ever grouped by their upper end; the
-    many that point to one root meet in a join, which Spark splits when it is skewed.
+    many that point to one root meet in a join of two stored tables, which Spark splits when it is skewed.
     """
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
         links = stash(by_node.mapInArrow(_contract, LINK_SCHEMA), "links")
         if _are_stars(links):
             return links.withColumnRenamed("peer", "root")
-        onward = links.groupBy(F.col("node").alias("via")).agg(F.min("peer").alias("beyond"))
+        onward = stash(links.groupBy(F.col("node").alias("via")).agg(F.min("peer").alias("beyond")), "onward-links")
         hopped = links.join(onward, F.col("peer") == F.col("via"), "left")
         links = hopped.select("node", F.coalesce("beyond", "peer").alias("peer"))
 
