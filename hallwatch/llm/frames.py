@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hallwatch.session import shuffle_width
 from hallwatch.sources.tables import table_path
-from hallwatch.storage import scratch_path
+from hallwatch.storage import SharedPath, scratch_path
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits, below the partition's number.
 SERIAL_BITS = 33
@@ -23,9 +23,11 @@ def stash(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` once to the shared folder, so that neither reuse nor a lost executor repeats the work.
 
     Unlike a checkpoint, the table is compressed, can be read column by column, and tells the planner its size.
+    It is removed when the application ends.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
+    SharedPath(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -30,7 +30,8 @@ def scan_licenses(
     bigrams have a Dice coefficient of at least `threshold`. Ties go to the longer template, then to the later name.
 
     A text without a match, such as a null or empty one, has a null `license` and `dice` and no `licenses`. Texts are
-    read whole and rows one by one, so null and repeated ids are passed on and further columns are ignored.
+    read whole and rows one by one, so null and repeated ids are passed on, further columns are ignored, and an
+    empty table gives no rows.
     """
     matches = license_matches(docs.sparkSession, "text", templates, threshold)
     best = F.array_max("matches")

@@ -206,7 +206,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `pseudo_log_likelihood` and `pseudo_perplexity`, which is lower for usual text.
 
     A null text or one without tokens has the log-likelihood 0 and a null perplexity. Texts are read whole, and
-    nothing but the text counts, so null and repeated ids are passed on and further columns are ignored.
+    nothing but the text counts, so equal texts tie, null and repeated ids are passed on and further columns are
+    ignored. An empty table gives no rows. Text that keeps repeating itself is easy to predict and scores well.
     """
     scored = docs.select("doc_id", pseudo_likelihood(docs.sparkSession, model, "text").alias("score"))
     loss = -F.try_divide("score.pseudo_log_likelihood", "score.n_tokens")

@@ -19,6 +19,8 @@ from hallwatch.llm.hypergeometric import multivariate_hypergeometric, permuted,
 _SHARD_WORDS = 1 << 24
 _FEWEST_SHARDS = 256
 _LEVELS_PER_SHUFFLE = 5
+# Targets are settled in one task and the tree's root is one row, each with an entry per source.
+_MOST_SOURCES = 100_000
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -87,9 +89,10 @@ def mix_sources(
     enough for about 16 million words each. The result depends on rows and `seed`, not on partitioning.
 
     Words are runs of anything but ASCII white space. Null and empty texts have size 0 and go along with their
-    neighbours on the tape; a source without words or weight gives nothing. Null is a source like any other. Rows
-    with null or repeated ids are documents of their own, further columns are carried along, and an empty table
-    gives an empty mix.
+    neighbours on the tape; a source without words or weight gives nothing. Null is a source like any other. A text
+    longer than a block goes whole to the block of its middle word. Rows with null or repeated ids are documents of
+    their own, ordered by content where ids tie. Further columns are carried along, and an empty table gives an
+    empty mix.
     """
     if budget < 0 or min(max_epochs, block_words) < 1 or (shards is not None and shards < 1):
         raise ValueError("budget must not be negative; max_epochs, block_words and shards must be positive")
@@ -122,6 +125,8 @@ def _quotas(sized: DataFrame, weight: Column, budget: float, max_epochs: int, bl
     bound on the words per weight of the others, and the greatest such bound is the true level.
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    if sources.count() > _MOST_SOURCES:
+        raise ValueError(f"there are over {_MOST_SOURCES} sources; group them before weighing them")
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     filling = Window.orderBy(F.try_divide("source_size", "weight").asc_nulls_last(), "source")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

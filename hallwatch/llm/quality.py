@@ -110,7 +110,11 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column | str,
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """The rows whose `text` scores at least `threshold`, unchanged. Ids, repeats and further columns play no part."""
+    """The rows whose `text` scores at least `threshold`, unchanged.
+
+    Each row is judged by `quality_score` on its own, so null ids, repeated rows and further columns pass through,
+    and an empty table stays empty.
+    """
     return docs.where(quality_score(docs.sparkSession, model, "text") >= threshold)
 
 

@@ -42,8 +42,9 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole `text`, append `end_id`, and write the ids to a new `folder` in ascending `doc_id` order.
 
-    `tokenizer_file` is a JSON file of the `tokenizers` library. A shard gets about `shard_text_bytes` of text, or
-    less if cores would idle. Returns the manifest: `file`, `documents`, `tokens` and `start` per shard.
+    `tokenizer_file` is a JSON file of the `tokenizers` library; where a text spells out one of its special tokens,
+    that token is written. A shard gets about `shard_text_bytes` of text, or less if cores would idle.
+    Returns the manifest: `file`, `documents`, `tokens` and `start` per shard.
 
     A null or empty text is just the end id. Every row is written: null ids come last, and rows with equal ids are
     ordered by text. Further columns are ignored, and an empty table gives a manifest without shards.

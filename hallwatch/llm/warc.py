@@ -91,7 +91,8 @@ def write_warc(
                         break
             yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
 
-    records = _plan_records(captures, listed, min_revisit_bytes).sortWithinPartitions("page", "sha1", "original")
+    # In this total order a repeated task writes the same files again.
+    records = _plan_records(captures, listed, min_revisit_bytes).sortWithinPartitions("page", "sha1", "serial")
     records.mapInArrow(write_files, "file STRING, records BIGINT, bytes BIGINT").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
