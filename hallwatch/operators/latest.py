@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 
 def last_per_key(
@@ -24,6 +25,11 @@ def first_per_key(
     return _one_per_key(F.min, rows, keys, [*order, *values], aggregates)
 
 
+def least_few(value: Column, count: int) -> Column:
+    """An aggregate: the `count` least values, ascending. It is the bounded heap that pandas on Spark also uses."""
+    return F.sort_array(InternalFunction.collect_top_k(value, count, True))
+
+
 def _one_per_key(
     extreme: Callable[[Column], Column],
     rows: DataFrame,

@@ -7,10 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
+from hallwatch.operators.latest import least_few
+
 Report = Callable[[str], None]
 
 LOGGER = logging.getLogger("hallwatch")
@@ -44,8 +45,7 @@ class StreamListing(StreamingQueryListener):
         self._name, self._what, self._report = f"listing_{uuid4().hex}", what, report
         self._streams, self._ended_runs, self._news = rows.sparkSession.streams, set(), Condition()
         entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))
-        first = F.sort_array(InternalFunction.collect_top_k(entry, limit, True))
-        lines = F.transform(first, lambda listed: F.to_json(listed["row"], _LINE_OPTIONS))
+        lines = F.transform(least_few(entry, limit), lambda listed: F.to_json(listed["row"], _LINE_OPTIONS))
         self.rows = rows.observe(self._name, F.array_join(lines, "\n").alias("lines"))
 
     def start(self, start_query: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:

@@ -77,8 +77,7 @@ class Table:
         self._data, self._commits = SharedPath(spark, path) / "data", SharedPath(spark, path) / "commits"
         self._empty = no_rows(spark, schema)
         self._partition = (F.lit(0) if partition_by is None else partition_by).cast("string").alias(_PARTITION)
-        names = self._commits.names()
-        self._known = _Commit.read(self._commits / names[-1]) if names else _Commit()
+        self._known = _Commit()
         self._retention = _Retention(self._data, KEPT_COMMITS.of(spark))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -169,9 +168,15 @@ class Table:
         return folders[next(outweighed, -2) :]
 
     def _head(self) -> _Commit:
-        """The newest commit. Only the versions after the last one seen are looked for."""
-        while (later := self._commits / _commit_name(self._known.version + 1)).exists():
-            self._known = _Commit.read(later)
+        """The newest commit. It is sought in doubling steps from the last one seen, so the log is never listed."""
+        version, step = self._known.version, 1
+        while step:
+            if (self._commits / _commit_name(version + step)).exists():
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version > self._known.version:
+            self._known = _Commit.read(self._commits / _commit_name(version))
         return self._known
 
     def _commit(self, rows: DataFrame, superseded: Collection[str], load: Load | None) -> None:

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hallwatch.catalog import job
 from hallwatch.functions.codec import ALERT_COLUMNS, READING_COLUMNS, with_alert, with_reading
 from hallwatch.functions.times import DAY, HOUR, period_number, utc_day
+from hallwatch.operators.latest import least_few
 from hallwatch.sinks.folders import Load, append_once, read_appended
 from hallwatch.sinks.listing import Report, listing_line, log_report
 from hallwatch.sources.tables import MESSAGE_SCHEMA, no_rows
@@ -59,19 +60,19 @@ class Inspector:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The listings kept at `path`. A period that came in several micro-batches is put back together."""
         schema = self._listings(no_rows(spark, MESSAGE_SCHEMA), F.lit(0)).schema
-        parts = read_appended(spark, path, schema)
-        counts = parts.where("list_position = 1").groupBy("batch").agg(F.sum("batch_rows").alias("batch_rows"))
-        return self._first(parts.drop("batch_rows"), counts)
+        batch_rows = F.sum(F.when(F.col("list_position") == 1, F.col("batch_rows")))
+        return self._first(read_appended(spark, path, schema), batch_rows)
 
     def _listings(self, messages: DataFrame, batch: Column) -> DataFrame:
-        messages = messages.withColumn("batch", batch.cast("bigint"))
-        return self._first(self.decode(messages), messages.groupBy("batch").agg(F.count("*").alias("batch_rows")))
-
-    def _first(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        # Spark applies the rank limit to each input partition as well, so only candidates are shuffled.
-        position = F.row_number().over(Window.partitionBy("batch").orderBy(*self.order, *_POSITION))
-        first = rows.withColumn("list_position", position).where(F.col("list_position") <= self.limit)
-        return first.join(counts, "batch").select("batch", "list_position", "batch_rows", *self.columns, *_POSITION)
+        return self._first(self.decode(messages).withColumn("batch", batch.cast("bigint")), F.count("*"))
+
+    def _first(self, rows: DataFrame, batch_rows: Column) -> DataFrame:
+        """One pass counts and lists, and each input partition passes on no more than a listing per batch."""
+        entry = F.struct(*dict.fromkeys([*self.order, *_POSITION, *self.columns]))
+        batches = rows.groupBy("batch").agg(batch_rows.alias("batch_rows"), least_few(entry, self.limit).alias("first"))
+        listed = batches.select("batch", "batch_rows", F.posexplode_outer("first").alias("place", "entry"))
+        fields = (f"entry.{name}" for name in (*self.columns, *_POSITION))
+        return listed.select("batch", (F.col("place") + 1).alias("list_position"), "batch_rows", *fields)
 
     def _report(self, listings: DataFrame, period_seconds: int | None, report: Report) -> None:
         label = F.col("batch")
