@@ -47,7 +47,7 @@ def write_token_files(
     Returns the manifest: `file`, `documents`, `tokens` and `start` per shard.
 
     A null or empty text is just the end id. Every row is written: null ids come last, and rows with equal ids are
-    ordered by text. Further columns are ignored, and an empty table gives a manifest without shards.
+    ordered by a hash of the text. Further columns are ignored, and an empty table gives a manifest without shards.
     """
     spark = docs.sparkSession
     folder = full_uri(spark, folder)
@@ -65,8 +65,8 @@ def write_token_files(
     (text_bytes,) = docs.agg(F.zeroifnull(F.sum(F.octet_length(text_or_empty()) + 1))).first()
     shard_count = max(math.ceil(text_bytes / shard_text_bytes), spark.sparkContext.defaultParallelism)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    order = F.asc_nulls_last("doc_id")
-    ordered = rows.repartitionByRange(shard_count, order).sortWithinPartitions(order, "text")
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    ordered = rows.repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
     shards = stash(ordered.mapInArrow(write_shard, "file STRING, documents BIGINT, tokens BIGINT"), "shards")
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     shards.withColumn("start", start).write.parquet(f"{folder}/manifest")

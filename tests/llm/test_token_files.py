@@ -8,6 +8,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from hallwatch.llm.batches import text_chunks
 from hallwatch.llm.byte_bpe import TextEncoder
@@ -36,7 +37,7 @@ def encoder(tokenizer):
 
 
 def expected_rows(tokenizer, rows, end_id=2):
-    rows = sorted(rows, key=lambda row: (nulls_last(row[0]), row[1] or ""))
+    rows = sorted(rows, key=lambda row: (nulls_last(row[0]), xxh64_intdigest((row[1] or "").encode(), 42) ^ 1 << 63))
     encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
     starts = accumulate(map(len, encoded), initial=0)
     return [(row[0], start, len(ids), ids) for row, ids, start in zip(rows, encoded, starts)]
