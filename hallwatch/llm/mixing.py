@@ -21,6 +21,7 @@ _FEWEST_SHARDS = 256
 _LEVELS_PER_SHUFFLE = 5
 # Targets are settled in one task and the tree's root is one row, each with an entry per source.
 _MOST_SOURCES = 100_000
+_COPY = ("source_no", "serial", "ref", "size", "tape_key")
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -83,10 +84,10 @@ def mix_sources(
     """Plan a mix of `budget` times the corpus's words, shared among the values of `source` by `weight`.
 
     `weight` is worked out on a table with one row per `source`, which also has its `source_size`. No target exceeds
-    `max_epochs` times its source, and the excess is shared again by weight. A document is taken whole, each time that
-    its middle word falls within the target, so a source misses its target by about half a document at most and
-    no document is taken more than `max_epochs` times. Shards differ by at most one block; by default there are
-    enough for about 16 million words each. The result depends on rows and `seed`, not on partitioning.
+    `max_epochs` times its source, and the excess is shared again by weight. Documents are taken whole while they fit
+    the target, and then the one that best fills the gap. So a source misses its target by half a document at the
+    very most, and no document is taken more than `max_epochs` times. Shards differ by at most one block; by default
+    there are enough for about 16 million words each. The result depends on rows and `seed`, not on partitioning.
 
     Words are runs of anything but ASCII white space. Null and empty texts have size 0 and go along with their
     neighbours on the tape; a source without words or weight gives nothing. Null is a source like any other. A text
@@ -106,12 +107,8 @@ def mix_sources(
 
     tape = stash(_lay_out(sized, sources, seed), "tape")
     blocks = _draw_blocks(split_quotas(sources, shards, seed), seed)
-    epochs = F.sequence(F.lit(0), F.expr("(quota_words - 1 - middle) DIV source_size"))
-    copies = (
-        tape.where("middle < quota_words")
-        .withColumn("epoch", F.explode_outer(epochs))
-        .withColumn("block", F.expr(f"(epoch * source_size + middle) DIV {block_words:d}"))
-    )
+    copies = _fitting_copies(tape).unionByName(_closing_copies(tape))
+    copies = copies.withColumn("block", F.expr(f"position DIV {block_words:d}"))
     placements = copies.join(blocks.hint("merge"), ["source_no", "block"]).select(
         "serial", "ref", "size", "shard", F.xxhash64("tape_key", "epoch").alias("shuffle_key")
     )
@@ -145,7 +142,7 @@ def _quotas(sized: DataFrame, weight: Column, budget: float, max_epochs: int, bl
 
 
 def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Add `middle`, the place of each document's middle word on its source's tape.
+    """Add `start`, the place of each document's first word on its source's tape.
 
     The running sum is taken within stretches of the tape and then across their totals, so a hot source is
     spread over all tasks.
@@ -162,7 +159,25 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     stretches = totals.select("stretch", start).join(sources, F.col("stretch.source").eqNullSafe(F.col("source")))
     within = words_before(Window.partitionBy("stretch").orderBy("tape_key", "ref", "serial"))
     laid = rows.drop("source").join(stretches, "stretch")
-    return laid.withColumn("middle", F.col("start") + within + F.expr("size DIV 2")).drop("stretch", "start", "quota")
+    return laid.withColumn("start", F.col("start") + within).drop("stretch", "quota")
+
+
+def _fitting_copies(tape: DataFrame) -> DataFrame:
+    """Each document once per `epoch` in which it ends within the quota, with the `position` of its middle word."""
+    room = "quota_words - start - greatest(size, 1)"
+    epochs = tape.where(f"{room} >= 0").selectExpr("*", f"explode(sequence(0, ({room}) DIV source_size)) AS epoch")
+    return epochs.selectExpr(*_COPY, "epoch", "epoch * source_size + start + size DIV 2 AS position")
+
+
+def _closing_copies(tape: DataFrame) -> DataFrame:
+    """Per source, of the documents that its last epoch left out, the one that brings it closest to its quota."""
+    left_out = tape.withColumn("cut", F.try_mod("quota_words", "source_size")).where("start + size > cut")
+    # At most one document of a source lies across the cut, which bounds the broadcast.
+    gaps = left_out.where("start < cut").selectExpr("source_no", "cut - start AS gap")
+    candidates = left_out.join(F.broadcast(gaps), "source_no").withColumn("miss", F.expr("abs(size - gap)"))
+    placed = F.expr("quota_words DIV source_size AS epoch"), F.expr("quota_words - 1 AS position")
+    best = F.min(F.struct("miss", "start", *_COPY, *placed)).alias("best")
+    return candidates.where("miss < gap").groupBy("source_no").agg(best).select("best.*").drop("miss", "start")
 
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:

@@ -63,6 +63,12 @@ def test_each_source_comes_within_half_a_document_of_its_target(report):
     assert_meets_targets(report, ROWS)
 
 
+def test_a_source_with_documents_of_all_sizes_meets_its_target_to_the_word(spark):
+    docs = documents(spark, [(number, prose(number, 1 + number % 20)) for number in range(400)])
+    report = mix_sources(docs, cycling_weights(1), budget=1.37, shards=2).report()
+    assert report.agg(F.sum("taken")).first()[0] == 5754
+
+
 def test_every_block_of_every_quota_is_drawn_once_and_shards_are_even(mix):
     blocks = mix.blocks.collect()
     quotas = mix.tape.select("source_no", F.ceil(F.col("quota_words") / 50)).distinct().collect()
