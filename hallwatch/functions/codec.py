@@ -4,7 +4,7 @@ Decoding never fails and never drops a message. A field that cannot be read is n
 siblings survive, and a payload that is not exactly one JSON object is null in every field.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from math import inf
 from uuid import uuid4
 
@@ -56,16 +56,19 @@ def payload_fields() -> Column:
     return F.transform(F.array(_parse_sealed("MAP<STRING, VARIANT>")), _body)[0]
 
 
-def _name(value: Column) -> Column:
+def _token(value: Column) -> Column:
+    return F.struct(F.schema_of_variant(value).alias("kind"), value.try_cast("string").alias("text"))
+
+
+def _name(token: Column) -> Column:
     """A string unchanged, or an integer's digits."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.isin("STRING", "BIGINT") | kind.endswith(",0)"), value.cast("string"))
+    return F.when(token["kind"].isin("STRING", "BIGINT") | token["kind"].endswith(",0)"), token["text"])
 
 
-def _time(value: Column) -> Column:
+def _time(token: Column) -> Column:
     """A date with its time of day, in UTC unless it names an offset, or whole epoch seconds of a four-digit year."""
-    text, seconds = value.try_cast("string"), value.try_cast("bigint")
-    is_epoch = (F.schema_of_variant(value) == "BIGINT") & seconds.between(*EPOCH_SECONDS_RANGE)
+    text, seconds = token["text"], token["text"].try_cast("bigint")
+    is_epoch = (token["kind"] == "BIGINT") & seconds.between(*EPOCH_SECONDS_RANGE)
     return (
         F.when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
         .when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text.try_cast("timestamp"))
@@ -78,35 +81,45 @@ def _measure(value: Column) -> Column:
     return F.when(F.abs(value) != inf, value)
 
 
-def _reading_fields(body: Column) -> dict[str, Column]:
-    measures = _measure(body["temperature"]), _measure(body["humidity"])
-    return dict(zip(READING_COLUMNS, (_name(body["sensor_id"]), _time(body["timestamp"]), *measures), strict=True))
+def _reading_values(body: Column) -> list[Column]:
+    return [_token(body["sensor_id"]), _token(body["timestamp"]), body["temperature"], body["humidity"]]
 
 
-def _alert_fields(body: Column) -> dict[str, Column]:
-    window, averages = body["window"], (_measure(body["t_avg"]), _measure(body["h_avg"]))
-    fields = _time(window["start"]), _time(window["end"]), *averages, _name(body["code"]), _name(body["message"])
-    return dict(zip(ALERT_COLUMNS, fields, strict=True))
+def _alert_values(body: Column) -> list[Column]:
+    window = _token(body["window"]["start"]), _token(body["window"]["end"])
+    return [*window, body["t_avg"], body["h_avg"], _token(body["code"]), _token(body["message"])]
 
 
-def _with_fields(messages: DataFrame, raw_fields: str, fields: Callable[[Column], dict[str, Column]]) -> DataFrame:
+def _with_fields(
+    messages: DataFrame,
+    raw_fields: str,
+    values: Callable[[Column], list[Column]],
+    readers: Mapping[str, Callable[[Column], Column]],
+) -> DataFrame:
+    """Parse the payload, take its raw `values`, and turn each into its column with one of the `readers`."""
+    body = _body(F.col("_parsed"))
+    raw = {f"_raw_{name}": value for name, value in zip(readers, values(body), strict=True)}
+    fields = (read(F.col(f"_raw_{name}")).alias(name) for name, read in readers.items())
     # Behind generators the payload is parsed once and each field is read once. As plain columns they would be
     # copied into every filter that is pushed down to them.
-    sealed = _parse_sealed(f"STRUCT<{raw_fields}, {_SEAL}: BOOLEAN>")
-    body = _body(F.col("_parsed"))
-    named = (value.alias(name) for name, value in {**fields(body), "is_object": body.isNotNull()}.items())
-    parsed = messages.withColumn("_parsed", F.explode(F.array(sealed)))
-    return parsed.select("*", F.inline(F.array(F.struct(*named)))).drop("_parsed")
+    return (
+        messages.withColumn("_parsed", F.explode(F.array(_parse_sealed(f"STRUCT<{raw_fields}, {_SEAL}: BOOLEAN>"))))
+        .withColumns(raw)
+        .select("*", F.inline(F.array(F.struct(*fields, body.isNotNull().alias("is_object")))))
+        .drop("_parsed", *raw)
+    )
 
 
 def with_reading(messages: DataFrame) -> DataFrame:
     """Add the `READING_COLUMNS` in `payload`, and `is_object`: whether it is a JSON object at all."""
-    return _with_fields(messages, _RAW_READING, _reading_fields)
+    readers = dict(zip(READING_COLUMNS, (_name, _time, _measure, _measure), strict=True))
+    return _with_fields(messages, _RAW_READING, _reading_values, readers)
 
 
 def with_alert(messages: DataFrame) -> DataFrame:
     """Add the `ALERT_COLUMNS` in `payload`."""
-    return _with_fields(messages, _RAW_ALERT, _alert_fields).drop("is_object")
+    readers = dict(zip(ALERT_COLUMNS, (_time, _time, _measure, _measure, _name, _name), strict=True))
+    return _with_fields(messages, _RAW_ALERT, _alert_values, readers).drop("is_object")
 
 
 def rejection_reason() -> Column:
