@@ -1,11 +1,12 @@
 """Finding licences by the Dice coefficient of word bigrams, as one column expression without any shuffle.
 
 A licence is seldom a whole document, so a text is compared in passages: the whole of it, each paragraph, line and
-sentence, and the stretch from the opening to the closing words of each long template.
+sentence, and the stretch from the opening to the closing words of each long template. Size bounds prune
+the templates twice: for the document, which mostly leaves none and spares cutting it up, and for each passage.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -57,24 +58,40 @@ def license_matches(
     # Two sets can reach the threshold only if the smaller, and what they share, is this part of the larger.
     least_ratio = threshold / (2 - threshold) - _SLACK
 
-    def best_template(size: Column, known: Column) -> Column:
+    def overlap(bigrams: Column, template: Column) -> Column:
+        return F.size(F.array_intersect(bigrams, template["bigrams"]))
+
+    def within_reach(known: Column) -> Column:
+        """No passage shares more with a template than the whole document does."""
+
+        def is_covered(template: Column) -> Column:
+            needed = F.size(template["bigrams"]) * least_ratio
+            return (F.size(known) >= needed) & (overlap(known, template) >= needed)
+
+        return F.filter(catalogue, is_covered)
+
+    def best_template(bigrams: Column, candidates: Column) -> Column:
         def fits(template: Column) -> Column:
-            return F.size(template["bigrams"]).between(size * least_ratio, size / least_ratio)
+            return F.size(template["bigrams"]).between(F.size(bigrams) * least_ratio, F.size(bigrams) / least_ratio)
 
         def match(template: Column) -> Column:
             theirs = F.size(template["bigrams"])
-            dice = 2 * F.size(F.array_intersect(known, template["bigrams"])) / (size + theirs)
+            dice = 2 * overlap(bigrams, template) / (F.size(bigrams) + theirs)
             return F.struct(dice.alias("dice"), theirs.alias("template_bigrams"), template["license"].alias("license"))
 
-        return F.when(F.size(known) > size * least_ratio, F.array_max(F.transform(F.filter(catalogue, fits), match)))
+        return F.array_max(F.transform(F.filter(candidates, fits), match))
 
-    def judge(bigrams: Column) -> Column:
-        known = F.filter(bigrams, lambda bigram: bigram.isin(known_bigrams))
-        return let(known, lambda shared: best_template(F.size(bigrams), shared))
+    def judge_passages(clean: Column, candidates: Column) -> Column:
+        def judge(passage: Column) -> Column:
+            return let(_bigrams(_words(passage)), lambda bigrams: best_template(bigrams, candidates))
 
-    passages = let(_normalised(text_or_empty(text)), lambda clean: _passages(clean, prepared))
-    verdicts = F.transform(passages, lambda passage: let(_bigrams(_words(passage)), judge))
-    return F.filter(verdicts, lambda verdict: verdict["dice"] >= threshold)
+        return F.when(F.size(candidates) > 0, F.transform(_passages(clean, prepared), judge)).otherwise(F.array())
+
+    def judge_document(clean: Column) -> Column:
+        known = _bigrams(_words(clean), lambda bigram: bigram.isin(known_bigrams))
+        return let(let(known, within_reach), lambda candidates: judge_passages(clean, candidates))
+
+    return F.filter(let(_normalised(text_or_empty(text)), judge_document), lambda verdict: verdict["dice"] >= threshold)
 
 
 def _constant(value: object, data_type: str) -> Column:
@@ -101,12 +118,13 @@ def _words(clean: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _bigrams(words: Column) -> Column:
+def _bigrams(words: Column, is_wanted: Callable[[Column], Column] = F.isnotnull) -> Column:
+    """The distinct pairs of neighbouring words. The last word, which has no partner, makes a null."""
+
     def pairs(each: Column) -> Column:
-        joined = F.transform(each, lambda word, place: F.concat(word, F.lit(" "), F.get(each, place + 1)))
-        return F.array_except(joined, F.array(F.lit(None).cast("string")))
+        return F.transform(each, lambda word, place: F.concat(word, F.lit(" "), F.get(each, place + 1)))
 
-    return let(words, pairs)
+    return F.array_distinct(F.filter(let(words, pairs), is_wanted))
 
 
 def _passages(clean: Column, templates: list[Row]) -> Column:
