@@ -8,6 +8,7 @@ narrowest that reaches the wanted recall for a sample of queries whose neighbour
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hallwatch.llm.frames import SERIAL_BITS, bounded_sample, stash, with_lane
 from hallwatch.llm.hilbert import Curves
+from hallwatch.llm.sharing import share
 
 _POINTS_PER_SLAB = 2048
 _SLABS_PER_BAND = 32
@@ -24,6 +26,8 @@ _PRODUCTS_PER_BLOCK = 1 << 19
 _PAIRS_PER_BLOCK = 1 << 13
 # More than the rounding error of a matrix product, whose last digits depend on how it is blocked.
 _ROUNDING = 1e-12
+# Vectors are told apart by 128 bits of hash, as grouping by an array of floats is slow.
+_DIGEST = ("digest_high", "digest_low")
 _RESULT_TYPES = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
 
 
@@ -67,16 +71,16 @@ def nearest_neighbours(
 
     sample = bounded_sample(points.select("vector"), "vector", total, sample_rows).toArrow()
     layout = Curves.fit(_unit(_matrix(sample["vector"], dimensions)), curves, seed)
-    placed = stash(points.join(_positions(points, layout, total, dimensions), "point"), "placed-points")
-    trials = bounded_sample(placed.where(_is_query()), "vector", asked, trial_queries).toArrow()
-    gaps = _gaps_to_true_neighbours(placed, trials, k, dimensions)
+    positions = _positions(points, layout, total, dimensions)
+    trials = bounded_sample(points.where(_is_query()).select("point", "vector"), "vector", asked, trial_queries)
+    gaps = _gaps(_true_neighbours(points, trials.toArrow(), k, dimensions), positions)
     window = max(int(np.quantile(gaps, target_recall, method="higher")), k + 1)
 
-    hits = _search_windows(placed, window, total, k, dimensions)
+    hits = _search_windows(points, positions, window, total, k, dimensions)
     merged = _best(hits.select("point", F.explode("ids").alias("vec_id"), "score"), "point", "vec_id", k + 1)
     lists = merged.groupBy("point").agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
-    answers = placed.where(_is_query()).join(lists, "point").select("vector", "found", F.explode("lanes").alias("lane"))
-    found = queries.join(answers, ["vector", "lane"]).select(F.col("id").alias("query_id"), F.inline("found"))
+    answers = points.where(_is_query()).join(lists, "point").select(*_DIGEST, "found", F.explode("lanes").alias("lane"))
+    found = queries.join(answers, [*_DIGEST, "lane"]).select(F.col("id").alias("query_id"), F.inline("found"))
     ranked = _best(found.where("vec_id != query_id"), "query_id", "vec_id", k)
     return Search(ranked.select(*_RESULT_TYPES), window, float(np.mean(gaps <= window)))
 
@@ -84,9 +88,11 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
-    finite = F.forall("vector", lambda number: number.isNotNull() & (F.abs(number) < float("inf")))
-    usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda number: number != 0)
-    return rows.select(F.col("vec_id").cast("bigint").alias("id"), vector.alias("vector")).where(usable)
+    # NaN exceeds infinity, and looking in vain through an array that holds a null gives null.
+    greatest, infinity = F.greatest(F.array_max("vector"), -F.array_min("vector")), F.lit(inf).cast("float")
+    usable = F.isnotnull("id") & (greatest > 0) & (greatest < infinity) & ~F.array_contains("vector", infinity)
+    named = rows.select(F.col("vec_id").cast("bigint").alias("id"), vector.alias("vector")).where(usable)
+    return named.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in _DIGEST})
 
 
 def _is_query() -> Column:
@@ -102,15 +108,17 @@ def _fold(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Ties go to the smaller id and a query passes over one at most, so only the k + 1 least can ever be returned.
     """
-    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    leading = vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
-    points = leading.unionByName(queries.drop("id"), allowMissingColumns=True).groupBy("vector")
-    points = points.agg(F.sort_array(F.collect_set("id")).alias("ids"), F.collect_set("lane").alias("lanes"))
-    return points.withColumn("point", F.monotonically_increasing_id())
+    vector = F.first("vector").alias("vector")
+    asked = queries.groupBy(*_DIGEST).agg(vector, F.collect_set("lane").alias("lanes"))
+    # The row of the queries has no id and so takes a first place of its own.
+    place = F.dense_rank().over(Window.partitionBy(*_DIGEST).orderBy("id"))
+    leading = vectors.unionByName(asked, allowMissingColumns=True).withColumn("place", place).where(f"place <= {k + 2}")
+    ids, lanes = F.sort_array(F.collect_set("id")).alias("ids"), F.flatten(F.collect_list("lanes")).alias("lanes")
+    return leading.groupBy(*_DIGEST).agg(vector, ids, lanes).withColumn("point", F.monotonically_increasing_id())
 
 
 def _positions(points: DataFrame, layout: Curves, total: int, dimensions: int) -> DataFrame:
-    """Per point, its `positions` from 0 along each curve. Points with one key are dealt out by a hash."""
+    """Per `point` and `curve`, its `position` from 0. Points with one key are dealt out by a hash."""
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +127,7 @@ def _positions(points: DataFrame, layout: Curves, total: int, dimensions: int) -
                 yield pa.record_batch({"curve": curves, "key": keys, "tie": batch["tie"], "point": batch["point"]})
 
     order = ("curve", "key", "tie")
-    keyed = points.select("point", "vector", F.xxhash64("vector").alias("tie"))
+    keyed = points.select("point", "vector", F.col(_DIGEST[0]).alias("tie"))
     keyed = keyed.mapInArrow(with_keys, "curve BIGINT, key BIGINT, tie BIGINT, point BIGINT")
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     entries = stash(ordered.select("curve", "point", F.monotonically_increasing_id().alias("serial")), "curves")
@@ -127,32 +135,40 @@ def _positions(points: DataFrame, layout: Curves, total: int, dimensions: int) -
     # One row per partition turns the numbers within partitions into numbers across them.
     shift = F.sum("count").over(Window.orderBy("range")) - F.col("count") - F.shiftleft("range", SERIAL_BITS)
     shifts = entries.groupBy("range").count().select("range", shift.alias("shift"))
-    numbered = entries.join(F.broadcast(shifts), "range").groupBy("point")
-    numbers = F.sort_array(F.collect_list(F.col("serial") + F.col("shift")))
-    return numbered.agg(F.transform(numbers, lambda number: number % total).alias("positions"))
+    position = (F.col("serial") + F.col("shift")) % total
+    return entries.join(F.broadcast(shifts), "range").select("point", "curve", position.alias("position"))
 
 
-def _gaps_to_true_neighbours(placed: DataFrame, trials: pa.Table, k: int, dimensions: int) -> np.ndarray:
-    """For each true neighbour of each trial query, how far apart the two are on the curve that has them closest."""
-    shared = placed.sparkSession.sparkContext.broadcast(trials.select(["point", "vector", "positions"]))
+def _true_neighbours(points: DataFrame, trials: pa.Table, k: int, dimensions: int) -> list[tuple[int, int]]:
+    """Each trial query's point paired with its `k` nearest other ones, by brute force."""
+    shared_trials = share(points.sparkSession, trials)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = shared.value
+        asked = shared_trials()
         for offered in map(pa.table, batches):
             rows, columns, scores = _nearest(asked, offered, k + 1, dimensions)
-            ours, theirs = asked.take(rows), offered.take(columns)
-            apart = pc.subtract(pc.list_flatten(ours["positions"]), pc.list_flatten(theirs["positions"]))
-            gaps = np.abs(apart.to_numpy()).reshape(len(rows), -1).min(axis=1)
-            hits = {"point": ours["point"], "id": pc.list_element(theirs["ids"], 0), "score": scores, "gap": gaps}
-            yield from pa.table(hits).to_batches()
+            hits = offered.select(["point", "ids"]).take(columns).append_column("asker", asked["point"].take(rows))
+            yield from hits.append_column("score", pa.array(scores)).to_batches()
 
-    candidates = placed.where(_is_candidate()).drop("lanes")
-    hits = candidates.mapInArrow(scan, "point BIGINT, id BIGINT, score DOUBLE, gap BIGINT")
-    nearest = _ranked(hits.where("gap > 0"), "point", "id", k)
-    return np.array([row["gap"] for row in nearest.collect()] or [0])
+    candidates = points.where(_is_candidate()).select("point", "ids", "vector")
+    hits = candidates.mapInArrow(scan, "point BIGINT, ids ARRAY<BIGINT>, asker BIGINT, score DOUBLE")
+    return _ranked(hits.where("point != asker"), "asker", "ids", k).select("asker", "point").collect()
 
 
-def _search_windows(placed: DataFrame, window: int, total: int, k: int, dimensions: int) -> DataFrame:
+def _gaps(pairs: list[tuple[int, int]], positions: DataFrame) -> np.ndarray:
+    """How far apart the two points of each pair are on the curve that has them closest."""
+    if not pairs:
+        return np.zeros(1)
+    involved = np.unique(pairs)
+    wanted = F.broadcast(positions.sparkSession.createDataFrame(pa.table({"point": involved})))
+    listed = positions.join(wanted, "point").toArrow().sort_by([("point", "ascending"), ("curve", "ascending")])
+    ends = listed["position"].to_numpy().reshape(len(involved), -1)[np.searchsorted(involved, pairs)]
+    return np.abs(ends[:, 0] - ends[:, 1]).min(axis=1)
+
+
+def _search_windows(
+    points: DataFrame, positions: DataFrame, window: int, total: int, k: int, dimensions: int
+) -> DataFrame:
     """The best `ids` and their `score` for each query `point`, from every stretch of every curve within its window.
 
     The candidates of one slab of positions meet the queries of one band, so both sides of a group are bounded
@@ -161,11 +177,12 @@ def _search_windows(placed: DataFrame, window: int, total: int, k: int, dimensio
     band_size = _POINTS_PER_SLAB * _SLABS_PER_BAND
 
     def entries(wanted: Column, identity: str, own: tuple[str, int], reached: tuple[str, int]) -> DataFrame:
-        rows = placed.where(wanted).select(identity, "vector", F.posexplode("positions").alias("curve", "position"))
+        rows = points.where(wanted).join(positions, "point").select(identity, "vector", "curve", "position")
         position = F.col("position")
         ends = F.greatest(position - window, F.lit(0)), F.least(position + window, F.lit(total - 1))
         rows = rows.withColumn(reached[0], F.explode(F.sequence(*(F.floor(end / reached[1]) for end in ends))))
-        return rows.withColumn(own[0], F.floor(position / own[1]))
+        # Both sides come from the same tables, so their columns are named anew for Spark to tell them apart.
+        return rows.toDF(*rows.columns).withColumn(own[0], F.floor(position / own[1]))
 
     def rerank(asked: pa.Table, offered: pa.Table) -> pa.Table:
         rows, columns, scores = _nearest(asked, offered, k + 1, dimensions, window)
