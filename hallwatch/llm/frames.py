@@ -12,6 +12,8 @@ from hallwatch.storage import SharedPath, scratch_path
 # `monotonically_increasing_id` counts a partition's rows in this many low bits, below the partition's number.
 SERIAL_BITS = 33
 _LANES_PER_TASK = 4
+# Its fields may be null, as in a ref that is read back from Parquet. A join of unlike types would shuffle again.
+_REF_TYPE = "STRUCT<unnamed: BOOLEAN, doc_id: BIGINT, content: BIGINT>"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -45,7 +47,7 @@ def row_ref(docs: DataFrame) -> Column:
     doc_id = F.col("doc_id").cast("bigint")
     cells = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns]
     content = F.xxhash64(*(part for cell in cells for part in (cell.isNull(), cell.cast("string"))))
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), content.alias("content")).alias("ref")
+    return F.struct(doc_id.isNull(), doc_id, content).cast(_REF_TYPE).alias("ref")
 
 
 def with_documents(refs: DataFrame, docs: DataFrame) -> DataFrame:

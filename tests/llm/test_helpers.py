@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from hallwatch.llm import batches
 from hallwatch.llm.__main__ import main
 from hallwatch.llm.batches import WordMemo, spans, split_words, text_chunks, whole_groups
-from hallwatch.llm.frames import with_least
+from hallwatch.llm.frames import read_corpus, row_ref, stash, with_documents, with_least
+from tests.comparing import plan_of
 from tests.llm.corpora import bag, corpus_dir, stored
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text("a é\t\n\x0b\x0c\r\x1c\xa0"), min_size=2))
 def test_words_are_split_at_ascii_white_space_only(texts):
     [chunk] = text_chunks([pa.array(texts, pa.string())[1:]])
@@ -56,6 +57,13 @@ def test_a_hot_key_gets_its_minimum_without_meeting_in_one_task(new_session):
     assert {least for least, _ in hot} == {1} and hot.total() == 1000 and max(hot.values()) < 300
 
 
+def test_bringing_texts_back_to_their_refs_shuffles_each_side_once(new_session):
+    spark = new_session()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = read_corpus(spark, corpus_dir("sf0.001"))
+    assert plan_of(with_documents(stash(docs.select(row_ref(docs)), "refs"), docs)).count("hashpartitioning") == 2
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
     main(["license_scan", "--data", corpus_dir("sf0.001"), "--output", f"{tmp_path}/found"], spark)
     assert spark.read.parquet(f"{tmp_path}/found").count() == len(stored("documents", "sf0.001"))
