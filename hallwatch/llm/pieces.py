@@ -8,6 +8,7 @@ unigram model keeps the best-scoring edge into each place, and a BPE model the o
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -73,8 +74,11 @@ class PieceCodec:
         # A text's first byte comes from the last of its pieces that starts there, as control pieces are empty.
         opening = np.append(kinds[ids], CONTROL)[np.searchsorted(offsets, offsets[bounds[:-1]], "right") - 1]
         marked = (opening == NORMAL) & (self._model.leading_space or self._model.trims_spaces)
-        texts = zip(cut_bytes(data, offsets[bounds]).to_pylist(), marked, strict=True)
-        return pa.array([_as_text(text.removeprefix(b" ") if mark else text) for text, mark in texts], pa.string())
+        # Byte pieces make no character across a control piece.
+        cuts = np.union1d(bounds, np.flatnonzero(kinds[ids] == CONTROL))
+        parts = list(map(_as_text, cut_bytes(data, offsets[cuts]).to_pylist()))
+        texts = ("".join(parts[start:stop]) for start, stop in pairwise(np.searchsorted(cuts, bounds)))
+        return pa.array([text.removeprefix(" ") if mark else text for text, mark in zip(texts, marked)], pa.string())
 
 
 def _as_text(data: bytes) -> str:

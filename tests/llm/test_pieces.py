@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -54,7 +54,7 @@ def small_model(algorithm, scores, kind=NORMAL):
     return b"".join(entries) + field(2, bytes([3 << 3, algorithm]))
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 3), min_size=1), PATTERNS)
 def test_the_suffix_array_finds_what_a_scan_finds(text, patterns):
     text, patterns = text * 30, [*patterns, *([(text * 40)[:40]] if 0 not in text else [])]
@@ -64,7 +64,7 @@ def test_the_suffix_array_finds_what_a_scan_finds(text, patterns):
     assert sorted(zip(*occurrences(np.array(text), rows), strict=True)) == expected
 
 
-@settings(deadline=None, database=None, max_examples=40)
+@settings(deadline=None, derandomize=True, max_examples=40)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=50).map("".join) | st.text(), min_size=10))
 def test_encoding_equals_the_library(codec, library, texts):
     assert encoded(codec, texts) == library.encode(texts)
@@ -75,8 +75,9 @@ def test_words_longer_than_an_index_are_encoded_whole(codec, library):
     assert encoded(codec, texts) == library.encode(texts)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(0, 265) | st.integers(0, 31_999) | st.sampled_from([1, 2, 28705]))))
+@example([[197, 1, 131], [197, 131]])
 def test_decoding_any_ids_equals_the_library(codec, library, id_lists):
     decoded = codec.decode(pa.array(id_lists, pa.list_(pa.int32()))).to_pylist()
     assert decoded == [library.decode(ids) for ids in id_lists]
