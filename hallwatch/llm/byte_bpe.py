@@ -9,9 +9,6 @@ from tokenizers import Tokenizer
 
 from hallwatch.llm.batches import SPACE, WordMemo, flat_bytes, is_blank, offsets_of, split_before
 
-# The first bytes, in UTF-8, of all white space beyond ASCII.
-_WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_SURELY_VISIBLE = np.array([byte > SPACE and byte not in _WIDE_BLANK_LEADS for byte in range(256)])
 _WORDS_PER_CALL = 256
 
 
@@ -31,7 +28,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
         if self._memo:
-            return self._memo.encode(split_before(texts, _last_blank_before_word))
+            return self._memo.encode(split_before(texts, _first_blank_after_word))
         encodings = (self._tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
 
@@ -48,9 +45,11 @@ class TextEncoder:
         return pa.ListArray.from_arrays(np.searchsorted(covered, word_offsets).astype(np.int32), ids)
 
 
-def _last_blank_before_word(data: np.ndarray) -> np.ndarray:
+def _first_blank_after_word(data: np.ndarray) -> np.ndarray:
     """Byte-level pre-tokenization always cuts here, and treats either side as it would on its own."""
-    return is_blank(data) & np.roll(_SURELY_VISIBLE[data], -1)
+    # In UTF-8, white space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
+    may_follow_blank = (np.roll(data, 2) == 0xC2) | np.roll((data >= 0xE1) & (data <= 0xE3), 3)
+    return is_blank(data) & (np.roll(data, 1) > SPACE) & ~may_follow_blank
 
 
 def _treats_words_apart(tokenizer: Tokenizer) -> bool:

@@ -43,7 +43,7 @@ def expected_rows(tokenizer, rows, end_id=2):
     return [(row[0], start, len(ids), ids) for row, ids, start in zip(rows, encoded, starts)]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 50)))
 @example([0] * 2000 + [10**12] * 2000)
 def test_elias_fano_gives_back_any_number(numbers):
@@ -65,8 +65,9 @@ def test_elias_fano_refuses_misuse():
         EliasFano.of([1, 2]).select([2])
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join) | st.text(), min_size=1))
+@example(["a\n\n", "b\n\n<|endoftext|>", "c\xa0 \xa0 \xa0"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     [chunk] = text_chunks([pa.array(texts)])
     assert encoder.encode(chunk).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
