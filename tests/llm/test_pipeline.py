@@ -11,11 +11,11 @@ from tests.llm.corpora import ODD_TEXTS, bag, corpus_dir, documents, stored
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
     marks = {row["doc_id"]: row["quality"] for row in stored("labels")}
     good, bad = ({row["text"] for row in stored("documents") if marks.get(row["doc_id"]) == mark} for mark in (1, 0))
-    texts = sorted(text for text in good if 1000 < len(text) < 2000)[::4]
+    nameless, *texts = sorted(text for text in good if 1000 < len(text) < 2000)[::4]
     long = "\n".join(sorted(good))
     rows = [(number, text, "large") for number, text in enumerate(texts)]
     rows += [(100, max(bad, key=len), "large"), (101, texts[0].replace(" ", "  "), "large"), rows[1]]
-    rows += [(102, long, "a"), (103, long + " One more line.", "a"), (None, texts[2][:900], None)]
+    rows += [(102, long, "a"), (103, long + " One more line.", "a"), (None, nameless, None)]
     rows += [(number, text, None) for number, text in enumerate(ODD_TEXTS[:4], 200)]
 
     docs = documents(spark, rows)
