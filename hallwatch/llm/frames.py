@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share. All of them stay in the JVM."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ SERIAL_BITS = 33
 _LANES_PER_TASK = 4
 # Its fields may be null, as in a ref that is read back from Parquet. A join of unlike types would shuffle again.
 _REF_TYPE = "STRUCT<unnamed: BOOLEAN, doc_id: BIGINT, content: BIGINT>"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -27,10 +29,43 @@ def stash(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read column by column, and tells the planner its size.
     It is removed when the application ends.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    SharedPath(rows.sparkSession, path).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Relay(label).stash(rows)
+
+
+class Relay:
+    """A series of stashed tables in which each takes the place of the last, so that at most two are on disk."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: SharedPath | None = None
+
+    def stash(self, rows: DataFrame) -> DataFrame:
+        """Write `rows`, which may be made from the previous table. Once they are whole, that one is removed."""
+        spark = rows.sparkSession
+        folder = SharedPath(spark, scratch_path(spark, self._label))
+        with _shuffles_released(spark):
+            rows.write.parquet(folder.location)
+        folder.remove_at_exit()
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

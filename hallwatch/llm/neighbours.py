@@ -8,6 +8,7 @@ narrowest that reaches the wanted recall for a sample of queries whose neighbour
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import inf
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hallwatch.llm.frames import SERIAL_BITS, bounded_sample, stash, with_lane
+from hallwatch.llm.frames import SERIAL_BITS, Relay, bounded_sample, stash, with_lane
 from hallwatch.llm.hilbert import Curves
 from hallwatch.llm.sharing import share
 
@@ -49,19 +50,24 @@ def nearest_neighbours(
     sample_rows: int = 4096,
     trial_queries: int = 256,
     seed: int = 0,
+    curves_per_pass: int = 4,
 ) -> Search:
     """For each query its `k` nearest `vectors` found: `query_id`, `rank` from 1, `vec_id` and the cosine as `score`.
 
     Both tables have `vec_id` and `embedding`. A query never finds its own id, and ties go to the smaller id. Scores
     are exact in double precision. The curves are scaled on at most `sample_rows` vectors and the window is measured
-    on at most `trial_queries`, but every vector is indexed.
+    on at most `trial_queries`, but every vector is indexed. Each curve shuffles a copy of the vectors, so
+    `curves_per_pass` bounds the disk in use and the work that a lost executor undoes. It never changes the result.
 
     Rows with a null id and vectors that are null, all zero or hold a null or non-finite number take no part. Shorter
     vectors count as filled up with zeros. Rows that share an id act as one, with the best of their cosines.
     Further columns are ignored, and without vectors or queries there are no rows.
     """
+    if min(k, curves, curves_per_pass) < 1:
+        raise ValueError("k, curves and curves_per_pass must be positive")
     vectors, queries = _usable(vectors), with_lane(_usable(queries), "id")
-    points = stash(_fold(vectors, queries, k), "points")
+    index = Relay("points")
+    points = index.stash(_fold(vectors, queries, k))
     total, asked, offered, dimensions = points.agg(
         F.count("*"), F.count_if(_is_query()), F.count_if(_is_candidate()), F.max(F.size("vector"))
     ).first()
@@ -71,13 +77,18 @@ def nearest_neighbours(
 
     sample = bounded_sample(points.select("vector"), "vector", total, sample_rows).toArrow()
     layout = Curves.fit(_unit(_matrix(sample["vector"], dimensions)), curves, seed)
-    positions = _positions(points, layout, total, dimensions)
+    points = index.stash(points.join(_positions(points, layout, total, dimensions), "point"))
     trials = bounded_sample(points.where(_is_query()).select("point", "vector"), "vector", asked, trial_queries)
-    gaps = _gaps(_true_neighbours(points, trials.toArrow(), k, dimensions), positions)
+    gaps = _gaps(_true_neighbours(points, trials.toArrow(), k, dimensions), points)
     window = max(int(np.quantile(gaps, target_recall, method="higher")), k + 1)
 
-    hits = _search_windows(points, positions, window, total, k, dimensions)
-    merged = _best(hits.select("point", F.explode("ids").alias("vec_id"), "score"), "point", "vec_id", k + 1)
+    def search_pass(first_curve: int) -> DataFrame:
+        on_curves = points.withColumn("positions", F.slice("positions", first_curve + 1, curves_per_pass))
+        hits = _search_windows(on_curves, window, total, k, dimensions).withColumn("vec_id", F.explode("ids"))
+        return stash(_best(hits, "point", "vec_id", k + 1), "hits")
+
+    passes = reduce(DataFrame.unionByName, map(search_pass, range(0, curves, curves_per_pass)))
+    merged = _best(passes, "point", "vec_id", k + 1)
     lists = merged.groupBy("point").agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
     answers = points.where(_is_query()).join(lists, "point").select(*_DIGEST, "found", F.explode("lanes").alias("lane"))
     found = queries.join(answers, [*_DIGEST, "lane"]).select(F.col("id").alias("query_id"), F.inline("found"))
@@ -118,7 +129,7 @@ def _fold(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _positions(points: DataFrame, layout: Curves, total: int, dimensions: int) -> DataFrame:
-    """Per `point` and `curve`, its `position` from 0. Points with one key are dealt out by a hash."""
+    """Per `point`, its `positions` from 0, one for each curve. Points with one key are dealt out by a hash."""
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,8 +146,9 @@ def _positions(points: DataFrame, layout: Curves, total: int, dimensions: int) -
     # One row per partition turns the numbers within partitions into numbers across them.
     shift = F.sum("count").over(Window.orderBy("range")) - F.col("count") - F.shiftleft("range", SERIAL_BITS)
     shifts = entries.groupBy("range").count().select("range", shift.alias("shift"))
-    position = (F.col("serial") + F.col("shift")) % total
-    return entries.join(F.broadcast(shifts), "range").select("point", "curve", position.alias("position"))
+    numbers = F.sort_array(F.collect_list(F.col("serial") + F.col("shift")))
+    positions = F.transform(numbers, lambda number: number % total).alias("positions")
+    return entries.join(F.broadcast(shifts), "range").groupBy("point").agg(positions)
 
 
 def _true_neighbours(points: DataFrame, trials: pa.Table, k: int, dimensions: int) -> list[tuple[int, int]]:
@@ -155,20 +167,18 @@ def _true_neighbours(points: DataFrame, trials: pa.Table, k: int, dimensions: in
     return _ranked(hits.where("point != asker"), "asker", "ids", k).select("asker", "point").collect()
 
 
-def _gaps(pairs: list[tuple[int, int]], positions: DataFrame) -> np.ndarray:
+def _gaps(pairs: list[tuple[int, int]], points: DataFrame) -> np.ndarray:
     """How far apart the two points of each pair are on the curve that has them closest."""
     if not pairs:
         return np.zeros(1)
     involved = np.unique(pairs)
-    wanted = F.broadcast(positions.sparkSession.createDataFrame(pa.table({"point": involved})))
-    listed = positions.join(wanted, "point").toArrow().sort_by([("point", "ascending"), ("curve", "ascending")])
-    ends = listed["position"].to_numpy().reshape(len(involved), -1)[np.searchsorted(involved, pairs)]
+    wanted = F.broadcast(points.sparkSession.createDataFrame(pa.table({"point": involved})))
+    listed = points.select("point", "positions").join(wanted, "point").toArrow().sort_by("point")
+    ends = pc.list_flatten(listed["positions"]).to_numpy().reshape(len(involved), -1)[np.searchsorted(involved, pairs)]
     return np.abs(ends[:, 0] - ends[:, 1]).min(axis=1)
 
 
-def _search_windows(
-    points: DataFrame, positions: DataFrame, window: int, total: int, k: int, dimensions: int
-) -> DataFrame:
+def _search_windows(points: DataFrame, window: int, total: int, k: int, dimensions: int) -> DataFrame:
     """The best `ids` and their `score` for each query `point`, from every stretch of every curve within its window.
 
     The candidates of one slab of positions meet the queries of one band, so both sides of a group are bounded
@@ -177,7 +187,7 @@ def _search_windows(
     band_size = _POINTS_PER_SLAB * _SLABS_PER_BAND
 
     def entries(wanted: Column, identity: str, own: tuple[str, int], reached: tuple[str, int]) -> DataFrame:
-        rows = points.where(wanted).join(positions, "point").select(identity, "vector", "curve", "position")
+        rows = points.where(wanted).select(identity, "vector", F.posexplode("positions").alias("curve", "position"))
         position = F.col("position")
         ends = F.greatest(position - window, F.lit(0)), F.least(position + window, F.lit(total - 1))
         rows = rows.withColumn(reached[0], F.explode(F.sequence(*(F.floor(end / reached[1]) for end in ends))))

@@ -1,9 +1,11 @@
 """What the corpus operators share."""
 
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from hallwatch.llm import batches
 from hallwatch.llm.__main__ import main
 from hallwatch.llm.batches import WordMemo, spans, split_words, text_chunks, whole_groups
-from hallwatch.llm.frames import read_corpus, row_ref, stash, with_documents, with_least
+from hallwatch.llm.frames import Relay, read_corpus, row_ref, stash, with_documents, with_least
+from hallwatch.storage import SharedPath
 from tests.comparing import plan_of
 from tests.llm.corpora import bag, corpus_dir, stored
 
@@ -64,6 +67,30 @@ def test_bringing_texts_back_to_their_refs_shuffles_each_side_once(new_session):
     assert plan_of(with_documents(stash(docs.select(row_ref(docs)), "refs"), docs)).count("hashpartitioning") == 2
 
 
+def test_a_relay_removes_a_table_only_once_the_next_is_whole(spark):
+    relay = Relay("numbers")
+    first = relay.stash(spark.range(5))
+    first_file = SharedPath(spark, first.inputFiles()[0])
+    with pytest.raises(Exception, match="made-up failure"):
+        relay.stash(first.select(F.raise_error("made-up failure").cast("int").alias("id")))
+    assert first_file.exists()
+    second = relay.stash(first.where("id > 2"))
+    assert not first_file.exists() and bag(second, "id") == Counter([(3,), (4,)])
+
+
+def test_stashing_frees_its_shuffle_files_and_leaves_the_session_as_it_was(spark):
+    def shuffle_blocks():
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle")}
+
+    earlier, settings = shuffle_blocks(), spark.conf.getAll
+    stash(spark.range(1000).repartition(3, "id"), "numbers")
+    deadline = time.monotonic() + 5
+    while shuffle_blocks() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_blocks() <= earlier and spark.conf.getAll == settings
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
     main(["license_scan", "--data", corpus_dir("sf0.001"), "--output", f"{tmp_path}/found"], spark)
     assert spark.read.parquet(f"{tmp_path}/found").count() == len(stored("documents", "sf0.001"))

@@ -49,6 +49,15 @@ def test_clustered_vectors_need_only_narrow_windows_also_across_slabs(spark, mon
     assert recall_of(search.neighbours.collect(), vectors, 10) == pytest.approx(search.recall) and search.recall > 0.95
 
 
+def test_the_number_of_passes_does_not_change_the_result(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(1).normal(size=(400, 16)).tolist()))
+    at_once, in_passes = (
+        sorted(nearest_neighbours(rows, rows, curves=5, target_recall=0.5, curves_per_pass=count).neighbours.collect())
+        for count in (5, 2)
+    )
+    assert at_once == in_passes and len(at_once) == 5 * 400
+
+
 def test_odd_vectors_ties_and_outside_queries(spark):
     unusable = [(1, None), (2, []), (3, [0, -0.0]), (4, [1, None]), (5, [nan, 1]), (6, [inf, 1]), (None, [1, 0])]
     flood = [(number, [2, 0]) for number in range(900, 99, -1)]
