@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hallwatch.llm import jobs
 from hallwatch.llm.exact_dedup import drop_exact_copies
-from hallwatch.llm.frames import read_corpus, stash
+from hallwatch.llm.frames import Relay, read_corpus
 from hallwatch.llm.quality import keep_good_documents
 from hallwatch.llm.simhash import drop_near_copies
 
@@ -49,8 +49,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to `documents`.
+
+    Each result is written to the shared folder as Parquet and read again. It is removed once the next one is whole,
+    so the folder never holds more than two copies of the corpus.
+    """
+    docs, results = read_corpus(spark, sf_dir), Relay("corpus")
     for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), "corpus")
+        docs = results.stash(stage(spark, docs, sf_dir))
     return docs

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.llm.batches import whole_groups
-from hallwatch.llm.frames import stash
+from hallwatch.llm.frames import Relay
 
 LINK_SCHEMA = "node BIGINT, peer BIGINT"
 _LINKS_IN_MEMORY = 1 << 20
@@ -44,12 +44,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     number grows with the logarithm of a component's size. Links are only ever grouped by their upper end; the
     many that point to one root meet in a join of two stored tables, which Spark splits when it is skewed.
     """
+    contracted, hops = Relay("links"), Relay("onward-links")
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
-        links = stash(by_node.mapInArrow(_contract, LINK_SCHEMA), "links")
+        links = contracted.stash(by_node.mapInArrow(_contract, LINK_SCHEMA))
         if _are_stars(links):
             return links.withColumnRenamed("peer", "root")
-        onward = stash(links.groupBy(F.col("node").alias("via")).agg(F.min("peer").alias("beyond")), "onward-links")
+        onward = hops.stash(links.groupBy(F.col("node").alias("via")).agg(F.min("peer").alias("beyond")))
         hopped = links.join(onward, F.col("peer") == F.col("via"), "left")
         links = hopped.select("node", F.coalesce("beyond", "peer").alias("peer"))
 
