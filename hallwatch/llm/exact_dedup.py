@@ -62,9 +62,20 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 8, compare_texts: bool = Tr
 
 
 def drop_exact_copies(docs: DataFrame, fan_in: int = 8, compare_texts: bool = True) -> DataFrame:
-    """The rows that `find_exact_copies` keeps, with all their columns unchanged."""
-    kept = find_exact_copies(docs, fan_in, compare_texts).where("kept").select("ref")
-    return with_documents(kept, docs).select("document.*")
+    """The rows that `find_exact_copies` keeps, with all their columns unchanged.
+
+    The one shuffle that brings the texts to their verdicts also serves `compare_texts`. A collision therefore
+    fails the job that reads the result, not this call.
+    """
+    verdicts = find_exact_copies(docs, fan_in, compare_texts=False).select("ref", "kept", "group_size")
+    judged = with_documents(stash(verdicts.distinct(), "verdicts"), docs)
+    kept = judged.where("kept").select("document")
+    if compare_texts:
+        groups = _compared(judged.where("group_size > 1").select(text_or_empty("document.text").alias("raw")))
+        # An assertion that holds is null, so this adds no rows.
+        clashes = groups.where(F.assert_true(F.isnull("clash"), F.col("clash")).isNotNull())
+        kept = kept.unionByName(clashes.select(), allowMissingColumns=True)
+    return kept.select("document.*")
 
 
 def _normalised(text: Column) -> Column:
@@ -116,9 +127,16 @@ def _one_entry_per_digest(run: Column) -> Column:
 
 
 def _compare_texts(docs: DataFrame, members: DataFrame) -> None:
-    """A group's texts are all equal if the least equals the greatest, and those two combine before the shuffle."""
     raw = docs.select(row_ref(docs), text_or_empty().alias("raw")).join(members, "ref", "left_semi")
-    groups = raw.select(_normalised(F.col("raw"))).groupBy(_digest(F.col("text")))
-    clash = groups.agg((F.min("text") != F.max("text")).alias("differ")).where("differ").first()
-    if clash:
-        raise DigestCollision(f"different texts have the digest {clash['digest']['sha256'].hex()}")
+    if found := _compared(raw).where("clash IS NOT NULL").first():
+        raise DigestCollision(found["clash"])
+
+
+def _compared(texts: DataFrame) -> DataFrame:
+    """Per digest of the `raw` texts, `clash`: a message if they differ, else null.
+
+    A group's texts are all equal if the least equals the greatest, and those two combine before the shuffle.
+    """
+    groups = texts.select(_normalised(F.col("raw"))).groupBy(_digest(F.col("text")))
+    message = F.concat(F.lit("different texts have the digest "), F.sha2(F.min("text"), 256))
+    return groups.agg(F.when(F.min("text") != F.max("text"), message).alias("clash"))

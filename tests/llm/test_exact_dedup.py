@@ -4,11 +4,13 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hallwatch.catalog import expected_sql
 from hallwatch.llm import exact_dedup
 from hallwatch.llm.exact_dedup import DigestCollision, drop_exact_copies, find_exact_copies
+from hallwatch.llm.frames import read_corpus
 from hallwatch.llm.jobs import exact_copies
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, bag, corpus_dir, documents, nulls_last, prose, stored
@@ -61,6 +63,19 @@ def test_a_full_collision_is_refused(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda text: digest(F.substring(text, 1, 1)))
     with pytest.raises(DigestCollision):
         find_exact_copies(documents(spark, [(1, "ab"), (2, "ac")]))
+    kept = drop_exact_copies(documents(spark, [(1, "ab"), (2, "ac")]))
+    for read in (kept.collect, kept.count):
+        with pytest.raises(SparkRuntimeException, match="different texts have the digest"):
+            read()
+
+
+def test_dropping_and_comparing_share_one_shuffle_of_the_texts(new_session):
+    spark = new_session()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_exact_copies(read_corpus(spark, corpus_dir()))
+    assert len(kept.collect()) == len({re.sub(r"[\x20\x09-\x0D]+", " ", row["text"]) for row in stored("documents")})
+    as_run = kept._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*\btext#", as_run)) == 1
 
 
 def test_no_documents_give_no_rows(spark):
