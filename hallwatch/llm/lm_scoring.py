@@ -3,7 +3,8 @@
 A token is a run of anything but ASCII white space. Each in turn is masked and predicted from its neighbours on
 both sides, and a document's score is the sum of these conditional log-probabilities. The softmax is factored by
 class: the network gives the probability of the token's class, and corpus counts give the token's share of that.
-Frequent tokens are classes of their own. Tokens too rare for the vocabulary share one and are spelt out in bytes.
+The counts of frequent words are broadcast. Those of all others, which share a class, stay in a table that is joined
+to each document's rare words. Only a word that the corpus never had is spelt out in bytes.
 """
 
 from collections.abc import Iterator
@@ -29,25 +30,49 @@ _WEIGHTS_PER_ROW = 1024
 _SLICE_GROWTH = 4
 # Perplexities stop short of overflowing, which a text of one endless word would make them do.
 _GREATEST_LOSS = 700.0
+# Log-shares cross the shuffle as whole numbers, whose sum does not depend on the order in which they arrive.
+_UNITS_PER_NAT = 1 << 24
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of several texts. `places` are theirs in `inputs`, where edge marks keep the texts apart."""
+    """The tokens of several texts. `places` are theirs in `inputs`, where edge marks keep the texts apart.
+
+    `kinds` are their places among the distinct `words`. A token that `is_rare` has the log-share of an unseen word,
+    which holds only if the table of rare words lacks it too.
+    """
 
     inputs: np.ndarray
     places: np.ndarray
     owners: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    words: pa.LargeBinaryArray
+    kinds: np.ndarray
+    is_rare: np.ndarray
 
     def contexts(self, part: slice, reach: int) -> np.ndarray:
         return self.inputs[self.places[part, None] + np.r_[-reach:0, 1 : reach + 1]]
 
+    def rare_words(self, text_count: int) -> pa.ListArray:
+        """Per text, each distinct rare `word` with its `uses` and its log-share in units if it is `unseen`."""
+        rare = np.flatnonzero(self.is_rare)
+        pairs = self.owners[rare] * len(self.words) + self.kinds[rare]
+        _, firsts, uses = np.unique(pairs, return_index=True, return_counts=True)
+        rare = rare[firsts]
+        words = self.words.take(self.kinds[rare]).cast(pa.binary())
+        unseen = np.rint(self.log_shares[rare] * _UNITS_PER_NAT).astype(np.int64)
+        entries = pa.StructArray.from_arrays([words, uses, unseen], ["word", "uses", "unseen"])
+        bounds = np.searchsorted(self.owners[rare], np.arange(text_count + 1))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`words` by falling count, each with its class and log-share of that; their last entries are for rare words."""
+    """The frequent `words` by falling count, each with its class and log-share of that, then those of unseen words.
+
+    `rare_shares` has every other `word` of the corpus with its `log_share` of the last class.
+    """
 
     shape: Shape
     words: pa.LargeBinaryArray
@@ -55,6 +80,11 @@ class LanguageModel:
     log_shares: np.ndarray
     byte_log_shares: np.ndarray
     weights: np.ndarray
+    rare_shares: DataFrame | None
+
+    def for_tasks(self) -> "LanguageModel":
+        """The part of bounded size, which can be broadcast."""
+        return replace(self, rare_shares=None)
 
     def tokens(self, texts: pa.LargeBinaryArray) -> Tokens:
         split = split_words(texts)
@@ -68,8 +98,9 @@ class LanguageModel:
         places = np.arange(len(owners)) + self.shape.reach * (owners + 1)
         inputs = np.full(len(owners) + self.shape.reach * (len(texts) + 1), _EDGE_INPUT)
         inputs[places] = np.where(embedded, _FIRST_WORD_INPUT + ranks, data[offsets[1:] - 2])[kinds]
-        log_shares = np.where(ranks >= 0, self.log_shares[ranks], spelt)
-        return Tokens(inputs, places, owners, self.classes[ranks][kinds], log_shares[kinds])
+        classes, log_shares = self.classes[ranks], self.log_shares[ranks] + np.where(ranks >= 0, 0, spelt)
+        is_rare = (ranks < 0)[kinds]
+        return Tokens(inputs, places, owners, classes[kinds], log_shares[kinds], coded.dictionary, kinds, is_rare)
 
 
 def train_language_model(
@@ -86,9 +117,9 @@ def train_language_model(
 
     An epoch takes the documents in `slices` disjoint parts of growing size. In each, every task trains its own
     copy of the network, and the copies are averaged by their tokens (McDonald et al., 2010). The weights thus
-    depend a little on how the input is partitioned. `vocabulary_size` and `shape` bound what is broadcast. Tokens
-    with equal counts are ranked by their bytes, repeated rows count each time, and a corpus without tokens gives a
-    model that spells everything with uniform bytes.
+    depend a little on how the input is partitioned. `vocabulary_size` and `shape` bound what is broadcast; words
+    beyond that keep their counts in a table. Tokens with equal counts are ranked by their bytes, repeated rows count
+    each time, and a corpus without tokens gives a model that spells everything with uniform bytes.
     """
     if shape.inputs < _FIRST_WORD_INPUT or shape.classes < 2:
         raise ValueError(f"the network needs at least {_FIRST_WORD_INPUT} inputs and 2 classes")
@@ -122,7 +153,10 @@ def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
 
 
 def _untrained(counts: DataFrame, vocabulary_size: int, shape: Shape, seed: int) -> LanguageModel:
-    """Classes are ranges of the vocabulary that cover about equally many of the corpus's tokens."""
+    """Classes are ranges of the frequent words that cover about equally many of the corpus's tokens.
+
+    The last class has all other words, and one further count that stands for the unseen ones.
+    """
     # There are at most about as many different counts as the square root of the corpus's tokens.
     spectrum = counts.groupBy(F.col("count").alias("uses")).count().toArrow().sort_by([("uses", "descending")])
     uses, word_counts = spectrum["uses"].to_numpy(), spectrum["count"].to_numpy()
@@ -135,15 +169,35 @@ def _untrained(counts: DataFrame, vocabulary_size: int, shape: Shape, seed: int)
     classes = np.append(np.minimum(np.arange(len(known)), share_before), shape.classes - 1)
     tallies = np.append(known, uses @ word_counts - known.sum() + 1)
     class_tallies = np.bincount(classes, tallies, shape.classes)
-    byte_tallies = np.bincount(flat_bytes(words)[0], minlength=256) + 1
+    byte_tallies = _count_bytes(counts) + 1
     weights = initial_weights(shape, class_tallies / tallies.sum(), seed)
-    log_shares = np.log(tallies / class_tallies[classes])
-    return LanguageModel(shape, words, classes, log_shares, np.log(byte_tallies / byte_tallies.sum()), weights)
+    log_shares = np.log(np.append(known, 1) / class_tallies[classes])
+
+    rare, count = counts, F.col("count")
+    if len(known):
+        last_count, last_word = int(known[-1]), F.lit(words[-1].as_py())
+        rare = counts.where((count < last_count) | ((count == last_count) & (F.col("word") > last_word)))
+    rare = rare.select("word", F.log(count / int(tallies[-1])).alias("log_share"))
+    return LanguageModel(shape, words, classes, log_shares, np.log(byte_tallies / byte_tallies.sum()), weights, rare)
+
+
+def _count_bytes(counts: DataFrame) -> np.ndarray:
+    """How often each byte occurs in all the distinct words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(256, np.int64)
+        for words in text_chunks(batch["word"] for batch in batches):
+            uses += np.bincount(flat_bytes(words)[0], minlength=256)
+        yield pa.record_batch({"byte": np.arange(256), "uses": uses})
+
+    partial = counts.select("word").mapInArrow(count, "byte BIGINT, uses BIGINT")
+    totals = dict(partial.groupBy("byte").sum("uses").collect())
+    return np.array([totals.get(byte, 0) for byte in range(256)])
 
 
 def _train_slice(texts: DataFrame, model: LanguageModel, batch_tokens: int, rate: float) -> LanguageModel:
     """Tasks report how their copies changed in numbered rows of weights, and rows of one number are averaged."""
-    shared_model = share(texts.sparkSession, model)
+    shared_model = share(texts.sparkSession, model.for_tasks())
     row_count = -(-len(model.weights) // _WEIGHTS_PER_ROW)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,22 +236,22 @@ def _mean_changes(batches: Iterator[pa.RecordBatch], row_count: int) -> tuple[np
     return (sums / np.maximum(tokens, 1)[:, None]).astype(np.float32), tokens
 
 
-def pseudo_likelihood(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
-    """A struct of the whole text's `n_tokens` and its `pseudo_log_likelihood` in nats."""
-    shared_model = share(spark, model)
+def _partial_score(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
+    """A struct of the whole text's `n_tokens`, its `rare` words, and its score in `nats` but for their log-shares."""
+    shared_model = share(spark, model.for_tasks())
 
-    @F.arrow_udf("n_tokens BIGINT, pseudo_log_likelihood DOUBLE")
+    @F.arrow_udf("n_tokens BIGINT, nats DOUBLE, rare ARRAY<STRUCT<word: BINARY, uses: BIGINT, unseen: BIGINT>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trained = shared_model()
         network, reach = WindowNetwork(trained.shape, trained.weights), trained.shape.reach
         for texts in text_chunks(batches):
             tokens = trained.tokens(texts)
-            logs = tokens.log_shares
+            logs = np.where(tokens.is_rare, 0, tokens.log_shares)
             for part in (slice(done, done + _TOKENS_PER_BLOCK) for done in range(0, len(logs), _TOKENS_PER_BLOCK)):
                 logs[part] += network.log_probabilities(tokens.contexts(part, reach), tokens.classes[part])
             sums = np.bincount(tokens.owners, logs, len(texts)).astype(np.float64)
             sizes = np.bincount(tokens.owners, minlength=len(texts))
-            yield pa.StructArray.from_arrays([sizes, sums], ["n_tokens", "pseudo_log_likelihood"])
+            yield pa.StructArray.from_arrays([sizes, sums, tokens.rare_words(len(texts))], ["n_tokens", "nats", "rare"])
 
     return score(text_or_empty(text))
 
@@ -208,8 +262,19 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text or one without tokens has the log-likelihood 0 and a null perplexity. Texts are read whole, and
     nothing but the text counts, so equal texts tie, null and repeated ids are passed on and further columns are
     ignored. An empty table gives no rows. Text that keeps repeating itself is easy to predict and scores well.
+    Log-likelihoods are in nats, and the rows keep their order.
     """
-    scored = docs.select("doc_id", pseudo_likelihood(docs.sparkSession, model, "text").alias("score"))
-    loss = -F.try_divide("score.pseudo_log_likelihood", "score.n_tokens")
-    perplexity = F.exp(F.when(loss > _GREATEST_LOSS, _GREATEST_LOSS).otherwise(loss))
-    return scored.select("doc_id", "score.*", perplexity.alias("pseudo_perplexity"))
+    score = _partial_score(docs.sparkSession, model, "text").alias("score")
+    partial = docs.select("doc_id", score).select("doc_id", "score.*")
+    # Stored once, the serial numbers are the same for both readers and for a repeated task.
+    partial = stash(partial.withColumn("serial", F.monotonically_increasing_id()), "partial-scores")
+
+    rare = partial.select("serial", F.inline("rare")).join(model.rare_shares, "word", "left")
+    units = F.coalesce(F.rint(F.col("log_share") * _UNITS_PER_NAT).cast("bigint"), "unseen")
+    sums = rare.groupBy("serial").agg(F.sum(F.col("uses") * units).alias("units"))
+    likelihood = F.col("nats") + F.zeroifnull("units") / _UNITS_PER_NAT
+    scored = partial.drop("rare").join(sums, "serial", "left").orderBy("serial")
+
+    loss = -F.try_divide(likelihood, "n_tokens")
+    perplexity = F.exp(F.when(loss > _GREATEST_LOSS, _GREATEST_LOSS).otherwise(loss)).alias("pseudo_perplexity")
+    return scored.select("doc_id", "n_tokens", likelihood.alias("pseudo_log_likelihood"), perplexity)

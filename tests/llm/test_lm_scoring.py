@@ -32,6 +32,11 @@ def probabilities(model, text):
     return np.exp(network.log_probabilities(contexts, tokens.classes) + tokens.log_shares)
 
 
+def likelihoods(spark, model, texts):
+    rows = score_documents(documents(spark, enumerate(texts)), model).collect()
+    return [row.pseudo_log_likelihood for row in sorted(rows)]
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     shape, random = Shape(inputs=6, reach=1, width=2, hidden=3, classes=4), np.random.default_rng(0)
     weights = random.normal(size=len(initial_weights(shape, np.ones(4), 0)))
@@ -82,7 +87,23 @@ def test_a_score_is_the_sum_over_all_tokens_whatever_the_rows_around_it(spark, m
 def test_rare_tokens_share_a_class_and_ties_go_by_bytes(spark):
     small = train_language_model(documents(spark, [(1, "c c c b a d")]), 2, replace(Shape(), classes=2), epochs=0)
     assert small.words.to_pylist() == [b"c ", b"a "]
-    assert probabilities(small, "c a d") == pytest.approx([3 / 7, 1 / 7, 3 / 7 * (1 / 260) * (3 / 260)])
+    assert np.exp(likelihoods(spark, small, "cabd")) == pytest.approx([3 / 7, 1 / 7, 1 / 7, 1 / 7])
+
+
+@pytest.mark.parametrize("broadcast_words", [1, 5, 100])
+def test_every_word_keeps_its_count_and_only_unseen_ones_are_spelt(spark, broadcast_words):
+    counts = Counter({f"w{number}": 1 + number // 3 for number in range(30)})
+    corpus, total = " ".join(counts.elements()), counts.total() + 1
+    counted = train_language_model(documents(spark, [(1, corpus)]), broadcast_words, epochs=0)
+    letters = Counter("".join(f"{word} " for word in counts))
+
+    def chance(word):
+        return (counts[word] or math.prod((letters[each] + 1) / (letters.total() + 256) for each in f"{word} ")) / total
+
+    texts = [corpus, corpus, *counts, "w0 w77 w0 w29 w77 zz"]
+    found = likelihoods(spark, counted, texts)
+    assert found == pytest.approx([sum(math.log(chance(word)) for word in text.split()) for text in texts])
+    assert found[0] == found[1]
 
 
 def test_a_corpus_without_tokens_gives_uniform_bytes(spark):
