@@ -1,8 +1,9 @@
 """Finding licences by the Dice coefficient of word bigrams, as one column expression without any shuffle.
 
-A licence is seldom a whole document, so a text is compared in passages: the whole of it, each paragraph, line and
-sentence, and the stretch from the opening to the closing words of each long template. Size bounds prune
-the templates twice: for the document, which mostly leaves none and spares cutting it up, and for each passage.
+A licence is seldom a whole document, so a text is compared in passages: each line and sentence, and every run of
+consecutive ones, paragraphs and the whole text among them. For a long template a run may begin and end at any word.
+Size bounds prune the templates twice: for the document, which mostly leaves none and spares cutting it up, and for
+each passage.
 """
 
 import json
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from hallwatch.llm.frames import let, text_or_empty
 from hallwatch.llm.license_templates import standard_templates
 
-_MATCHES = "ARRAY<STRUCT<dice: DOUBLE, template_bigrams: INT, license: STRING>>"
-_ANCHOR_WORDS = 4
+_MATCH = "STRUCT<dice: DOUBLE, template_bigrams: INT, license: STRING>"
+_MATCHES = f"ARRAY<{_MATCH}>"
+_RUNS = f"ARRAY<STRUCT<last: INT, first: INT, match: {_MATCH}, size: INT>>"
+_STEPS = "ARRAY<STRUCT<bigram: STRING, place: INT, opening: INT, closes: BOOLEAN>>"
+_TEMPLATES = "ARRAY<STRUCT<license: STRING, is_long: BOOLEAN, bigrams: ARRAY<STRING>>>"
 _LONG_TEMPLATE_WORDS = 32
 # Keeps rounding from pruning a template that would just reach the threshold.
 _SLACK = 1e-9
@@ -29,6 +33,7 @@ def scan_licenses(
     `templates` are pairs of a name and a text, by default those of common public licences. Text is normalised
     to its lower-case words and numbers. Each passage goes to the template that it resembles most, if their sets of
     bigrams have a Dice coefficient of at least `threshold`. Ties go to the longer template, then to the later name.
+    Where runs overlap, those that together explain the text best decide which licences are named.
 
     A text without a match, such as a null or empty one, has a null `license` and `dice` and no `licenses`. Texts are
     read whole and rows one by one, so null and repeated ids are passed on, further columns are ignored, and an
@@ -53,20 +58,17 @@ def license_matches(
     prepared = _prepare(spark, standard_templates() if templates is None else templates)
     if not prepared:
         return F.array().cast(_MATCHES)
-    catalogue = _constant([row.asDict() for row in prepared], "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>>>")
+    catalogue = _constant([row.asDict() for row in prepared], _TEMPLATES)
     known_bigrams = sorted({bigram for row in prepared for bigram in row["bigrams"]})
     # Two sets can reach the threshold only if the smaller, and what they share, is this part of the larger.
     least_ratio = threshold / (2 - threshold) - _SLACK
 
-    def overlap(bigrams: Column, template: Column) -> Column:
-        return F.size(F.array_intersect(bigrams, template["bigrams"]))
-
     def within_reach(known: Column) -> Column:
         """No passage shares more with a template than the whole document does."""
 
         def is_covered(template: Column) -> Column:
             needed = F.size(template["bigrams"]) * least_ratio
-            return (F.size(known) >= needed) & (overlap(known, template) >= needed)
+            return (F.size(known) >= needed) & (_overlap(known, template) >= needed)
 
         return F.filter(catalogue, is_covered)
 
@@ -74,18 +76,14 @@ def license_matches(
         def fits(template: Column) -> Column:
             return F.size(template["bigrams"]).between(F.size(bigrams) * least_ratio, F.size(bigrams) / least_ratio)
 
-        def match(template: Column) -> Column:
-            theirs = F.size(template["bigrams"])
-            dice = 2 * overlap(bigrams, template) / (F.size(bigrams) + theirs)
-            return F.struct(dice.alias("dice"), theirs.alias("template_bigrams"), template["license"].alias("license"))
-
-        return F.array_max(F.transform(F.filter(candidates, fits), match))
+        return F.array_max(F.transform(F.filter(candidates, fits), lambda template: _match(bigrams, template)))
 
     def judge_passages(clean: Column, candidates: Column) -> Column:
         def judge(passage: Column) -> Column:
             return let(_bigrams(_words(passage)), lambda bigrams: best_template(bigrams, candidates))
 
-        return F.when(F.size(candidates) > 0, F.transform(_passages(clean, prepared), judge)).otherwise(F.array())
+        runs = _best_runs(let(_steps(clean), lambda steps: _runs(steps, candidates, threshold, least_ratio)))
+        return F.when(F.size(candidates) > 0, F.concat(F.transform(_passages(clean), judge), runs)).otherwise(F.array())
 
     def judge_document(clean: Column) -> Column:
         known = _bigrams(_words(clean), lambda bigram: bigram.isin(known_bigrams))
@@ -99,11 +97,12 @@ def _constant(value: object, data_type: str) -> Column:
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[Row]:
-    """The `words` and `bigrams` of each template, from the very expressions that the documents go through."""
+    """The `bigrams` of each template, from the very expressions that the documents go through."""
     listed = _constant([list(template) for template in templates], "ARRAY<ARRAY<STRING>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("template"))
     words = _words(_normalised(F.col("template")[1]))
-    rows = rows.select(F.col("template")[0].alias("license"), words.alias("words"), _bigrams(words).alias("bigrams"))
+    is_long = (F.size(words) >= _LONG_TEMPLATE_WORDS).alias("is_long")
+    rows = rows.select(F.col("template")[0].alias("license"), is_long, _bigrams(words).alias("bigrams"))
     return [row for row in rows.collect() if row["bigrams"]]
 
 
@@ -127,19 +126,126 @@ def _bigrams(words: Column, is_wanted: Callable[[Column], Column] = F.isnotnull)
     return F.array_distinct(F.filter(let(words, pairs), is_wanted))
 
 
-def _passages(clean: Column, templates: list[Row]) -> Column:
-    long_texts = [row["words"] for row in templates if len(row["words"]) >= _LONG_TEMPLATE_WORDS]
-    anchors = sorted({(" ".join(words[:_ANCHOR_WORDS]), " ".join(words[-_ANCHOR_WORDS:])) for words in long_texts})
+def _overlap(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, template["bigrams"]))
+
+
+def _match(bigrams: Column, template: Column) -> Column:
+    theirs = F.size(template["bigrams"])
+    dice = 2 * _overlap(bigrams, template) / (F.size(bigrams) + theirs)
+    return F.struct(dice.alias("dice"), theirs.alias("template_bigrams"), template["license"].alias("license"))
+
+
+def _passages(clean: Column) -> Column:
+    """Each line and sentence counts by itself, even in the middle of another licence."""
+    return F.concat(F.split(clean, "\n"), F.split(clean, r"\."))
+
+
+def _steps(clean: Column) -> Column:
+    """Each `bigram` in turn: its `place`, the `opening` of its line or sentence, and whether it `closes` one."""
+
+    def marked(words: Column) -> Column:
+        return F.transform(words, lambda word, before: F.struct(word.alias("word"), before.alias("before")))
+
+    def paired(words: Column) -> Column:
+        def step(word: Column, place: Column) -> Column:
+            return F.struct(
+                F.concat(word["word"], F.lit(" "), F.get(words, place + 1)["word"]).alias("bigram"),
+                place.alias("place"),
+                (place - word["before"]).alias("opening"),
+                (F.coalesce(F.get(words, place + 2)["before"], F.lit(0)) == 0).alias("closes"),
+            )
+
+        return F.filter(F.transform(words, step), lambda each: each["bigram"].isNotNull())
+
+    return let(F.flatten(F.transform(F.split(clean, r"[\n.]"), lambda part: marked(_words(part)))), paired)
+
+
+def _runs(steps: Column, candidates: Column, threshold: float, least_ratio: float) -> Column:
+    """The runs that reach the threshold with a candidate, with the places of their `first` and `last` bigram.
+
+    One pass keeps the `recent` distinct bigrams, newest first and one more than the size bounds allow. Each run that
+    ends at a step is a prefix of these, however much the text repeats itself. Taking in a neighbouring bigram of the
+    template never lowers the coefficient, so a long template's runs need only begin and end where there is none.
+    """
+    most = F.array_max(F.transform(candidates, lambda template: F.size(template["bigrams"]))) / least_ratio
+
+    def is_edge(template: Column, inner: Column, outer: Column) -> Column:
+        inside, outside = (F.array_contains(template["bigrams"], step["bigram"]) for step in (inner, outer))
+        return inside & ~outside.eqNullSafe(True)
+
+    def ending_at(step: Column, recent: Column) -> Column:
+        def can_end(template: Column) -> Column:
+            at_edge = is_edge(template, step, F.get(steps, step["place"] + 1))
+            is_covered = _overlap(recent["bigram"], template) >= F.size(template["bigrams"]) * least_ratio
+            return F.when(template["is_long"], at_edge).otherwise(step["closes"]) & is_covered
+
+        def matches(template: Column) -> Column:
+            def run(start: Column, depth: Column) -> Column:
+                older, is_long = F.get(recent, depth + 1), template["is_long"]
+                opens = F.coalesce(older["place"] < start["opening"], F.lit(True))
+                first = F.when(is_long, start["place"]).otherwise(start["opening"]).alias("first")
+                match = _match(F.slice(recent, 1, depth + 1)["bigram"], template).alias("match")
+                found = F.struct(step["place"].alias("last"), first, match, (depth + 1).alias("size"))
+                return F.when(F.when(is_long, is_edge(template, start, older)).otherwise(opens), found)
+
+            return F.filter(F.transform(recent, run), lambda each: each["match"]["dice"] >= threshold)
+
+        return F.flatten(F.transform(F.filter(candidates, can_end), matches))
+
+    def scan(kept: Column) -> Column:
+        def advance(state: Column, step: Column) -> Column:
+            def after(recent: Column) -> Column:
+                runs = state["runs"]
+                more = let(ending_at(step, recent), lambda new: F.when(F.size(new) > 0, F.concat(runs, new)))
+                return F.struct(recent.alias("recent"), F.coalesce(more, runs).alias("runs"))
+
+            others = F.filter(state["recent"], lambda earlier: earlier["bigram"] != step["bigram"])
+            return let(F.slice(F.concat(F.array(step), others), 1, kept), after)
+
+        start = F.struct(F.array().cast(_STEPS).alias("recent"), F.array().cast(_RUNS).alias("runs"))
+        return F.aggregate(steps, start, advance)["runs"]
+
+    return let(F.least(most, F.size(steps)).cast("int") + 1, scan)
+
+
+def _best_runs(runs: Column) -> Column:
+    """The matches of those licences that are in the chain of runs that explains the text best.
+
+    A run is worth its coefficient for each bigram that it shares with its template and the chain has yet to cover.
+    So neither a part of a licence nor the halves of two neighbouring ones pass for a related licence.
+    """
+
+    def chain(worth: Column, last: Column, licenses: Column) -> Column:
+        return F.struct(worth.alias("worth"), last.alias("last"), licenses.alias("licenses"))
+
+    def extend(chains: Column, run: Column) -> Column:
+        match = run["match"]
+        shared = F.rint(match["dice"] * (run["size"] + match["template_bigrams"]) / 2)
+
+        def after(earlier: Column) -> Column:
+            covered = F.greatest(earlier["last"] - run["first"] + 1, F.lit(0))
+            worth = earlier["worth"] + match["dice"] * (shared - covered)
+            return F.when(2 * covered < shared, chain(worth, run["last"], earlier["licenses"]))
+
+        def kept_if_best(new: Column) -> Column:
+            named = new.withField("licenses", F.array_union(new["licenses"], F.array(match["license"])))
+            is_best = new["worth"] > F.element_at(chains, -1)["worth"]
+            return F.when(is_best, F.concat(chains, F.array(named))).otherwise(chains)
+
+        return let(F.array_max(F.transform(chains, after)), kept_if_best)
 
-    def stretches(flat: Column, opening: str, closing: str) -> Column:
-        def up_to_closing(rest: Column) -> Column:
-            return F.concat(F.lit(opening), F.substring_index(rest, closing, 1), F.lit(closing))
+    def one_per_passage(ordered: Column) -> Column:
+        def is_best(run: Column, place: Column) -> Column:
+            rival = F.get(ordered, place + 1)
+            return rival.isNull() | (rival["last"] != run["last"]) | (rival["first"] != run["first"])
 
-        rests = F.filter(F.split(flat, opening), lambda rest, place: (place > 0) & rest.contains(closing))
-        return F.when(flat.contains(opening), F.transform(rests, up_to_closing)).otherwise(F.array())
+        return F.filter(ordered, is_best)
 
-    def unbroken(flat: Column) -> Column:
-        return F.concat(F.array(flat), *(stretches(flat, *anchor) for anchor in anchors))
+    def chosen(ordered: Column) -> Column:
+        empty = chain(F.lit(0.0), F.lit(-1), F.array().cast("ARRAY<STRING>"))
+        best = F.element_at(F.aggregate(ordered, F.array(empty), extend), -1)["licenses"]
+        matches = ordered["match"]
+        return let(best, lambda names: F.filter(matches, lambda match: F.array_contains(names, match["license"])))
 
-    parts = (F.split(clean, separator) for separator in (r"\n *\n", "\n", r"\."))
-    return F.concat(let(F.array_join(_words(clean), " "), unbroken), *parts)
+    return let(let(F.sort_array(runs), one_per_passage), chosen)

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 from textwrap import indent
 
@@ -27,6 +27,15 @@ def scanned(spark, texts, **options):
     return [tuple(row)[1:] for row in sorted(scan_licenses(documents(spark, enumerate(texts)), **options).collect())]
 
 
+def full_text(license_name):
+    return max((text for name, text in standard_templates() if name == license_name), key=len)
+
+
+def dice_of(*texts):
+    ours, its = (set(pairwise(re.findall("[a-z0-9]+", text.lower()))) for text in texts)
+    return 2 * len(ours & its) / (len(ours) + len(its))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
 def test_pruning_loses_nothing_that_comparing_with_every_template_finds(spark, threshold):
     random = Random(3)
@@ -64,6 +73,33 @@ def test_notices_are_found_when_altered_and_anywhere_in_a_text(spark):
     assert (at_the_end, mentioned) == (("MIT", 1, ["MIT"]), (None, None, []))
 
 
+def test_a_licence_with_altered_first_and_last_words_is_found_inside_a_long_text(spark):
+    texts, expected = [], []
+    for name in ("LGPL-2.1", "MIT", "BSD-3-Clause"):
+        altered = re.sub(r"^\w+|\w+\.$", "Altered", full_text(name).replace("program", "library"))
+        texts += [gap.join([prose(1, 1000), altered, prose(2, 1000)]) for gap in ("\n\n", " ")]
+        expected += [(name, dice_of(altered.replace("Altered", ""), full_text(name)), [name])] * 2
+    assert scanned(spark, texts) == expected
+
+
+def test_neighbouring_licences_are_all_found_but_not_their_relatives(spark):
+    parts = [full_text("LGPL-2.1").replace("program", "library"), full_text("GPL-3.0"), full_text("BSD-3-Clause")]
+    text = "\n".join([prose(1, 300), *parts, "Released under\nthe ISC License", prose(2, 300)])
+    assert scanned(spark, [text])[0][2] == ["BSD-3-Clause", "GPL-3.0", "ISC", "LGPL-2.1"]
+
+
+@pytest.mark.parametrize("template_words, line_words", [(12, 3), (32, 1)])
+def test_the_best_run_is_that_of_trying_all(spark, template_words, line_words):
+    random = Random(5)
+    template = " ".join(random.choices("abcdef", k=template_words))
+    texts = [[" ".join(random.choices("abcdefg", k=line_words)) for _ in range(40)] for _ in range(60)]
+    best = [max(dice_of(" ".join(text[a:b]), template) for a, b in combinations(range(41), 2)) for text in texts]
+    gap = "\n" if line_words > 1 else " "
+    found = scanned(spark, map(gap.join, texts), templates=[("T", template)], threshold=0.5)
+    assert min(best) < 0.5 < max(best)
+    assert [dice for _, dice, _ in found] == [dice if dice >= 0.5 else None for dice in best]
+
+
 def test_odd_rows_each_get_a_row(spark):
     rows = [*((1, text) for text in ODD_TEXTS), (None, "All rights reserved"), (None, "All rights reserved")]
     found = bag(scan_licenses(documents(spark, rows)), "doc_id", "dice")
