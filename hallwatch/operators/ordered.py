@@ -6,6 +6,7 @@ to know about the others comes from a table with one row per slice. Cuts compare
 so even a flood of rows with one timestamp is split. Without hot keys this is one plain window.
 
 The input is read twice: its keys and order for a sample, and then in full into one shuffle that feeds every step.
+The sample also sets the width of that shuffle, so more rows make more tasks and not larger ones.
 """
 
 from __future__ import annotations
@@ -18,7 +19,16 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hallwatch.operators.skew import HotKeys, hot_keys_in, join_on, key_hash, one_in, sample_of, sampling_rate
+from hallwatch.operators.skew import (
+    HotKeys,
+    hot_keys_in,
+    join_on,
+    key_hash,
+    one_in,
+    sample_of,
+    sampling_rate,
+    spread_for_sorting,
+)
 from hallwatch.storage import materialize
 
 SLICE = "_slice"
@@ -113,8 +123,8 @@ class Ordered:
         sample = materialize(sample_of(rows, keys, order)) if sample is None else sample
         hot = hot_keys_in(sample, keys) if hot is None else hot
         if not hot:
-            return cls(rows, keys, order)
-        return cls(_shuffled_once(_with_slices(rows, sample, order, hot), keys), keys, order, True)
+            return cls(spread_for_sorting(rows, keys, hot.table_rows) if keys else rows, keys, order)
+        return cls(_shuffled_once(_with_slices(rows, sample, order, hot), keys, hot.table_rows), keys, order, True)
 
     @property
     def slice_keys(self) -> list[str]:
@@ -178,7 +188,7 @@ class Ordered:
 
 
 def _cuts(sample: DataFrame, position: Column, hot: HotKeys) -> Column:
-    """A sorted array of positions about a piece apart. Its length grows with the number of tasks, not with the data."""
+    """A sorted array of positions about a piece apart. It holds a handful of them per task."""
     samples_per_piece = ceil(hot.piece_rows / sampling_rate(sample.sparkSession))
     stride = min(_SAMPLES_PER_CUT, samples_per_piece)
     thinned = sample.where(hot.holds_row() & one_in(ceil(samples_per_piece / stride), [F.lit("cut"), position]))
@@ -186,14 +196,15 @@ def _cuts(sample: DataFrame, position: Column, hot: HotKeys) -> Column:
     return materialize(thinned.agg(spaced.alias("cuts"))).scalar()
 
 
-def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _shuffled_once(rows: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
     """Bring each slice together in a shuffle that all later steps share.
 
     Spark reuses a shuffle only where it is planned alike. The generator keeps each step's filters and choice of
     columns from being pushed below it, which would give that step a scan of its own.
     """
     others = F.struct(*(name for name in rows.columns if name not in (*keys, SLICE)))
-    return rows.repartition(*keys, SLICE).select(*keys, SLICE, F.inline(F.array(others))).select(*rows.columns)
+    shuffled = spread_for_sorting(rows, [*keys, SLICE], table_rows)
+    return shuffled.select(*keys, SLICE, F.inline(F.array(others))).select(*rows.columns)
 
 
 def _with_slices(rows: DataFrame, sample: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:

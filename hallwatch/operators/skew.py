@@ -6,13 +6,14 @@ from collections.abc import Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass, field
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from hallwatch.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_width
+from hallwatch.session import BROADCAST_BYTES, HOT_KEY_ROWS, SORT_ROWS, shuffle_width
 
 # Enough to estimate the size of the smallest hot key to about an eighth.
 _SAMPLES_PER_HOT_KEY = 64
@@ -34,12 +35,13 @@ class HotKeys:
     """The keys that hold more rows than one task's fair share; there are fewer of them than tasks.
 
     `sizes` has their estimated rows by `key_hash`. They are split into pieces of `piece_rows`, a fraction of
-    a fair share.
+    a fair share. `table_rows` estimates the rows of all keys, hot or not.
     """
 
     keys: Sequence[str]
     sizes: Mapping[int, int] = field(default_factory=dict)
     piece_rows: int = 1
+    table_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -50,8 +52,10 @@ class HotKeys:
         return sum(self.sizes.values()) // self.piece_rows + 1
 
     def scaled(self, factor: int) -> HotKeys:
-        """The same keys after every row has become `factor` rows."""
-        return HotKeys(self.keys, {key: size * factor for key, size in self.sizes.items()}, self.piece_rows * factor)
+        """The same keys after each of their rows has become `factor` rows."""
+        sizes = {key: size * factor for key, size in self.sizes.items()}
+        added_rows = sum(self.sizes.values()) * (factor - 1)
+        return HotKeys(self.keys, sizes, self.piece_rows * factor, self.table_rows + added_rows)
 
     def holds_row(self) -> Column:
         return key_hash(self.keys).isin(*self.sizes)
@@ -74,6 +78,11 @@ def sample_of(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) ->
     return rows.select(*columns).where(one_in(sampling_rate(rows.sparkSession), columns))
 
 
+def _planned_rows(spark: SparkSession) -> int:
+    """The most rows for an average task. Hashing fills tasks unevenly, so half of the limit is kept spare."""
+    return ceil(SORT_ROWS.of(spark) / 2)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> HotKeys:
     return hot_keys_in(sample_of(rows, keys, identity), keys)
 
@@ -82,13 +91,28 @@ def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate key sizes from a `sample_of`. The estimate only decides how work is spread; no result depends on it."""
     spark = sample.sparkSession
     smallest, tasks, rate = HOT_KEY_ROWS.of(spark), shuffle_width(spark), sampling_rate(spark)
-    sizes = sample.groupBy(key_hash(keys).alias("hash")).agg((F.count("*") * rate).alias("size"))
-    fair_share = sizes.agg(F.greatest(F.ceil(F.sum("size") / tasks), F.lit(smallest))).scalar()
-    hot = sizes.withColumn("share", fair_share).where("size > share").collect()
-    if not hot:
+    # The rollup adds a row for the whole table, which has the greatest size and no hash.
+    sizes = sample.select(key_hash(keys).alias("hash")).rollup("hash").agg((F.count("*") * rate).alias("size"))
+    per_task = F.least(F.ceil(F.max("size") / tasks), F.lit(_planned_rows(spark)))
+    fair_share = sizes.agg(F.greatest(per_task, F.lit(smallest))).scalar()
+    large = sizes.withColumn("share", fair_share).where("size > share OR hash IS NULL").collect()
+    if not large:
         return HotKeys(keys)
-    piece_rows = max(hot[0]["share"] // _PIECES_PER_TASK, 1)
-    return HotKeys(keys, {key["hash"]: key["size"] for key in hot}, piece_rows)
+    hot = {key["hash"]: key["size"] for key in large}
+    table_rows = hot.pop(None)
+    return HotKeys(keys, hot, max(large[0]["share"] // _PIECES_PER_TASK, 1), table_rows)
+
+
+def spread_for_sorting(rows: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+    """Shuffle about `table_rows` rows by `keys`, over enough tasks to keep to `spark.hallwatch.sortRows`.
+
+    Left alone, Spark never exceeds the session's partitions and merges them by their compressed size. Readings
+    compress so well that a task would then sort many millions. Only a table that fits one task is left to Spark.
+    """
+    spark = rows.sparkSession
+    if table_rows <= SORT_ROWS.of(spark):
+        return rows.repartition(*keys)
+    return rows.repartition(max(ceil(table_rows / _planned_rows(spark)), shuffle_width(spark)), *keys)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

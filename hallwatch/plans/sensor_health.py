@@ -68,30 +68,24 @@ def sessions(readings: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
 
 def stuck_stretches(readings: DataFrame, least_readings: int = 12) -> DataFrame:
     """The runs of at least `least_readings` consecutive readings of a sensor with the very same temperature."""
-    changes = ~F.equal_null("temperature", "previous")
+    opening = F.when(~F.equal_null("temperature", "previous"), F.struct("reading_id", "event_time", "position"))
     runs = (
         Ordered.of(temperatures(readings), ["sensor_id"], READING_ORDER)
-        .scan(previous=nearest("temperature", Reach.BEFORE))
-        .scan(first_reading_id=nearest(F.when(changes, F.col("reading_id")), Reach.UP_TO))
-    )
-    # Nearly all runs are short. They are dropped where they lie, unless another slice may continue them.
-    pieces = runs.rows.groupBy(*runs.slice_keys, "first_reading_id", runs.is_hot().alias("may_continue")).agg(
-        F.min("event_time").alias("first"),
-        F.max("event_time").alias("last"),
-        F.max("temperature").alias("temperature"),
-        F.count("*").alias("reading_count"),
+        .scan(previous=nearest("temperature", Reach.BEFORE), position=row_count(Reach.BEFORE))
+        .scan(first=nearest(opening, Reach.UP_TO))
+        .result()
+        .withColumn("length_so_far", F.col("position") - F.col("first.position") + 1)
     )
-    is_long = F.col("reading_count") >= least_readings
+    # Nearly all runs are short. Grouping them too would keep an entry in memory for almost every reading.
     return (
-        pieces.where(is_long | F.col("may_continue"))
-        .groupBy("first_reading_id", "sensor_id")
+        runs.where(F.col("length_so_far") >= least_readings)
+        .groupBy(F.col("first.reading_id").alias("first_reading_id"), "sensor_id")
         .agg(
-            F.min("first").alias("stuck_from"),
-            F.max("last").alias("stuck_to"),
+            F.min("first.event_time").alias("stuck_from"),
+            F.max("event_time").alias("stuck_to"),
             F.max("temperature").alias("temperature"),
-            F.sum("reading_count").alias("reading_count"),
+            F.max("length_so_far").alias("reading_count"),
         )
-        .where(is_long)
     )
 
 

@@ -44,6 +44,8 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.hallwatch.broadcastBytes", 64 << 20)
 # A key with fewer rows than this is never split, whatever its share of the data.
 HOT_KEY_ROWS = Setting("spark.hallwatch.hotKeyRows", 16_384)
+# About the most rows that one task sorts. A larger table gets more tasks, however few the session asks for.
+SORT_ROWS = Setting("spark.hallwatch.sortRows", 1_000_000)
 # The rows per side in one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.hallwatch.tileRows", 512)
 # Over how many tasks to shuffle messages before parsing them, for a topic with fewer partitions or files than cores.

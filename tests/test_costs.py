@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hallwatch.learning.zones import _with_shared_minutes
+from hallwatch.operators.ordered import Ordered, Reach, row_count
 from hallwatch.operators.windows import window_averages
 from hallwatch.plans.archive import deadband, resample, smooth
 from hallwatch.plans.sensor_alerts import exposure
 from hallwatch.plans.sensor_health import spikes, stuck_stretches, watermark_blame
 from hallwatch.plans.tuning import late_counts
-from hallwatch.session import KEPT_COMMITS, PARSE_TASKS
+from hallwatch.session import HOT_KEY_ROWS, KEPT_COMMITS, PARSE_TASKS, SORT_ROWS
 from hallwatch.sinks.table import MOST_FOLDERS
 from hallwatch.sources.topics import CapturedTopic
 from hallwatch.streaming.alerting import load_rules
@@ -26,6 +27,7 @@ from tests.comparing import plan_of, rows_of
 from tests.sites import reading
 
 ROW_COUNT = 90_000
+TASK_ROWS = 2_000
 SCANS = (stuck_stretches, smooth, spikes, resample, late_counts, watermark_blame, deadband, exposure)
 
 
@@ -69,6 +71,41 @@ def test_a_scan_splits_its_hot_key_and_reads_its_input_only_twice(request, passe
     assert re.search(r"hashpartitioning\(.*_slice", plan_of(result))
 
 
+@pytest.fixture
+def small_sorts(new_session):
+    spark = new_session()
+    spark.conf.set(SORT_ROWS.key, TASK_ROWS)
+    spark.conf.set(HOT_KEY_ROWS.key, TASK_ROWS // 2)
+    return spark
+
+
+def most_in_a_task(rows, weight):
+    [(most,)] = rows_of(rows.groupBy(F.spark_partition_id()).agg(weight.alias("weight")).agg(F.max("weight")))
+    return most
+
+
+@pytest.mark.parametrize("key", ["id % 9000", "if(id % 3 = 0, -1, id % 9000)", "id % 15", f"id DIV {ROW_COUNT}"])
+def test_a_scan_takes_as_many_tasks_as_its_rows_call_for(small_sorts, key):
+    rows = small_sorts.range(ROW_COUNT, numPartitions=2).withColumn("key", F.expr(key))
+    numbered = Ordered.of(rows, ["key"], ["id"]).scan(position=row_count(Reach.BEFORE)).result()
+    assert most_in_a_task(numbered, F.count_if(F.col("position") >= 0)) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("least_readings", [1, 12])
+def test_stuck_stretches_are_whole_across_slices_and_tasks(small_sorts, least_readings):
+    """Each sensor's run number n has 2n + 1 readings, so the later ones are longer than a slice."""
+    readings = small_sorts.range(2 * 200**2, numPartitions=2).selectExpr(
+        "id AS reading_id",
+        "string(id % 2) AS sensor_id",
+        "timestamp_seconds(id DIV 2) AS event_time",
+        "double(floor(sqrt(id DIV 2))) AS temperature",
+    )
+    found = stuck_stretches(readings, least_readings)
+    found = found.withColumns({time: F.unix_seconds(time) for time in ("stuck_from", "stuck_to")})
+    runs = [(2 * n * n + s, str(s), n * n, n * n + 2 * n, n, 2 * n + 1) for n in range(200) for s in range(2)]
+    assert rows_of(found) == [run for run in runs if run[-1] >= least_readings]
+
+
 def test_ordinary_keys_are_thinned_without_python(spark, monkeypatch):
     def refuse(batches, **_):
         assert not any(batches)
