@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.operators.ordered import Ordered, Reach, total
-from hallwatch.operators.skew import find_hot_keys, join_on
+from hallwatch.operators.skew import find_hot_keys, join_on, spread_for_sorting
 from hallwatch.storage import materialize
 
 
@@ -24,18 +24,20 @@ def group_medians(
     """
     hot = find_hot_keys(rows, keys, identity)
     if not hot:
-        return _by_sorting(rows, keys, medians, aggregates)
+        return _by_sorting(rows, hot.table_rows, keys, medians, aggregates)
     crowded = rows.where(hot.holds_row())
     summaries = _by_histogram(crowded, keys, medians)
     if aggregates:
         summaries = join_on(summaries, crowded.groupBy(*keys).agg(*aggregates), keys, null_safe=True)
-    return _by_sorting(rows.where(~hot.holds_row()), keys, medians, aggregates).unionByName(summaries)
+    ordinary_rows = hot.table_rows - sum(hot.sizes.values())
+    return _by_sorting(rows.where(~hot.holds_row()), ordinary_rows, keys, medians, aggregates).unionByName(summaries)
 
 
 def _by_sorting(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], aggregates: Sequence[Column]
+    rows: DataFrame, table_rows: int, keys: Sequence[str], medians: Mapping[str, str], aggregates: Sequence[Column]
 ) -> DataFrame:
-    """One shuffle, after which each group is sorted once per column."""
+    """One shuffle, as wide as about `table_rows` rows call for, after which each group is sorted once per column."""
+    rows = spread_for_sorting(rows, keys, table_rows) if keys else rows
     middles = {}
     for name, value in medians.items():
         rank, size = (F.count("*").over(reach.frame(keys, [value])) for reach in (Reach.UP_TO, Reach.ALL))

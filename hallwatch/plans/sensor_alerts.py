@@ -12,9 +12,13 @@ from hallwatch.operators.ordered import Ordered, Reach, nearest
 from hallwatch.operators.skew import Lookup
 from hallwatch.operators.windows import STANDARD, Windowing, in_windows, window_averages
 from hallwatch.plans.site_alerts import site_rules
+from hallwatch.session import file_splits_up_to
 from hallwatch.sources.tables import read_table
 from hallwatch.storage import materialize
 
+# How much of the archive one task may shuffle, in file bytes. A reading counts once for each of its windows.
+_SHUFFLED_FILE_BYTES = 32 << 20
+
 
 def median_alerts(readings: DataFrame, rules: RuleBook, windowing: Windowing = STANDARD) -> DataFrame:
     """The codes that each window fires when it is judged by the median of its sensors' medians."""
@@ -22,8 +26,11 @@ def median_alerts(readings: DataFrame, rules: RuleBook, windowing: Windowing = S
     votes = group_medians(
         windowed, ["window_start", "sensor_id"], ["reading_id"], {"t_vote": "temperature", "h_vote": "humidity"}
     )
+    # A task that writes a wide shuffle holds its rows in memory, at many times their size in the file.
+    with file_splits_up_to(readings.sparkSession, _SHUFFLED_FILE_BYTES * windowing.slide // windowing.size):
+        votes = materialize(votes)
     medians = group_medians(
-        materialize(votes),
+        votes,
         ["window_start"],
         ["sensor_id"],
         {"t_median": "t_vote", "h_median": "h_vote"},

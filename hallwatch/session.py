@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from threading import RLock
 
@@ -79,3 +79,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def file_splits_up_to(spark: SparkSession, most_bytes: int) -> AbstractContextManager[None]:
+    """Within a `with` block, deal files out to tasks in splits of `most_bytes`, unless the session's are smaller."""
+    key = "spark.sql.files.maxPartitionBytes"
+    usual = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    return overridden(spark, {key: min(usual, most_bytes)})

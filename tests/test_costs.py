@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hallwatch.learning.zones import _with_shared_minutes
+from hallwatch.operators.medians import group_medians
 from hallwatch.operators.ordered import Ordered, Reach, row_count
 from hallwatch.operators.windows import window_averages
 from hallwatch.plans.archive import deadband, resample, smooth
-from hallwatch.plans.sensor_alerts import exposure
+from hallwatch.plans.sensor_alerts import exposure, median_alerts
 from hallwatch.plans.sensor_health import spikes, stuck_stretches, watermark_blame
 from hallwatch.plans.tuning import late_counts
 from hallwatch.session import HOT_KEY_ROWS, KEPT_COMMITS, PARSE_TASKS, SORT_ROWS
@@ -106,6 +107,32 @@ def test_stuck_stretches_are_whole_across_slices_and_tasks(small_sorts, least_re
     assert rows_of(found) == [run for run in runs if run[-1] >= least_readings]
 
 
+@pytest.mark.parametrize("hot_rows", [0, 30_000])
+def test_medians_take_as_many_tasks_as_their_rows_call_for(small_sorts, hot_rows):
+    rows = small_sorts.range(-hot_rows, ROW_COUNT, numPartitions=2).selectExpr("id", "if(id < 0, -1, id DIV 10) AS key")
+    medians = group_medians(rows, ["key"], ["id"], {"middle": "id"}, [F.count("*").alias("size")])
+    assert most_in_a_task(medians, F.sum(F.when(F.col("middle") > 0, F.col("size")))) < 2 * TASK_ROWS
+    hot = [(-1, hot_rows, -(hot_rows + 1) / 2)] if hot_rows else []
+    assert rows_of(medians) == hot + [(key, 10, 10 * key + 4.5) for key in range(ROW_COUNT // 10)]
+
+
+def test_median_alerts_read_the_archive_in_small_splits(new_session, rule_file, tmp_path, monkeypatch):
+    spark, path = new_session(), str(tmp_path / "readings.parquet")
+    pq.write_table(skewed_readings(spark).toArrow(), path, row_group_size=ROW_COUNT // 30)
+    tasks = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        tasks.add(1)
+        yield from batches
+
+    readings, rules = spark.read.parquet(path), load_rules(spark, rule_file)
+    usual_split, expected = spark.conf.get("spark.sql.files.maxPartitionBytes"), rows_of(median_alerts(readings, rules))
+    monkeypatch.setattr("hallwatch.plans.sensor_alerts._SHUFFLED_FILE_BYTES", Path(path).stat().st_size // 5)
+    assert expected and rows_of(median_alerts(readings.mapInArrow(counted, readings.schema), rules)) == expected
+    assert tasks.value >= 10
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual_split
+
+
 def test_ordinary_keys_are_thinned_without_python(spark, monkeypatch):
     def refuse(batches, **_):
         assert not any(batches)
