@@ -1,6 +1,7 @@
 """Joining points in time to the intervals that hold them."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,34 @@ _WIDTH_RATIO = 16
 _LAST_MICROSECOND = 2**63 - 1
 
 
+class FiledIntervals:
+    """Intervals under the time buckets that they touch, measured once for any number of `interval_join`s."""
+
+    def __init__(self, intervals: DataFrame, bounds: tuple[str, str], bucket_seconds: int, keys: Sequence[str] = ()):
+        start, end = map(F.col, bounds)
+        last = F.timestamp_micros(F.coalesce(F.unix_micros(end) - 1, F.lit(_LAST_MICROSECOND)))
+        length = (F.unix_seconds(last) - F.unix_seconds(start)) / bucket_seconds
+        level = F.floor(F.log(float(_WIDTH_RATIO), F.greatest(length, F.lit(1.0))))
+        sized = intervals.where(start <= last).withColumn(
+            "_width", F.pow(F.lit(_WIDTH_RATIO), level).cast("bigint") * bucket_seconds
+        )
+        # Widths grow sixteenfold, so a dozen of them span every timestamp there is.
+        self.widths = sorted(width for (width,) in sized.select("_width").distinct().collect())
+        self.start, self.last = start, last
+
+        width = F.col("_width")
+        buckets = F.sequence(period_number(start, width), period_number(last, width))
+        self._rows, self._keys = sized.withColumn("_bucket", F.explode(buckets)), [*keys, "_width", "_bucket"]
+        self.lookup = Lookup(self._rows, self._keys)
+
+    @cached_property
+    def lookups_by_width(self) -> dict[int, Lookup]:
+        """Narrowest first. The few long intervals may be broadcast even if the short ones are too many for that."""
+        if self.lookup.is_small:
+            return dict.fromkeys(self.widths, self.lookup)
+        return {width: Lookup(self._rows.where(F.col("_width") == width), self._keys) for width in self.widths}
+
+
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,
@@ -20,28 +49,30 @@ def interval_join(
     bucket_seconds: int,
     keys: Sequence[str] = (),
     condition: Column | None = None,
+    flag: str | None = None,
+    filed: FiledIntervals | None = None,
 ) -> DataFrame:
     """Inner join on `keys`, `start <= time < end` and `condition`. An interval with a null end never ends.
 
     Both sides are put in time buckets, so this is an equi-join. Long intervals get wider buckets than
     `bucket_seconds`, so that none is copied more than about sixteen times, and a point looks into one
-    bucket of each width in use. `intervals` is read more than once.
+    bucket of each width in use. `intervals` is read more than once, unless it has been `filed` already.
+
+    With a `flag`, every point comes back once instead, and a column of that name says whether it has a partner.
+    The intervals of a key must then not overlap.
     """
-    start, end = map(F.col, bounds)
-    last = F.timestamp_micros(F.coalesce(F.unix_micros(end) - 1, F.lit(_LAST_MICROSECOND)))
-    length = (F.unix_seconds(last) - F.unix_seconds(start)) / bucket_seconds
-    level = F.floor(F.log(float(_WIDTH_RATIO), F.greatest(length, F.lit(1.0))))
-    sized = intervals.where(start <= last).withColumn(
-        "_width", F.pow(F.lit(_WIDTH_RATIO), level).cast("bigint") * bucket_seconds
-    )
-    # Widths grow sixteenfold, so a dozen of them span every timestamp there is.
-    widths = [width for (width,) in sized.select("_width").distinct().collect()]
-
-    width = F.col("_width")
-    buckets = F.sequence(period_number(start, width), period_number(last, width))
-    filed = sized.withColumn("_bucket", F.explode(buckets))
-    probes = points.withColumn("_width", F.explode(F.lit(widths).cast("ARRAY<BIGINT>")))
-    probes = probes.withColumn("_bucket", period_number(time, width))
-    holds = F.col(time).between(start, last)
-    lookup = Lookup(filed, [*keys, "_width", "_bucket"])
-    return lookup.join(probes, holds if condition is None else holds & condition).drop("_width", "_bucket")
+    filed = filed or FiledIntervals(intervals, bounds, bucket_seconds, keys)
+    holds = F.col(time).between(filed.start, filed.last)
+    matches = holds if condition is None else holds & condition
+
+    def probes(rows: DataFrame, width: Column) -> DataFrame:
+        return rows.withColumn("_width", width).withColumn("_bucket", period_number(time, F.col("_width")))
+
+    if flag is None:
+        every_width = F.explode(F.lit(filed.widths).cast("ARRAY<BIGINT>"))
+        return filed.lookup.join(probes(points, every_width), matches).drop("_width", "_bucket")
+    flagged = points.withColumn(flag, F.lit(False))
+    for width, lookup in filed.lookups_by_width.items():
+        joined = lookup.join(probes(flagged, F.lit(width).cast("bigint")), matches, "left")
+        flagged = joined.select(*points.columns, (F.col(flag) | filed.start.isNotNull()).alias(flag))
+    return flagged

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from hallwatch.catalog import job
 from hallwatch.functions.codec import usable_alerts
 from hallwatch.functions.times import DAY, MICROS, MINUTE, period_start
-from hallwatch.operators.intervals import interval_join
+from hallwatch.operators.intervals import FiledIntervals, interval_join
 from hallwatch.operators.ordered import Ordered
 from hallwatch.operators.spans import with_chains
 from hallwatch.operators.windows import WINDOW
+from hallwatch.session import overridden
 from hallwatch.sinks.table import Table
 from hallwatch.sources.tables import read_messages
 from hallwatch.storage import materialize
@@ -17,6 +18,8 @@ from hallwatch.streaming.stores import copy_of_archive
 
 _SPAN = ("span_start", "span_end")
 _SPAN_BUCKET_SECONDS = 10 * MINUTE
+# A stored file holds one day, so a task that rewrites a few can keep their files open instead of sorting its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 4}
 
 
 def alerted_spans(alerts: DataFrame) -> DataFrame:
@@ -29,23 +32,32 @@ def alerted_spans(alerts: DataFrame) -> DataFrame:
 def expire_readings(archive: Table, alerts: DataFrame, keep_seconds: int = DAY) -> None:
     """Delete what arrived over `keep_seconds` before the archive's last arrival and lies in no alert's window.
 
-    Only days that lose a reading are rewritten, in one commit, so a second run writes nothing.
+    One pass over the archive's two times finds both the last arrival and the days that lose a reading. Only those
+    days are read again and rewritten, in one commit, so a second run writes nothing.
     """
-    (latest,) = archive.read().agg(F.unix_micros(F.max("arrived_at"))).first()
-    if latest is None:
-        return
-    is_old = F.col("arrived_at") < F.timestamp_micros(F.lit(latest - keep_seconds * MICROS))
     spans = materialize(alerted_spans(alerts))
+    filed = FiledIntervals(spans, _SPAN, _SPAN_BUCKET_SECONDS)
+    arrival, is_evidence = F.col("arrived_at"), F.col("is_evidence")
 
-    def evidence(readings: DataFrame) -> DataFrame:
-        return interval_join(readings, spans, "event_time", _SPAN, _SPAN_BUCKET_SECONDS).drop(*_SPAN)
+    def judged(readings: DataFrame) -> DataFrame:
+        return interval_join(
+            readings, spans, "event_time", _SPAN, _SPAN_BUCKET_SECONDS, flag="is_evidence", filed=filed
+        )
 
-    old = archive.read().where(is_old).select("reading_id", "event_time")
-    balance = old.withColumn("lost", F.lit(1)).unionByName(evidence(old).withColumn("lost", F.lit(-1)))
-    losses = balance.groupBy(period_start("event_time", DAY).alias("event_time")).agg(F.sum("lost").alias("lost"))
-    if days := archive.partitions_of(losses.where("lost > 0")):
-        stored = archive.read(days)
-        archive.overwrite(stored.where(~is_old).unionByName(evidence(stored.where(is_old))), days)
+    arrivals = materialize(
+        judged(archive.read().select("reading_id", "event_time", "arrived_at"))
+        .groupBy(period_start("event_time", DAY).alias("event_time"))
+        .agg(F.max(arrival).alias("last"), F.min(F.when(~is_evidence, arrival)).alias("first_dispensable"))
+    )
+    (latest,) = arrivals.agg(F.unix_micros(F.max("last"))).first()
+    if latest is None:
+        return
+    cut = F.timestamp_micros(F.lit(latest - keep_seconds * MICROS))
+    if days := archive.partitions_of(arrivals.where(F.col("first_dispensable") < cut)):
+        # A reading without an arrival is on neither side of the cut, so it does not outlast a rewrite of its day.
+        stays = (arrival >= cut) | ((arrival < cut) & is_evidence)
+        with overridden(alerts.sparkSession, _UNSORTED_WRITE):
+            archive.overwrite(judged(archive.read(days)).where(stays), days)
 
 
 @job

@@ -3,6 +3,7 @@
 from itertools import combinations, pairwise, product
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from hallwatch.operators.boxes import intersecting_boxes
@@ -58,6 +59,17 @@ def test_points_meet_short_long_and_endless_intervals(session):
     assert rows_of(joined.select("time", "start")) == sorted(expected)
 
 
+@pytest.mark.parametrize("spans", [[], [(-(10**8), -45), (0, 10), (10, 29.5), (45, 40), (60, 4_000), (10**6, None)]])
+def test_a_flag_keeps_each_point_once_whatever_the_lengths_of_the_intervals(session, spans):
+    times = [-(10**9), -(10**8), -45, 0, *[10] * 40, 29.5, 42, 60, 3_999.999999, *[4_000] * 40, 10**9]
+    bounds = [(at(start), None if end is None else at(end)) for start, end in spans]
+    intervals = frame(session, bounds, "start TIMESTAMP, end TIMESTAMP")
+    points = frame(session, [(None,), *((at(time),) for time in times)], "time TIMESTAMP")
+    held = [(at(time), any(start <= time and (end is None or time < end) for start, end in spans)) for time in times]
+    flagged = interval_join(points, intervals, "time", ("start", "end"), 30, flag="is_held")
+    assert rows_of(flagged) == [(None, False), *held]
+
+
 def test_boxes_that_touch_are_paired_once(session):
     random, boxes = Random(5), []
     for number in range(330):
