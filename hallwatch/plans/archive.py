dedupe_readings: shuffle bare readings, and aggregate only floods first

Symptom: Settling the latest version of each reading shuffled over three times the size of the archive.
Evidence: Aggregating before the shuffle only took 5,981,358 rows to 5,467,876, but gave each seven more fields for counts and extremes: 253 MB for 0.07 GB of input.
Fix: Readings are shuffled as they are, by event time, over as many tasks as spark.hallwatch.sortRows calls for; only instants that a narrow first pass finds too crowded for a task are still aggregated first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 650 -> 520 s, shuffle 2.66 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.03 GB, longest task 30 -> 5 s, peak JVM execution memory of a task 470 -> 42 MB; at 6 GB of input CPU 2264 -> 2102 s, shuffle 15.93 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 6.15 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 520 -> 490 s, shuffle 2.35 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.02 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 470 -> 42 MB.

@@ -11,6 +11,7 @@ from hallwatch.operators.latest import last_per_key
 from hallwatch.operators.ordered import Ordered, Reach, nearest
 from hallwatch.operators.recurrence import with_recurrence
 from hallwatch.operators.series import READING_ORDER, temperatures
+from hallwatch.operators.skew import find_hot_keys, spread_for_sorting
 from hallwatch.operators.thinning import thin
 from hallwatch.operators.windows import added_sums, mean_of_sums, summands
 from hallwatch.sinks.folders import Load
@@ -24,19 +25,32 @@ _GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
 def latest_versions(readings: DataFrame) -> DataFrame:
-    """Per sensor and event time, the reading that arrived last, its number of copies and whether they differ."""
+    """Per sensor and event time, the reading that arrived last, its number of copies and whether they differ.
+
+    Most readings are sent once, and aggregating these before the shuffle would only make them twice as wide. So
+    readings are shuffled as they are, except at instants that a first, narrow pass finds to be too crowded for a task.
+    """
 
     def differs(measure: str) -> Column:
         return ~F.equal_null(F.min(measure), F.max(measure)) | F.count(measure).between(1, F.count("*") - 1)
 
-    return last_per_key(
-        readings.where(is_attributed()),
-        ["sensor_id", "event_time"],
-        ["arrived_at", "reading_id"],
-        ["temperature", "humidity"],
-        F.count("*").alias("copy_count"),
-        (differs("temperature") | differs("humidity")).alias("conflicting"),
-    ).drop("arrived_at")
+    def reduced(rows: DataFrame) -> DataFrame:
+        return last_per_key(
+            rows,
+            ["event_time", "sensor_id"],
+            ["arrived_at", "reading_id"],
+            ["temperature", "humidity"],
+            F.count("*").alias("copy_count"),
+            (differs("temperature") | differs("humidity")).alias("conflicting"),
+        ).select("sensor_id", "event_time", "reading_id", "temperature", "humidity", "copy_count", "conflicting")
+
+    attributed = readings.where(is_attributed())
+    hot = find_hot_keys(attributed, ["event_time"], ["sensor_id", "reading_id"])
+    if not hot:
+        return reduced(spread_for_sorting(attributed, hot.keys, hot.table_rows))
+    ordinary_rows = hot.table_rows - sum(hot.sizes.values())
+    ordinary = spread_for_sorting(attributed.where(~hot.holds_row()), hot.keys, ordinary_rows)
+    return reduced(ordinary).unionByName(reduced(attributed.where(hot.holds_row())))
 
 
 def write_rollups(readings: DataFrame, path: str) -> DataFrame:

@@ -1,11 +1,18 @@
 """What it costs to clean up the reading archive, and what becomes of odd rows. All readings are made up."""
 
+from math import inf
+
+import pytest
+from pyspark.sql import functions as F
+
 from hallwatch.functions.times import DAY, HOUR
+from hallwatch.plans.archive import latest_versions
 from hallwatch.plans.retention import expire_readings
+from hallwatch.session import HOT_KEY_ROWS, SORT_ROWS
 from hallwatch.sinks.folders import Load
 from hallwatch.sources.tables import SCHEMAS
 from hallwatch.streaming.stores import archive_table
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.sites import NAN, at, frame
 
 
@@ -58,3 +65,46 @@ def test_expiry_judges_repeated_and_incomplete_readings_one_by_one(session, tmp_
     archive = archive_of(session, tmp_path, kept + expired)
     expire_readings(archive, alerts_of(session, (0, 60), (0, 60), (-30, 30), (DAY, 2 * DAY)))
     assert rows_of(archive.read()) == rows_of(readings_of(session, kept))
+
+
+@pytest.mark.parametrize("flood", [0, 10_000])
+def test_readings_are_shuffled_bare_over_enough_tasks_and_only_a_flood_is_reduced_first(new_session, flood):
+    spark = new_session()
+    spark.conf.set(SORT_ROWS.key, 2_000)
+    spark.conf.set(HOT_KEY_ROWS.key, 1_000)
+    readings = spark.range(-flood, 40_000, numPartitions=2).selectExpr(
+        "id AS reading_id",
+        "string(greatest(id, 0) % 10) AS sensor_id",
+        "timestamp_seconds(greatest(id, 0) DIV 10) AS event_time",
+        "double(id % 7) AS temperature",
+        "double(id % 9) AS humidity",
+        "timestamp_seconds(id) AS arrived_at",
+    )
+    versions = latest_versions(readings)
+    plan = plan_of(versions)
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert ["count#" in shuffle for shuffle in shuffles] == ([False, True] if flood else [False])
+    assert "Input [6]" in shuffles[0]
+    assert max(size for _, size in rows_of(versions.groupBy(F.spark_partition_id()).count())) < 4_000
+    assert rows_of(versions.agg(F.count("*"), F.max("copy_count"))) == [(40_000, flood + 1)]
+
+
+def test_the_latest_version_and_its_conflicts_tell_null_from_nan(session):
+    cases = [
+        ([(None, NAN)], False),
+        ([(None, NAN)] * 30, False),
+        ([(0.0, inf), (-0.0, inf)], False),
+        ([(NAN, 50), (None, 50)], True),
+        ([(30, None), (30, -inf)], True),
+        ([(None, 50), (30, None)], True),
+        ([*[(30, 50)] * 30, (30, 51), (30, 50)], True),
+    ]
+    rows = [(n, "1", time, *copy, 0) for time, (copies, _) in enumerate(cases) for n, copy in enumerate(copies)]
+    rows += [*[(None, " 1", 0, 20, 50, 0)] * 2, (7, " 1", 0, 20, 50, None)]
+    unattributed = [(8, None, 0, 20, 50, 0), (9, "1", None, 20, 50, 0)]
+    expected = [(" 1", at(0), None, 20, 50, 3, False)] + [
+        ("1", at(time), len(copies) - 1, *("NaN" if v is NAN else v for v in copies[-1]), len(copies), conflicting)
+        for time, (copies, conflicting) in enumerate(cases)
+    ]
+    assert rows_of(latest_versions(readings_of(session, rows + unattributed))) == expected
+    assert rows_of(latest_versions(readings_of(session, []))) == []
